@@ -51,11 +51,3 @@ def gain(change: Column) -> Column:
 def loss(change: Column) -> Column:
     """The size of the change if it is a fall, else 0."""
     return F.when(change >= 0, 0.0).otherwise(-change)
-
-
-def standardize(value: Column | str, mean: Column | str, scale: Column | str) -> Column:
-    return (as_column(value) - as_column(mean)) / as_column(scale)
-
-
-def unstandardize(value: Column | str, mean: Column | str, scale: Column | str) -> Column:
-    return as_column(value) * as_column(scale) + as_column(mean)

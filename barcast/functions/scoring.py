@@ -20,7 +20,8 @@ def ensemble_spread(members: Column | str) -> Column:
     """The population deviation; exactly 0 when the members agree."""
     mean = ensemble_mean(members)
     variance = ensemble_mean(F.transform(members, lambda prediction: (prediction - mean) ** 2))
-    return F.when(F.array_min(members) == F.array_max(members), 0.0).otherwise(F.sqrt(variance))
+    agree = all_finite(members) & (F.array_min(members) == F.array_max(members))
+    return F.when(agree, 0.0).otherwise(F.sqrt(variance))
 
 
 def spread_confidence(spread: Column) -> Column:

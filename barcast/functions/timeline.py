@@ -1,6 +1,7 @@
 """Window expressions along each series, counted in rows rather than in days."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,23 +21,25 @@ class Timeline:
     key: tuple[str, ...] = ("ticker",)
     order: str = "bar_date"
 
-    @property
+    @cached_property
     def ordered(self) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy(self.order)
 
-    @property
+    @cached_property
     def so_far(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
-    def earlier(self) -> WindowSpec:
-        return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-    @property
+    @cached_property
     def whole(self) -> WindowSpec:
         """All rows of the series, in order, so that floating-point sums are reproducible."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+    def over_sql(self, up_to: str = "CURRENT ROW") -> str:
+        """An OVER clause from the series' first row, for formulas that read better as SQL."""
+        key = ", ".join(f"`{name}`" for name in self.key)
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
+        return f"OVER (PARTITION BY {key} ORDER BY `{self.order}` {frame})"
+
     def trailing(self, rows: int) -> WindowSpec:
         return self.ordered.rowsBetween(1 - rows, Window.currentRow)
 
@@ -49,7 +52,8 @@ class Timeline:
 
     def in_tail(self, rows: int, among: Column | None = None) -> Column:
         """Whether the row is one of the last ``rows`` that satisfy ``among``."""
-        among = F.lit(True) if among is None else among
+        if among is None:
+            return self.length() - self.position() < rows
         counted = F.count_if(among)
         return among & (counted.over(self.whole) - counted.over(self.so_far) < rows)
 
@@ -68,12 +72,28 @@ class Timeline:
         """The mean of the last ``rows`` values; null unless all of them are present."""
         return self._rolling(F.avg(value), value, rows)
 
+    def rolling_integer_mean(self, name: str, rows: int) -> Column:
+        """``rolling_mean`` of an integer column, in constant instead of linear time per row.
+
+        Integers allow exact differences of running sums. Summing their upper and lower 32 bits
+        apart keeps those from overflowing.
+        """
+
+        def recent(aggregate: str) -> str:
+            older = f"{aggregate} {self.over_sql(f'{rows} PRECEDING')}"
+            return f"({aggregate} {self.over_sql()} - coalesce({older}, 0))"
+
+        upper = recent(f"sum(shiftright(bigint(`{name}`), 32))")
+        lower = recent(f"sum(bigint(`{name}`) & {2**32 - 1})")
+        is_full = f"{recent(f'count(`{name}`)')} = {rows}"
+        return F.expr(f"if({is_full}, ({upper} * {2**32}D + {lower}) / {rows}, NULL)")
+
     def rolling_std(self, value: Column | str, rows: int) -> Column:
-        """Their sample deviation."""
+        """The sample deviation of the last ``rows`` values, if all are present."""
         return self._rolling(F.stddev_samp(value), value, rows)
 
     def rolling_max(self, value: Column | str, rows: int) -> Column:
-        """Their maximum."""
+        """The highest of the last ``rows`` values, if all are present."""
         return self._rolling(F.max(value), value, rows)
 
     def forward_fill(self, value: Column | str) -> Column:

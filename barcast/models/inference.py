@@ -6,9 +6,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.numeric import is_finite, unstandardize
+from barcast.functions.numeric import is_finite
 from barcast.models.network import Network
 from barcast.models.tasks import window_outputs
+from barcast.operators.scaling import unscaled
 
 
 def match_models(models: DataFrame, windows: DataFrame, weight_count: int) -> DataFrame:
@@ -38,8 +39,8 @@ def score_models(matched: DataFrame, network: Network, steps: int) -> DataFrame:
     # Unless marked so, the call would be repeated inside every later filter on its result.
     once = forward.asNondeterministic()
     outputs = once(F.when(F.col("status") == "ok", F.col("weights")), "x")
-    unscaled = F.transform("outputs", lambda z: unstandardize(z, "label_mean", "label_scale"))
-    scored = matched.withColumn("outputs", outputs).withColumn("predictions", unscaled)
+    predictions = F.transform("outputs", lambda output: unscaled(output, "label"))
+    scored = matched.withColumn("outputs", outputs).withColumn("predictions", predictions)
     return scored.drop("weights", "outputs")
 
 

@@ -47,7 +47,7 @@ def with_sma(bars: DataFrame, rows: int = SMA_BARS, timeline: Timeline = BY_TICK
 
 def with_volume_means(bars: DataFrame, *periods: int, timeline: Timeline = BY_TICKER) -> DataFrame:
     """Add volume_ma_<rows> for each period, null until the ticker has that many bars."""
-    means = {f"volume_ma_{rows}": timeline.rolling_mean("volume", rows) for rows in periods}
+    means = {f"volume_ma_{rows}": timeline.rolling_integer_mean("volume", rows) for rows in periods}
     return bars.withColumns(means)
 
 
@@ -174,9 +174,10 @@ def with_on_balance_volume(
 def with_volume_oscillator(
     bars: DataFrame, fast: int = 5, slow: int = 20, timeline: Timeline = BY_TICKER
 ) -> DataFrame:
-    """Add volume_osc, the short mean volume's distance from the long one in percent."""
-    short, long = timeline.rolling_mean("volume", fast), timeline.rolling_mean("volume", slow)
-    return bars.withColumn("volume_osc", (short - long) / (long + EPSILON) * 100)
+    """Add both mean volumes and volume_osc, the short one's distance from the long in percent."""
+    short, long = F.col(f"volume_ma_{fast}"), F.col(f"volume_ma_{slow}")
+    means = with_volume_means(bars, fast, slow, timeline=timeline)
+    return means.withColumn("volume_osc", (short - long) / (long + EPSILON) * 100)
 
 
 def with_volume_spike(

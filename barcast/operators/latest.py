@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 
 def latest(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each ``key``, the row that sorts last by ``order``; rows that tie must be copies.
+    """For each ``key``, the row that sorts last by ``order``.
 
-    Unlike a ranking window, an aggregate shrinks the rows of a hot key to one in every map task
-    before the shuffle. Each column is aggregated apart, so unused ones are never read.
+    Unlike a ranking window, an aggregate always shrinks a hot key to one row per map task before
+    the shuffle. All columns of ``frame`` are read, so select the needed ones first.
     """
-    rank = F.struct(*order)
-    values = [F.max_by(name, rank).alias(name) for name in frame.columns if name not in key]
-    return frame.groupBy(*key).agg(*values).select(*frame.columns)
+    others = [name for name in frame.columns if name not in (*key, *order)]
+    last_rows = frame.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_row"))
+    return last_rows.selectExpr(
+        *(f"`{name}`" if name in key else f"_row.`{name}`" for name in frame.columns)
+    )

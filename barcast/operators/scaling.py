@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.numeric import standardize
 from barcast.functions.timeline import BY_TICKER, Timeline
 
 # A column that deviates less than this is constant, and keeps a scale of 1.
@@ -19,9 +18,9 @@ def fit_scalers(
     scalers = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("row_count"),
-            F.avg(name).alias("mean"),
-            _scale(F.stddev_pop(name)).alias("scale"),
+            F.expr(f"count(`{name}`) AS row_count"),
+            F.expr(f"avg(`{name}`) AS mean"),
+            F.expr(f"{_scale_sql(f'stddev_pop(`{name}`)')} AS scale"),
         )
         for name in columns
     ]
@@ -30,26 +29,28 @@ def fit_scalers(
 
 
 def with_scalers(
-    frame: DataFrame,
-    columns: Sequence[str],
-    fit_on: Column | None = None,
-    timeline: Timeline = BY_TICKER,
+    frame: DataFrame, columns: Sequence[str], fit_on: str = "true", timeline: Timeline = BY_TICKER
 ) -> DataFrame:
-    """Add <column>_mean and <column>_scale to every row, fitted on the rows that meet ``fit_on``.
+    """Add <column>_mean and <column>_scale to every row, fitted where the SQL ``fit_on`` holds.
 
     This gives the numbers of ``fit_scalers`` without a second pass over the input and a join.
     """
-    whole, scalers = timeline.whole, {}
+    whole, scalers = timeline.over_sql("UNBOUNDED FOLLOWING"), {}
     for name in columns:
-        value = F.col(name) if fit_on is None else F.when(fit_on, F.col(name))
-        scalers[f"{name}_mean"] = F.avg(value).over(whole)
-        scalers[f"{name}_scale"] = _scale(F.stddev_pop(value).over(whole))
+        value = f"if({fit_on}, `{name}`, NULL)"
+        scalers[f"{name}_mean"] = F.expr(f"avg({value}) {whole}")
+        scalers[f"{name}_scale"] = F.expr(_scale_sql(f"stddev_pop({value}) {whole}"))
     return frame.withColumns(scalers)
 
 
 def scaled(name: str) -> Column:
     """A column standardized by the scaler that ``with_scalers`` put beside it."""
-    return standardize(name, f"{name}_mean", f"{name}_scale")
+    return F.expr(f"(`{name}` - `{name}_mean`) / `{name}_scale`")
+
+
+def unscaled(value: Column, name: str) -> Column:
+    """A standardized value in the original units of the column ``name``."""
+    return value * F.col(f"{name}_scale") + F.col(f"{name}_mean")
 
 
 def assemble_features(columns: Sequence[str]) -> Column:
@@ -57,5 +58,5 @@ def assemble_features(columns: Sequence[str]) -> Column:
     return F.array(*map(scaled, columns))
 
 
-def _scale(deviation: Column) -> Column:
-    return F.when(deviation < CONSTANT_DEVIATION, 1.0).otherwise(deviation)
+def _scale_sql(deviation: str) -> str:
+    return f"if({deviation} < {CONSTANT_DEVIATION}, 1D, {deviation})"

@@ -1,7 +1,7 @@
 """Conditions that keep or drop rows and whole tickers, as in ``qualify(bars, has_history(50))``."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,9 @@ from barcast.functions.timeline import BY_TICKER, Timeline
 
 # A volume spike stays recent for this many bars, its own included.
 RECENT_BARS = 15
+# The most that a broadcast of ticker names may take, and what each row needs beside its text.
+MAX_BROADCAST_BYTES = 128 * 2**20
+BROADCAST_ROW_BYTES = 64
 
 
 def restrict_to_universe(frame: DataFrame, universe: DataFrame) -> DataFrame:
@@ -21,6 +24,21 @@ def restrict_to_universe(frame: DataFrame, universe: DataFrame) -> DataFrame:
     return frame.join(universe.select("ticker"), "ticker", "left_semi")
 
 
+def reduce_for_tickers(
+    raw: DataFrame, tickers: DataFrame, reduction: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a per-ticker ``reduction`` to raw rows, for the distinct ``tickers`` only.
+
+    If those are few enough to broadcast, all other rows are dropped at the scan. Otherwise the
+    reduction comes first, since a join by ticker would send a hot ticker's raw rows to one task.
+    """
+    names = tickers.select("ticker")
+    size = names.agg(F.sum(F.octet_length("ticker") + BROADCAST_ROW_BYTES)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return reduction(raw.join(F.broadcast(names), "ticker", "left_semi"))
+    return restrict_to_universe(reduction(raw), names)
+
+
 def qualify(frame: DataFrame, condition: Column) -> DataFrame:
     """Filter by a condition that holds window expressions."""
     return frame.withColumn("_qualifies", condition).where("_qualifies").drop("_qualifies")

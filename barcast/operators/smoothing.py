@@ -23,8 +23,8 @@ class ExponentialMean:
     """A mean of ``value`` in which each row weighs ``1 - alpha`` times as much as the next.
 
     With ``adjust``, that is the whole definition. Without it, the mean is the recursion
-    ``y = (1 - alpha) * y + alpha * x`` from the first value, which is the same as letting that
-    value count ``1 / alpha`` times. Nulls have no weight, so leading nulls give null.
+    ``y = (1 - alpha) * y + alpha * x``, in which the first value also takes the weight of all the
+    rows before the start. Nulls have no weight, so leading nulls give null.
 
     ``weight`` lets one row stand for many, so that a stored mean can be continued.
     """
@@ -58,29 +58,32 @@ def with_exponential_means(
     frame: DataFrame, means: Mapping[str, ExponentialMean], timeline: Timeline = BY_TICKER
 ) -> DataFrame:
     """Add or replace one column per entry of ``means``."""
-    row, so_far, earlier = F.col("_row"), timeline.so_far, timeline.earlier
-    inputs, block_sums, results = {"_row": timeline.position() - 1}, {}, {}
-    for name, mean in means.items():
-        decay, size = 1 - mean.alpha, mean.block_rows
-        value, weight, block = f"_{name}_value", f"_{name}_weight", f"_block_{size}"
-        inputs[value] = mean.value
-        inputs[weight] = _row_weight(mean, F.count(mean.value).over(so_far))
-        inputs[block] = F.floor((timeline.position() - 1) / size)
-
-        in_block = Timeline((*timeline.key, block), timeline.order).so_far
-        grown = F.col(weight) * F.pow(F.lit(decay), -(row % size))
-        totals = []
-        for part, term in ((f"{value}_sum", F.col(value) * grown), (f"{weight}_sum", grown)):
-            block_sums[part] = F.coalesce(F.sum(term).over(in_block), F.lit(0.0))
-            previous = F.last(F.when(row % size == size - 1, F.col(part)), True).over(earlier)
-            totals.append(F.col(part) + F.coalesce(previous, F.lit(0.0)) * decay**size)
-        results[name] = F.try_divide(*totals)
-    summed = frame.withColumns(inputs).withColumns(block_sums)
-    return summed.withColumns(results).drop(*inputs, *block_sums)
-
-
-def _row_weight(mean: ExponentialMean, values_so_far: Column) -> Column:
-    weight = F.when(mean.value.isNotNull(), mean.weight)
-    if mean.adjust:
-        return weight
-    return weight * F.when(values_so_far == 1, 1.0).otherwise(mean.alpha)
+    inputs, blocks, sums, results = {"_row": timeline.position() - 1}, {}, {}, {}
+    for number, (name, mean) in enumerate(means.items()):
+        value, weight, size = f"_value_{number}", f"_weight_{number}", mean.block_rows
+        decay = f"{1 - mean.alpha!r}D"
+        inputs |= {value: mean.value, weight: F.lit(mean.weight)}
+        blocks[f"_block_{size}"] = F.expr(f"_row div {size}")
+
+        in_block = Timeline((*timeline.key, f"_block_{size}"), timeline.order).over_sql()
+        grown = f"{weight} * pow({decay}, -(_row % {size}))"
+        sums[f"{value}_sum"] = F.expr(f"sum({value} * ({grown})) {in_block}")
+        sums[f"{weight}_sum"] = F.expr(f"sum(if({value} IS NULL, NULL, {grown})) {in_block}")
+
+        weighted, total = (_with_carry(f"{part}_sum", mean, timeline) for part in (value, weight))
+        result = f"try_divide({weighted}, {total})"
+        if not mean.adjust:
+            first = f"first({value}, true) {timeline.over_sql()}"
+            unspent = f"pow({decay}, count({value}) {timeline.over_sql()})"
+            result = f"{result} + {unspent} * ({first} - {result})"
+        results[name] = F.expr(result)
+    summed = frame.withColumns(inputs).withColumns(blocks).withColumns(sums)
+    return summed.withColumns(results).drop(*inputs, *blocks, *sums)
+
+
+def _with_carry(block_sum: str, mean: ExponentialMean, timeline: Timeline) -> str:
+    """SQL for a block's running sum plus what is left of the previous block's total."""
+    size = mean.block_rows
+    previous = f"last(if(_row % {size} = {size - 1}, coalesce({block_sum}, 0), NULL), true)"
+    carry = f"{previous} {timeline.over_sql('1 PRECEDING')} * {(1 - mean.alpha) ** size!r}D"
+    return f"coalesce({block_sum}, 0) + coalesce({carry}, 0)"

@@ -16,7 +16,6 @@ from barcast.plans.jobs import JOBS, ForecastJob
 from barcast.reports.track_record import with_outcomes
 from barcast.runtime import run_together
 from barcast.sinks.outputs import RUN_KEY, Outputs, RunStatus
-from barcast.sources.prices import clean_bars
 from barcast.sources.tables import Inputs
 
 
@@ -48,9 +47,9 @@ def run_backfill(
         run_together(inputs.spark, *(partial(repeat, *run) for run in day))
 
     forecasts = outputs.forecasts().join(F.broadcast(runs), list(RUN_KEY))
-    columns = ["symbol", "ticker", "run_id", "last_close", "predicted_return", "predicted_price"]
-    bars = clean_bars(inputs.read("price_bars"))
-    return with_outcomes(forecasts.select(*RUN_KEY, *columns, "score"), bars)
+    basis = ["symbol", "ticker", "run_id", "last_date", "last_close"]
+    forecast = ["predicted_return", "predicted_price", "score"]
+    return with_outcomes(forecasts.select(*RUN_KEY, *basis, *forecast), inputs.read("price_bars"))
 
 
 def _runs_to_repeat(

@@ -17,7 +17,7 @@ from barcast.operators.asof import asof_join
 from barcast.operators.indicators import OBV_BARS, SMA_BARS, with_on_balance_volume
 from barcast.operators.labels import with_intraday_label
 from barcast.plans.jobs import DIRECTION
-from barcast.runtime import materialize
+from barcast.runtime import materialize, spread_by
 from barcast.sources.korean import KOREAN_LOOKBACK
 
 WARM_UP_BARS = SMA_BARS - 1
@@ -29,7 +29,7 @@ def with_class_means(probes: DataFrame, bars: DataFrame) -> DataFrame:
 
     Probes are dropped where the job would have skipped the ticker for too few bars or rows.
     """
-    history = materialize(_running_totals(bars))
+    history = materialize(_running_totals(spread_by(bars, "ticker")))
     as_of = F.col("as_of")
     start = F.when(is_korean(to_symbol("ticker")), KOREAN_LOOKBACK.start(as_of)).otherwise(
         DIRECTION.lookback.start(as_of)

@@ -13,6 +13,7 @@ from barcast.functions.timeline import BY_TICKER
 from barcast.operators import scaling, screens, sequences
 from barcast.plans.jobs import ForecastJob
 from barcast.plans.run_data import RunData
+from barcast.runtime import spread_by
 from barcast.sources.prices import BAR_KEY
 
 
@@ -48,31 +49,35 @@ class Dataset:
         """One row per ticker of the training table, with all that its models need.
 
         That is the packed samples; the window x to score, null if incomplete, and its end_date;
-        label_mean and label_scale; last_close; and the job's context.
+        label_mean and label_scale; last_date and last_close; and the job's context.
         """
         return self._summaries(train_share).where(F.isnull("stage"))
 
-    def roster(self) -> DataFrame:
-        """The same for every listed ticker, with the stage and reason of those that are skipped."""
+    def roster(self, for_training: bool = True) -> DataFrame:
+        """The same for every listed ticker, with the stage and reason of those that are skipped.
+
+        Scoring saved models needs no samples, so it neither gets them nor skips a ticker for them.
+        """
         job = self.job
         samples = F.col("row_count") - (job.steps + job.label_gap - 1)
         stage = F.coalesce(
             F.when(F.isnull("bars"), "no_bars"),
             "stage",
-            F.when(sequences.training_size(samples, job.train_share) < 1, "split"),
+            F.when((sequences.training_size(samples, job.train_share) < 1) & for_training, "split"),
             F.when(~F.col("has_window"), "window"),
         )
-        return (
+        roster = (
             self.listed.join(self._summaries(), "ticker", "left")
             .withColumns({"stage": stage, "bars": F.coalesce("bars", F.lit(0))})
             .withColumn("reason", self._reason())
         )
+        return roster if for_training else roster.drop(*sequences.SAMPLE_COLUMNS)
 
     @cached_property
     def _featured(self) -> DataFrame:
-        """Bars with their features, ``complete``, and the ``stage`` at which their ticker fails."""
+        """Bars with features, scalers, ``complete``, and the ``stage`` that stops their ticker."""
         job = self.job
-        screened = job.with_screen(self.bars()).withColumns(
+        screened = job.with_screen(spread_by(self.bars(), "ticker")).withColumns(
             {
                 "bars": BY_TICKER.length(),
                 "stage": F.when(~screens.has_history(job.min_bars), "history").when(
@@ -88,6 +93,7 @@ class Dataset:
         return (
             job.with_features(admitted, self.data)
             .withColumn("complete", complete)
+            .transform(scaling.with_scalers, job.scaled_columns, fit_on="complete")
             .withColumn("stage", F.coalesce("stage", F.when(too_few, "valid_rows")))
         )
 
@@ -100,7 +106,7 @@ class Dataset:
         else:
             y, mean, scale = F.col(job.label).cast("double"), F.lit(0.0), F.lit(1.0)
         scorable = None if job.scores_unlabelled_bars else complete
-        return scaling.with_scalers(self._featured, job.scaled_columns, complete).withColumns(
+        return self._featured.withColumns(
             {
                 "features": scaling.assemble_features(job.features),
                 "y": y,
@@ -121,6 +127,7 @@ class Dataset:
             "end_date": F.max(F.when(in_window, F.col("bar_date"))),
             "label_mean": F.first("label_mean"),
             "label_scale": F.first("label_scale"),
+            "last_date": F.max("bar_date"),
             "last_close": F.max_by("close_px", "bar_date"),
             **job.context(complete),
         }

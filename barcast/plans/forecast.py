@@ -21,15 +21,12 @@ from barcast.plans.run_data import RunData
 from barcast.runtime import materialize, run_together
 from barcast.sinks.outputs import RUN_KEY, Outputs, RunStatus
 from barcast.sinks.parquet import write_table
-from barcast.sources.korean import invalid_korean_rows
-from barcast.sources.prices import invalid_rows
 from barcast.sources.run_logs import latest_models
 from barcast.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
 
 DEFAULT_SEED = 0
-INVALID_ROWS = {"price_bars": invalid_rows, "korean_bars": invalid_korean_rows}
 
 
 def run_forecasts(
@@ -66,7 +63,7 @@ def run_stored_models(
     """Like ``run_forecasts``, with the models of the input stored_models instead of new ones."""
 
     def load_and_publish(job: ForecastJob, data: RunData) -> RunStatus:
-        roster = materialize(Dataset(job, data).roster().drop(*SAMPLE_COLUMNS))
+        roster = materialize(Dataset(job, data).roster(for_training=False))
         models = latest_models(inputs.read("stored_models"), job.version)
         return _publish(job, data, roster, models, outputs)
 
@@ -117,37 +114,25 @@ def _run_jobs(
 ) -> dict[str, RunStatus]:
     as_of = business_date(run_time)
     if as_of is None:
+        log.info("Nothing to do at %s, which is a weekend in Seoul", run_time)
         return {job.version: RunStatus.WEEKEND for job in jobs}
     statuses = {job.version: outputs.status(job.version, as_of) if resume else None for job in jobs}
     pending = [job for job in jobs if statuses[job.version] is not RunStatus.PUBLISHED]
     if not pending:
         return statuses
-    failures: dict[str, Exception] = {}
+    data, failures = load_run_data(inputs, as_of, pending), {}
 
-    def attempt(name: str, step: Callable[[], object]) -> None:
+    def attempt(job: ForecastJob) -> None:
         try:
-            step()
+            statuses[job.version] = run_job(job, data)
+            log.info("%s for %s: %s", job.version, as_of, statuses[job.version])
         except Exception as error:
-            log.error("%s failed for %s: %s", name, as_of, error)
-            failures[name] = error
+            log.error("%s for %s failed: %s", job.version, as_of, error)
+            failures[job.version] = error
 
-    def quarantine(source: str) -> None:
-        outputs.quarantine(source, as_of, INVALID_ROWS[source](inputs.read(source)))
-
-    def run(job: ForecastJob) -> None:
-        statuses[job.version] = run_job(job, data)
-        log.info("%s for %s: %s", job.version, as_of, statuses[job.version])
-
-    sources = sorted({source for job in pending for source in job.bar_sources})
-    data, *_ = run_together(
-        inputs.spark,
-        partial(load_run_data, inputs, as_of, pending),
-        *(partial(attempt, source, partial(quarantine, source)) for source in sources),
-    )
-    ready = [job for job in pending if failures.keys().isdisjoint(job.bar_sources)]
-    run_together(inputs.spark, *(partial(attempt, job.version, partial(run, job)) for job in ready))
+    run_together(inputs.spark, *(partial(attempt, job) for job in pending))
     if failures:
-        raise ExceptionGroup(f"failed for {as_of}: {', '.join(failures)}", list(failures.values()))
+        raise ExceptionGroup(f"{', '.join(sorted(failures))} failed", list(failures.values()))
     return statuses
 
 
@@ -174,4 +159,5 @@ def _publish(
         .na.fill({"stage": "shadowed", "reason": "a ticker listed later has the same symbol"})
         .select("ticker", "bars", "stage", "reason")
     )
-    return outputs.publish(job.version, data.as_of, with_display_strings(winners), rejects)
+    invalid = {source: data.invalid_rows(source) for source in job.bar_sources}
+    return outputs.publish(job.version, data.as_of, with_display_strings(winners), rejects, invalid)

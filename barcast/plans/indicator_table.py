@@ -1,18 +1,20 @@
 """A stored indicator table that follows new, late and corrected bars without being rebuilt."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import gain, loss
 from barcast.functions.timeline import BY_TICKER
 from barcast.operators import indicators
 from barcast.operators.latest import latest
+from barcast.operators.screens import qualify
 from barcast.operators.smoothing import (
     ExponentialMean,
     accumulated_weight,
     span_alpha,
     with_exponential_means,
 )
+from barcast.runtime import spread_by
 from barcast.sinks.keyed_table import KeyedTable
 from barcast.sources.prices import BAR_KEY, valid_rows
 from barcast.sources.tables import FETCH_ORDER
@@ -64,15 +66,15 @@ class IndicatorTable:
             .agg(F.max(F.when(settled, F.col("frame_from"))).alias("read_from"))
         )
         needed = (
-            self.table.history()
-            .join(frames, "ticker")
+            stored.join(frames, "ticker")
             .where(F.col("bar_date") >= F.coalesce("read_from", "changed_from"))
             .withColumn("settled", settled)
         )
-        versions = needed.unionByName(
-            arrived.withColumn("settled", F.lit(False)), allowMissingColumns=True
-        )
-        return latest(versions, BAR_KEY, [*FETCH_ORDER, "update_no"])
+        new = latest(arrived, BAR_KEY, FETCH_ORDER).withColumn("settled", F.lit(False))
+        versions = spread_by(needed.unionByName(new, allowMissingColumns=True), "ticker")
+        in_order = Window.partitionBy("ticker").orderBy("bar_date", *FETCH_ORDER, "update_no")
+        is_superseded = F.lead("bar_date").over(in_order).eqNullSafe(F.col("bar_date"))
+        return qualify(versions, ~is_superseded)
 
 
 def _resume(bars: DataFrame) -> DataFrame:
@@ -101,8 +103,8 @@ def _resume(bars: DataFrame) -> DataFrame:
     macd = F.when(F.isnull("rsi"), 0.0).otherwise(F.col("fast_mean") - F.col("slow_mean"))
     so_far = BY_TICKER.so_far
     return (
-        bars.transform(indicators.with_sma)
-        .transform(indicators.with_volume_spike)
+        bars.transform(indicators.with_volume_spike)
+        .transform(indicators.with_sma)
         .withColumns(
             {
                 "change": BY_TICKER.diff("close_px"),

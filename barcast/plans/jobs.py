@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,10 @@ from barcast.functions.timeline import BY_TICKER
 from barcast.models.network import Network
 from barcast.operators import forecasts, indicators, labels
 from barcast.operators.market import attach_regime, join_market, market_regime
-from barcast.operators.screens import has_recent_spike, restrict_to_universe
+from barcast.operators.screens import has_recent_spike
 from barcast.operators.sequences import TRAIN_SHARE
 from barcast.plans.run_data import RunData, SharedRunData
-from barcast.sources.korean import route_sources
+from barcast.sources.korean import KOREAN_LOOKBACK, route_sources
 from barcast.sources.tables import Inputs
 from barcast.sources.universe import DEFAULT_TICKERS, KOREAN_DEFAULT_TICKERS
 
@@ -45,6 +46,7 @@ class ForecastJob(ABC):
     default_tickers: tuple[str, ...] = DEFAULT_TICKERS
 
     bar_sources: ClassVar[tuple[str, ...]] = ("price_bars",)
+    bar_values: ClassVar[tuple[str, ...]]
     # The next bar's outcome. The network learns the last of these columns.
     outcomes: ClassVar[tuple[str, ...]] = ("target_return",)
     # Whether the scored window may include bars whose outcome is not known yet.
@@ -67,7 +69,7 @@ class ForecastJob(ABC):
         return self
 
     def select_bars(self, data: RunData, tickers: DataFrame) -> DataFrame:
-        return restrict_to_universe(data.world_bars(self.lookback), tickers)
+        return data.world_bars(self.lookback, self.bar_values, tickers)
 
     def with_screen(self, bars: DataFrame) -> DataFrame:
         """Add ``screened``: whether the bar's ticker is worth a model."""
@@ -89,6 +91,8 @@ class ForecastJob(ABC):
 class ReturnJob(ForecastJob):
     """The next close-to-close return, from price indicators and market returns."""
 
+    bar_values = ("open_px", "close_px")
+
     def without_market(self) -> "ReturnJob":
         own = tuple(name for name in self.features if name not in MARKET_FEATURES)
         return replace(self, features=own)
@@ -98,18 +102,20 @@ class ReturnJob(ForecastJob):
         return self.without_market() if closes.isEmpty() else self
 
     def with_features(self, bars: DataFrame, data: RunData) -> DataFrame:
+        uses_market = not set(self.features).isdisjoint(MARKET_FEATURES)
+        if uses_market:
+            bars = join_market(bars, data.closes, data.as_of, self.lookback)
         featured = (
             bars.transform(labels.with_next_return)
             .transform(indicators.with_overnight_gap)
             .transform(indicators.with_momentum)
             .transform(indicators.with_macd_and_rsi, "recursive")
         )
-        if set(self.features).isdisjoint(MARKET_FEATURES):
+        if not uses_market:
             return featured
-        # The label is filled along with the market columns. The last bar thus stays a complete row,
-        # and the scored window ends on it; the split keeps its repeated label out of training.
-        joined = join_market(featured, data.closes, data.as_of, self.lookback)
-        return joined.withColumn(self.label, BY_TICKER.forward_fill(self.label))
+        # The label is filled like the market columns. The last bar thus stays a complete row, and
+        # the scored window ends on it; the split keeps its repeated label out of training.
+        return featured.withColumn(self.label, BY_TICKER.forward_fill(self.label))
 
     def conclude(self, ensembles: DataFrame, data: RunData) -> DataFrame:
         return forecasts.score_by_spread(ensembles)
@@ -119,20 +125,21 @@ class DirectionJob(ForecastJob):
     """Whether the next bar closes above its open, from price and volume indicators."""
 
     bar_sources = ("price_bars", "korean_bars")
+    bar_values = ("open_px", "close_px", "volume")
     outcomes = ("intraday_return", "target_class")
     scores_unlabelled_bars = True
 
     def select_bars(self, data: RunData, tickers: DataFrame) -> DataFrame:
-        world_bars = data.world_bars(self.lookback)
-        return route_sources(tickers, data.korean_bars(), world_bars, data.as_of, self.lookback)
+        korean_bars = data.korean_bars().where(KOREAN_LOOKBACK.covers("bar_date", data.as_of))
+        return route_sources(tickers, korean_bars, partial(super().select_bars, data))
 
     def with_features(self, bars: DataFrame, data: RunData) -> DataFrame:
         return (
-            bars.transform(labels.with_intraday_label)
+            bars.transform(indicators.with_volume_oscillator)
+            .transform(labels.with_intraday_label)
             .transform(indicators.with_overnight_gap)
             .transform(indicators.with_momentum)
             .transform(indicators.with_bollinger_bands)
-            .transform(indicators.with_volume_oscillator)
             .transform(indicators.with_on_balance_volume)
             .transform(indicators.with_macd_and_rsi)
         )
@@ -147,6 +154,8 @@ class DirectionJob(ForecastJob):
 class PullbackJob(ForecastJob):
     """The next return of tickers with a recent volume spike, trusted most after a pullback."""
 
+    bar_values = ("close_px", "volume")
+
     def with_screen(self, bars: DataFrame) -> DataFrame:
         return indicators.with_volume_spike(bars).withColumn("screened", has_recent_spike())
 

@@ -10,7 +10,7 @@ from barcast.runtime import materialize, run_together
 from barcast.sinks.keyed_table import KeyedTable
 from barcast.sinks.parquet import write_table
 from barcast.sources import bar_files, korean, prices, uploads
-from barcast.sources.prices import BAR_KEY
+from barcast.sources.prices import BAR_KEY, BAR_VALUES
 from barcast.sources.tables import Inputs
 
 
@@ -25,7 +25,7 @@ class Loaded(NamedTuple):
 
 
 CLEANINGS = {
-    "price_bars": Cleaning(prices.clean_bars, prices.invalid_rows),
+    "price_bars": Cleaning(prices.full_bars, prices.invalid_rows),
     "korean_bars": Cleaning(korean.clean_korean_bars, korean.invalid_korean_rows),
     "bar_files": Cleaning(bar_files.clean_file_bars, bar_files.invalid_file_lines),
     "past_uploads": Cleaning(uploads.published_forecasts, uploads.invalid_uploads),
@@ -83,10 +83,11 @@ class BarTable:
 def merge_bar_files(inputs: Inputs, path: str) -> DataFrame:
     """Merge the downloaded files into the table at ``path``, which starts as the feed's bars."""
     table = BarTable(inputs.spark, path)
+    bars = prices.clean_bars(inputs.read("price_bars"), [*BAR_VALUES, "fetched_at"])
     downloaded, _ = run_together(
         inputs.spark,
         lambda: materialize(bar_files.clean_file_bars(inputs.read("bar_files"))),
-        lambda: table.start_with(prices.clean_bars(inputs.read("price_bars"))),
+        lambda: table.start_with(bars),
     )
     table.merge(downloaded)
     return table.read()

@@ -1,6 +1,6 @@
 """Forecasts rebuilt from what the members of earlier runs predicted, each as of its own date."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ from barcast.sinks.outputs import RUN_KEY, write_forecasts
 from barcast.sinks.parquet import read_table
 from barcast.sinks.payloads import read_payloads, write_payloads
 from barcast.sources.indices import read_market
-from barcast.sources.korean import clean_korean_bars, routed_history
-from barcast.sources.prices import BAR_KEY, BAR_VALUES, clean_bars
+from barcast.sources.korean import clean_korean_bars, route_sources
+from barcast.sources.prices import BAR_VALUES, clean_bars
 from barcast.sources.run_logs import latest_attempts
 from barcast.sources.tables import Inputs
 from barcast.sources.universe import listed_tickers, read_universe
@@ -46,10 +46,10 @@ def logged_ensembles(inputs: Inputs, job: ForecastJob) -> DataFrame:
     )
 
 
-def logged_bars(inputs: Inputs) -> DataFrame:
+def logged_bars(inputs: Inputs, *values: str) -> DataFrame:
     """The clean bars of the tickers that any run has logged."""
-    bars = clean_bars(inputs.read("price_bars")).select(*BAR_KEY, *BAR_VALUES)
-    return restrict_to_universe(bars, inputs.read("member_outputs").select("ticker").distinct())
+    tickers = inputs.read("member_outputs").select("ticker").distinct()
+    return clean_bars(inputs.read("price_bars"), values, materialize(tickers))
 
 
 def return_scores(inputs: Inputs, bars: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def return_scores(inputs: Inputs, bars: DataFrame) -> DataFrame:
 
 def direction_scores(inputs: Inputs, bars: DataFrame) -> DataFrame:
     listed = listed_tickers(read_universe(inputs, DIRECTION.default_tickers))
-    history = routed_history(listed, clean_korean_bars(inputs.read("korean_bars")), bars)
+    korean_bars = clean_korean_bars(inputs.read("korean_bars"))
+    history = route_sources(listed, korean_bars, partial(restrict_to_universe, bars))
     ensembles = logged_ensembles(inputs, DIRECTION)
     return forecasts.score_by_probability(with_class_means(ensembles, history))
 
@@ -77,11 +78,12 @@ def pullback_scores(inputs: Inputs, bars: DataFrame) -> DataFrame:
 
 def run_records(inputs: Inputs) -> DataFrame:
     """Each run's published strings by symbol. Of tickers sharing one, the last logged wins."""
-    bars = materialize(logged_bars(inputs))
+    bars = materialize(logged_bars(inputs, *BAR_VALUES))
     columns = ["run_id", *RUN_KEY, "started_at", "ticker", "last_output_id"]
     columns += ["predicted_return", "predicted_price", "score"]
     versions = (return_scores, direction_scores, pullback_scores)
-    scores = reduce(DataFrame.union, (score(inputs, bars).select(*columns) for score in versions))
+    parts = run_together(inputs.spark, *(partial(score, inputs, bars) for score in versions))
+    scores = reduce(DataFrame.union, (part.select(*columns) for part in parts))
     winners = forecasts.dedupe_symbols(scores, "last_output_id", within=["run_id"])
     return forecasts.with_display_strings(winners)
 

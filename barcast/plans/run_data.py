@@ -1,13 +1,15 @@
 """The clean inputs of one run date."""
 
 import datetime as dt
+import threading
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from barcast.functions.dates import Lookback
 from barcast.operators.screens import restrict_to_universe
+from barcast.plans.loads import CLEANINGS
 from barcast.runtime import materialize, run_together
 from barcast.sources.indices import read_market
 from barcast.sources.korean import clean_korean_bars
@@ -24,11 +26,10 @@ class RunData:
         self.as_of = as_of
 
     def listed(self, defaults: Sequence[str]) -> DataFrame:
-        return listed_tickers(read_universe(self.inputs, defaults))
+        return materialize(listed_tickers(read_universe(self.inputs, defaults)))
 
-    def world_bars(self, lookback: Lookback) -> DataFrame:
-        bars = recent_bars(self.inputs.read("price_bars"), self.as_of, lookback)
-        return bars.select(*BAR_KEY, *BAR_VALUES)
+    def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
+        return recent_bars(self.inputs.read("price_bars"), self.as_of, lookback, values, tickers)
 
     def korean_bars(self) -> DataFrame:
         return clean_korean_bars(self.inputs.read("korean_bars"))
@@ -37,19 +38,33 @@ class RunData:
     def closes(self) -> DataFrame:
         return read_market(self.inputs)
 
+    def invalid_rows(self, source: str) -> DataFrame:
+        return CLEANINGS[source].invalid(self.inputs.read(source))
+
 
 class SharedRunData(RunData):
-    """For several jobs: the price feed, by far the largest input, is scanned and cleaned once.
+    """For several jobs: the price feed, by far the largest input, is checked and cleaned once.
 
     ``lookback`` and ``defaults`` must cover those of all the jobs.
     """
 
     def __init__(self, inputs: Inputs, as_of: dt.date, lookback: Lookback, defaults: Sequence[str]):
         super().__init__(inputs, as_of)
-        bars = restrict_to_universe(super().world_bars(lookback), self.listed(defaults))
+        load_bars = partial(super().world_bars, lookback, BAR_VALUES)
         self._bars, self.closes = run_together(
-            inputs.spark, lambda: materialize(bars), lambda: read_market(inputs)
+            inputs.spark,
+            lambda: materialize(load_bars(self.listed(defaults))),
+            lambda: read_market(inputs),
         )
+        self._invalid_rows: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
+        recent = self._bars.where(lookback.covers("bar_date", self.as_of))
+        return restrict_to_universe(recent, tickers).select(*BAR_KEY, *values)
 
-    def world_bars(self, lookback: Lookback) -> DataFrame:
-        return self._bars.where(lookback.covers("bar_date", self.as_of))
+    def invalid_rows(self, source: str) -> DataFrame:
+        with self._lock:
+            if source not in self._invalid_rows:
+                self._invalid_rows[source] = materialize(super().invalid_rows(source))
+            return self._invalid_rows[source]

@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from barcast.queries.loads import (
 )
 from barcast.queries.market import MARKET_CONTEXT_JOIN_SQL
 from barcast.queries.screens import RECENT_SPIKE_SCREEN_SQL
-from barcast.runtime import new_work_folder
+from barcast.runtime import new_work_folder, run_together
 from barcast.sinks.parquet import write_table
 from barcast.sources.tables import Inputs
 
@@ -33,11 +33,11 @@ def _for_all_jobs(
     stage: Callable[[Dataset], DataFrame], spark: SparkSession, data_dir: str, as_of: dt.date
 ) -> DataFrame:
     data = load_run_data(Inputs(spark, data_dir), as_of, JOBS)
-    tagged = (
-        stage(Dataset(job, data)).select(F.lit(job.version).alias("job_version"), "*")
-        for job in JOBS
-    )
-    return reduce(DataFrame.union, tagged)
+
+    def tagged(job: ForecastJob) -> DataFrame:
+        return stage(Dataset(job, data)).select(F.lit(job.version).alias("job_version"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(tagged, job) for job in JOBS)))
 
 
 def _at_least_sql(rows: str, count: int) -> str:

@@ -88,13 +88,14 @@ def _per_bar_sql(columns: str) -> str:
     return f"SELECT ticker, bar_date, {columns} FROM ({ALL_INDICATORS_SQL})"
 
 
-def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_bars(Inputs(spark, data_dir).read("price_bars"))
+def _bars(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
+    return clean_bars(Inputs(spark, data_dir).read("price_bars"), values)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbouring closes, and the change from the previous as gain, loss and return."""
-    return indicators.with_price_changes(_bars(spark, data_dir)).select(
+    bars = _bars(spark, data_dir, "close_px")
+    return indicators.with_price_changes(bars).select(
         *BAR_KEY, "prev_close", "next_close", "price_change", "gain", "loss", "return_1"
     )
 
@@ -104,7 +105,8 @@ PRICE_CHANGES_SQL = _per_bar_sql("prev_close, next_close, price_change, gain, lo
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean close over 20 bars, and the mean volume over 5, 20 and 60."""
-    means = indicators.with_volume_means(indicators.with_sma(_bars(spark, data_dir)), 5, 20, 60)
+    bars = _bars(spark, data_dir, "close_px", "volume")
+    means = indicators.with_volume_means(indicators.with_sma(bars), 5, 20, 60)
     return means.select(*BAR_KEY, "sma_20", "volume_ma_5", "volume_ma_20", "volume_ma_60")
 
 
@@ -113,7 +115,8 @@ MOVING_AVERAGES_SQL = _per_bar_sql("sma_20, volume_ma_5, volume_ma_20, volume_ma
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bands two deviations around the 20-bar mean, and the close's place between them."""
-    bands = indicators.with_bollinger_bands(_bars(spark, data_dir))
+    bars = _bars(spark, data_dir, "close_px")
+    bands = indicators.with_bollinger_bands(bars)
     return bands.select(*BAR_KEY, "sma_20", "std_20", "upper_band", "lower_band", "percent_b")
 
 
@@ -122,13 +125,14 @@ BOLLINGER_BANDS_SQL = _per_bar_sql("sma_20, std_20, upper_band, lower_band, perc
 
 def exponential_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjusted exponential means of the close at spans 12 and 26, and a recursive one at 1/14."""
+    bars = _bars(spark, data_dir, "close_px")
     close = F.col("close_px")
     means = {
         "ewm_12": ExponentialMean(close, span_alpha(indicators.MACD_FAST)),
         "ewm_26": ExponentialMean(close, span_alpha(indicators.MACD_SLOW)),
         "ewm_recursive": ExponentialMean(close, 1 / indicators.RSI_BARS, adjust=False),
     }
-    return with_exponential_means(_bars(spark, data_dir), means).select(*BAR_KEY, *means)
+    return with_exponential_means(bars, means).select(*BAR_KEY, *means)
 
 
 EXPONENTIAL_MEANS_SQL = _per_bar_sql("ewm_12, ewm_26, ewm_recursive")
@@ -136,7 +140,8 @@ EXPONENTIAL_MEANS_SQL = _per_bar_sql("ewm_12, ewm_26, ewm_recursive")
 
 def macd_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fast exponential mean of the close less the slow one."""
-    return indicators.with_macd_and_rsi(_bars(spark, data_dir)).select(*BAR_KEY, "macd")
+    bars = _bars(spark, data_dir, "close_px")
+    return indicators.with_macd_and_rsi(bars).select(*BAR_KEY, "macd")
 
 
 MACD_LINE_SQL = _per_bar_sql("macd")
@@ -144,7 +149,8 @@ MACD_LINE_SQL = _per_bar_sql("macd")
 
 def price_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The close's change over five bars, in percent."""
-    return indicators.with_momentum(_bars(spark, data_dir)).select(*BAR_KEY, "momentum")
+    bars = _bars(spark, data_dir, "close_px")
+    return indicators.with_momentum(bars).select(*BAR_KEY, "momentum")
 
 
 PRICE_MOMENTUM_SQL = _per_bar_sql("momentum")
@@ -152,7 +158,8 @@ PRICE_MOMENTUM_SQL = _per_bar_sql("momentum")
 
 def rsi_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return job's relative strength index, smoothed recursively from the first change."""
-    return indicators.with_macd_and_rsi(_bars(spark, data_dir), "recursive").select(*BAR_KEY, "rsi")
+    bars = _bars(spark, data_dir, "close_px")
+    return indicators.with_macd_and_rsi(bars, "recursive").select(*BAR_KEY, "rsi")
 
 
 RSI_RECURSIVE_SQL = _per_bar_sql("rsi")
@@ -160,7 +167,8 @@ RSI_RECURSIVE_SQL = _per_bar_sql("rsi")
 
 def rsi_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pullback job's relative strength index, from weighted means of all changes so far."""
-    return indicators.with_macd_and_rsi(_bars(spark, data_dir), "adjusted").select(*BAR_KEY, "rsi")
+    bars = _bars(spark, data_dir, "close_px")
+    return indicators.with_macd_and_rsi(bars, "adjusted").select(*BAR_KEY, "rsi")
 
 
 RSI_ADJUSTED_SQL = _per_bar_sql("adjusted_rsi AS rsi")
@@ -168,7 +176,8 @@ RSI_ADJUSTED_SQL = _per_bar_sql("adjusted_rsi AS rsi")
 
 def overnight_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open's change from the previous close in percent, and the weekday."""
-    gaps = indicators.with_overnight_gap(_bars(spark, data_dir))
+    bars = _bars(spark, data_dir, "open_px", "close_px")
+    gaps = indicators.with_overnight_gap(bars)
     return gaps.select(*BAR_KEY, "gap", "gap_guarded", "day_of_week")
 
 
@@ -177,7 +186,8 @@ OVERNIGHT_GAPS_SQL = _per_bar_sql("gap, gap_guarded, day_of_week")
 
 def distance_from_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the close lies below the highest of ten, and whether that is a pullback."""
-    distances = indicators.with_distance_from_high(_bars(spark, data_dir))
+    bars = _bars(spark, data_dir, "close_px")
+    distances = indicators.with_distance_from_high(bars)
     return distances.select(*BAR_KEY, "high_10", "dist_from_high", "in_pullback")
 
 
@@ -186,7 +196,8 @@ DISTANCE_FROM_HIGH_SQL = _per_bar_sql("high_10, dist_from_high, in_pullback")
 
 def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running volume signed by the close's direction, and its five-bar change."""
-    volumes = indicators.with_on_balance_volume(_bars(spark, data_dir))
+    bars = _bars(spark, data_dir, "close_px", "volume")
+    volumes = indicators.with_on_balance_volume(bars)
     return volumes.select(*BAR_KEY, "obv", "obv_roc")
 
 
@@ -195,7 +206,8 @@ ON_BALANCE_VOLUME_SQL = _per_bar_sql("obv, obv_roc")
 
 def volume_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-bar mean volume against the 20-bar one, in percent."""
-    return indicators.with_volume_oscillator(_bars(spark, data_dir)).select(*BAR_KEY, "volume_osc")
+    bars = _bars(spark, data_dir, "volume")
+    return indicators.with_volume_oscillator(bars).select(*BAR_KEY, "volume_osc")
 
 
 VOLUME_OSCILLATOR_SQL = _per_bar_sql("volume_osc")
@@ -203,7 +215,8 @@ VOLUME_OSCILLATOR_SQL = _per_bar_sql("volume_osc")
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A flag on the bars whose volume exceeds twice its 60-bar mean."""
-    spikes = indicators.with_volume_spike(_bars(spark, data_dir))
+    bars = _bars(spark, data_dir, "volume")
+    spikes = indicators.with_volume_spike(bars)
     return spikes.select(*BAR_KEY, "volume", "volume_ma_60", "vol_spike")
 
 
@@ -212,7 +225,8 @@ VOLUME_SPIKES_SQL = _per_bar_sql("volume, volume_ma_60, vol_spike")
 
 def next_return_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression label: the return from this close to the next, in percent."""
-    labelled = labels.with_next_return(_bars(spark, data_dir))
+    bars = _bars(spark, data_dir, "close_px")
+    labelled = labels.with_next_return(bars)
     return labelled.select(*BAR_KEY, "next_date", "target_return")
 
 
@@ -221,7 +235,8 @@ NEXT_RETURN_LABELS_SQL = _per_bar_sql("next_date, target_return")
 
 def intraday_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction label: the next bar's return from open to close, and whether it is a rise."""
-    labelled = labels.with_intraday_label(_bars(spark, data_dir))
+    bars = _bars(spark, data_dir, "open_px", "close_px")
+    labelled = labels.with_intraday_label(bars)
     return labelled.select(*BAR_KEY, "intraday_return", "target_class")
 
 

@@ -74,7 +74,7 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY list_id DESC, pos DESC)
 
 def bars_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one clean bar per ticker and exchange date, and quarantine the invalid rows."""
-    return _load(spark, data_dir, "price_bars").drop("row_id")
+    return _load(spark, data_dir, "price_bars")
 
 
 CHECKED_ROWS_SQL = """
@@ -247,7 +247,7 @@ def universe_bars_scan(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     inputs, folder = Inputs(spark, data_dir), new_work_folder(spark, "bar-folders")
     bars, listed = run_together(
         spark,
-        lambda: materialize(clean_bars(inputs.read("price_bars")).drop("high_px", "low_px")),
+        lambda: materialize(clean_bars(inputs.read("price_bars"))),
         lambda: materialize(listed_tickers(read_universe(inputs)).select("ticker")),
     )
 

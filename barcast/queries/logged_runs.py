@@ -9,6 +9,7 @@ from barcast.queries.loads import BARS_SQL, MARKET_OF_TICKER, UPLOADS_LOAD_SQL,
 from barcast.queries.market import regimes_sql
 from barcast.runtime import new_work_folder
 from barcast.sinks.outputs import RUN_KEY
+from barcast.sources.prices import BAR_VALUES
 from barcast.sources.tables import Inputs
 
 _PRICED = ("run_id", "ticker", "as_of", "last_close")
@@ -37,7 +38,7 @@ def _ensembles_sql(version: str, members: int) -> str:
 def ensemble_return_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every v1 run's five member returns as a projected price and a confidence from their spread."""
     inputs = Inputs(spark, data_dir)
-    scores = logged_runs.return_scores(inputs, logged_runs.logged_bars(inputs))
+    scores = logged_runs.return_scores(inputs, logged_runs.logged_bars(inputs, "close_px"))
     return scores.select(*_PRICED, "spread", *_FORECAST)
 
 
@@ -53,7 +54,7 @@ ASOF JOIN ({BARS_SQL}) AS bars ON logged.ticker = bars.ticker AND as_of >= bar_d
 def ensemble_direction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every v2 run's three probabilities as a direction, a confidence and an expected return."""
     inputs = Inputs(spark, data_dir)
-    scores = logged_runs.direction_scores(inputs, logged_runs.logged_bars(inputs))
+    scores = logged_runs.direction_scores(inputs, logged_runs.logged_bars(inputs, *BAR_VALUES))
     return scores.select(*_PRICED, "prob_up", "direction", *_FORECAST)
 
 
@@ -79,7 +80,7 @@ FROM ({_ensembles_sql("v2", 3)}) JOIN class_means USING (ticker, as_of)
 def pullback_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every v3 run's return, scored by the pullback and the market trend of the run's date."""
     inputs = Inputs(spark, data_dir)
-    scores = logged_runs.pullback_scores(inputs, logged_runs.logged_bars(inputs))
+    scores = logged_runs.pullback_scores(inputs, logged_runs.logged_bars(inputs, "close_px"))
     return scores.select(*_PRICED, "in_pullback", "trend_ok", *_FORECAST)
 
 

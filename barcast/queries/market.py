@@ -9,7 +9,7 @@ from barcast.plans.jobs import RETURNS
 from barcast.queries import AS_OF, AS_OF_SQL
 from barcast.queries.loads import MARKET_LOAD_SQL, recent_bars_sql
 from barcast.sources.indices import read_market
-from barcast.sources.prices import BAR_KEY, recent_bars
+from barcast.sources.prices import recent_bars
 from barcast.sources.tables import Inputs
 
 
@@ -45,9 +45,8 @@ MARKET_RETURNS_SQL = _wide_sql(RECENT_CLOSES_SQL, "coalesce(max(change) FILTER (
 def market_context_join(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Three years of bars with their date's market returns, carried over dates without any."""
     inputs = Inputs(spark, data_dir)
-    bars = recent_bars(inputs.read("price_bars"), as_of, RETURNS.lookback)
-    closes = bars.select(*BAR_KEY, "close_px")
-    return market.join_market(closes, read_market(inputs), as_of, RETURNS.lookback)
+    bars = recent_bars(inputs.read("price_bars"), as_of, RETURNS.lookback, ["close_px"])
+    return market.join_market(bars, read_market(inputs), as_of, RETURNS.lookback)
 
 
 MARKET_CONTEXT_JOIN_SQL = f"""

@@ -91,7 +91,8 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two sources of Korean bars differ, since the jobs do not all read the same one."""
     inputs = Inputs(spark, data_dir)
     korean = clean_korean_bars(inputs.read("korean_bars"))
-    return feed_audits.reconcile_sources(korean, clean_bars(inputs.read("price_bars")))
+    world = clean_bars(inputs.read("price_bars"), ["close_px", "volume"])
+    return feed_audits.reconcile_sources(korean, world)
 
 
 SOURCE_RECONCILIATION_SQL = rf"""
@@ -177,5 +178,5 @@ def _published(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = clean_bars(Inputs(spark, data_dir).read("price_bars"))
-    return track_record.judged_forecasts(_published(spark, data_dir), bars)
+    feed = Inputs(spark, data_dir).read("price_bars")
+    return track_record.judged_forecasts(_published(spark, data_dir), feed)

@@ -74,7 +74,8 @@ WHERE bar_date = last_date AND in_pullback
 def pullback_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A test of the pullback job's rules on all history: what the next bar did in each case."""
     inputs = Inputs(spark, data_dir)
-    return screening.signal_outcomes(clean_bars(inputs.read("price_bars")), read_market(inputs))
+    bars = clean_bars(inputs.read("price_bars"), ["close_px", "volume"])
+    return screening.signal_outcomes(bars, read_market(inputs))
 
 
 PULLBACK_SIGNAL_OUTCOMES_SQL = f"""
@@ -93,4 +94,5 @@ WHERE target_return IS NOT NULL GROUP BY 1, 2, 3, 4
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly 5%, 50% and 95% quantiles of momentum, RSI and distance from the high, per market."""
-    return screening.feature_quantiles(clean_bars(Inputs(spark, data_dir).read("price_bars")))
+    bars = clean_bars(Inputs(spark, data_dir).read("price_bars"), ["close_px"])
+    return screening.feature_quantiles(bars)

@@ -1,5 +1,7 @@
 """Audits of the run log: which dates each run loaded, and which prices it could see."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from barcast.functions.dates import Lookback, hour_start, is_business_day, run_d
 from barcast.functions.timeline import Timeline
 from barcast.operators.asof import asof_join
 from barcast.operators.market import TREND_LOOKBACK
-from barcast.operators.screens import restrict_to_universe
+from barcast.operators.screens import reduce_for_tickers
 from barcast.plans.jobs import DIRECTION, JOBS, PULLBACKS, RETURNS
+from barcast.runtime import materialize
 from barcast.sources.korean import KOREAN_LOOKBACK
 from barcast.sources.prices import clean_bars, valid_rows
 from barcast.sources.tables import FETCH_ORDER
@@ -35,7 +38,7 @@ def run_periods(job_runs: DataFrame) -> DataFrame:
 
 def closes_seen(member_outputs: DataFrame, job_runs: DataFrame, feed: DataFrame) -> DataFrame:
     """Per run and ticker, the last close fetched by the run's start beside today's record of it."""
-    tickers = member_outputs.select("ticker").distinct()
+    tickers = materialize(member_outputs.select("ticker").distinct())
     probes = (
         member_outputs.select("run_id", "ticker")
         .distinct()
@@ -43,10 +46,9 @@ def closes_seen(member_outputs: DataFrame, job_runs: DataFrame, feed: DataFrame)
         .withColumn("as_of", run_date("started_at"))
     )
     by_visibility = Timeline(order="visible_at")
-    seen = restrict_to_universe(_versions_between_starts(feed, job_runs), tickers).withColumn(
-        "seen", F.max("version").over(by_visibility.so_far)
-    )
-    final = restrict_to_universe(clean_bars(feed), tickers)
+    versions = reduce_for_tickers(feed, tickers, partial(_versions_between_starts, job_runs))
+    seen = versions.withColumn("seen", F.max("version").over(by_visibility.so_far))
+    final = clean_bars(feed, ["close_px"], tickers)
     same_date = F.col("seen.bar_date").eqNullSafe(F.col("bar_date"))
     same_close = F.col("seen.close_px").eqNullSafe(F.col("close_px"))
     return (
@@ -65,7 +67,7 @@ def closes_seen(member_outputs: DataFrame, job_runs: DataFrame, feed: DataFrame)
     )
 
 
-def _versions_between_starts(feed: DataFrame, job_runs: DataFrame) -> DataFrame:
+def _versions_between_starts(job_runs: DataFrame, feed: DataFrame) -> DataFrame:
     """Each ticker's newest bar version per hour, with hours cut wherever a run started.
 
     No run can tell the versions of such a slot apart. Keeping one bounds a ticker's rows by the

@@ -26,8 +26,9 @@ def last_bars(feed: DataFrame, as_of: dt.date) -> DataFrame:
 
     That is the last version of the last date, which one aggregation finds in the raw feed.
     """
-    versions = valid_rows(feed).where(F.col("bar_date") <= as_of)
-    return latest(versions, ["ticker"], ["bar_date", *FETCH_ORDER]).select(
+    versions = valid_rows(feed).select(*BAR_KEY, *BAR_VALUES, *FETCH_ORDER)
+    dated = versions.where(F.col("bar_date") <= as_of)
+    return latest(dated, ["ticker"], ["bar_date", *FETCH_ORDER]).select(
         *BAR_KEY, *BAR_VALUES, F.datediff(F.lit(as_of), "bar_date").alias("days_stale")
     )
 
@@ -45,7 +46,7 @@ def history_lengths(feed: DataFrame, as_of: dt.date) -> DataFrame:
 
 def recent_spikes(feed: DataFrame, as_of: dt.date) -> DataFrame:
     """The tickers with a volume spike among their last bars, and where their last close stands."""
-    bars = recent_bars(feed, as_of, PULLBACKS.lookback)
+    bars = recent_bars(feed, as_of, PULLBACKS.lookback, ["close_px", "volume"])
     is_spike = F.col("vol_spike") == 1
     return (
         tail(bars, RECENT_BARS + indicators.SPIKE_BARS - 1)
@@ -76,9 +77,9 @@ def signal_outcomes(bars: DataFrame, closes: DataFrame) -> DataFrame:
     """Next-bar returns over all history, by market, recent spike, pullback and trend."""
     outcome = F.col("target_return")
     return (
-        bars.transform(with_next_return)
+        bars.transform(indicators.with_volume_spike)
         .transform(indicators.with_distance_from_high)
-        .transform(indicators.with_volume_spike)
+        .transform(with_next_return)
         .withColumn("recent_spike", follows_spike())
         .where(outcome.isNotNull())
         .transform(attach_regime, market_regime_history(closes), on=["bar_date"])

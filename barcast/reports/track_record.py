@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from barcast.functions.tickers import to_ticker
 from barcast.operators.asof import asof_join
 from barcast.operators.labels import with_intraday_label, with_next_return
-from barcast.operators.screens import restrict_to_universe
 from barcast.plans.jobs import DIRECTION, JOBS
 from barcast.runtime import materialize
+from barcast.sources.prices import clean_bars
 
 
-def with_outcomes(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add next_date, actual_return and hit, from the bars on either side of each as_of.
+def with_outcomes(forecasts: DataFrame, feed: DataFrame) -> DataFrame:
+    """Add next_date, actual_return and hit, from the feed's bars on either side of each as_of.
 
     The direction job is judged from open to close, the others from close to close. A forecast hits
     if it and the outcome are both above zero, or neither is. All three are null without both bars.
     """
-    forecast_bars = restrict_to_universe(bars, forecasts.select("ticker").distinct())
-    labelled = with_intraday_label(with_next_return(forecast_bars))
+    bars = clean_bars(feed, ["open_px", "close_px"], forecasts.select("ticker").distinct())
+    labelled = with_intraday_label(with_next_return(bars))
     actual = F.when(F.col("job_version") == DIRECTION.version, F.col("intraday_return")).otherwise(
         F.col("target_return")
     )
@@ -30,12 +30,12 @@ def with_outcomes(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def judged_forecasts(published: DataFrame, bars: DataFrame) -> DataFrame:
+def judged_forecasts(published: DataFrame, feed: DataFrame) -> DataFrame:
     """The published forecasts that have numbers and an outcome."""
     forecasts = _with_numbers(published).select(
         "job_version", "as_of", to_ticker("symbol").alias("ticker"), "predicted_return", "score"
     )
-    return with_outcomes(materialize(forecasts), bars).where(F.isnotnull("actual_return"))
+    return with_outcomes(materialize(forecasts), feed).where(F.isnotnull("actual_return"))
 
 
 def accuracy_by_run(judged: DataFrame) -> DataFrame:

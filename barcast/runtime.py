@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column takes half the time of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One chain of windows generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(app_name: str = "barcast") -> SparkSession:
     """A session for the jobs. Master, memory and partition counts come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        # Recording a Python call site for every column takes most of the time of building a plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +50,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def spread_by(frame: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by ``key`` for work that is heavy per byte, such as a long chain of windows.
+
+    A stated number of partitions keeps Spark from merging them by size and leaving cores idle.
+    """
+    spark = frame.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return frame.repartition(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once. A failure is raised after all have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

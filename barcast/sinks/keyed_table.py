@@ -4,12 +4,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast import files
-from barcast.operators.latest import latest
 
 _FOLDER_NAME = re.compile(r"([0-9]{10})-(changes|snapshot)")
 
@@ -34,7 +33,7 @@ class KeyedTable:
     def upsert(
         self, rows: DataFrame, batch: int | None = None, delete_if: Column | bool = False
     ) -> None:
-        """Insert or replace ``rows``, or remove the keys of those that meet ``delete_if``.
+        """Insert or replace ``rows``, one per key, or remove the keys that meet ``delete_if``.
 
         A ``batch`` number makes the call safe to repeat. Without one, the next is taken.
         """
@@ -50,9 +49,15 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the files."""
         folders = self._live_folders()
-        rows = self._scan(folders)
-        if len(folders) > 1:
-            rows = latest(rows, self.key, [*self.version, "batch"])
+        if len(folders) <= 1:
+            rows = self._scan(folders)
+        elif self.version:
+            rows = self._resolve(folders)
+        else:
+            # The oldest folder holds most rows, and need not be shuffled to drop the replaced ones.
+            newer, oldest = self._scan(folders[:-1]), self._scan(folders[-1:])
+            unchanged = oldest.join(newer, list(self.key), "left_anti")
+            rows = self._resolve(folders[:-1]).unionByName(unchanged)
         return rows.where(~F.col("deleted")).drop("batch", "deleted")
 
     def history(self) -> DataFrame:
@@ -75,6 +80,14 @@ class KeyedTable:
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(f"{self.path}/{_folder_name(batch, kind)}")
 
+    def _resolve(self, folders: Sequence[str]) -> DataFrame:
+        """Each key's last row. A folder has a key at most once, so no key is hot."""
+        if len(folders) == 1:
+            return self._scan(folders)
+        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, (*self.version, "batch")))
+        ranked = self._scan(folders).withColumn("rank", F.row_number().over(newest_first))
+        return ranked.where("rank = 1").drop("rank")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, batch bigint, deleted boolean")
         return reader.parquet(*(f"{self.path}/{name}" for name in folders))

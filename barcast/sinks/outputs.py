@@ -1,8 +1,10 @@
 """The folder that the forecast jobs publish to."""
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,11 @@ from barcast.sinks.payloads import write_payloads
 RUN_KEY = ("job_version", "as_of")
 # The columns of all versions. Those that a version does not have are null.
 FORECAST_SCHEMA = (
-    "symbol string, ticker string, last_close double, members array<double>, spread double, "
-    "prob_up double, direction string, up_mean double, down_mean double, in_pullback boolean, "
-    "trend_ok boolean, predicted_return double, predicted_price double, score double, pred string, "
-    "expected_return string, confidence string, job_version string, as_of date"
+    "symbol string, ticker string, last_date date, last_close double, members array<double>, "
+    "spread double, prob_up double, direction string, up_mean double, down_mean double, "
+    "in_pullback boolean, trend_ok boolean, predicted_return double, predicted_price double, "
+    "score double, pred string, expected_return string, confidence string, job_version string, "
+    "as_of date"
 )
 REJECT_SCHEMA = (
     "ticker string, bars bigint, stage string, reason string, job_version string, as_of date"
@@ -41,7 +44,10 @@ def write_forecasts(forecasts: DataFrame, path: str) -> None:
 
 @dataclass(frozen=True)
 class Outputs:
-    """The tables forecasts, payloads, rejects and models, each partitioned by version and date."""
+    """The tables forecasts, payloads, rejects, models and quarantine/<source>.
+
+    All are partitioned by version and date, so different runs never write to the same place.
+    """
 
     spark: SparkSession
     folder: str
@@ -63,25 +69,33 @@ class Outputs:
             return None
         return RunStatus(text) if text in set(RunStatus) else RunStatus.WRITING
 
-    def quarantine(self, source: str, as_of: dt.date, rows: DataFrame) -> None:
-        write_table(rows, f"{self.folder}/quarantine/{source}/as_of={as_of}")
-
     def publish(
-        self, version: str, as_of: dt.date, forecasts: DataFrame, rejects: DataFrame
+        self,
+        version: str,
+        as_of: dt.date,
+        forecasts: DataFrame,
+        rejects: DataFrame,
+        invalid_rows: Mapping[str, DataFrame],
     ) -> RunStatus:
         """Replace a run's results. Without forecasts, earlier ones of that date stay in place.
 
         The status says 'writing' until all tables agree, so a restart knows to write them again.
         """
-        status = RunStatus.EMPTY if forecasts.isEmpty() else RunStatus.PUBLISHED
         run = {"job_version": F.lit(version), "as_of": F.lit(as_of)}
         tagged = forecasts.withColumns(run).to(StructType.fromDDL(FORECAST_SCHEMA))
-        writes = [lambda: write_table(rejects, self.partition("rejects", version, as_of))]
-        if status is RunStatus.PUBLISHED:
-            writes.append(lambda: write_forecasts(tagged, f"{self.folder}/forecasts"))
-            writes.append(lambda: write_payloads(tagged, f"{self.folder}/payloads", RUN_KEY))
+        reports = {f"quarantine/{source}": rows for source, rows in invalid_rows.items()}
         marker = self.partition("status", version, as_of)
         files.write_text(self.spark, marker, RunStatus.WRITING)
-        run_together(self.spark, *writes)
+        is_empty, *_ = run_together(
+            self.spark,
+            forecasts.isEmpty,
+            partial(write_forecasts, tagged, f"{self.folder}/forecasts"),
+            partial(write_payloads, tagged, f"{self.folder}/payloads", RUN_KEY),
+            *(
+                partial(write_table, rows, self.partition(table, version, as_of))
+                for table, rows in {"rejects": rejects, **reports}.items()
+            ),
+        )
+        status = RunStatus.EMPTY if is_empty else RunStatus.PUBLISHED
         files.write_text(self.spark, marker, status)
         return status

@@ -1,6 +1,6 @@
 """The Korean source, keyed by bare symbol, and the choice between it and the worldwide feed."""
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barcast.functions.dates import Lookback, parse_iso_date
 from barcast.functions.tickers import is_korean, to_symbol
 from barcast.operators.latest import latest
-from barcast.operators.screens import restrict_to_universe
 from barcast.sources.prices import BAR_KEY, BAR_VALUES, value_checks
 from barcast.sources.tables import FETCH_ORDER
 from barcast.sources.validation import Checks, failing_rows, passes
@@ -37,14 +36,17 @@ def invalid_korean_rows(feed: DataFrame) -> DataFrame:
     return failing_rows(_with_bar_date(feed), _checks())
 
 
-def routed_history(tickers: DataFrame, korean_bars: DataFrame, world_bars: DataFrame) -> DataFrame:
+def route_sources(
+    tickers: DataFrame, korean_bars: DataFrame, world_bars: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The bars of distinct ``tickers``: Korean symbols' from their source, others' from the feed.
 
-    There is no fallback: a Korean symbol that its source lacks has no bars.
+    ``world_bars`` gives the feed's bars of the tickers passed to it. There is no fallback: a Korean
+    symbol that its source lacks has no bars.
     """
     symbols = tickers.select("ticker", to_symbol("ticker").alias("symbol"))
     korean = korean_bars.join(symbols.where(is_korean("symbol")), "symbol")
-    world = restrict_to_universe(world_bars, symbols.where(~is_korean("symbol")))
+    world = world_bars(symbols.where(~is_korean("symbol")))
 
     def common_columns(bars: DataFrame, source: str) -> DataFrame:
         origin = [to_symbol("ticker").alias("symbol"), F.lit(source).alias("bar_source")]
@@ -53,21 +55,6 @@ def routed_history(tickers: DataFrame, korean_bars: DataFrame, world_bars: DataF
     return common_columns(korean, "korean").unionByName(common_columns(world, "world"))
 
 
-def route_sources(
-    tickers: DataFrame,
-    korean_bars: DataFrame,
-    world_bars: DataFrame,
-    as_of: dt.date,
-    world_lookback: Lookback,
-) -> DataFrame:
-    """``routed_history`` within each source's own lookback."""
-    return routed_history(
-        tickers,
-        korean_bars.where(KOREAN_LOOKBACK.covers("bar_date", as_of)),
-        world_bars.where(world_lookback.covers("bar_date", as_of)),
-    )
-
-
 def _with_bar_date(feed: DataFrame) -> DataFrame:
     dashed = F.regexp_replace("bar_day", r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
     return feed.withColumn("bar_date", parse_iso_date(dashed))

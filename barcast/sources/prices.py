@@ -1,20 +1,20 @@
 """The worldwide price feed: many fetched versions in, one clean bar per ticker and date out."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import Lookback, exchange_date
 from barcast.functions.numeric import finite_or_null, is_price
 from barcast.operators.latest import latest
+from barcast.operators.screens import reduce_for_tickers
 from barcast.sources.tables import FETCH_ORDER
 from barcast.sources.validation import Checks, failing_rows, passes
 
 BAR_KEY = ("ticker", "bar_date")
 BAR_VALUES = ("open_px", "close_px", "volume")
-MINUTES_PER_DAY = 24 * 60
 
 
 def value_checks() -> Checks:
@@ -44,24 +44,38 @@ def invalid_rows(feed: DataFrame) -> DataFrame:
     return failing_rows(with_bar_date(feed), feed_checks())
 
 
-def clean_bars(feed: DataFrame) -> DataFrame:
-    """The last fetched valid version of each bar. An invalid row never hides a valid one."""
-    versions = valid_rows(feed).select(
-        *BAR_KEY,
-        "open_px",
-        finite_or_null("high_px").alias("high_px"),
-        finite_or_null("low_px").alias("low_px"),
-        "close_px",
-        "volume",
-        *FETCH_ORDER,
-    )
-    return latest(versions, BAR_KEY, FETCH_ORDER)
+def clean_bars(
+    feed: DataFrame, values: Sequence[str] = BAR_VALUES, tickers: DataFrame | None = None
+) -> DataFrame:
+    """The ``values`` of each bar's last fetched valid version, for all or some distinct tickers.
+
+    An invalid row never hides a valid one.
+    """
+
+    def last_versions(versions: DataFrame) -> DataFrame:
+        return latest(versions, BAR_KEY, FETCH_ORDER).select(*BAR_KEY, *values)
+
+    rows = valid_rows(feed).select(*dict.fromkeys([*BAR_KEY, *FETCH_ORDER, *values]))
+    if tickers is None:
+        return last_versions(rows)
+    return reduce_for_tickers(rows, tickers, last_versions)
 
 
-def recent_bars(feed: DataFrame, as_of: dt.date, lookback: Lookback) -> DataFrame:
-    """The clean bars within ``lookback``."""
-    nearby = feed.where(_may_be_dated(lookback.start(as_of), F.lit(as_of)))
-    return clean_bars(nearby).where(lookback.covers("bar_date", as_of))
+def full_bars(feed: DataFrame) -> DataFrame:
+    """Clean bars with all four prices and the time of fetching. High and low are null if unusable."""
+    bars = clean_bars(feed, ["open_px", "high_px", "low_px", "close_px", "volume", "fetched_at"])
+    return bars.withColumns({name: finite_or_null(name) for name in ("high_px", "low_px")})
+
+
+def recent_bars(
+    feed: DataFrame,
+    as_of: dt.date,
+    lookback: Lookback,
+    values: Sequence[str] = BAR_VALUES,
+    tickers: DataFrame | None = None,
+) -> DataFrame:
+    """The clean bars within ``lookback``. Spark drops the other dates before it shuffles."""
+    return clean_bars(feed, values, tickers).where(lookback.covers("bar_date", as_of))
 
 
 def quarantine_report(feed: DataFrame) -> DataFrame:
@@ -98,12 +112,3 @@ def normalize_bars(frame: DataFrame, names: Mapping[str, str], zone: str | None
     return typed.where(passes(feed_checks())).select(
         "ticker", F.col("bar_ts").cast("date").alias("bar_date"), *BAR_VALUES
     )
-
-
-def _may_be_dated(first: Column, last: Column) -> Column:
-    """A looser date filter on stored columns alone, by which Parquet can skip row groups."""
-    offset = F.col("utc_offset")
-    earliest = F.date_sub(first, 1).cast("timestamp_ntz")
-    newest = F.date_add(last, 2).cast("timestamp_ntz")
-    far_offset = (offset > MINUTES_PER_DAY) | (offset < -MINUTES_PER_DAY)
-    return F.col("bar_ts").between(earliest, newest) | far_offset

@@ -14,7 +14,7 @@ from barcast.plans.dataset import Dataset
 from barcast.plans.forecast import score_members
 from barcast.plans.jobs import JOBS, PULLBACKS
 from barcast.plans.run_data import RunData
-from barcast.runtime import new_work_folder, run_together
+from barcast.runtime import materialize, new_work_folder, run_together
 from barcast.sinks.keyed_table import KeyedTable
 from barcast.sinks.parquet import write_table
 from barcast.sources.prices import recent_bars
@@ -23,7 +23,7 @@ from barcast.sources.tables import Inputs
 from barcast.sources.universe import listed_tickers, read_universe
 from barcast.sources.uploads import UPLOAD_ORDER, invalid_uploads, upload_records
 from barcast.streaming.job import StreamJob
-from barcast.streaming.prices import live_bar_table
+from barcast.streaming.prices import LIVE_VALUES, live_bar_table
 
 
 class PullbackScoreStream(StreamJob):
@@ -50,8 +50,8 @@ class PullbackScoreStream(StreamJob):
         return rows
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bars = recent_bars(batch, self.as_of, PULLBACKS.lookback)
-        self.bars.upsert(restrict_to_universe(bars, self.models), batch_id)
+        bars = recent_bars(batch, self.as_of, PULLBACKS.lookback, LIVE_VALUES, self.models)
+        self.bars.upsert(bars, batch_id)
 
         changed = self.bars.changes(batch_id).select("ticker").distinct()
         data = _LiveData(self.inputs, self.as_of, changed, self.bars.read())
@@ -73,8 +73,8 @@ class _LiveData(RunData):
     def listed(self, defaults: Sequence[str]) -> DataFrame:
         return self._tickers
 
-    def world_bars(self, lookback: Lookback) -> DataFrame:
-        return self._bars.where(lookback.covers("bar_date", self.as_of))
+    def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
+        return restrict_to_universe(self._bars, tickers)
 
 
 class EnsembleStream(StreamJob):
@@ -109,8 +109,10 @@ class EnsembleStream(StreamJob):
             .when(F.size(answers) < F.col("size"), "waiting")
             .otherwise("complete")
         )
+        # Spark saves its state only while a batch is read in full, also one that is stored already.
+        changed = materialize(batch)
         ensembles = (
-            batch.join(runs, "run_id")
+            changed.join(runs, "run_id")
             .withColumn("answers", F.array_compact(F.slice("attempts", 1, "size"))["prediction"])
             .withColumns({"members": F.size(answers), "status": status})
             .where(F.col("members") > 0)

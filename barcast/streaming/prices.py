@@ -11,11 +11,13 @@ from barcast.plans.indicator_table import IndicatorTable
 from barcast.runtime import run_together
 from barcast.sinks.keyed_table import KeyedTable
 from barcast.sources import prices
-from barcast.sources.prices import BAR_KEY
+from barcast.sources.prices import BAR_KEY, BAR_VALUES
 from barcast.sources.tables import FETCH_ORDER, Inputs
 from barcast.sources.validation import passes
 from barcast.streaming.job import StreamJob
 
+LIVE_VALUES = (*BAR_VALUES, *FETCH_ORDER)
+
 
 def live_bar_table(spark: SparkSession, path: str) -> KeyedTable:
     """Clean bars, among whose versions the order of fetching decides and not that of arrival."""
@@ -38,7 +40,7 @@ class BarStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         run_together(
             self.spark,
-            lambda: self.bars.upsert(prices.clean_bars(batch), batch_id),
+            lambda: self.bars.upsert(prices.clean_bars(batch, LIVE_VALUES), batch_id),
             lambda: self.quarantine(prices.invalid_rows(batch), batch_id),
         )
 
