@@ -1,4 +1,4 @@
-"""The arithmetic that one task runs to fit or apply one ticker's small LSTM networks.
+"""The arithmetic that one task runs to fit or apply a few small LSTM networks.
 
 Written from the papers: Hochreiter and Schmidhuber 1997 and Gers et al. 2000 (LSTM), Luong et al.
 2015 (dot-product attention), Srivastava et al. 2014 (dropout) and Kingma and Ba 2015 (Adam).
@@ -6,12 +6,13 @@ Written from the papers: Hochreiter and Schmidhuber 1997 and Gers et al. 2000 (L
 A model is one flat vector, matrices row by row: input weights (F x 4H), recurrent weights (H x 4H)
 and bias (4H), with gates in the order input, forget, candidate, output; then the dense matrix and
 bias, if any; then the output weights and bias. Functions take a stack of such vectors, one row per
-ensemble member, so that small members share each NumPy call.
+model, so that small models share each NumPy call. No number of one model ever reaches another.
 
 This module imports nothing from the package, because it is sent to executors by value.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -58,13 +59,13 @@ def initial_weights(network: Network, features: int, rng: np.random.Generator) -
 
 
 def predict(network: Network, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Outputs (member, sample) on windows ``x`` (sample, step, feature), with dropout off."""
+    """Outputs (model, sample) on windows ``x`` (sample, step, feature), with dropout off."""
     raw = _raw_outputs(network, weights, x)
     return _sigmoid(raw) if network.is_classifier else raw
 
 
 def mean_loss(network: Network, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Each member's mean cross-entropy or squared error, with dropout off."""
+    """Each model's mean cross-entropy or squared error, with dropout off."""
     raw = _raw_outputs(network, weights, x)
     errors = np.logaddexp(0, raw) - raw * y if network.is_classifier else (raw - y) ** 2
     return errors.mean(axis=1)
@@ -77,57 +78,70 @@ def constant_loss(network: Network, y: np.ndarray) -> float:
     return float(sum(share * np.log(1 / share) for share in (y.mean(), 1 - y.mean()) if share > 0))
 
 
-def train_epochs(
+def train(
     network: Network,
-    weights: np.ndarray,
-    x: np.ndarray,
-    y: np.ndarray,
-    rngs: Sequence[np.random.Generator] = (),
-) -> Iterator[int]:
-    """Run Adam on ``weights`` in place and in their precision, yielding after every epoch.
-
-    ``rngs`` holds one generator per member. Without them, batches keep the samples' order and
-    dropout is off.
+    start: np.ndarray,
+    samples: Sequence[tuple[np.ndarray, np.ndarray]],
+    rngs: Sequence[np.random.Generator | None],
+) -> np.ndarray:
+    """Run Adam from ``start``, in its precision. Returns the weights by (model, epoch), from epoch 0.
+
+    Each model has its own samples (x, y) and its own generator. Without a generator, its batches
+    keep the samples' order and dropout is off.
     """
-    samples, steps, features = x.shape
-    x, y = x.astype(weights.dtype), y.astype(weights.dtype)
-    batches = _batches(samples, network.batch_size)
-    sizes = {batch.stop - batch.start for batch in batches}
-    passes = {size: _Pass(network, weights, size, steps, features) for size in sizes}
+    weights = start.copy()
+    x, y = (np.concatenate(parts, dtype=weights.dtype) for parts in zip(*samples))
+    counts = [len(labels) for _, labels in samples]
+    per_epoch = [math.ceil(count / network.batch_size) for count in counts]
+    plans = [_plan(network, count, max(per_epoch), rng) for count, rng in zip(counts, rngs, strict=True)]
+    rows, shares, kept = (np.stack(part, axis=1) for part in zip(*plans))
+    rows += np.cumsum([0, *counts[:-1]])[:, None]
+
+    net = _Pass(network, weights, network.batch_size, *x.shape[1:])
     optimizer = _Adam(weights, network.learning_rate)
-    order = np.tile(np.arange(samples), (len(weights), 1))
-    kept = np.ones((len(weights), samples, network.dense_units or network.lstm_units), x.dtype)
-    for epoch in range(1, network.epochs + 1):
-        for member, rng in enumerate(rngs):
-            rng.shuffle(order[member])
-            kept[member] = (rng.random(kept.shape[1:]) >= network.dropout) / (1 - network.dropout)
-        for batch in batches:
-            rows = order[:, batch]
-            optimizer.step(passes[rows.shape[1]].gradient(x[rows], y[rows], kept[:, batch]))
-        yield epoch
+    history = np.repeat(start[:, None], network.epochs + 1, axis=1)
+    for step, (batch, share) in enumerate(zip(rows, shares.astype(weights.dtype))):
+        optimizer.step(net.gradient(x[batch], y[batch], share, kept[step]))
+        for model, batches in enumerate(per_epoch):
+            epoch, within = divmod(step + 1, batches)
+            if within == 0 and epoch <= network.epochs:
+                history[model, epoch] = weights[model]
+    return history
 
 
-def _sigmoid(raw: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -raw))
+def _plan(network: Network, count: int, batches: int, rng: np.random.Generator | None) -> list[np.ndarray]:
+    """By (step, place in the batch): a sample's number, its share in the loss and its dropout factors.
+
+    An epoch's short last batch is filled with samples whose share is zero. A model that needs fewer
+    than ``batches`` per epoch finishes early, and the steps after that are padding.
+    """
+    size, width = network.batch_size, network.dense_units or network.lstm_units
+    places = np.arange(math.ceil(count / size) * size)
+    shares = (places < count) / np.minimum(size, count - places // size * size)
+    rows, kept = np.tile(places % count, (network.epochs, 1)), np.ones(size * width, np.float32)
+    if rng is not None:
+        rows[:, :count] = rng.permuted(rows[:, :count], axis=1)
+        kept = (rng.random(rows.size * width) >= network.dropout) / np.float32(1 - network.dropout)
+    shape = (batches * network.epochs, size)
+    return [np.resize(rows, shape), np.resize(shares, shape), np.resize(kept, (*shape, width))]
 
 
-def _batches(samples: int, size: int) -> list[slice]:
-    return [slice(start, min(start + size, samples)) for start in range(0, samples, size)]
+def _sigmoid(raw: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -raw))
 
 
 def _layers(network: Network, features: int, weights: np.ndarray) -> list[np.ndarray]:
-    """Views (member, input + bias, output) of each layer within the flat weights."""
+    """Views (model, input + bias, output) of each layer within the flat weights."""
     shapes = network.layer_shapes(features)
     parts = np.split(weights, np.cumsum([rows * columns for rows, columns in shapes[:-1]]), axis=1)
     return [part.reshape(-1, *shape) for part, shape in zip(parts, shapes)]
 
 
 def _raw_outputs(network: Network, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
-    samples, steps, features = x.shape
-    batches = _batches(samples, 32)
-    sizes = {batch.stop - batch.start for batch in batches}
-    passes = {size: _Pass(network, weights, size, steps, features) for size in sizes}
-    return np.hstack([passes[len(x[batch])].outputs(x[None, batch]) for batch in batches])
+    size = min(len(x), network.batch_size)
+    net = _Pass(network, weights, size, *x.shape[1:])
+    batches = np.resize(x, (math.ceil(len(x) / size), 1, size, *x.shape[1:]))
+    return np.hstack([net.outputs(batch) for batch in batches])[:, : len(x)]
 
 
 def _buffer(dtype: np.dtype, *shape: int) -> np.ndarray:
@@ -165,26 +179,26 @@ class _Adam:
 class _Lstm:
     """The recurrent layer for batches of one size, working in buffers that it reuses.
 
-    Buffers are indexed (step, unit, member, sample), which makes each gate of a step contiguous.
+    Buffers are indexed (step, unit, model, sample), which makes each gate of a step contiguous.
     """
 
     def __init__(self, matrix: np.ndarray, batch: int, steps: int, features: int):
-        members, inputs, width = matrix.shape
+        models, inputs, width = matrix.shape
         units, dtype = width // 4, matrix.dtype
         self.matrix, self.features = matrix, features
-        self.inputs = _buffer(dtype, steps + 1, inputs, members, batch)
+        self.inputs = _buffer(dtype, steps + 1, inputs, models, batch)
         self.inputs[:, -1] = 1
         self.states = self.inputs[1:, features:-1]
-        self.gates = _buffer(dtype, steps, 4, units, members, batch)
-        self.cell_slope, self.forget = _buffer(dtype, 2, steps, units, members, batch)
-        self.work = _buffer(dtype, 4, units, members, batch)
-        self.by_gate = _buffer(dtype, members, width, steps, batch)
+        self.gates = _buffer(dtype, steps, 4, units, models, batch)
+        self.cell_slope, self.forget = _buffer(dtype, 2, steps, units, models, batch)
+        self.work = _buffer(dtype, 4, units, models, batch)
+        self.gradient_work = _buffer(dtype, 2, models, width, inputs)
         # sigmoid(z) = (tanh(z / 2) + 1) / 2, so one tanh call serves all four gates.
         self.halves = np.repeat([0.5, 0.5, 1, 0.5], units).astype(dtype)
         self.steps = [
             (
                 self.inputs[t].swapaxes(0, 1),
-                gates.reshape(width, members, batch).swapaxes(0, 1),
+                gates.reshape(width, models, batch).swapaxes(0, 1),
                 gates,
                 gates[:2],
                 *gates,
@@ -196,7 +210,7 @@ class _Lstm:
         ]
 
     def forward(self, x: np.ndarray, training: bool) -> np.ndarray:
-        """States for ``x`` (member, sample, step, feature).
+        """States for ``x`` (model, sample, step, feature).
 
         In training, each gate is then replaced by the slope that ``backward`` needs for it.
         """
@@ -228,6 +242,9 @@ class _Lstm:
         recurrent = self.matrix[:, self.features : -1]
         d_state, d_cell = self.work[:2]
         self.work[:2] = 0
+        inputs = self.inputs[:-1].transpose(0, 2, 3, 1).copy()
+        total, term = self.gradient_work
+        total[:] = 0
         for t in reversed(range(len(self.steps))):
             _, d_sums, _, _, i, f, g, o, _, cell_slope, forget = self.steps[t]
             d_state += d_states[t]
@@ -236,13 +253,11 @@ class _Lstm:
             f *= d_cell
             g *= d_cell
             o *= d_state
+            total += np.matmul(d_sums, inputs[t], term)
             if t:
                 d_cell *= forget
                 np.matmul(recurrent, d_sums, d_state.swapaxes(0, 1))
-        members, width, steps, batch = self.by_gate.shape
-        self.by_gate[:] = self.gates.reshape(steps, width, members, batch).transpose(2, 1, 0, 3)
-        inputs = self.inputs[:-1].transpose(2, 1, 0, 3).reshape(members, -1, steps * batch)
-        np.matmul(inputs, self.by_gate.reshape(members, width, -1).swapaxes(1, 2), d_matrix)
+        d_matrix[:] = total.swapaxes(1, 2)
 
 
 class _Pass:
@@ -260,13 +275,13 @@ class _Pass:
         pooled, _ = self.pool(self.lstm.forward(x, training=False))
         return self._affine(-1, self._hidden(pooled))[..., 0]
 
-    def gradient(self, x: np.ndarray, y: np.ndarray, kept: np.ndarray) -> np.ndarray:
-        """The gradient of the batch's mean loss, given the dropout factors ``kept``."""
+    def gradient(self, x: np.ndarray, y: np.ndarray, shares: np.ndarray, kept: np.ndarray) -> np.ndarray:
+        """The gradient of the samples' losses weighted by ``shares``, under the dropout factors ``kept``."""
         pooled, unpool = self.pool(self.lstm.forward(x, training=True))
         hidden = self._hidden(pooled) * kept
         raw = self._affine(-1, hidden)[..., 0]
         error = _sigmoid(raw) - y if self.network.is_classifier else 2 * (raw - y)
-        d_hidden = self._affine_backward(-1, hidden, error[..., None] / y.shape[1]) * kept
+        d_hidden = self._affine_backward(-1, hidden, (error * shares)[..., None]) * kept
         if self.network.dense_units:
             d_hidden = self._affine_backward(0, pooled, d_hidden * (hidden > 0))
         self.lstm.backward(unpool(d_hidden), self.d_lstm)
@@ -284,7 +299,7 @@ class _Pass:
         return d_outputs @ self.head[layer][:, :-1].swapaxes(1, 2)
 
 
-# Each pooling maps states (step, unit, member, sample) to (member, sample, unit), and also returns
+# Each pooling maps states (step, unit, model, sample) to (model, sample, unit), and also returns
 # the function that maps a gradient back.
 
 

@@ -1,10 +1,11 @@
-"""What executors do with a batch of Arrow rows, each of which is one ticker's or model's work.
+"""What executors do with a batch of Arrow rows, each of which is one model's work.
 
 This module and ``network`` travel with the tasks, so executors need not have the package installed.
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, islice
 from typing import Any
 
 import numpy as np
@@ -12,14 +13,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 
-from barcast.models.network import (
-    Network,
-    constant_loss,
-    initial_weights,
-    mean_loss,
-    predict,
-    train_epochs,
-)
+from barcast.models.network import Network, constant_loss, initial_weights, mean_loss, predict, train
 
 cloudpickle.register_pickle_by_value(sys.modules[Network.__module__])
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,55 +21,46 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Row = dict[str, Any]
 
 
-def map_rows(
-    work: Callable[[pa.StructScalar], Iterable[Row]],
+def map_stacks(
+    work: Callable[[Sequence[pa.StructScalar]], Iterable[Row]],
+    stack: int,
     schema: pa.Schema,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_struct_array():
-            with np.errstate(all="ignore"):
-                results = list(work(row))
-            yield pa.RecordBatch.from_pylist(results, schema)
-
-
-def fit_members(network: Network, row: pa.StructScalar) -> Iterator[Row]:
-    """Train some of a ticker's members from scratch, in single precision."""
-    x, y = _samples(row)
-    members = row["member_nos"].as_py()
-    rngs = [np.random.default_rng([member, row["seed"].as_py() % 2**64]) for member in members]
-    weights = np.array([initial_weights(network, x.shape[2], rng) for rng in rngs], np.float32)
-    for _ in train_epochs(network, weights, x, y, rngs):
-        if not np.isfinite(weights).all(axis=1).any():
-            break
-    losses = mean_loss(network, weights.astype(np.float64), x, y)
-    for member, fitted, loss in zip(members, weights, losses):
-        finite = np.isfinite(loss) and np.isfinite(fitted).all()
-        yield {
-            "ticker": row["ticker"].as_py(),
-            "member_no": member,
-            "samples": len(y),
+    """Hand ``work`` exactly ``stack`` rows at a time, and take one result per real row.
+
+    A short last stack is filled with repeats. Equal shapes mean equal arithmetic, so that a model's
+    every bit is the same whichever others it is trained with.
+    """
+    for rows in batched((row for batch in batches for row in batch.to_struct_array()), stack):
+        with np.errstate(all="ignore"):
+            results = list(islice(work(rows + rows[-1:] * (stack - len(rows))), len(rows)))
+        yield pa.RecordBatch.from_pylist(results, schema)
+
+
+def fit_stack(network: Network, rows: Sequence[pa.StructScalar]) -> Iterator[Row]:
+    """Train models from scratch, in single precision."""
+    samples = [_samples(row) for row in rows]
+    rngs = [np.random.default_rng(row["seed"].as_py() % 2**64) for row in rows]
+    features = samples[0][0].shape[2]
+    start = np.array([initial_weights(network, features, rng) for rng in rngs], np.float32)
+    for row, (x, y), history in zip(rows, samples, train(network, start, samples, rngs)):
+        (loss,) = mean_loss(network, history[-1:].astype(np.float64), x, y)
+        finite = np.isfinite(loss) and np.isfinite(history[-1]).all()
+        yield _identity(row) | {
             "baseline_loss": constant_loss(network, y),
             "loss": loss if finite else None,
-            "weights": fitted if finite else None,
+            "weights": history[-1] if finite else None,
             "error_text": None if finite else "the fit turned non-finite",
         }
 
 
-def refit_member(network: Network, row: pa.StructScalar) -> Iterator[Row]:
-    """Train a saved model further, in double precision and without any randomness."""
-    x, y = _samples(row)
-    weights = _vector(row["weights"])[None]
-    losses = [mean_loss(network, weights, x, y)[0]]
-    for _ in train_epochs(network, weights, x, y):
-        losses.append(mean_loss(network, weights, x, y)[0])
-    yield {
-        "ticker": row["ticker"].as_py(),
-        "member_no": row["member_no"].as_py(),
-        "samples": len(y),
-        "losses": losses,
-        "weights": weights[0],
-    }
+def refit_stack(network: Network, rows: Sequence[pa.StructScalar]) -> Iterator[Row]:
+    """Train saved models further, in double precision and without any randomness."""
+    samples = [_samples(row) for row in rows]
+    start = np.array([_vector(row["weights"]) for row in rows])
+    for row, (x, y), history in zip(rows, samples, train(network, start, samples, [None] * len(rows))):
+        yield _identity(row) | {"losses": mean_loss(network, history, x, y), "weights": history[-1]}
 
 
 def window_outputs(network: Network, steps: int, weights: pa.Array, rows: pa.Array) -> pa.Array:
@@ -90,6 +75,10 @@ def window_outputs(network: Network, steps: int, weights: pa.Array, rows: pa.Arr
     return pa.array(outputs, pa.list_(pa.float64()))
 
 
+def _identity(row: pa.StructScalar) -> Row:
+    return {name: row[name].as_py() for name in ("ticker", "member_no")} | {"samples": len(row["train_y"])}
+
+
 def _samples(row: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
     rows, y = row["train_rows"], _vector(row["train_y"])
     return _windows(rows, len(rows) - len(y) + 1), y

@@ -5,6 +5,7 @@ task never holds more than a few lookbacks. It is counted and sampled before it
 be a stored table.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -23,24 +24,22 @@ MODEL_SCHEMA = (
 REFIT_SCHEMA = (
     "ticker string, member_no int, samples bigint, losses array<double>, weights array<double>"
 )
-# Members train together while their LSTM states for one batch have no more numbers than this.
-# Below that size NumPy's call overhead dominates; above it, the processor's cache overflows.
-STACK_STATES = 2048
+# Models train together until their LSTM states for one batch hold this many numbers. Below that
+# size NumPy's call overhead dominates; above it, the processor's cache overflows.
+STACK_STATES = 6144
+MAX_STACK = 16
 # Enough tasks to even out the cores' load, each so short that a lost executor costs little.
-TASKS_PER_CORE = 8
-MAX_FITS_PER_TASK = 128
+TASKS_PER_CORE = 16
+MAX_STACKS_PER_TASK = 64
 
 
 def fit_models(samples: DataFrame, network: Network, members: int, seed: int) -> DataFrame:
     """One row per ticker and member, for the tickers that have training samples.
 
-    A member's randomness derives from the seed, its ticker and its number alone. A fit that turns
-    non-finite gets error_text instead of weights and disturbs no other.
+    A fit that turns non-finite gets error_text instead of weights and disturbs no other.
     """
-    stack = max(1, STACK_STATES // (network.lstm_units * network.batch_size))
     trainable = samples.select("ticker", "train_rows", "train_y").where(F.size("train_y") > 0)
-    work = _spread(with_members(trainable, members, seed, stack), "ticker", "member_nos")
-    return _map_rows(work, partial(tasks.fit_members, network), MODEL_SCHEMA)
+    return _train_in_stacks(with_members(trainable, members, seed), network, tasks.fit_stack, MODEL_SCHEMA)
 
 
 def refit_models(models: DataFrame, network: Network) -> DataFrame:
@@ -48,30 +47,26 @@ def refit_models(models: DataFrame, network: Network) -> DataFrame:
 
     ``losses`` is the learning curve: before any step, then after each epoch.
     """
-    work = models.select("ticker", "member_no", "weights", "train_rows", "train_y")
-    refit = partial(tasks.refit_member, network)
-    return _map_rows(_spread(work, "ticker", "member_no"), refit, REFIT_SCHEMA)
+    fits = models.select("ticker", "member_no", "weights", "train_rows", "train_y")
+    return _train_in_stacks(fits, network, tasks.refit_stack, REFIT_SCHEMA)
 
 
-def with_members(tickers: DataFrame, members: int, seed: int, stack: int = 1) -> DataFrame:
-    """Repeat each ticker's row for every ``stack`` of member_nos, and add the ticker's seed."""
-    numbers = list(range(members))
-    stacks = [F.lit(numbers[first : first + stack]) for first in numbers[::stack]]
-    return tickers.select(
-        "*",
-        F.xxhash64("ticker", F.lit(seed).cast("bigint")).alias("seed"),
-        F.explode(F.array(*stacks)).alias("member_nos"),
-    )
+def with_members(tickers: DataFrame, members: int, seed: int) -> DataFrame:
+    """Repeat each row per member_no, with a seed that derives from ticker and member alone."""
+    numbered = tickers.withColumn("member_no", F.explode(F.lit(list(range(members)))))
+    return numbered.withColumn("seed", F.xxhash64("ticker", "member_no", F.lit(seed).cast("bigint")))
 
 
-def _spread(work: DataFrame, *key: str) -> DataFrame:
-    """Equal numbers of fits per task. Spark's own sizing goes by bytes, and these rows are tiny."""
-    fits = work.count()
-    cores = work.sparkSession.sparkContext.defaultParallelism
-    wanted = max(cores * TASKS_PER_CORE, fits // MAX_FITS_PER_TASK)
-    return work.repartitionByRange(max(1, min(fits, wanted)), *key)
+def _train_in_stacks(fits: DataFrame, network: Network, work: Callable, schema: str) -> DataFrame:
+    """Deal the fits evenly over tasks, longest first, so that a stack's models are of like length.
 
-
-def _map_rows(work: DataFrame, function: Callable, schema: str) -> DataFrame:
+    Spark's own sizing goes by bytes, which would give hours of these small rows to a single task.
+    """
+    stack = min(MAX_STACK, max(1, STACK_STATES // (network.lstm_units * network.batch_size)))
+    stacks = max(1, math.ceil(fits.count() / stack))
+    cores = fits.sparkSession.sparkContext.defaultParallelism
+    per_task = min(MAX_STACKS_PER_TASK, math.ceil(stacks / (cores * TASKS_PER_CORE)))
+    order = [F.size("train_y").desc(), "ticker", "member_no"]
+    dealt = fits.repartitionByRange(math.ceil(stacks / per_task), *order).sortWithinPartitions(*order)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return work.mapInArrow(partial(tasks.map_rows, function, arrow_schema), schema)
+    return dealt.mapInArrow(partial(tasks.map_stacks, partial(work, network), stack, arrow_schema), schema)

@@ -51,11 +51,13 @@ def _parse_lines(files: DataFrame) -> DataFrame:
         .withColumns({**places, "width": F.size(header), "usable": F.least(*places.values()) >= 0})
     )
     wanted = F.when(F.col("usable"), lines).otherwise(F.slice(lines, 1, 1))
+    # Split before exploding, or Spark would split a line again for every check on its fields.
+    split_lines = F.transform(wanted, lambda line: F.split(line, ","))
     return (
-        described.select("*", F.posexplode(wanted).alias("line_index", "line"))
-        .withColumns({"line_no": F.col("line_index") + 1, "fields": F.split("line", ",")})
+        described.select("*", F.posexplode(split_lines).alias("line_index", "fields"))
+        .withColumns({"line_no": F.col("line_index") + 1, "line": F.array_join("fields", ",")})
         .withColumns({column: _field(column) for column in FIELDS})
-        .withColumn("bar_date", parse_iso_date(F.substring("line", 1, 10)))
+        .withColumn("bar_date", parse_iso_date(F.get("fields", 0).substr(1, 10)))
     )
 
 

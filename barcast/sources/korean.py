@@ -56,8 +56,9 @@ def route_sources(
 
 
 def _with_bar_date(feed: DataFrame) -> DataFrame:
-    dashed = F.regexp_replace("bar_day", r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
-    return feed.withColumn("bar_date", parse_iso_date(dashed))
+    day = F.col("bar_day")
+    dashed = F.concat_ws("-", day.substr(1, 4), day.substr(5, 2), day.substr(7, 2))
+    return feed.withColumn("bar_date", parse_iso_date(F.when(F.length(day) == 8, dashed).otherwise(day)))
 
 
 def _checks() -> Checks:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from barcast.models.network import constant_loss, mean_loss, train_epochs
+from barcast.models.network import constant_loss, mean_loss, train
 from barcast.models.training import fit_models
 from barcast.plans import evaluation
 from barcast.plans.dataset import Dataset
@@ -72,7 +72,7 @@ def test_forecasts_from_saved_models(spark, awkward_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "sql", "train", "forecast"),
+    ("job", "sql", "fit", "forecast"),
     [
         (
             RETURNS,
@@ -95,13 +95,13 @@ def test_forecasts_from_saved_models(spark, awkward_dir):
     ],
     ids=["v1", "v2", "v3"],
 )
-def test_jobs_learn_and_publish_what_their_models_predict(spark, small_dir, job, sql, train, forecast):
+def test_jobs_learn_and_publish_what_their_models_predict(spark, small_dir, job, sql, fit, forecast):
     samples = {
         ticker: training
         for ticker, rows in samples_by_ticker(sql, small_dir).items()
         if (training := [row for row in rows if row.get("is_train", True)])
     }
-    fitted = train(spark, small_dir).collect()
+    fitted = fit(spark, small_dir).collect()
     members = [(ticker, member) for ticker in sorted(samples) for member in range(job.members)]
     assert sorted(model[:2] for model in fitted) == members
     for model in fitted:
@@ -146,9 +146,10 @@ def test_refitting_continues_from_the_saved_weights(spark, awkward_dir):
         if score["status"] == "ok":
             x, y = (np.array([row[name] for row in samples[ticker]]) for name in "xy")
             weights = np.array([saved[score["model_id"]]["weights"]])
+            (history,) = train(PULLBACKS.network, weights, [(x, y)], [None])
+            for epoch, loss in enumerate(mean_loss(PULLBACKS.network, history, x, y)):
+                expected[ticker, member, epoch, len(y)] = loss
             expected[ticker, member, 0, len(y)] = plain_loss(PULLBACKS.network, weights[0], x, y)
-            for epoch in train_epochs(PULLBACKS.network, weights, x, y):
-                expected[ticker, member, epoch, len(y)] = mean_loss(PULLBACKS.network, weights, x, y)[0]
     rows = models.refit_stored_models(spark, awkward_dir).collect()
     assert len(rows) == len(expected) > 16
     assert {row[:4]: row.loss for row in rows} == pytest.approx(expected, abs=1e-8)

@@ -15,12 +15,11 @@ def samples(job, count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     return x, (signal > 0) * 1.0 if job.network.is_classifier else signal
 
 
-def train(job, seeds, x, y, **settings) -> np.ndarray:
+def train(job, seeds, datasets, **settings) -> np.ndarray:
     network = job.network._replace(**settings)
     rngs = [np.random.default_rng(seed) for seed in seeds]
-    weights = np.array([nets.initial_weights(network, x.shape[2], rng) for rng in rngs], "float32")
-    assert list(nets.train_epochs(network, weights, x, y, rngs))[-1] == network.epochs
-    return weights.astype(float)
+    weights = np.array([nets.initial_weights(network, len(job.features), rng) for rng in rngs], "float32")
+    return nets.train(network, weights, datasets, rngs)[:, -1].astype(float)
 
 
 def test_weight_counts():
@@ -69,30 +68,32 @@ def test_training_equals_textbook_adam_on_numerical_gradients(job):
         root = np.sqrt(second / (1 - 0.999**step))
         expected -= network.learning_rate * first / (1 - 0.9**step) / (root + 1e-7)
 
-    weights = start[None].copy()
-    list(nets.train_epochs(network, weights, x, y))
+    longer = (np.tile(x, (3, 1, 1)), np.tile(y, 3))
+    history = nets.train(network, np.array([start, start]), [longer, (x, y)], [None, None])
     assert (expected != start).mean() > 0.7
-    np.testing.assert_allclose(weights[0], expected, atol=1e-8)
+    np.testing.assert_allclose(history[1, -1], expected, atol=1e-8)
 
 
 @each_job
 def test_a_planted_signal_is_found_on_unseen_samples(job):
-    weights = train(job, [0], *samples(job, 320))
+    weights = train(job, [0], [samples(job, 320)])
     x, y = samples(job, 200, seed=1)
     assert nets.mean_loss(job.network, weights, x, y)[0] < nets.constant_loss(job.network, y) / 2
 
 
 @each_job
-def test_a_member_depends_only_on_its_own_seed(job):
-    x, y = samples(job, 40)
-    one, other = (train(job, seeds, x, y, epochs=2) for seeds in ([1, 2], [1, 3]))
-    assert (one[0] == other[0]).all()
-    assert (one[1] != other[1]).any()
+def test_a_model_depends_only_on_its_own_seed_and_samples(job):
+    own, (x, y) = samples(job, 41), samples(job, 70, seed=1)
+    with np.errstate(all="ignore"):
+        beside_failure = train(job, [3, 1], [(x * np.nan, y), own], epochs=2)
+    first, second = train(job, [1, 2], [own, own], epochs=2)
+    assert (first == beside_failure[1]).all()
+    assert (first != second).any()
 
 
 def test_dropout_changes_the_fit():
     x, y = samples(PULLBACKS, 40)
-    one, other = (train(PULLBACKS, [1], x, y, epochs=1, dropout=rate) for rate in (0.0, 0.2))
+    one, other = (train(PULLBACKS, [1], [(x, y)], epochs=1, dropout=rate) for rate in (0.0, 0.2))
     assert (one != other).any()
 
 
