@@ -19,7 +19,7 @@ from barcast.plans.loads import CLEANINGS, load_table, merge_bar_files
 from barcast.queries.catalog import all_queries
 from barcast.runtime import build_session
 from barcast.sinks.outputs import Outputs
-from barcast.sinks.parquet import write_table
+from barcast.sinks.parquet import replace_table
 from barcast.sources.tables import SCHEMAS, Inputs
 from barcast.streaming import forecasts, prices
 
@@ -57,7 +57,7 @@ def backfill(inputs: Inputs, options: argparse.Namespace) -> None:
     """Repeat a period's logged runs on the data known then, and write their track record."""
     outputs, period = Outputs(inputs.spark, options.output), (options.first_date, options.last_date)
     record = run_backfill(inputs, outputs, *period, _chosen_jobs(options), options.seed)
-    write_table(record, f"{options.output}/track_record")
+    replace_table(record, options.output, "track_record")
 
 
 def load(inputs: Inputs, options: argparse.Namespace) -> None:

@@ -25,18 +25,18 @@ def restrict_to_universe(frame: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def reduce_for_tickers(
-    raw: DataFrame, tickers: DataFrame, reduction: Callable[[DataFrame], DataFrame]
+    raw: DataFrame, tickers: DataFrame, reduction: Callable[[DataFrame], DataFrame], key: str = "ticker"
 ) -> DataFrame:
-    """Apply a per-ticker ``reduction`` to raw rows, for the distinct ``tickers`` only.
+    """Apply a per-ticker ``reduction`` to raw rows, for the given ``tickers`` only.
 
     If those are few enough to broadcast, all other rows are dropped at the scan. Otherwise the
     reduction comes first, since a join by ticker would send a hot ticker's raw rows to one task.
     """
-    names = tickers.select("ticker")
-    size = names.agg(F.sum(F.octet_length("ticker") + BROADCAST_ROW_BYTES)).first()[0] or 0
+    names = tickers.select(key)
+    size = names.agg(F.sum(F.octet_length(key) + BROADCAST_ROW_BYTES)).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
-        return reduction(raw.join(F.broadcast(names), "ticker", "left_semi"))
-    return restrict_to_universe(reduction(raw), names)
+        return reduction(raw.join(F.broadcast(names), key, "left_semi"))
+    return reduction(raw).join(names, key, "left_semi")
 
 
 def qualify(frame: DataFrame, condition: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.dates import business_date
+from barcast.functions.dates import business_date, timestamp_literal
 from barcast.functions.numeric import is_finite
 from barcast.functions.scoring import all_finite
 from barcast.models.inference import match_models, score_models
@@ -20,7 +20,6 @@ from barcast.plans.jobs import JOBS, ForecastJob, load_run_data
 from barcast.plans.run_data import RunData
 from barcast.runtime import materialize, run_together
 from barcast.sinks.outputs import RUN_KEY, Outputs, RunStatus
-from barcast.sinks.parquet import write_table
 from barcast.sources.run_logs import latest_models
 from barcast.sources.tables import Inputs
 
@@ -47,7 +46,7 @@ def run_forecasts(
         job = job.adapted_to(data)
         roster = materialize(Dataset(job, data).roster())
         fitted = fit_models(roster.where(F.isnull("stage")), job.network, job.members, seed)
-        models = write_table(fitted, outputs.partition("models", job.version, data.as_of))
+        models = outputs.replace("models", job.version, data.as_of, _as_saves(fitted, job, run_time))
         return _publish(job, data, roster, models, outputs)
 
     return _run_jobs(train_and_publish, inputs, outputs, run_time, jobs, resume)
@@ -104,6 +103,12 @@ def account_for_tickers(
     )
 
 
+def _as_saves(fitted: DataFrame, job: ForecastJob, run_time: dt.datetime) -> DataFrame:
+    """Add the columns by which the written models can serve a later run as stored_models."""
+    dated = fitted.withColumn("trained_at", timestamp_literal(run_time))
+    return dated.withColumn("model_id", F.xxhash64(F.lit(job.version), "ticker", "member_no", "trained_at"))
+
+
 def _run_jobs(
     run_job: Callable[[ForecastJob, RunData], RunStatus],
     inputs: Inputs,

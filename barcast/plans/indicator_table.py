@@ -1,5 +1,8 @@
 """A stored indicator table that follows new, late and corrected bars without being rebuilt."""
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,34 +22,103 @@ from barcast.sinks.keyed_table import KeyedTable
 from barcast.sources.prices import BAR_KEY, valid_rows
 from barcast.sources.tables import FETCH_ORDER
 
-# The longest rolling frame of any stored indicator.
-FRAME_BARS = max(indicators.SMA_BARS, indicators.SPIKE_BARS)
+
+class IndicatorGroup(NamedTuple):
+    """Stored columns, how many bars one of their rows looks at, and the step that computes them."""
+
+    schema: str
+    frame_bars: int
+    compute: Callable[[DataFrame], DataFrame]
+
+
+def _resume_trends(bars: DataFrame) -> DataFrame:
+    """Continue the running indicators from the last settled row, through the rows after it."""
+    fresh, is_anchor = ~F.col("settled"), F.col("is_anchor")
+    close, change = F.col("close_px"), F.col("change")
+
+    def continued(stored: str, value: Column) -> Column:
+        return F.when(fresh, value).when(is_anchor, F.col(stored))
+
+    def mean_close(stored: str, span: int) -> ExponentialMean:
+        alpha = span_alpha(span)
+        weight = F.when(is_anchor, accumulated_weight(alpha, F.col("bar_no"))).otherwise(1.0)
+        return ExponentialMean(continued(stored, close), alpha, weight=weight)
+
+    def mean_move(stored: str, move: Column) -> ExponentialMean:
+        return ExponentialMean(continued(stored, move), 1 / indicators.RSI_BARS, adjust=False)
+
+    means = {
+        "fast_mean": mean_close("fast_mean", indicators.MACD_FAST),
+        "slow_mean": mean_close("slow_mean", indicators.MACD_SLOW),
+        "mean_gain": mean_move("mean_gain", gain(change)),
+        "mean_loss": mean_move("mean_loss", loss(change)),
+    }
+    strength = indicators.relative_strength(F.col("mean_gain"), F.col("mean_loss"))
+    macd = F.when(F.isnull("rsi"), 0.0).otherwise(F.col("fast_mean") - F.col("slow_mean"))
+    so_far = BY_TICKER.so_far
+    return (
+        bars.withColumns(
+            {
+                "change": BY_TICKER.diff("close_px"),
+                "is_anchor": F.col("settled") & ~BY_TICKER.shift("settled", -1),
+            }
+        )
+        .transform(with_exponential_means, means)
+        .withColumns(
+            {
+                "bar_no": F.sum(continued("bar_no", F.lit(1))).over(so_far),
+                "obv": F.try_sum(continued("obv", indicators.signed_volume(change))).over(so_far),
+                "rsi": BY_TICKER.forward_fill(continued("rsi", F.when(change != 0, strength))),
+            }
+        )
+        .withColumn("macd", macd)
+    )
+
+
+SPIKES = IndicatorGroup(
+    "volume_ma_60 double, vol_spike int", indicators.SPIKE_BARS, indicators.with_volume_spike
+)
+MEANS = IndicatorGroup("sma_20 double", indicators.SMA_BARS, indicators.with_sma)
+TRENDS = IndicatorGroup(
+    "macd double, rsi double, obv bigint, bar_no bigint, "
+    "fast_mean double, slow_mean double, mean_gain double, mean_loss double",
+    1,
+    _resume_trends,
+)
 
 
 class IndicatorTable:
-    """sma_20, macd, rsi, obv, volume_ma_60 and vol_spike for every bar.
+    """The indicators of ``groups`` for every bar.
 
     Each row also keeps its bar and the running state behind its indicators. An update resumes from
     the last row before a ticker's earliest changed date, so that a new bar shuffles one frame of
     history and writes one row, while a correction rewrites exactly the rows from its date on.
     """
 
-    SCHEMA = (
+    BAR_SCHEMA = (
         "ticker string, bar_date date, close_px double, volume bigint, fetched_at timestamp_ntz, "
-        "row_id bigint, sma_20 double, macd double, rsi double, obv bigint, volume_ma_60 double, "
-        "vol_spike int, bar_no bigint, fast_mean double, slow_mean double, mean_gain double, "
-        "mean_loss double, frame_from date, update_no bigint"
+        "row_id bigint, frame_from date, update_no bigint"
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, self.SCHEMA, BAR_KEY)
+    def __init__(
+        self, spark: SparkSession, path: str, groups: Sequence[IndicatorGroup] = (SPIKES, MEANS, TRENDS)
+    ):
+        schema = ", ".join([self.BAR_SCHEMA, *(group.schema for group in groups)])
+        self.table = KeyedTable(spark, path, schema, BAR_KEY)
+        self.groups = groups
 
     def update(self, feed: DataFrame, update_no: int | None = None) -> None:
         """Apply raw feed rows, in any order and as often as they come, as one atomic batch."""
         update_no = self.table.next_batch() if update_no is None else update_no
-        arrived = valid_rows(feed).select(*BAR_KEY, "close_px", "volume", *FETCH_ORDER)
-        rows = _resume(self._affected_bars(arrived))
-        self.table.upsert(rows.withColumn("update_no", F.lit(update_no).cast("bigint")), update_no)
+        rows = self._affected_bars(valid_rows(feed).select(*BAR_KEY, "close_px", "volume", *FETCH_ORDER))
+        for group in self.groups:
+            rows = group.compute(rows)
+        frame_from = F.coalesce(
+            BY_TICKER.shift("bar_date", max(group.frame_bars for group in self.groups) - 1),
+            F.min("bar_date").over(BY_TICKER.so_far),
+        )
+        rows = rows.withColumns({"frame_from": frame_from, "update_no": F.lit(update_no).cast("bigint")})
+        self.table.upsert(rows.where(~F.col("settled")), update_no)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -75,53 +147,3 @@ class IndicatorTable:
         in_order = Window.partitionBy("ticker").orderBy("bar_date", *FETCH_ORDER, "update_no")
         is_superseded = F.lead("bar_date").over(in_order).eqNullSafe(F.col("bar_date"))
         return qualify(versions, ~is_superseded)
-
-
-def _resume(bars: DataFrame) -> DataFrame:
-    """Compute the rows that are not settled, continuing from the last one that is."""
-    fresh, is_anchor = ~F.col("settled"), F.col("is_anchor")
-    close, change = F.col("close_px"), F.col("change")
-
-    def continued(stored: str, value: Column) -> Column:
-        return F.when(fresh, value).when(is_anchor, F.col(stored))
-
-    def mean_close(stored: str, span: int) -> ExponentialMean:
-        alpha = span_alpha(span)
-        weight = F.when(is_anchor, accumulated_weight(alpha, F.col("bar_no"))).otherwise(1.0)
-        return ExponentialMean(continued(stored, close), alpha, weight=weight)
-
-    def mean_move(stored: str, move: Column) -> ExponentialMean:
-        return ExponentialMean(continued(stored, move), 1 / indicators.RSI_BARS, adjust=False)
-
-    means = {
-        "fast_mean": mean_close("fast_mean", indicators.MACD_FAST),
-        "slow_mean": mean_close("slow_mean", indicators.MACD_SLOW),
-        "mean_gain": mean_move("mean_gain", gain(change)),
-        "mean_loss": mean_move("mean_loss", loss(change)),
-    }
-    strength = indicators.relative_strength(F.col("mean_gain"), F.col("mean_loss"))
-    macd = F.when(F.isnull("rsi"), 0.0).otherwise(F.col("fast_mean") - F.col("slow_mean"))
-    so_far = BY_TICKER.so_far
-    return (
-        bars.transform(indicators.with_volume_spike)
-        .transform(indicators.with_sma)
-        .withColumns(
-            {
-                "change": BY_TICKER.diff("close_px"),
-                "is_anchor": F.col("settled") & ~BY_TICKER.shift("settled", -1),
-                "frame_from": F.coalesce(
-                    BY_TICKER.shift("bar_date", FRAME_BARS - 1), F.min("bar_date").over(so_far)
-                ),
-            }
-        )
-        .transform(with_exponential_means, means)
-        .withColumns(
-            {
-                "bar_no": F.sum(continued("bar_no", F.lit(1))).over(so_far),
-                "obv": F.try_sum(continued("obv", indicators.signed_volume(change))).over(so_far),
-                "rsi": BY_TICKER.forward_fill(continued("rsi", F.when(change != 0, strength))),
-            }
-        )
-        .withColumn("macd", macd)
-        .where(fresh)
-    )

@@ -130,8 +130,8 @@ class DirectionJob(ForecastJob):
     scores_unlabelled_bars = True
 
     def select_bars(self, data: RunData, tickers: DataFrame) -> DataFrame:
-        korean_bars = data.korean_bars().where(KOREAN_LOOKBACK.covers("bar_date", data.as_of))
-        return route_sources(tickers, korean_bars, partial(super().select_bars, data))
+        bars = route_sources(tickers, data.inputs.read("korean_bars"), partial(super().select_bars, data))
+        return bars.where((F.col("bar_source") == "world") | KOREAN_LOOKBACK.covers("bar_date", data.as_of))
 
     def with_features(self, bars: DataFrame, data: RunData) -> DataFrame:
         return (
@@ -243,6 +243,7 @@ PULLBACKS = PullbackJob(
 )
 
 JOBS = (RETURNS, DIRECTION, PULLBACKS)
+MAX_MEMBERS = max(job.members for job in JOBS)
 
 
 def load_run_data(inputs: Inputs, as_of: dt.date, jobs: Sequence[ForecastJob]) -> RunData:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barcast.runtime import materialize, run_together
 from barcast.sinks.keyed_table import KeyedTable
-from barcast.sinks.parquet import write_table
+from barcast.sinks.parquet import replace_table
 from barcast.sources import bar_files, korean, prices, uploads
 from barcast.sources.prices import BAR_KEY, BAR_VALUES
 from barcast.sources.tables import Inputs
@@ -37,8 +37,8 @@ def load_table(inputs: Inputs, table: str, folder: str) -> Loaded:
     raw, cleaning = inputs.read(table), CLEANINGS[table]
     stored = run_together(
         inputs.spark,
-        lambda: write_table(cleaning.clean(raw), f"{folder}/clean"),
-        lambda: write_table(cleaning.invalid(raw), f"{folder}/quarantine"),
+        lambda: replace_table(cleaning.clean(raw), folder, "clean"),
+        lambda: replace_table(cleaning.invalid(raw), folder, "quarantine"),
     )
     return Loaded(*stored)
 

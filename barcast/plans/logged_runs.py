@@ -21,7 +21,7 @@ from barcast.sinks.outputs import RUN_KEY, write_forecasts
 from barcast.sinks.parquet import read_table
 from barcast.sinks.payloads import read_payloads, write_payloads
 from barcast.sources.indices import read_market
-from barcast.sources.korean import clean_korean_bars, route_sources
+from barcast.sources.korean import route_sources
 from barcast.sources.prices import BAR_VALUES, clean_bars
 from barcast.sources.run_logs import latest_attempts
 from barcast.sources.tables import Inputs
@@ -59,9 +59,8 @@ def return_scores(inputs: Inputs, bars: DataFrame) -> DataFrame:
 
 
 def direction_scores(inputs: Inputs, bars: DataFrame) -> DataFrame:
-    listed = listed_tickers(read_universe(inputs, DIRECTION.default_tickers))
-    korean_bars = clean_korean_bars(inputs.read("korean_bars"))
-    history = route_sources(listed, korean_bars, partial(restrict_to_universe, bars))
+    listed = materialize(listed_tickers(read_universe(inputs, DIRECTION.default_tickers)))
+    history = route_sources(listed, inputs.read("korean_bars"), partial(restrict_to_universe, bars))
     ensembles = logged_ensembles(inputs, DIRECTION)
     return forecasts.score_by_probability(with_class_means(ensembles, history))
 
@@ -90,8 +89,10 @@ def run_records(inputs: Inputs) -> DataFrame:
 
 def publish_runs(records: DataFrame, path: str) -> None:
     """Let the last started run of each version and date in ``records`` replace that date."""
-    runs = latest(records.select(*RUN_KEY, "started_at", "run_id"), RUN_KEY, ["started_at", "run_id"])
-    current = records.join(runs, "run_id", "left_semi")
+    order = ["started_at", "run_id"]
+    # One row per version and date.
+    last_runs = F.broadcast(latest(records.select(*RUN_KEY, *order), RUN_KEY, order))
+    current = records.join(last_runs, "run_id", "left_semi")
     write_forecasts(current.select(*RUN_KEY, "symbol", "run_id", *DISPLAY_FIELDS), path)
 
 

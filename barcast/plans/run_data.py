@@ -12,7 +12,6 @@ from barcast.operators.screens import restrict_to_universe
 from barcast.plans.loads import CLEANINGS
 from barcast.runtime import materialize, run_together
 from barcast.sources.indices import read_market
-from barcast.sources.korean import clean_korean_bars
 from barcast.sources.prices import BAR_KEY, BAR_VALUES, recent_bars
 from barcast.sources.tables import Inputs
 from barcast.sources.universe import listed_tickers, read_universe
@@ -31,9 +30,6 @@ class RunData:
     def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
         return recent_bars(self.inputs.read("price_bars"), self.as_of, lookback, values, tickers)
 
-    def korean_bars(self) -> DataFrame:
-        return clean_korean_bars(self.inputs.read("korean_bars"))
-
     @cached_property
     def closes(self) -> DataFrame:
         return read_market(self.inputs)

@@ -2,9 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.queries.loads import BARS_SQL, KOREAN_BARS_LOAD_SQL, UPLOADS_LOAD_SQL, VALID_ROWS_SQL
-from barcast.queries.logged_runs import RUNS_SQL
+from barcast.queries.loads import (
+    BARS_SQL,
+    KOREAN_BARS_LOAD_SQL,
+    MARKET_LOAD_SQL,
+    MARKET_OF_TICKER,
+    UPLOADS_LOAD_SQL,
+    VALID_ROWS_SQL,
+)
+from barcast.queries.logged_runs import LAST_ATTEMPTS_SQL, RUNS_SQL
+from barcast.queries.streams import STREAM_ENSEMBLES_SQL
 from barcast.reports import feed_audits, run_audits, track_record
+from barcast.sources.indices import read_market
 from barcast.sources.korean import clean_korean_bars
 from barcast.sources.prices import clean_bars
 from barcast.sources.tables import Inputs
@@ -13,20 +22,26 @@ from barcast.sources.uploads import published_forecasts
 SCORED_FORECASTS_SQL = f"""
 SELECT * FROM ({UPLOADS_LOAD_SQL}) WHERE predicted_return IS NOT NULL AND score IS NOT NULL
 """
-JUDGED_FORECASTS_SQL = f"""
-WITH bars AS ({BARS_SQL}), sent AS (
-    SELECT *, if(regexp_full_match(symbol, '[0-9]+'), symbol || '.KS', symbol) AS ticker
-    FROM ({SCORED_FORECASTS_SQL})
-)
-SELECT sent.*, CASE job_version
-        WHEN 'v2' THEN (later.close_px - later.open_px) / (later.open_px + 1e-9) * 100
-        ELSE (later.close_px / base.close_px - 1) * 100
-    END AS actual_return,
-    (predicted_return > 0) = (actual_return > 0) AS hit
-FROM sent
-ASOF JOIN bars AS base ON sent.ticker = base.ticker AND as_of >= base.bar_date
-ASOF JOIN bars AS later ON sent.ticker = later.ticker AND as_of < later.bar_date
-"""
+
+
+def _judged_sql(forecasts: str) -> str:
+    return f"""
+    WITH bars AS ({BARS_SQL}), sent AS (
+        SELECT *, if(regexp_full_match(symbol, '[0-9]+'), symbol || '.KS', symbol) AS ticker
+        FROM ({forecasts})
+    )
+    SELECT sent.*, CASE job_version
+            WHEN 'v2' THEN (later.close_px - later.open_px) / (later.open_px + 1e-9) * 100
+            ELSE (later.close_px / base.close_px - 1) * 100
+        END AS actual_return,
+        (predicted_return > 0) = (actual_return > 0) AS hit
+    FROM sent
+    ASOF JOIN bars AS base ON sent.ticker = base.ticker AND as_of >= base.bar_date
+    ASOF JOIN bars AS later ON sent.ticker = later.ticker AND as_of < later.bar_date
+    """
+
+
+JUDGED_FORECASTS_SQL = _judged_sql(SCORED_FORECASTS_SQL)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +102,26 @@ FROM ({SCORED_FORECASTS_SQL}) WHERE predicted_return > 0 QUALIFY place <= 10
 """
 
 
+def top_pick_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily return, compounded return and drawdown of trading each version's top picks."""
+    feed = Inputs(spark, data_dir).read("price_bars")
+    return track_record.pick_returns(_published(spark, data_dir), feed)
+
+
+TOP_PICK_RETURNS_SQL = f"""
+WITH days AS (
+    SELECT job_version, as_of, count(*) AS picks, avg(actual_return) AS mean_return
+    FROM ({_judged_sql(TOP_FORECASTS_SQL)}) GROUP BY ALL
+), compounded AS (
+    SELECT *, exp(sum(ln(1 + mean_return / 100)) OVER (PARTITION BY job_version ORDER BY as_of)) AS growth
+    FROM days
+)
+SELECT * EXCLUDE (growth), (growth - 1) * 100 AS total_return,
+    (growth / greatest(1, max(growth) OVER (PARTITION BY job_version ORDER BY as_of)) - 1) * 100 AS drawdown
+FROM compounded
+"""
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two sources of Korean bars differ, since the jobs do not all read the same one."""
     inputs = Inputs(spark, data_dir)
@@ -127,6 +162,30 @@ FROM (
 """
 
 
+def missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps in which a ticker has no bar although its exchange traded."""
+    inputs = Inputs(spark, data_dir)
+    return feed_audits.missed_sessions(inputs.read("price_bars"), read_market(inputs))
+
+
+MISSING_BARS_SQL = f"""
+WITH sessions AS (
+    SELECT if(series = '^KS11', 'KR', 'US') AS exchange, bar_date AS session,
+        min(bar_date) OVER (PARTITION BY series) AS first_session,
+        max(bar_date) OVER (PARTITION BY series) AS last_session
+    FROM ({MARKET_LOAD_SQL}) WHERE series IN ('^KS11', '^GSPC')
+), neighbours AS (
+    SELECT ticker, lag(bar_date) OVER (PARTITION BY ticker ORDER BY bar_date) AS previous_date, bar_date,
+        if(ends_with(ticker, '.KQ'), 'KR', {MARKET_OF_TICKER}) AS exchange
+    FROM ({BARS_SQL}) QUALIFY bar_date - previous_date > 1
+)
+SELECT neighbours.*, count(*)::INT AS missed_sessions FROM neighbours JOIN sessions USING (exchange)
+WHERE previous_date < session AND session < bar_date
+    AND first_session <= previous_date AND bar_date <= last_session
+GROUP BY ALL
+"""
+
+
 def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tickers and bars that the raw feed delivered each month and so far."""
     return feed_audits.feed_coverage(Inputs(spark, data_dir).read("price_bars"))
@@ -148,6 +207,29 @@ FROM ({RUNS_SQL})
 """
 
 
+def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each logged run got, which shows those that stopped early or failed throughout."""
+    inputs = Inputs(spark, data_dir)
+    return run_audits.run_health(inputs.read("member_outputs"), inputs.read("job_runs"))
+
+
+RUN_HEALTH_SQL = f"""
+SELECT *, tickers / lag(tickers) OVER (PARTITION BY job_version ORDER BY started_at, run_id)
+    AS share_of_previous
+FROM (
+    SELECT run_id, job_version, started_at, count(*) AS tickers,
+        count(*) FILTER (status = 'complete') AS complete, count(*) FILTER (status = 'waiting') AS waiting,
+        count(*) FILTER (status = 'failed') AS failed,
+        date_sub('second', started_at, max(ended_at)) AS seconds
+    FROM ({STREAM_ENSEMBLES_SQL}) JOIN (
+        SELECT run_id, ticker, started_at, max(produced_at) AS ended_at FROM ({LAST_ATTEMPTS_SQL})
+        WHERE member_no BETWEEN 0 AND 4 GROUP BY ALL
+    ) USING (run_id, ticker)
+    GROUP BY run_id, job_version, started_at
+)
+"""
+
+
 def closes_seen_by_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last close that each run could see, against today's record of it."""
     inputs = Inputs(spark, data_dir)

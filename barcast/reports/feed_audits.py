@@ -1,4 +1,4 @@
-"""Audits of the price sources: revisions, disagreements and coverage."""
+"""Audits of the price sources: revisions, disagreements, gaps and coverage."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import percent_change
-from barcast.functions.tickers import KOREAN_SUFFIX, is_digits, to_symbol
+from barcast.functions.tickers import KOREAN_SUFFIX, is_digits, market_of, to_symbol
+from barcast.functions.timeline import BY_TICKER, Timeline
+from barcast.operators.market import TREND_SERIES, market_wide
+from barcast.runtime import shuffle_partitions
 from barcast.sources.prices import BAR_KEY, valid_rows
 from barcast.sources.tables import FETCH_ORDER
 
+# Shares on Korea's second board, which keeps the main board's trading days.
+KOSDAQ_SUFFIX = ".KQ"
 # A sketch has 2**15 registers, for a standard error of 0.6%.
 SKETCH_BITS = 15
+# Ranges are dealt to tasks by hash, which is even only if each task gets several.
+RANGES_PER_TASK = 8
 
 
 def revisions(feed: DataFrame) -> DataFrame:
@@ -25,7 +32,7 @@ def revisions(feed: DataFrame) -> DataFrame:
         valid_rows(feed)
         .select(*BAR_KEY, *FETCH_ORDER, close)
         .distinct()
-        .repartitionByRange(*BAR_KEY, *FETCH_ORDER)
+        .repartitionByRange(RANGES_PER_TASK * shuffle_partitions(feed.sparkSession), *BAR_KEY, *FETCH_ORDER)
         .withColumns(
             {
                 "range_no": F.spark_partition_id(),
@@ -44,8 +51,8 @@ def revisions(feed: DataFrame) -> DataFrame:
 
 def _join_stretches(stretches: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Merge summaries of consecutive versions, counting the steps from each to the next."""
-    previous = F.lag("last_close").over(Window.partitionBy(*key).orderBy(*order))
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    in_order = Window.partitionBy(*key).orderBy(*order)
+    previous, place = F.lag("last_close").over(in_order), F.row_number().over(in_order)
     return (
         stretches.withColumns({"step": F.abs(F.col("first_close") - previous), "place": place})
         .groupBy(*key)
@@ -84,6 +91,50 @@ def reconcile_sources(korean_bars: DataFrame, world_bars: DataFrame) -> DataFram
     )
 
 
+def missed_sessions(feed: DataFrame, closes: DataFrame) -> DataFrame:
+    """Neighbouring bars of a ticker between which its exchange traded, and on how many dates.
+
+    Indicators and labels count bars, so they take such a gap for a single day. An exchange traded on
+    the dates on which its index has a close.
+    """
+    sessions = F.broadcast(_sessions_by_day(closes))
+    is_kosdaq = F.col("ticker").endswith(KOSDAQ_SUFFIX)
+    return (
+        valid_rows(feed)
+        .select(*BAR_KEY)
+        .distinct()
+        .withColumn("exchange", F.when(is_kosdaq, "KR").otherwise(market_of("ticker")))
+        .join(sessions, ["exchange", "bar_date"])
+        .select(
+            "ticker",
+            BY_TICKER.shift("bar_date").alias("previous_date"),
+            "bar_date",
+            "exchange",
+            (F.col("sessions_before") - BY_TICKER.shift("sessions_through")).alias("missed_sessions"),
+        )
+        .where(F.col("missed_sessions") > 0)
+    )
+
+
+def _sessions_by_day(closes: DataFrame) -> DataFrame:
+    """Running counts of sessions: one short row per exchange and day of its index's history."""
+    by_exchange = Timeline(("exchange",))
+    last_day = F.coalesce(F.date_sub(by_exchange.shift("bar_date", -1), 1), "bar_date")
+    return (
+        market_wide(closes, TREND_SERIES)
+        .unpivot("bar_date", list(TREND_SERIES.values()), "exchange", "close_px")
+        .where(F.isnotnull("close_px"))
+        .withColumns({"sessions_through": by_exchange.position(), "last_day": last_day})
+        .select("*", F.posexplode(F.sequence("bar_date", "last_day")).alias("days_after", "day"))
+        .select(
+            "exchange",
+            F.col("day").alias("bar_date"),
+            "sessions_through",
+            (F.col("sessions_through") - (F.col("days_after") == 0).cast("int")).alias("sessions_before"),
+        )
+    )
+
+
 def feed_coverage(feed: DataFrame) -> DataFrame:
     """Estimated distinct tickers and bars per month of fetching, and bars up to that month.
 

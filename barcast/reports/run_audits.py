@@ -1,21 +1,25 @@
-"""Audits of the run log: which dates each run loaded, and which prices it could see."""
+"""Audits of the run log: which dates each run loaded, how far it got, and which prices it could see."""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import Lookback, hour_start, is_business_day, run_date, run_date_begins
+from barcast.functions.scoring import all_finite, ensemble_mean, ensemble_spread
 from barcast.functions.timeline import Timeline
 from barcast.operators.asof import asof_join
 from barcast.operators.market import TREND_LOOKBACK
 from barcast.operators.screens import reduce_for_tickers
-from barcast.plans.jobs import DIRECTION, JOBS, PULLBACKS, RETURNS
+from barcast.plans.jobs import DIRECTION, JOBS, MAX_MEMBERS, PULLBACKS, RETURNS
 from barcast.runtime import materialize
 from barcast.sources.korean import KOREAN_LOOKBACK
 from barcast.sources.prices import clean_bars, valid_rows
+from barcast.sources.run_logs import latest_attempts
 from barcast.sources.tables import FETCH_ORDER
 
+ENSEMBLE_STATUSES = ("complete", "waiting", "failed")
+
 
 def run_periods(job_runs: DataFrame) -> DataFrame:
     """Each start's run date, whether the job works that day, and the first dates it loads."""
@@ -36,6 +40,45 @@ def run_periods(job_runs: DataFrame) -> DataFrame:
     )
 
 
+def ensemble_states(attempts: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """Compare ``latest_attempts`` with the members that their run's version needs.
+
+    The status is 'failed' if any of those gave an unusable prediction, else 'waiting' if one has not
+    answered, else 'complete'. Only complete ensembles get mean_prediction and spread.
+    """
+    version, answers = F.col("job_version"), F.col("answers")
+    needed = F.coalesce(*(F.when(version == job.version, job.members) for job in JOBS))
+    status = (
+        F.when(~all_finite(answers), "failed").when(F.size(answers) < needed, "waiting").otherwise("complete")
+    )
+    is_complete = F.col("status") == "complete"
+    return (
+        attempts.join(job_runs, "run_id")
+        .withColumn("answers", F.array_compact(F.slice("attempts", 1, needed))["prediction"])
+        .withColumns({"members": F.size(answers), "status": status})
+        .where(F.col("members") > 0)
+        .withColumn("mean_prediction", F.when(is_complete, ensemble_mean(answers)))
+        .withColumn("spread", F.when(is_complete, ensemble_spread(answers)))
+    )
+
+
+def run_health(member_outputs: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """Per logged run: its ensembles by status, its duration, and its tickers against the run before."""
+    states = ensemble_states(latest_attempts(member_outputs, MAX_MEMBERS), job_runs)
+    by_status = (F.count_if(F.col("status") == name).alias(name) for name in ENSEMBLE_STATUSES)
+    ended_at = F.max(F.array_max("attempts.produced_at"))
+    in_order = Window.partitionBy("job_version").orderBy("started_at", "run_id")
+    return (
+        states.groupBy("run_id", "job_version", "started_at")
+        .agg(
+            F.count("*").alias("tickers"),
+            *by_status,
+            F.timestamp_diff("SECOND", "started_at", ended_at).alias("seconds"),
+        )
+        .withColumn("share_of_previous", F.col("tickers") / F.lag("tickers").over(in_order))
+    )
+
+
 def closes_seen(member_outputs: DataFrame, job_runs: DataFrame, feed: DataFrame) -> DataFrame:
     """Per run and ticker, the last close fetched by the run's start beside today's record of it."""
     tickers = materialize(member_outputs.select("ticker").distinct())

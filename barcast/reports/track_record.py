@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.functions.numeric import percent_change
 from barcast.functions.tickers import to_ticker
+from barcast.functions.timeline import Timeline
 from barcast.operators.asof import asof_join
 from barcast.operators.labels import with_intraday_label, with_next_return
 from barcast.plans.jobs import DIRECTION, JOBS
@@ -94,6 +96,25 @@ def top_picks(published: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def pick_returns(published: DataFrame, feed: DataFrame) -> DataFrame:
+    """What holding each run's top picks in equal parts for one bar would have earned, without costs.
+
+    Per version and date: the picks' mean return, the compounded return so far, and the drawdown from
+    its peak, all in percent. Picks without an outcome are left out.
+    """
+    by_version = Timeline(("job_version",), "as_of")
+    growth = F.col("growth")
+    peak = F.greatest(F.lit(1.0), F.max(growth).over(by_version.so_far))
+    return (
+        judged_forecasts(top_picks(published), feed)
+        .groupBy("job_version", "as_of")
+        .agg(F.count("*").alias("picks"), F.avg("actual_return").alias("mean_return"))
+        .withColumn("growth", F.product(1 + F.col("mean_return") / 100).over(by_version.so_far))
+        .withColumns({"total_return": (growth - 1) * 100, "drawdown": percent_change(growth, peak)})
+        .drop("growth")
+    )
+
+
 def _with_numbers(published: DataFrame) -> DataFrame:
     return published.where(F.isnotnull("predicted_return") & F.isnotnull("score"))
 

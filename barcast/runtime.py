@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One chain of windows generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets Spark drop this application's own checkpoints once nothing reads them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -33,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="barcast-"))
     return context.getCheckpointDir()
@@ -50,14 +52,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured width of a shuffle; on a single machine, no more than its cores."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
+
+
 def spread_by(frame: DataFrame, *key: str) -> DataFrame:
     """Shuffle by ``key`` for work that is heavy per byte, such as a long chain of windows.
 
     A stated number of partitions keeps Spark from merging them by size and leaving cores idle.
     """
-    spark = frame.sparkSession
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return frame.repartition(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), *key)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -65,3 +72,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

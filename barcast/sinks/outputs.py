@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from barcast import files
 from barcast.runtime import run_together
-from barcast.sinks.parquet import partition_writer, read_table, write_table
+from barcast.sinks.parquet import partition_writer, read_table, replace_table
 from barcast.sinks.payloads import write_payloads
 
 RUN_KEY = ("job_version", "as_of")
@@ -60,7 +60,11 @@ class Outputs:
         return read_table(self.spark, f"{self.folder}/rejects", REJECT_SCHEMA)
 
     def partition(self, table: str, version: str, as_of: dt.date) -> str:
-        return f"{self.folder}/{table}/job_version={version}/as_of={as_of}"
+        return f"{self.folder}/{_partition_name(table, version, as_of)}"
+
+    def replace(self, table: str, version: str, as_of: dt.date, rows: DataFrame) -> DataFrame:
+        """Replace one run's part of a table, also by no rows, and return that part as stored."""
+        return replace_table(rows, self.folder, _partition_name(table, version, as_of))
 
     def status(self, version: str, as_of: dt.date) -> RunStatus | None:
         """How the last run of a version and date ended, or None if none has begun to publish."""
@@ -83,7 +87,7 @@ class Outputs:
         """
         run = {"job_version": F.lit(version), "as_of": F.lit(as_of)}
         tagged = forecasts.withColumns(run).to(StructType.fromDDL(FORECAST_SCHEMA))
-        reports = {f"quarantine/{source}": rows for source, rows in invalid_rows.items()}
+        reports = {"rejects": rejects} | {f"quarantine/{name}": rows for name, rows in invalid_rows.items()}
         marker = self.partition("status", version, as_of)
         files.write_text(self.spark, marker, RunStatus.WRITING)
         is_empty, *_ = run_together(
@@ -91,11 +95,12 @@ class Outputs:
             forecasts.isEmpty,
             partial(write_forecasts, tagged, f"{self.folder}/forecasts"),
             partial(write_payloads, tagged, f"{self.folder}/payloads", RUN_KEY),
-            *(
-                partial(write_table, rows, self.partition(table, version, as_of))
-                for table, rows in {"rejects": rejects, **reports}.items()
-            ),
+            *(partial(self.replace, table, version, as_of, rows) for table, rows in reports.items()),
         )
         status = RunStatus.EMPTY if is_empty else RunStatus.PUBLISHED
         files.write_text(self.spark, marker, status)
         return status
+
+
+def _partition_name(table: str, version: str, as_of: dt.date) -> str:
+    return f"{table}/job_version={version}/as_of={as_of}"

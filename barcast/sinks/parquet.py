@@ -8,7 +8,14 @@ from barcast import files
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and return it as stored, which also cuts the lineage."""
+    """Create a table at an unused ``path`` and return it as stored, which also cuts the lineage."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def replace_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """The same for a table that a job keeps under its own ``name`` and writes anew in every run."""
+    path = f"{folder}/{name}"
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -30,6 +30,7 @@ FORMAT_OPTIONS = {
 
 
 def write_bars(bars: DataFrame, path: str, file_format: str) -> None:
+    """Store clean bars, with their symbol, at an unused ``path``."""
     stored = bars.select(
         *BAR_KEY,
         to_symbol("ticker").alias("symbol"),
@@ -37,7 +38,7 @@ def write_bars(bars: DataFrame, path: str, file_format: str) -> None:
         F.year("bar_date").alias("bar_year"),
     )
     writer = stored.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    writer.partitionBy("bar_year").mode("overwrite").save(path)
+    writer.partitionBy("bar_year").save(path)
 
 
 def read_bars(

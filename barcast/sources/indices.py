@@ -1,6 +1,7 @@
 """Closes of the market series. The source is optional: the jobs go on without it."""
 
 import logging
+from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -27,9 +28,20 @@ def read_market(inputs: Inputs) -> DataFrame:
     """The clean closes, or no rows at all if the source is missing or any of it is unreadable.
 
     The source is read at once, so that a damaged file shows here and not in the middle of a job.
+    Other failures, such as a cancelled job, are not the source's fault and are raised.
     """
     try:
-        return materialize(clean_closes(inputs.read("index_closes")))
+        feed = inputs.read("index_closes")
     except (PySparkException, Py4JJavaError) as error:
-        log.warning("Going on without market data: %s", error)
-        return inputs.spark.createDataFrame([], "series string, bar_date date, close_px double")
+        return _without_market(inputs, error)
+    try:
+        return materialize(clean_closes(feed))
+    except (PySparkException, Py4JJavaError) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        return _without_market(inputs, error)
+
+
+def _without_market(inputs: Inputs, error: Exception) -> DataFrame:
+    log.warning("Going on without market data: %s", error)
+    return clean_closes(replace(inputs, paths={"index_closes": None}).read("index_closes"))

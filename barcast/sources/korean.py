@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barcast.functions.dates import Lookback, parse_iso_date
 from barcast.functions.tickers import is_korean, to_symbol
 from barcast.operators.latest import latest
+from barcast.operators.screens import reduce_for_tickers
 from barcast.sources.prices import BAR_KEY, BAR_VALUES, value_checks
 from barcast.sources.tables import FETCH_ORDER
 from barcast.sources.validation import Checks, failing_rows, passes
@@ -17,19 +18,10 @@ KOREAN_LOOKBACK = Lookback(days=400)
 
 def clean_korean_bars(feed: DataFrame) -> DataFrame:
     """The last fetched valid version per symbol and date. Halted days, with open 0, are invalid."""
-    versions = (
-        _with_bar_date(feed)
-        .where(passes(_checks()))
-        .select(
-            "symbol",
-            "bar_date",
-            F.col("open_px").cast("double"),
-            F.col("close_px").cast("double"),
-            "volume",
-            *FETCH_ORDER,
-        )
-    )
-    return latest(versions, ["symbol", "bar_date"], FETCH_ORDER).drop(*FETCH_ORDER)
+    key = ["symbol", "bar_date"]
+    versions = _with_bar_date(feed).where(passes(_checks())).select(*key, *BAR_VALUES, *FETCH_ORDER)
+    prices = [F.col(name).cast("double") for name in ("open_px", "close_px")]
+    return latest(versions, key, FETCH_ORDER).select(*key, *prices, "volume")
 
 
 def invalid_korean_rows(feed: DataFrame) -> DataFrame:
@@ -37,7 +29,7 @@ def invalid_korean_rows(feed: DataFrame) -> DataFrame:
 
 
 def route_sources(
-    tickers: DataFrame, korean_bars: DataFrame, world_bars: Callable[[DataFrame], DataFrame]
+    tickers: DataFrame, korean_feed: DataFrame, world_bars: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The bars of distinct ``tickers``: Korean symbols' from their source, others' from the feed.
 
@@ -45,7 +37,8 @@ def route_sources(
     symbol that its source lacks has no bars.
     """
     symbols = tickers.select("ticker", to_symbol("ticker").alias("symbol"))
-    korean = korean_bars.join(symbols.where(is_korean("symbol")), "symbol")
+    codes = symbols.where(is_korean("symbol"))
+    korean = reduce_for_tickers(korean_feed, codes, clean_korean_bars, "symbol").join(codes, "symbol")
     world = world_bars(symbols.where(~is_korean("symbol")))
 
     def common_columns(bars: DataFrame, source: str) -> DataFrame:

@@ -10,11 +10,13 @@ from barcast.functions.dates import Lookback, exchange_date
 from barcast.functions.numeric import finite_or_null, is_price
 from barcast.operators.latest import latest
 from barcast.operators.screens import reduce_for_tickers
+from barcast.runtime import materialize
 from barcast.sources.tables import FETCH_ORDER
 from barcast.sources.validation import Checks, failing_rows, passes
 
 BAR_KEY = ("ticker", "bar_date")
 BAR_VALUES = ("open_px", "close_px", "volume")
+SALTS = 64
 
 
 def value_checks() -> Checks:
@@ -79,17 +81,22 @@ def recent_bars(
 
 
 def quarantine_report(feed: DataFrame) -> DataFrame:
-    """Each invalid row once, with its copies and whether a valid version has it ``covered``."""
+    """Each invalid row once, with its copies and whether a valid version has it ``covered``.
+
+    One bar, or the missing ticker, may account for most invalid rows, so the last join is salted.
+    """
     invalid = invalid_rows(feed)
-    rejected = invalid.groupBy(*invalid.columns).agg(F.count("*").alias("copies"))
+    rejected = materialize(invalid.groupBy(*invalid.columns).agg(F.count("*").alias("copies")))
     covered = (
         valid_rows(feed)
         .select(*BAR_KEY)
         .distinct()
-        .join(rejected, list(BAR_KEY), "left_semi")
+        .join(rejected.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         .withColumn("covered", F.lit(True))
     )
-    return rejected.join(covered, list(BAR_KEY), "left").na.fill({"covered": False})
+    salted = rejected.withColumn("salt", F.pmod(F.hash("row_id"), F.lit(SALTS)))
+    return salted.join(covered, [*BAR_KEY, "salt"], "left").drop("salt").na.fill({"covered": False})
 
 
 def normalize_bars(frame: DataFrame, names: Mapping[str, str], zone: str | None = None) -> DataFrame:

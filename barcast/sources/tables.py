@@ -43,23 +43,25 @@ FETCH_ORDER = ("fetched_at", "row_id")
 class Inputs:
     """Parquet inputs named ``<folder>/<table>.parquet``, unless ``paths`` says otherwise.
 
+    A path of None stands for a source that is not available, and reads as no rows.
     With ``fetched_by``, rows fetched after that moment are hidden, as they were from a run then.
     """
 
     spark: SparkSession
     folder: str
-    paths: Mapping[str, str] = field(default_factory=dict)
+    paths: Mapping[str, str | None] = field(default_factory=dict)
     fetched_by: dt.datetime | None = None
 
     def __post_init__(self) -> None:
         if unknown := sorted(self.paths.keys() - SCHEMAS.keys()):
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")
 
-    def path(self, table: str) -> str:
+    def path(self, table: str) -> str | None:
         return self.paths.get(table, f"{self.folder}/{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        path = self.path(table)
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(*([] if path is None else [path]))
         if self.fetched_by is None or "fetched_at" not in rows.columns:
             return rows
         return rows.where(F.col("fetched_at") <= timestamp_literal(self.fetched_by))

@@ -2,18 +2,19 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import Lookback
-from barcast.functions.scoring import all_finite, ensemble_mean, ensemble_spread
 from barcast.operators.latest import latest
 from barcast.operators.screens import restrict_to_universe
 from barcast.plans.dataset import Dataset
 from barcast.plans.forecast import score_members
-from barcast.plans.jobs import JOBS, PULLBACKS
+from barcast.plans.jobs import MAX_MEMBERS, PULLBACKS
 from barcast.plans.run_data import RunData
+from barcast.reports.run_audits import ensemble_states
 from barcast.runtime import materialize, new_work_folder, run_together
 from barcast.sinks.keyed_table import KeyedTable
 from barcast.sinks.parquet import write_table
@@ -42,12 +43,12 @@ class PullbackScoreStream(StreamJob):
         self.bars = live_bar_table(self.spark, f"{folder}/bars")
         self.scores = KeyedTable(self.spark, f"{folder}/scores", self.SCHEMA, ["ticker", "member_no"])
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
+    @cached_property
+    def models(self) -> DataFrame:
+        """The current models of listed tickers. Models and lists must stand still during the stream."""
         saved = latest_models(self.inputs.read("stored_models"), PULLBACKS.version)
         listed = listed_tickers(read_universe(self.inputs, PULLBACKS.default_tickers))
-        folder = new_work_folder(self.spark, "models")
-        self.models = write_table(restrict_to_universe(saved, listed), folder)
-        return rows
+        return write_table(restrict_to_universe(saved, listed), new_work_folder(self.spark, "models"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         bars = recent_bars(batch, self.as_of, PULLBACKS.lookback, LIVE_VALUES, self.models)
@@ -96,34 +97,13 @@ class EnsembleStream(StreamJob):
         self.ensembles = KeyedTable(self.spark, path, self.SCHEMA, ["run_id", "ticker"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return latest_attempts(rows, max(job.members for job in JOBS))
+        return latest_attempts(rows, MAX_MEMBERS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        version, answers = F.col("job_version"), F.col("answers")
-        size = F.coalesce(*(F.when(version == job.version, job.members) for job in JOBS))
-        # Read for every batch, so that runs begun after the stream's start are known.
-        runs = self.inputs.read("job_runs").withColumn("size", size)
-        is_complete = F.col("status") == "complete"
-        status = (
-            F.when(~all_finite(answers), "failed")
-            .when(F.size(answers) < F.col("size"), "waiting")
-            .otherwise("complete")
-        )
         # Spark saves its state only while a batch is read in full, also one that is stored already.
         changed = materialize(batch)
-        ensembles = (
-            changed.join(runs, "run_id")
-            .withColumn("answers", F.array_compact(F.slice("attempts", 1, "size"))["prediction"])
-            .withColumns({"members": F.size(answers), "status": status})
-            .where(F.col("members") > 0)
-            .withColumns(
-                {
-                    "mean_prediction": F.when(is_complete, ensemble_mean(answers)),
-                    "spread": F.when(is_complete, ensemble_spread(answers)),
-                }
-            )
-        )
-        self.ensembles.upsert(ensembles, batch_id)
+        # Read for every batch, so that runs begun after the stream's start are known.
+        self.ensembles.upsert(ensemble_states(changed, self.inputs.read("job_runs")), batch_id)
 
     def read(self) -> DataFrame:
         return self.ensembles.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.dates import hour_start
 from barcast.operators.latest import latest
-from barcast.plans.indicator_table import IndicatorTable
+from barcast.plans.indicator_table import SPIKES, TRENDS, IndicatorTable
 from barcast.runtime import run_together
 from barcast.sinks.keyed_table import KeyedTable
 from barcast.sources import prices
@@ -59,7 +59,7 @@ class IndicatorStream(StreamJob):
 
     def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
-        self.indicators = IndicatorTable(self.spark, f"{folder}/indicators")
+        self.indicators = IndicatorTable(self.spark, f"{folder}/indicators", [TRENDS])
         self.states = KeyedTable(self.spark, f"{folder}/states", self.SCHEMA, ["ticker"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -80,7 +80,7 @@ class SpikeAlertStream(StreamJob):
 
     def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
-        self.indicators = IndicatorTable(self.spark, f"{folder}/indicators")
+        self.indicators = IndicatorTable(self.spark, f"{folder}/indicators", [SPIKES])
         self.alerts = KeyedTable(self.spark, f"{folder}/alerts", self.SCHEMA, BAR_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

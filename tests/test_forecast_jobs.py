@@ -144,6 +144,12 @@ def test_jobs_go_on_when_the_market_source_is_unreadable(spark, awkward, outputs
     assert_same_rows(outputs.forecasts().where("job_version = 'v1'"), five_features.forecasts())
 
 
+def test_written_models_can_be_scored_again_without_training(awkward, outputs, published):
+    reusing = replace(awkward, paths={"stored_models": f"{published.folder}/models"})
+    run_stored_models(reusing, outputs, RUN_TIME, QUICK_JOBS)
+    assert_same_rows(outputs.forecasts(), published.forecasts(), rtol=0, atol=0)
+
+
 def test_tickers_without_a_usable_saved_model_are_rejected(awkward, outputs, tmp_path):
     save = {"job_version": "v3", "member_no": 0, "trained_at": RUN_TIME}
     saves = [
