@@ -4,6 +4,7 @@ import argparse
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from barcast.functions.dates import business_date
 from barcast.plans.backfill import run_backfill
@@ -20,6 +21,7 @@ from barcast.queries.catalog import all_queries
 from barcast.runtime import build_session
 from barcast.sinks.outputs import Outputs
 from barcast.sinks.parquet import replace_table
+from barcast.sources.bar_folders import FORMAT_OPTIONS, BarFolder
 from barcast.sources.tables import SCHEMAS, Inputs
 from barcast.streaming import forecasts, prices
 
@@ -45,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def forecast(inputs: Inputs, options: argparse.Namespace) -> None:
     """Run forecast jobs and publish their results."""
     outputs, jobs = Outputs(inputs.spark, options.output), _chosen_jobs(options)
+    if options.bars:
+        inputs = replace(inputs, stored_bars=BarFolder(options.bars, options.bars_format))
     if options.stored_models:
         run_stored_models(inputs, outputs, options.run_time, jobs, options.resume)
     else:
@@ -135,6 +139,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.add_argument("--resume", action="store_true", help="skip versions already published")
     command.add_argument("--stored-models", action="store_true", help="score saved models instead")
+    command.add_argument("--bars", help="folder of clean bars to read instead of price_bars")
+    command.add_argument("--bars-format", choices=FORMAT_OPTIONS, default="parquet")
 
     command = add_command(backfill, with_jobs=True)
     command.add_argument("--first-date", type=date, required=True)

@@ -37,6 +37,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def set_modified(spark: SparkSession, path: str, epoch_seconds: float) -> None:
+    """Set a file's time of modification, where the file system allows it."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, int(epoch_seconds * 1000), -1)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

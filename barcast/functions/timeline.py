@@ -1,7 +1,6 @@
 """Window expressions along each series, counted in rows rather than in days."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,15 +20,15 @@ class Timeline:
     key: tuple[str, ...] = ("ticker",)
     order: str = "bar_date"
 
-    @cached_property
+    @property
     def ordered(self) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy(self.order)
 
-    @cached_property
+    @property
     def so_far(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @cached_property
+    @property
     def whole(self) -> WindowSpec:
         """All rows of the series, in order, so that floating-point sums are reproducible."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

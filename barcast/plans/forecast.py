@@ -164,5 +164,5 @@ def _publish(
         .na.fill({"stage": "shadowed", "reason": "a ticker listed later has the same symbol"})
         .select("ticker", "bars", "stage", "reason")
     )
-    invalid = {source: data.invalid_rows(source) for source in job.bar_sources}
+    invalid = data.quarantine(job.bar_sources)
     return outputs.publish(job.version, data.as_of, with_display_strings(winners), rejects, invalid)

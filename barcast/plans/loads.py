@@ -10,6 +10,7 @@ from barcast.runtime import materialize, run_together
 from barcast.sinks.keyed_table import KeyedTable
 from barcast.sinks.parquet import replace_table
 from barcast.sources import bar_files, korean, prices, uploads
+from barcast.sources.bar_folders import PARTITION, with_folder_columns
 from barcast.sources.prices import BAR_KEY, BAR_VALUES
 from barcast.sources.tables import Inputs
 
@@ -17,6 +18,7 @@ from barcast.sources.tables import Inputs
 class Cleaning(NamedTuple):
     clean: Callable[[DataFrame], DataFrame]
     invalid: Callable[[DataFrame], DataFrame]
+    partition_by: tuple[str, ...] = ()
 
 
 class Loaded(NamedTuple):
@@ -25,7 +27,9 @@ class Loaded(NamedTuple):
 
 
 CLEANINGS = {
-    "price_bars": Cleaning(prices.full_bars, prices.invalid_rows),
+    "price_bars": Cleaning(
+        lambda feed: with_folder_columns(prices.full_bars(feed)), prices.invalid_rows, (PARTITION,)
+    ),
     "korean_bars": Cleaning(korean.clean_korean_bars, korean.invalid_korean_rows),
     "bar_files": Cleaning(bar_files.clean_file_bars, bar_files.invalid_file_lines),
     "past_uploads": Cleaning(uploads.published_forecasts, uploads.invalid_uploads),
@@ -33,11 +37,14 @@ CLEANINGS = {
 
 
 def load_table(inputs: Inputs, table: str, folder: str) -> Loaded:
-    """Replace ``<folder>/clean`` and ``<folder>/quarantine``, and return both as stored."""
+    """Replace ``<folder>/clean`` and ``<folder>/quarantine``, and return both as stored.
+
+    The clean table of price_bars is a ``BarFolder``, which the jobs can read instead of the feed.
+    """
     raw, cleaning = inputs.read(table), CLEANINGS[table]
     stored = run_together(
         inputs.spark,
-        lambda: replace_table(cleaning.clean(raw), folder, "clean"),
+        lambda: replace_table(cleaning.clean(raw), folder, "clean", cleaning.partition_by),
         lambda: replace_table(cleaning.invalid(raw), folder, "quarantine"),
     )
     return Loaded(*stored)

@@ -28,13 +28,21 @@ class RunData:
         return materialize(listed_tickers(read_universe(self.inputs, defaults)))
 
     def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
+        if stored := self.inputs.stored_bars:
+            bars = stored.read(self.inputs.spark, self.as_of, lookback)
+            return restrict_to_universe(bars, tickers).select(*BAR_KEY, *values)
         return recent_bars(self.inputs.read("price_bars"), self.as_of, lookback, values, tickers)
 
     @cached_property
     def closes(self) -> DataFrame:
         return read_market(self.inputs)
 
-    def invalid_rows(self, source: str) -> DataFrame:
+    def quarantine(self, sources: Sequence[str]) -> dict[str, DataFrame]:
+        """The invalid rows of each raw source in use. Stored bars were checked when they were loaded."""
+        unused = ["price_bars"] if self.inputs.stored_bars else []
+        return {source: self._invalid_rows(source) for source in sources if source not in unused}
+
+    def _invalid_rows(self, source: str) -> DataFrame:
         return CLEANINGS[source].invalid(self.inputs.read(source))
 
 
@@ -52,15 +60,15 @@ class SharedRunData(RunData):
             lambda: materialize(load_bars(self.listed(defaults))),
             lambda: read_market(inputs),
         )
-        self._invalid_rows: dict[str, DataFrame] = {}
+        self._invalid: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
 
     def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
         recent = self._bars.where(lookback.covers("bar_date", self.as_of))
         return restrict_to_universe(recent, tickers).select(*BAR_KEY, *values)
 
-    def invalid_rows(self, source: str) -> DataFrame:
+    def _invalid_rows(self, source: str) -> DataFrame:
         with self._lock:
-            if source not in self._invalid_rows:
-                self._invalid_rows[source] = materialize(super().invalid_rows(source))
-            return self._invalid_rows[source]
+            if source not in self._invalid:
+                self._invalid[source] = materialize(super()._invalid_rows(source))
+            return self._invalid[source]

@@ -10,7 +10,7 @@ from barcast.operators import indicators, labels
 from barcast.operators.smoothing import ExponentialMean, span_alpha, with_exponential_means
 from barcast.plans.indicator_table import IndicatorTable
 from barcast.queries.loads import BARS_SQL, VALID_ROWS_SQL
-from barcast.runtime import new_work_folder
+from barcast.runtime import new_work_folder, spread_by
 from barcast.sources.prices import BAR_KEY, clean_bars
 from barcast.sources.tables import Inputs
 
@@ -89,7 +89,7 @@ def _per_bar_sql(columns: str) -> str:
 
 
 def _bars(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    return clean_bars(Inputs(spark, data_dir).read("price_bars"), values)
+    return spread_by(clean_bars(Inputs(spark, data_dir).read("price_bars"), values), "ticker")
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from barcast.plans.run_data import RunData
 from barcast.queries import AS_OF, AS_OF_SQL
 from barcast.runtime import materialize, new_work_folder, run_together
 from barcast.sinks.parquet import write_table
-from barcast.sources.bar_folders import FORMAT_OPTIONS, read_bars, write_bars
+from barcast.sources.bar_folders import FORMAT_OPTIONS, PARTITION, BarFolder
 from barcast.sources.indices import read_market
 from barcast.sources.prices import clean_bars, quarantine_report
 from barcast.sources.tables import Inputs
@@ -74,7 +74,7 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY list_id DESC, pos DESC)
 
 def bars_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one clean bar per ticker and exchange date, and quarantine the invalid rows."""
-    return _load(spark, data_dir, "price_bars")
+    return _load(spark, data_dir, "price_bars").drop("symbol", PARTITION)
 
 
 CHECKED_ROWS_SQL = """
@@ -252,9 +252,9 @@ def universe_bars_scan(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     )
 
     def store_and_scan(file_format: str) -> DataFrame:
-        path = f"{folder}/{file_format}"
-        write_bars(bars, path, file_format)
-        recent = read_bars(spark, path, file_format, as_of, RETURNS.lookback)
+        copy = BarFolder(f"{folder}/{file_format}", file_format)
+        copy.write(bars)
+        recent = copy.read(spark, as_of, RETURNS.lookback)
         tag = F.lit(file_format).alias("file_format")
         return restrict_to_universe(recent, listed).select(tag, "*")
 

@@ -73,7 +73,7 @@ def run_health(member_outputs: DataFrame, job_runs: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("tickers"),
             *by_status,
-            F.timestamp_diff("SECOND", "started_at", ended_at).alias("seconds"),
+            (ended_at - F.col("started_at")).cast("bigint").alias("seconds"),
         )
         .withColumn("share_of_previous", F.col("tickers") / F.lag("tickers").over(in_order))
     )

@@ -13,10 +13,10 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def replace_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+def replace_table(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """The same for a table that a job keeps under its own ``name`` and writes anew in every run."""
     path = f"{folder}/{name}"
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

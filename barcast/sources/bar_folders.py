@@ -1,17 +1,19 @@
 """Clean bars kept as Parquet, CSV or JSON folders, partitioned by year."""
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barcast.functions.dates import Lookback
 from barcast.functions.tickers import to_symbol
-from barcast.sources.prices import BAR_KEY, BAR_VALUES
 
+PARTITION = "bar_year"
 SCHEMA = (
     "ticker string, bar_date date, symbol string, open_px double, close_px double, volume bigint, "
-    "bar_year int"
+    f"{PARTITION} int"
 )
 # Options under which each format keeps text exactly, white space and line breaks included.
 FORMAT_OPTIONS = {
@@ -29,29 +31,30 @@ FORMAT_OPTIONS = {
 }
 
 
-def write_bars(bars: DataFrame, path: str, file_format: str) -> None:
-    """Store clean bars, with their symbol, at an unused ``path``."""
-    stored = bars.select(
-        *BAR_KEY,
-        to_symbol("ticker").alias("symbol"),
-        *BAR_VALUES,
-        F.year("bar_date").alias("bar_year"),
-    )
-    writer = stored.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    writer.partitionBy("bar_year").save(path)
-
-
-def read_bars(
-    spark: SparkSession, path: str, file_format: str, as_of: dt.date, lookback: Lookback
-) -> DataFrame:
-    """The bars within ``lookback``. Other years are not opened, and a damaged row is an error."""
-    reader = spark.read.format(file_format).schema(SCHEMA)
-    return (
-        reader.options(mode="FAILFAST", **FORMAT_OPTIONS[file_format])
-        .load(path)
-        .where(F.col("bar_year").between(F.year(lookback.start(as_of)), as_of.year))
-        .where(lookback.covers("bar_date", as_of))
-        # CSV reads empty text as null, and the symbol of the ticker '.KS' is empty.
-        .na.fill({"symbol": ""})
-        .drop("bar_year")
-    )
+def with_folder_columns(bars: DataFrame) -> DataFrame:
+    return bars.withColumns({"symbol": to_symbol("ticker"), PARTITION: F.year("bar_date")})
+
+
+@dataclass(frozen=True)
+class BarFolder:
+    path: str
+    file_format: str = "parquet"
+
+    def write(self, bars: DataFrame) -> None:
+        """Store clean bars. The path must be unused."""
+        stored = with_folder_columns(bars).to(StructType.fromDDL(SCHEMA))
+        writer = stored.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+        writer.partitionBy(PARTITION).save(self.path)
+
+    def read(self, spark: SparkSession, as_of: dt.date, lookback: Lookback) -> DataFrame:
+        """The bars within ``lookback``. Other years are not opened, and a damaged row is an error."""
+        reader = spark.read.format(self.file_format).schema(SCHEMA)
+        return (
+            reader.options(mode="FAILFAST", **FORMAT_OPTIONS[self.file_format])
+            .load(self.path)
+            .where(F.col(PARTITION).between(F.year(lookback.start(as_of)), as_of.year))
+            .where(lookback.covers("bar_date", as_of))
+            # CSV reads empty text as null, and the symbol of the ticker '.KS' is empty.
+            .na.fill({"symbol": ""})
+            .drop(PARTITION)
+        )

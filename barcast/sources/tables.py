@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import timestamp_literal
+from barcast.sources.bar_folders import BarFolder
 
 # Nothing is inferred, so that a code such as 005930 stays text. Timestamps are in UTC.
 SCHEMAS = {
@@ -45,16 +46,20 @@ class Inputs:
 
     A path of None stands for a source that is not available, and reads as no rows.
     With ``fetched_by``, rows fetched after that moment are hidden, as they were from a run then.
+    With ``stored_bars``, the forecast jobs take those instead of cleaning price_bars themselves.
     """
 
     spark: SparkSession
     folder: str
     paths: Mapping[str, str | None] = field(default_factory=dict)
     fetched_by: dt.datetime | None = None
+    stored_bars: BarFolder | None = None
 
     def __post_init__(self) -> None:
         if unknown := sorted(self.paths.keys() - SCHEMAS.keys()):
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")
+        if self.stored_bars and self.fetched_by:
+            raise ValueError("stored bars have no earlier versions, so they cannot be read as of the past")
 
     def path(self, table: str) -> str | None:
         return self.paths.get(table, f"{self.folder}/{table}.parquet")

@@ -4,6 +4,7 @@ None of them sets a watermark. A correction counts however late it comes, so not
 """
 
 import math
+import time
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barcast import files
+from barcast.sinks.parquet import replace_table
 from barcast.sources.tables import SCHEMAS, Inputs
 
 REPLAY_BATCHES = 3
@@ -56,14 +58,20 @@ class StreamJob(ABC):
         A table of many files is streamed where it lies. One of too few is first cut into more.
         """
         table, path = self.inputs.read(self.source), self.inputs.path(self.source)
-        if len(table.inputFiles()) < max(batches, 2):
-            path = f"{self.folder}/replay"
-            if not files.exists(self.spark, f"{path}/_SUCCESS"):
-                table.repartitionByRange(batches, table.columns[0]).write.parquet(path, "overwrite")
-            table = self.spark.read.schema(table.schema).parquet(path)
-        files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
-        self.watch(path, files_per_batch, availableNow=True).awaitTermination()
+        file_count = len(table.inputFiles())
+        if file_count < max(batches, 2):
+            path, file_count = self._cut_into_files(table, batches), batches
+        self.watch(path, math.ceil(file_count / batches), availableNow=True).awaitTermination()
         return self.read()
 
     def quarantine(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(f"{self.folder}/quarantine/batch={batch_id}", "overwrite")
+        replace_table(rows, self.folder, f"quarantine/batch={batch_id}")
+
+    def _cut_into_files(self, table: DataFrame, count: int) -> str:
+        """Copy the rows once, into files dated in the order of the id that they got on arrival."""
+        path = f"{self.folder}/replay"
+        if not files.exists(self.spark, f"{path}/_SUCCESS"):
+            copy = replace_table(table.repartitionByRange(count, table.columns[0]), self.folder, "replay")
+            for age, name in enumerate(sorted(copy.inputFiles(), reverse=True)):
+                files.set_modified(self.spark, f"{path}/{name.rpartition('/')[2]}", time.time() - 60 * age)
+        return path

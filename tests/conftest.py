@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from barcast.runtime import SESSION_SETTINGS
 from barcast.sources.tables import Inputs
 from tests.awkward import write_awkward_inputs
 
@@ -11,11 +12,12 @@ from tests.awkward import write_awkward_inputs
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.memory", "4g")
+        # The tests run thousands of generated classes briefly, so optimizing them would never pay.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         # Far from UTC and with daylight saving, so that any use of the session's zone shows.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .getOrCreate()

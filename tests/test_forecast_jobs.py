@@ -13,9 +13,11 @@ from barcast.functions.display import DISPLAY_FIELDS
 from barcast.plans.backfill import run_backfill
 from barcast.plans.forecast import account_for_tickers, run_forecasts, run_stored_models
 from barcast.plans.jobs import PULLBACKS
+from barcast.plans.loads import load_table
 from barcast.queries import AS_OF, RUN_TIME, features, loads
 from barcast.sinks import outputs as outputs_module
 from barcast.sinks.outputs import Outputs, RunStatus
+from barcast.sources.bar_folders import BarFolder
 from barcast.sources.tables import Inputs
 from tests.builders import at, price_history, price_row, random_walk, write_inputs
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
@@ -144,6 +146,14 @@ def test_jobs_go_on_when_the_market_source_is_unreadable(spark, awkward, outputs
     assert_same_rows(outputs.forecasts().where("job_version = 'v1'"), five_features.forecasts())
 
 
+def test_loaded_bars_can_stand_in_for_the_feed(awkward, outputs, published, tmp_path):
+    load_table(awkward, "price_bars", str(tmp_path))
+    folder = BarFolder(str(tmp_path / "clean"))
+    without_feed = replace(awkward, paths={"price_bars": str(tmp_path / "missing")}, stored_bars=folder)
+    run_forecasts(without_feed, outputs, RUN_TIME, QUICK_JOBS)
+    assert_same_rows(outputs.forecasts(), published.forecasts(), rtol=0, atol=0)
+
+
 def test_written_models_can_be_scored_again_without_training(awkward, outputs, published):
     reusing = replace(awkward, paths={"stored_models": f"{published.folder}/models"})
     run_stored_models(reusing, outputs, RUN_TIME, QUICK_JOBS)

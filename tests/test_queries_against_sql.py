@@ -3,7 +3,9 @@
 import json
 import math
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from barcast.functions.display import DISPLAY_FIELDS
@@ -21,16 +23,30 @@ STATEMENTS = {
 PRICE_TOLERANCE = 1e-8
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run several at a time, since on small tables each mostly waits."""
+    tests = (item for item in request.session.items if item.function is test_query_equals_its_statement)
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_statement(spark, data_dir, name):
+def test_query_equals_its_statement(results, data_dir, name):
     expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, data_dir), expected, atol=PRICE_TOLERANCE)
+    assert_same_rows(results[name].result(), expected, atol=PRICE_TOLERANCE)
 
 
 def test_payloads_parse_back_to_the_runs_records(spark, data_dir):

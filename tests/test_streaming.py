@@ -78,6 +78,15 @@ def test_shuffled_batches_that_overlap(awkward, tmp_path, kind, sql):
     assert_matches_sql(job.read(), sql, awkward.folder, atol=1e-8)
 
 
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, awkward, tmp_path):
+    rows = pq.read_table(awkward.path("price_bars"))
+    pq.write_to_dataset(rows, tmp_path / "price_bars.parquet", max_rows_per_file=300, row_group_size=300)
+    job = BarStream(Inputs(spark, str(tmp_path)), str(tmp_path / "job"))
+    assert_matches_sql(job.replay(), streams.STREAM_BARS_UPSERT_SQL, awkward.folder)
+    assert job.bars.next_batch() == 3
+    assert not (tmp_path / "job" / "replay").exists()
+
+
 def test_invalid_rows_are_quarantined_once_even_if_replayed_again(spark, awkward, tmp_path):
     for _ in range(2):
         BarStream(awkward, str(tmp_path)).replay()
