@@ -18,7 +18,7 @@ from barcast.sources.tables import Inputs
 class Cleaning(NamedTuple):
     clean: Callable[[DataFrame], DataFrame]
     invalid: Callable[[DataFrame], DataFrame]
-    partition_by: tuple[str, ...] = ()
+    is_bar_folder: bool = False
 
 
 class Loaded(NamedTuple):
@@ -27,11 +27,9 @@ class Loaded(NamedTuple):
 
 
 CLEANINGS = {
-    "price_bars": Cleaning(
-        lambda feed: with_folder_columns(prices.full_bars(feed)), prices.invalid_rows, (PARTITION,)
-    ),
+    "price_bars": Cleaning(prices.full_bars, prices.invalid_rows, is_bar_folder=True),
     "korean_bars": Cleaning(korean.clean_korean_bars, korean.invalid_korean_rows),
-    "bar_files": Cleaning(bar_files.clean_file_bars, bar_files.invalid_file_lines),
+    "bar_files": Cleaning(bar_files.clean_file_bars, bar_files.invalid_file_lines, is_bar_folder=True),
     "past_uploads": Cleaning(uploads.published_forecasts, uploads.invalid_uploads),
 }
 
@@ -39,12 +37,15 @@ CLEANINGS = {
 def load_table(inputs: Inputs, table: str, folder: str) -> Loaded:
     """Replace ``<folder>/clean`` and ``<folder>/quarantine``, and return both as stored.
 
-    The clean table of price_bars is a ``BarFolder``, which the jobs can read instead of the feed.
+    price_bars and bar_files give a ``BarFolder``, which the forecast jobs can read instead of the feed.
     """
     raw, cleaning = inputs.read(table), CLEANINGS[table]
+    clean, partition_by = cleaning.clean(raw), []
+    if cleaning.is_bar_folder:
+        clean, partition_by = with_folder_columns(clean), [PARTITION]
     stored = run_together(
         inputs.spark,
-        lambda: replace_table(cleaning.clean(raw), folder, "clean", cleaning.partition_by),
+        lambda: replace_table(clean, folder, "clean", partition_by),
         lambda: replace_table(cleaning.invalid(raw), folder, "quarantine"),
     )
     return Loaded(*stored)

@@ -136,7 +136,7 @@ QUALIFY row_number() OVER (PARTITION BY symbol, bar_date ORDER BY fetched_at DES
 
 def bar_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bars in downloaded text files, and quarantine unusable files and lines."""
-    return _load(spark, data_dir, "bar_files")
+    return _load(spark, data_dir, "bar_files").drop("symbol", PARTITION)
 
 
 BAR_FILES_LOAD_SQL = r"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.dates import timestamp_literal
 from barcast.sources.bar_folders import BarFolder
+from barcast.sources.text_files import read_download_files, read_list_file
 
 # Nothing is inferred, so that a code such as 005930 stays text. Timestamps are in UTC.
 SCHEMAS = {
@@ -36,6 +37,8 @@ SCHEMAS = {
     ),
     "past_uploads": "upload_id bigint, job_version string, received_at timestamp_ntz, body string",
 }
+# The tables that may also be given as plain files, by a path with this ending.
+TEXT_FORMS = {"ticker_lists": (".json", read_list_file), "bar_files": (".csv", read_download_files)}
 # Of several fetched versions of a bar or close, the last in this order counts.
 FETCH_ORDER = ("fetched_at", "row_id")
 
@@ -66,7 +69,11 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         path = self.path(table)
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(*([] if path is None else [path]))
+        suffix, read_text_files = TEXT_FORMS.get(table, (None, None))
+        if path and suffix and path.endswith(suffix):
+            rows = read_text_files(self.spark, path)
+        else:
+            rows = self.spark.read.schema(SCHEMAS[table]).parquet(*([] if path is None else [path]))
         if self.fetched_by is None or "fetched_at" not in rows.columns:
             return rows
         return rows.where(F.col("fetched_at") <= timestamp_literal(self.fetched_by))

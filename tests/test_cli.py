@@ -1,11 +1,15 @@
+import os
 import shutil
 
 import pytest
 
 from barcast.cli import main
-from barcast.queries import loads, streams
+from barcast.queries import RUN_TIME, loads, streams
 from barcast.sinks.outputs import Outputs
+from barcast.sources.tables import Inputs
+from barcast.sources.universe import read_universe
 from barcast.streaming.forecasts import ForecastBoardStream
+from tests.builders import price_history, random_walk
 from tests.comparison import assert_matches_sql
 
 
@@ -30,6 +34,34 @@ def test_load_writes_a_clean_table(spark, run, awkward_dir):
     assert_matches_sql(clean, loads.KOREAN_BARS_LOAD_SQL, awkward_dir)
 
 
+def test_a_list_file_and_downloaded_files_are_enough_for_a_forecast(spark, tmp_path):
+    bars = price_history("", random_walk(70, 0, 70000), [100] * 69 + [900])
+    lines = [f"{bar['bar_ts']},{bar['open_px']},{bar['close_px']},{bar['volume']}" for bar in bars]
+    download = tmp_path / "000123.KS.csv"
+    download.write_text("\n".join(["Date,Open,Close,Volume", *lines]))
+    os.utime(download, (0, 1782464400))
+    (tmp_path / "list.json").write_text('["000123"]')
+
+    def run(*arguments: str) -> None:
+        main([*arguments, "--input", str(tmp_path), "--output", str(tmp_path / "out")])
+
+    run("load", "bar_files", "--table", f"bar_files={tmp_path}/*.csv")
+    clean = str(tmp_path / "out" / "clean")
+    assert spark.read.parquet(clean).first().fetched_at == RUN_TIME
+    sources = ["--bars", clean, "--table", f"ticker_lists={tmp_path}/list.json"]
+    run("forecast", "--jobs", "v3", "--run-time", RUN_TIME.isoformat(), *sources)
+    (forecast,) = Outputs(spark, str(tmp_path / "out")).forecasts().collect()
+    assert (forecast.symbol, forecast.last_close) == ("000123", bars[-1]["close_px"])
+
+
+@pytest.mark.parametrize(("body", "entries"), [(None, 4), ("", 4), ("[", 4), ("[]", 0), ('["A"]', 1)])
+def test_a_list_file_fails_like_any_other_list(spark, tmp_path, body, entries):
+    if body is not None:
+        (tmp_path / "list.json").write_text(body)
+    inputs = Inputs(spark, "", {"ticker_lists": str(tmp_path / "list.json")})
+    assert read_universe(inputs).count() == entries
+
+
 def test_query_writes_its_result(spark, run, awkward_dir):
     result = spark.read.parquet(run("query", "universe_symbols"))
     assert_matches_sql(result, loads.UNIVERSE_SYMBOLS_SQL, awkward_dir)
