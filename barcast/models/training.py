@@ -42,6 +42,12 @@ def fit_models(samples: DataFrame, network: Network, members: int, seed: int) ->
     return _train_in_stacks(with_members(trainable, members, seed), network, tasks.fit_stack, MODEL_SCHEMA)
 
 
+def fit_fingerprint(samples: DataFrame, network: Network, members: int, seed: int) -> str:
+    """A text that changes with anything on which the result of ``fit_models`` depends."""
+    digest = F.bit_xor(F.xxhash64("ticker", "train_rows", "train_y"))
+    return repr((network, members, seed, samples.agg(digest).first()[0]))
+
+
 def refit_models(models: DataFrame, network: Network) -> DataFrame:
     """Continue training ``models``, which hold their samples beside their weights.
 

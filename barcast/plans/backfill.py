@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from barcast.functions.dates import is_business_day, run_date
 from barcast.operators.latest import latest
+from barcast.operators.screens import restrict_to_universe
 from barcast.plans.forecast import DEFAULT_SEED, run_forecasts
-from barcast.plans.jobs import JOBS, ForecastJob
+from barcast.plans.jobs import JOBS, ForecastJob, all_default_tickers
 from barcast.reports.track_record import with_outcomes
-from barcast.runtime import run_together
+from barcast.runtime import materialize, new_work_folder, run_together
 from barcast.sinks.outputs import RUN_KEY, Outputs, RunStatus
+from barcast.sinks.parquet import write_table
 from barcast.sources.tables import Inputs
+from barcast.sources.universe import listed_tickers, read_universe
 
 
 def run_backfill(
@@ -35,13 +38,14 @@ def run_backfill(
     """
     by_version = {job.version: job for job in jobs}
     runs = _runs_to_repeat(inputs.read("job_runs"), first_date, last_date, list(by_version))
+    inputs = _narrowed_to_listed(inputs, jobs)
 
     def repeat(version: str, as_of: dt.date, started_at: dt.datetime) -> None:
         if outputs.status(version, as_of) not in (RunStatus.PUBLISHED, RunStatus.EMPTY):
             known = replace(inputs, fetched_by=started_at)
-            run_forecasts(known, outputs, started_at, [by_version[version]], seed)
+            run_forecasts(known, outputs, started_at, [by_version[version]], seed, resume=True)
 
-    # At most one row per job and day of the period.
+    # At most one row per job and day. Each run is a distributed job, and the unit of resuming.
     schedule = runs.select(*RUN_KEY, "started_at").orderBy("as_of", "job_version").collect()
     for _, day in groupby(schedule, key=lambda run: run.as_of):
         run_together(inputs.spark, *(partial(repeat, *run) for run in day))
@@ -52,6 +56,17 @@ def run_backfill(
     return with_outcomes(forecasts.select(*RUN_KEY, *basis, *forecast), inputs.read("price_bars"))
 
 
+def _narrowed_to_listed(inputs: Inputs, jobs: Sequence[ForecastJob]) -> Inputs:
+    """Copy out all versions of the listed tickers' bars, so that no run scans the whole feed again.
+
+    Nothing follows this join, so Spark is free to split a hot ticker's partition.
+    """
+    listed = materialize(listed_tickers(read_universe(inputs, all_default_tickers(jobs))))
+    path = new_work_folder(inputs.spark, "listed-feed")
+    write_table(restrict_to_universe(inputs.read("price_bars"), listed), path)
+    return replace(inputs, paths={**inputs.paths, "price_bars": path})
+
+
 def _runs_to_repeat(
     job_runs: DataFrame, first_date: dt.date, last_date: dt.date, versions: list[str]
 ) -> DataFrame:

@@ -8,11 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast import files
 from barcast.functions.dates import business_date, timestamp_literal
 from barcast.functions.numeric import is_finite
 from barcast.functions.scoring import all_finite
 from barcast.models.inference import match_models, score_models
-from barcast.models.training import fit_models
+from barcast.models.training import MODEL_SCHEMA, fit_fingerprint, fit_models
 from barcast.operators.forecasts import collect_members, dedupe_symbols, with_display_strings
 from barcast.operators.sequences import SAMPLE_COLUMNS
 from barcast.plans.dataset import Dataset
@@ -20,6 +21,7 @@ from barcast.plans.jobs import JOBS, ForecastJob, load_run_data
 from barcast.plans.run_data import RunData
 from barcast.runtime import materialize, run_together
 from barcast.sinks.outputs import RUN_KEY, Outputs, RunStatus
+from barcast.sinks.parquet import read_table
 from barcast.sources.run_logs import latest_models
 from barcast.sources.tables import Inputs
 
@@ -38,15 +40,15 @@ def run_forecasts(
 ) -> dict[str, RunStatus]:
     """Train each job's models and replace its results of the run date; rest on weekends.
 
-    With ``resume``, versions already published for that date are skipped. A job that fails does not
-    stop the others: the failures are raised together once all have ended.
+    With ``resume``, versions already published for that date are skipped, and finished training is
+    not repeated. A job that fails does not stop the others: the failures are raised together once all
+    have ended.
     """
 
     def train_and_publish(job: ForecastJob, data: RunData) -> RunStatus:
         job = job.adapted_to(data)
         roster = materialize(Dataset(job, data).roster())
-        fitted = fit_models(roster.where(F.isnull("stage")), job.network, job.members, seed)
-        models = outputs.replace("models", job.version, data.as_of, _as_saves(fitted, job, run_time))
+        models = _train(job, roster.where(F.isnull("stage")), outputs, run_time, seed, resume)
         return _publish(job, data, roster, models, outputs)
 
     return _run_jobs(train_and_publish, inputs, outputs, run_time, jobs, resume)
@@ -103,10 +105,26 @@ def account_for_tickers(
     )
 
 
-def _as_saves(fitted: DataFrame, job: ForecastJob, run_time: dt.datetime) -> DataFrame:
-    """Add the columns by which the written models can serve a later run as stored_models."""
-    dated = fitted.withColumn("trained_at", timestamp_literal(run_time))
-    return dated.withColumn("model_id", F.xxhash64(F.lit(job.version), "ticker", "member_no", "trained_at"))
+def _train(
+    job: ForecastJob, samples: DataFrame, outputs: Outputs, run_time: dt.datetime, seed: int, resume: bool
+) -> DataFrame:
+    """Write the run's models, unless a stopped attempt has written those of the very same samples.
+
+    They get the columns by which a later run can take them as its stored_models.
+    """
+    as_of = business_date(run_time)
+    path = outputs.partition("models", job.version, as_of)
+    marker, fingerprint = f"{path}/_fingerprint", fit_fingerprint(samples, job.network, job.members, seed)
+    if resume and files.read_text(outputs.spark, marker) == fingerprint:
+        return read_table(outputs.spark, path, MODEL_SCHEMA)
+    models = (
+        fit_models(samples, job.network, job.members, seed)
+        .withColumn("trained_at", timestamp_literal(run_time))
+        .withColumn("model_id", F.xxhash64(F.lit(job.version), "ticker", "member_no", "trained_at"))
+    )
+    stored = outputs.replace("models", job.version, as_of, models)
+    files.write_text(outputs.spark, marker, fingerprint)
+    return stored
 
 
 def _run_jobs(
@@ -128,6 +146,7 @@ def _run_jobs(
     data, failures = load_run_data(inputs, as_of, pending), {}
 
     def attempt(job: ForecastJob) -> None:
+        inputs.spark.sparkContext.setLocalProperty("spark.scheduler.pool", job.version)
         try:
             statuses[job.version] = run_job(job, data)
             log.info("%s for %s: %s", job.version, as_of, statuses[job.version])

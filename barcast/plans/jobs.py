@@ -246,6 +246,10 @@ JOBS = (RETURNS, DIRECTION, PULLBACKS)
 MAX_MEMBERS = max(job.members for job in JOBS)
 
 
+def all_default_tickers(jobs: Sequence[ForecastJob]) -> list[str]:
+    return sorted({ticker for job in jobs for ticker in job.default_tickers})
+
+
 def load_run_data(inputs: Inputs, as_of: dt.date, jobs: Sequence[ForecastJob]) -> RunData:
     """The data that ``jobs`` need, stored once if several of them will read it."""
     if len(jobs) == 1:
@@ -253,5 +257,4 @@ def load_run_data(inputs: Inputs, as_of: dt.date, jobs: Sequence[ForecastJob]) -
     lookback = Lookback(
         months=max(job.lookback.months for job in jobs), days=max(job.lookback.days for job in jobs)
     )
-    defaults = sorted({ticker for job in jobs for ticker in job.default_tickers})
-    return SharedRunData(inputs, as_of, lookback, defaults)
+    return SharedRunData(inputs, as_of, lookback, all_default_tickers(jobs))

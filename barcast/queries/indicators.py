@@ -52,6 +52,7 @@ def indicators_sql(bars: str, key: str = "ticker") -> str:
             {rolling("avg(volume)", 5)} AS volume_ma_5,
             {rolling("avg(volume)", 20)} AS volume_ma_20,
             {rolling("avg(volume)", 60)} AS volume_ma_60,
+            bool_or(price_change <> 0) OVER w AS has_moved,
             coalesce(sum(sign(price_change) * volume) OVER w, 0)::BIGINT AS obv
         FROM steps WINDOW w AS (PARTITION BY {key} ORDER BY bar_date)
     )
@@ -59,9 +60,9 @@ def indicators_sql(bars: str, key: str = "ticker") -> str:
         sma_20 + 2 * std_20 AS upper_band, sma_20 - 2 * std_20 AS lower_band,
         if(is_flat, 0, (close_px - lower_band) / (upper_band - lower_band + 1e-9)) AS percent_b,
         {adjusted("closes", "(11 / 13)")} AS ewm_12, {adjusted("closes", "(25 / 27)")} AS ewm_26,
-        {recursive("closes")} AS ewm_recursive, ewm_12 - ewm_26 AS macd,
+        {recursive("closes")} AS ewm_recursive, if(has_moved, ewm_12 - ewm_26, 0) AS macd,
         {recursive("gains")} AS mean_gain, {recursive("losses")} AS mean_loss,
-        100 * mean_gain / nullif(mean_gain + mean_loss, 0) AS rsi,
+        100 * (mean_gain / nullif(mean_gain + mean_loss, 0)) AS rsi,
         100 - 100 / (
             1 + {adjusted("gains", "(13 / 14)")} / ({adjusted("losses", "(13 / 14)")} + 1e-9)
         ) AS adjusted_rsi,

@@ -13,6 +13,8 @@ T = TypeVar("T")
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Jobs that run together share the cores, so that a short one need not wait for a long training.
+    "spark.scheduler.mode": "FAIR",
     # Recording a Python call site for every column takes half the time of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One chain of windows generates more classes than the default cache holds.

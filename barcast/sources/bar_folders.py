@@ -23,6 +23,7 @@ FORMAT_OPTIONS = {
         "multiLine": True,
         "lineSep": "\n",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "quoteAll": True,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

@@ -103,14 +103,23 @@ def test_failures_spare_the_other_jobs_and_a_restart_finishes_the_rest(
     statuses = [outputs.status(version, AS_OF) for version in VERSIONS]
     assert statuses == [RunStatus.PUBLISHED, None, RunStatus.WRITING]
 
-    finished = data_files(outputs, "*/job_version=v1/*")
+    finished = data_files(outputs, "*/job_version=v1/*") | data_files(outputs, "models/job_version=v3/*")
     run_forecasts(awkward, outputs, RUN_TIME, QUICK_JOBS, resume=True)
-    assert data_files(outputs, "*/job_version=v1/*") == finished
+    assert finished < data_files(outputs)
     assert len(data_files(outputs, "payloads/*/*")) == 3
     assert_same_rows(outputs.forecasts(), published.forecasts(), rtol=0, atol=0)
     assert_same_rows(outputs.rejects(), published.rejects())
 
 
+@pytest.mark.parametrize(("seed", "fetched_by"), [(1, None), (0, dt.datetime(2026, 6, 25, 12))])
+def test_a_restart_trains_again_if_seed_or_samples_differ(awkward, outputs, published, seed, fetched_by):
+    shutil.copytree(f"{published.folder}/models", f"{outputs.folder}/models")
+    earlier = data_files(outputs, "models/job_version=v3/*")
+    inputs = replace(awkward, fetched_by=fetched_by)
+    run_forecasts(inputs, outputs, RUN_TIME, [QUICK_PULLBACKS], seed, resume=True)
+    assert earlier and earlier.isdisjoint(data_files(outputs))
+
+
 def test_a_job_alone_publishes_the_same_and_replaces_its_own_date(awkward, outputs, published):
     shutil.copytree(published.folder, outputs.folder)
     earlier = data_files(outputs, "forecasts/*/*")
