@@ -13,15 +13,23 @@ from barcast.functions.timeline import BY_TICKER
 from barcast.operators import scaling, screens, sequences
 from barcast.plans.jobs import ForecastJob
 from barcast.plans.run_data import RunData
-from barcast.runtime import spread_by
+from barcast.runtime import materialize, spread_by
 from barcast.sources.prices import BAR_KEY
 
 
 class Dataset:
-    def __init__(self, job: ForecastJob, data: RunData):
+    """The stages for all listed tickers, or for the given part of them."""
+
+    def __init__(self, job: ForecastJob, data: RunData, listed: DataFrame | None = None):
         self.job = job
         self.data = data
-        self.listed = data.listed(job.default_tickers)
+        self.listed = materialize(data.listed(job.default_tickers) if listed is None else listed)
+
+    @classmethod
+    def for_models(cls, job: ForecastJob, data: RunData, models: DataFrame) -> "Dataset":
+        """Only the listed tickers that have one of ``models``, as no other could be scored."""
+        owners = models.select("ticker").distinct()
+        return cls(job, data, screens.restrict_to_universe(data.listed(job.default_tickers), owners))
 
     def bars(self) -> DataFrame:
         """The listed tickers' bars within the lookback. Indicators start at the first of them."""
@@ -66,8 +74,9 @@ class Dataset:
             F.when((sequences.training_size(samples, job.train_share) < 1) & for_training, "split"),
             F.when(~F.col("has_window"), "window"),
         )
+        # Spark takes a list for one value when it estimates sizes, and must not broadcast these.
         roster = (
-            self.listed.join(self._summaries(), "ticker", "left")
+            self.listed.join(self._summaries().hint("merge"), "ticker", "left")
             .withColumns({"stage": stage, "bars": F.coalesce("bars", F.lit(0))})
             .withColumn("reason", self._reason())
         )

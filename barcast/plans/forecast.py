@@ -64,8 +64,14 @@ def run_stored_models(
     """Like ``run_forecasts``, with the models of the input stored_models instead of new ones."""
 
     def load_and_publish(job: ForecastJob, data: RunData) -> RunStatus:
-        roster = materialize(Dataset(job, data).roster(for_training=False))
         models = latest_models(inputs.read("stored_models"), job.version)
+        with_model = Dataset.for_models(job, data, models).roster(for_training=False)
+        without_model = (
+            data.listed(job.default_tickers)
+            .join(models, "ticker", "left_anti")
+            .withColumns({"stage": F.lit("no_model"), "reason": F.lit("no model is saved for the ticker")})
+        )
+        roster = materialize(with_model.unionByName(without_model, allowMissingColumns=True))
         return _publish(job, data, roster, models, outputs)
 
     return _run_jobs(load_and_publish, inputs, outputs, run_time, jobs, resume)
@@ -166,17 +172,15 @@ def _publish(
     eligible = roster.where(F.isnull("stage"))
     ensembles = collect_members(score_members(job, models, eligible), job.members)
     tickers = roster.drop("x", *SAMPLE_COLUMNS).join(ensembles, "ticker", "left")
-    failure = (
-        F.when(F.isnull("members"), "no model exists")
-        .when(~all_finite("members"), "a member is missing, damaged or not finite")
-        .when(~is_finite("predicted_price"), "the forecast is not finite")
-    )
-    stage = F.coalesce("stage", F.when(failure.isNotNull(), "failed"))
-    results = materialize(
-        job.conclude(tickers, data).withColumns(
-            {"stage": stage, "reason": F.coalesce("reason", failure)}
-        )
+    failure = F.coalesce(
+        F.when(F.isnull("members") | ~all_finite("members"), "a member is missing, damaged or not finite"),
+        F.when(~is_finite("predicted_price"), "the forecast is not finite"),
     )
+    verdict = {
+        "stage": F.coalesce("stage", F.when(failure.isNotNull(), "failed")),
+        "reason": F.coalesce("reason", failure),
+    }
+    results = materialize(job.conclude(tickers, data).withColumns(verdict))
     winners = dedupe_symbols(results.where(F.isnull("stage")), "listed_at")
     rejects = (
         results.join(winners, "ticker", "left_anti")

@@ -174,6 +174,7 @@ class PullbackJob(ForecastJob):
         return forecasts.score_by_rules(attach_regime(ensembles, regime))
 
 
+# The three published versions: their lookbacks, minimums, feature order and training settings.
 RETURNS = ReturnJob(
     version="v1",
     lookback=Lookback(months=36),

@@ -71,8 +71,8 @@ def pullback_scores(inputs: Inputs, bars: DataFrame) -> DataFrame:
     priced = asof_join(ensembles, states, "as_of", ["last_close", "in_pullback"])
     dates = _runs(inputs, PULLBACKS).select("as_of").distinct()
     regimes = market_regimes(read_market(inputs), dates)
-    judged = attach_regime(priced.where(F.isnotnull("last_close")), regimes, on=["as_of"])
-    return forecasts.score_by_rules(judged)
+    with_trend = attach_regime(priced.where(F.isnotnull("last_close")), regimes, on=["as_of"])
+    return forecasts.score_by_rules(with_trend)
 
 
 def run_records(inputs: Inputs) -> DataFrame:

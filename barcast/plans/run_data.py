@@ -25,7 +25,7 @@ class RunData:
         self.as_of = as_of
 
     def listed(self, defaults: Sequence[str]) -> DataFrame:
-        return materialize(listed_tickers(read_universe(self.inputs, defaults)))
+        return listed_tickers(read_universe(self.inputs, defaults))
 
     def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
         if stored := self.inputs.stored_bars:
@@ -57,7 +57,7 @@ class SharedRunData(RunData):
         load_bars = partial(super().world_bars, lookback, BAR_VALUES)
         self._bars, self.closes = run_together(
             inputs.spark,
-            lambda: materialize(load_bars(self.listed(defaults))),
+            lambda: materialize(load_bars(materialize(self.listed(defaults)))),
             lambda: read_market(inputs),
         )
         self._invalid: dict[str, DataFrame] = {}

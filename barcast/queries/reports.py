@@ -24,7 +24,7 @@ SELECT * FROM ({UPLOADS_LOAD_SQL}) WHERE predicted_return IS NOT NULL AND score
 """
 
 
-def _judged_sql(forecasts: str) -> str:
+def _resolved_sql(forecasts: str) -> str:
     return f"""
     WITH bars AS ({BARS_SQL}), sent AS (
         SELECT *, if(regexp_full_match(symbol, '[0-9]+'), symbol || '.KS', symbol) AS ticker
@@ -41,31 +41,31 @@ def _judged_sql(forecasts: str) -> str:
     """
 
 
-JUDGED_FORECASTS_SQL = _judged_sql(SCORED_FORECASTS_SQL)
+RESOLVED_FORECASTS_SQL = _resolved_sql(SCORED_FORECASTS_SQL)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate and error of the published forecasts against the next bar, per version and date."""
-    return track_record.accuracy_by_run(_judged(spark, data_dir))
+    return track_record.accuracy_by_run(_resolved(spark, data_dir))
 
 
 FORECAST_ACCURACY_SQL = f"""
 SELECT job_version, as_of, count(*) AS forecasts, count(*) FILTER (hit) AS hits,
     hits / forecasts AS win_rate, avg(abs(predicted_return - actual_return)) AS mean_abs_error
-FROM ({JUDGED_FORECASTS_SQL}) GROUP BY job_version, as_of
+FROM ({RESOLVED_FORECASTS_SQL}) GROUP BY job_version, as_of
 """
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a higher published confidence goes with a higher win rate, per version."""
-    return track_record.calibration(_judged(spark, data_dir))
+    return track_record.calibration(_resolved(spark, data_dir))
 
 
 CONFIDENCE_CALIBRATION_SQL = f"""
 SELECT job_version, (floor(score / 10) * 10)::BIGINT AS score_band, count(*) AS forecasts,
     count(*) FILTER (hit) AS hits, hits / forecasts AS win_rate, avg(score) AS mean_score,
     avg(actual_return) AS mean_actual_return
-FROM ({JUDGED_FORECASTS_SQL}) GROUP BY job_version, score_band
+FROM ({RESOLVED_FORECASTS_SQL}) GROUP BY job_version, score_band
 """
 
 
@@ -111,7 +111,7 @@ def top_pick_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_PICK_RETURNS_SQL = f"""
 WITH days AS (
     SELECT job_version, as_of, count(*) AS picks, avg(actual_return) AS mean_return
-    FROM ({_judged_sql(TOP_FORECASTS_SQL)}) GROUP BY ALL
+    FROM ({_resolved_sql(TOP_FORECASTS_SQL)}) GROUP BY ALL
 ), compounded AS (
     SELECT *, exp(sum(ln(1 + mean_return / 100)) OVER (PARTITION BY job_version ORDER BY as_of)) AS growth
     FROM days
@@ -259,6 +259,6 @@ def _published(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_forecasts(Inputs(spark, data_dir).read("past_uploads"))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
+def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Inputs(spark, data_dir).read("price_bars")
-    return track_record.judged_forecasts(_published(spark, data_dir), feed)
+    return track_record.resolved_forecasts(_published(spark, data_dir), feed)

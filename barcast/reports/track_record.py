@@ -16,7 +16,7 @@ from barcast.sources.prices import clean_bars
 def with_outcomes(forecasts: DataFrame, feed: DataFrame) -> DataFrame:
     """Add next_date, actual_return and hit, from the feed's bars on either side of each as_of.
 
-    The direction job is judged from open to close, the others from close to close. A forecast hits
+    The direction job is measured from open to close, the others from close to close. A forecast hits
     if it and the outcome are both above zero, or neither is. All three are null without both bars.
     """
     bars = clean_bars(feed, ["open_px", "close_px"], forecasts.select("ticker").distinct())
@@ -32,7 +32,7 @@ def with_outcomes(forecasts: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def judged_forecasts(published: DataFrame, feed: DataFrame) -> DataFrame:
+def resolved_forecasts(published: DataFrame, feed: DataFrame) -> DataFrame:
     """The published forecasts that have numbers and an outcome."""
     forecasts = _with_numbers(published).select(
         "job_version", "as_of", to_ticker("symbol").alias("ticker"), "predicted_return", "score"
@@ -40,18 +40,18 @@ def judged_forecasts(published: DataFrame, feed: DataFrame) -> DataFrame:
     return with_outcomes(materialize(forecasts), feed).where(F.isnotnull("actual_return"))
 
 
-def accuracy_by_run(judged: DataFrame) -> DataFrame:
+def accuracy_by_run(resolved: DataFrame) -> DataFrame:
     """Win rate and mean absolute error, in percentage points, per version and date."""
     error = F.abs(F.col("predicted_return") - F.col("actual_return"))
-    return judged.groupBy("job_version", "as_of").agg(
+    return resolved.groupBy("job_version", "as_of").agg(
         *_win_rate(), F.avg(error).alias("mean_abs_error")
     )
 
 
-def calibration(judged: DataFrame) -> DataFrame:
+def calibration(resolved: DataFrame) -> DataFrame:
     """Win rate per version and ten-point band of confidence."""
     band = (F.floor(F.col("score") / 10.0) * 10.0).try_cast("bigint")
-    return judged.groupBy("job_version", band.alias("score_band")).agg(
+    return resolved.groupBy("job_version", band.alias("score_band")).agg(
         *_win_rate(),
         F.avg("score").alias("mean_score"),
         F.avg("actual_return").alias("mean_actual_return"),
@@ -106,7 +106,7 @@ def pick_returns(published: DataFrame, feed: DataFrame) -> DataFrame:
     growth = F.col("growth")
     peak = F.greatest(F.lit(1.0), F.max(growth).over(by_version.so_far))
     return (
-        judged_forecasts(top_picks(published), feed)
+        resolved_forecasts(top_picks(published), feed)
         .groupBy("job_version", "as_of")
         .agg(F.count("*").alias("picks"), F.avg("actual_return").alias("mean_return"))
         .withColumn("growth", F.product(1 + F.col("mean_return") / 100).over(by_version.so_far))

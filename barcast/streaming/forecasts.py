@@ -55,9 +55,9 @@ class PullbackScoreStream(StreamJob):
         self.bars.upsert(bars, batch_id)
 
         changed = self.bars.changes(batch_id).select("ticker").distinct()
-        data = _LiveData(self.inputs, self.as_of, changed, self.bars.read())
-        models = restrict_to_universe(self.models, changed)
-        scores = score_members(PULLBACKS, models, Dataset(PULLBACKS, data).tickers())
+        dataset = Dataset(PULLBACKS, _LiveData(self.inputs, self.as_of, self.bars.read()), changed)
+        models = restrict_to_universe(self.models, dataset.listed)
+        scores = score_members(PULLBACKS, models, dataset.tickers())
         self.scores.upsert(scores, batch_id, delete_if=F.col("status") != "ok")
 
     def read(self) -> DataFrame:
@@ -65,14 +65,11 @@ class PullbackScoreStream(StreamJob):
 
 
 class _LiveData(RunData):
-    """A run's data, narrowed to some tickers and with bars from a stream's own table."""
+    """A run's data with the bars of a stream's own table, which holds only those of the lookback."""
 
-    def __init__(self, inputs: Inputs, as_of: dt.date, tickers: DataFrame, bars: DataFrame):
+    def __init__(self, inputs: Inputs, as_of: dt.date, bars: DataFrame):
         super().__init__(inputs, as_of)
-        self._tickers, self._bars = tickers, bars
-
-    def listed(self, defaults: Sequence[str]) -> DataFrame:
-        return self._tickers
+        self._bars = bars
 
     def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
         return restrict_to_universe(self._bars, tickers)

@@ -178,11 +178,9 @@ def test_tickers_without_a_usable_saved_model_are_rejected(awkward, outputs, tmp
     path = f"{write_inputs(tmp_path, stored_models=saves)}/stored_models.parquet"
     run_stored_models(replace(awkward, paths={"stored_models": path}), outputs, RUN_TIME, [PULLBACKS])
     assert [row.ticker for row in outputs.forecasts().collect()] == ["AAA"]
-    assert dict(outputs.rejects().where("stage = 'failed'").select("ticker", "reason").collect()) == {
-        "AAA.KS": "a member is missing, damaged or not finite",
-        "000100.KS": "no model exists",
-        "FLAT": "no model exists",
-    }
+    stages = dict(outputs.rejects().select("ticker", "stage").collect())
+    others = set(run_sql(loads.UNIVERSE_LOAD_SQL, awkward.folder)["ticker"].to_pylist()) - {"AAA"}
+    assert stages == dict.fromkeys(others, "no_model") | {"AAA.KS": "failed"}
 
 
 def test_a_backfill_sees_only_what_was_known_and_resumes(spark, outputs, tmp_path):
