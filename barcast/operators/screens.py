@@ -72,7 +72,7 @@ def has_recent_spike(rows: int = RECENT_BARS, timeline: Timeline = BY_TICKER) ->
 
 
 def tail(frame: DataFrame, rows: int, timeline: Timeline = BY_TICKER) -> DataFrame:
-    """Keep each ticker's last ``rows`` rows. Spark drops most others before the shuffle."""
+    """Keep each ticker's last ``rows`` rows. No map task shuffles more than that of one."""
     newest_first = Window.partitionBy(*timeline.key).orderBy(F.desc(timeline.order))
     ranked = frame.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") <= rows).drop("_rank")

@@ -3,7 +3,7 @@
 With decay b, the mean at row t is sum(x[i] * b**-i) / sum(b**-i) over i <= t: two running sums.
 The factor b**-i would overflow on a long series, so it restarts with every block of rows, and each
 block inherits the decayed total of the one before. A block is so long that anything older weighs
-less than 1e-32.
+less than 1e-32, and so short that values up to 1e170 cannot overflow.
 """
 
 import math

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barcast import files
-from barcast.sinks.parquet import replace_table
+from barcast.runtime import shuffle_partitions
+from barcast.sinks.parquet import read_table, replace_table
 from barcast.sources.tables import SCHEMAS, Inputs
 
 REPLAY_BATCHES = 3
@@ -58,20 +59,21 @@ class StreamJob(ABC):
         A table of many files is streamed where it lies. One of too few is first cut into more.
         """
         table, path = self.inputs.read(self.source), self.inputs.path(self.source)
-        file_count = len(table.inputFiles())
-        if file_count < max(batches, 2):
-            path, file_count = self._cut_into_files(table, batches), batches
-        self.watch(path, math.ceil(file_count / batches), availableNow=True).awaitTermination()
+        if len(table.inputFiles()) < max(batches, 2):
+            table, path = self._cut_into_files(table, batches), f"{self.folder}/replay"
+        self.watch(path, math.ceil(len(table.inputFiles()) / batches), availableNow=True).awaitTermination()
         return self.read()
 
     def quarantine(self, rows: DataFrame, batch_id: int) -> None:
         replace_table(rows, self.folder, f"quarantine/batch={batch_id}")
 
-    def _cut_into_files(self, table: DataFrame, count: int) -> str:
+    def _cut_into_files(self, table: DataFrame, batches: int) -> DataFrame:
         """Copy the rows once, into files dated in the order of the id that they got on arrival."""
         path = f"{self.folder}/replay"
-        if not files.exists(self.spark, f"{path}/_SUCCESS"):
-            copy = replace_table(table.repartitionByRange(count, table.columns[0]), self.folder, "replay")
-            for age, name in enumerate(sorted(copy.inputFiles(), reverse=True)):
-                files.set_modified(self.spark, f"{path}/{name.rpartition('/')[2]}", time.time() - 60 * age)
-        return path
+        if files.exists(self.spark, f"{path}/_SUCCESS"):
+            return read_table(self.spark, path, SCHEMAS[self.source])
+        ranges = table.repartitionByRange(batches * shuffle_partitions(self.spark), table.columns[0])
+        copy = replace_table(ranges, self.folder, "replay")
+        for age, name in enumerate(sorted(copy.inputFiles(), reverse=True)):
+            files.set_modified(self.spark, f"{path}/{name.rpartition('/')[2]}", time.time() - age)
+        return copy

@@ -1,13 +1,18 @@
 """Properties of the plans that matter only on large or skewed data."""
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from barcast import runtime
+from barcast.models import tasks
 from barcast.operators import screens
+from barcast.plans.jobs import RETURNS
 from barcast.queries import AS_OF, features, indicators, market, reports
 from barcast.reports.feed_audits import revisions
 from barcast.sources.prices import clean_bars
@@ -86,6 +91,12 @@ def test_a_bar_with_most_of_all_rows_is_split_and_still_exact(spark):
     assert [row.close_px for row in clean_bars(feed).collect()] == [last_close]
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([tasks.map_stacks, tasks.fit_stack, tasks.window_outputs, RETURNS.network])
+    script = "import pickle, sys; sys.modules['barcast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True, timeout=120)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     folders = []
     context = SimpleNamespace(
