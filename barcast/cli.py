@@ -82,8 +82,9 @@ def refresh_indicators(inputs: Inputs, options: argparse.Namespace) -> None:
 def stream(inputs: Inputs, options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in its source's folder."""
     kind = STREAMS[options.name]
-    settings = {"as_of": options.as_of} if kind is forecasts.PullbackScoreStream else {}
-    job = kind(inputs, options.output, **settings)
+    if (kind is forecasts.PullbackScoreStream) != (options.as_of is not None):
+        raise SystemExit("--as-of is needed by pullback-scores, and by no other stream")
+    job = kind(inputs, options.output, options.as_of) if options.as_of else kind(inputs, options.output)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.watch(inputs.path(job.source), options.files_per_batch, **trigger).awaitTermination()
 
@@ -154,7 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
     command.add_argument("--files-per-batch", type=int, default=1000)
-    command.add_argument("--as-of", type=date, default=dt.date.today(), help="for pullback-scores")
+    command.add_argument("--as-of", type=date, help="the run date that pullback-scores works for")
 
-    add_command(query).add_argument("name", choices=sorted(all_queries()), metavar="name")
+    command, queries = add_command(query), all_queries()
+    command.add_argument("name", choices=queries, metavar="name", help="one of those below")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name:28} {queries[name].__doc__.splitlines()[0]}" for name in queries)
     return parser
