@@ -3,7 +3,7 @@
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,8 @@ from barcast.functions.dates import Lookback
 from barcast.functions.tickers import to_symbol
 
 PARTITION = "bar_year"
+# Earlier and later years share these two partitions, so that wild dates cannot make thousands.
+FIRST_YEAR, LAST_YEAR = 2000, 2050
 SCHEMA = (
     "ticker string, bar_date date, symbol string, open_px double, close_px double, volume bigint, "
     f"{PARTITION} int"
@@ -33,7 +35,7 @@ FORMAT_OPTIONS = {
 
 
 def with_folder_columns(bars: DataFrame) -> DataFrame:
-    return bars.withColumns({"symbol": to_symbol("ticker"), PARTITION: F.year("bar_date")})
+    return bars.withColumns({"symbol": to_symbol("ticker"), PARTITION: _partition_of("bar_date")})
 
 
 @dataclass(frozen=True)
@@ -49,13 +51,18 @@ class BarFolder:
 
     def read(self, spark: SparkSession, as_of: dt.date, lookback: Lookback) -> DataFrame:
         """The bars within ``lookback``. Other years are not opened, and a damaged row is an error."""
+        first, last = _partition_of(lookback.start(as_of)), _partition_of(F.lit(as_of))
         reader = spark.read.format(self.file_format).schema(SCHEMA)
         return (
             reader.options(mode="FAILFAST", **FORMAT_OPTIONS[self.file_format])
             .load(self.path)
-            .where(F.col(PARTITION).between(F.year(lookback.start(as_of)), as_of.year))
+            .where(F.col(PARTITION).between(first, last))
             .where(lookback.covers("bar_date", as_of))
             # CSV reads empty text as null, and the symbol of the ticker '.KS' is empty.
             .na.fill({"symbol": ""})
             .drop(PARTITION)
         )
+
+
+def _partition_of(date: Column | str) -> Column:
+    return F.greatest(F.lit(FIRST_YEAR), F.least(F.lit(LAST_YEAR), F.year(date)))

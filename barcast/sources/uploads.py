@@ -48,7 +48,9 @@ def _with_records(uploads: DataFrame) -> DataFrame:
 
     fields = ", ".join(f"{name}: variant" for name in DISPLAY_FIELDS)
     payload = parse_strictly("body", f"map<string, struct<{fields}>>")
-    return uploads.withColumn("records", F.transform(F.map_entries(payload), record))
+    records = F.transform(F.map_entries(payload), record)
+    # Exploding one element keeps Spark from copying the parse into every check of a later filter.
+    return uploads.withColumn("records", F.explode(F.array(records)))
 
 
 def _checks() -> Checks:

@@ -1,5 +1,6 @@
 """The text parsers and formats on thousands of made-up, deliberately damaged inputs."""
 
+import datetime as dt
 import json
 import random
 import struct
@@ -75,6 +76,15 @@ def test_damaged_downloads_give_the_bars_that_sql_finds(spark, tmp_path):
     assert_matches_sql(loads.bar_files_load(spark, folder), loads.BAR_FILES_LOAD_SQL, folder)
 
 
+def test_wild_dates_share_partitions_and_are_still_found(spark, tmp_path):
+    days = [dt.date(year, 6, 1) for year in (1400, 1970, 2026, 2300, 9999)]
+    folder = BarFolder(str(tmp_path / "bars"))
+    folder.write(spark.createDataFrame([("T", day) for day in days], "ticker string, bar_date date"))
+    assert len(list(tmp_path.glob("bars/bar_year=*"))) == 3
+    for day in days:
+        assert [row.bar_date for row in folder.read(spark, day, Lookback(months=12)).collect()] == [day]
+
+
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_any_ticker_price_and_volume_survives_a_folder(spark, tmp_path, file_format):
     rng = random.Random(0)
