@@ -8,6 +8,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same to every executor and library."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder where nothing is yet, and return its full URI."""
+    if list_names(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, or none if it is missing."""
     file_system, location = _locate(spark, folder)
