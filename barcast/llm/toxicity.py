@@ -1,8 +1,8 @@
 """Severity of toxic language by cumulative-link ordinal regression (McCullagh, 1980).
 
 One weight per feature is shared by all grades: P(grade > k) = sigmoid(weights . x - thresholds[k]).
-Features are hashed words and word stems. An L1 penalty keeps only those that carry evidence, so a
-long harmless text does not add up to a bad one.
+Features are hashed words and word stems. An elastic-net penalty keeps only those that carry
+evidence, so a long harmless text does not add up to a bad one.
 """
 
 from collections.abc import Iterator
@@ -21,11 +21,11 @@ from barcast.llm.words import WordMemo, plain_words
 
 FEATURES = 1 << 22
 STEM_LETTERS = (4, 5)
-# The fit considers the features that go most strongly with the grade.
+# The fit considers the features that go most clearly with the grade, by so many standard errors.
 CANDIDATES = 4096
 MIN_EVIDENCE = 3.0
-ITERATIONS = 600
-PENALTY = 0.1
+ITERATIONS = 400
+LASSO, RIDGE = 0.1, 0.1
 
 
 @dataclass(frozen=True)
@@ -135,7 +135,7 @@ class _Likelihood:
     def shrink(self, parameters: np.ndarray, steps: np.ndarray) -> np.ndarray:
         """The nearest allowed point under the penalty. No word makes a text less severe."""
         count = len(self.features)
-        weights = np.maximum(parameters[:count] - PENALTY * steps[:count], 0)
+        weights = np.maximum(parameters[:count] - LASSO * steps[:count], 0) / (1 + RIDGE * steps[:count])
         return np.concatenate((weights, parameters[count : count + 1], np.maximum(parameters[count + 1 :], 1e-3)))
 
 
@@ -157,11 +157,14 @@ def _minimize(problem: _Likelihood) -> np.ndarray:
 
 
 def _candidates(matrix: Counts, targets: np.ndarray) -> np.ndarray:
-    """The features whose presence goes with higher grades by at least three standard errors."""
-    leaning = np.repeat(((targets - targets.mean()) / targets.std()).astype(np.float32), np.diff(matrix.bounds))
+    """The features whose presence goes most clearly with the upper side of some threshold."""
     present = np.bincount(matrix.features)
     features = np.flatnonzero(present > 1)
-    evidence = np.bincount(matrix.features, leaning)[features] / np.sqrt(present[features])
+    present, evidence = present[features], np.zeros(len(features))
+    for grade in range(targets.max()):
+        above = targets > grade
+        hits = np.bincount(matrix.features[above.repeat(np.diff(matrix.bounds))], minlength=FEATURES)[features]
+        evidence = np.maximum(evidence, (hits - present * above.mean()) / np.sqrt(present * above.var()))
     strongest = np.argsort(-evidence, kind="stable")[:CANDIDATES]
     return np.sort(features[strongest[evidence[strongest] >= MIN_EVIDENCE]])
 
@@ -175,8 +178,9 @@ def _word_features(words: list[str]) -> list[list[int]]:
 
 
 def _forms(text: str) -> list[str]:
+    """Each word, and the beginnings that an inflected form might share."""
     words = plain_words(text)
-    return words + [word[:letters] + "-" for word in words for letters in STEM_LETTERS if len(word) >= letters]
+    return words + [word[:size] + "-" for word in words for size in STEM_LETTERS if size <= len(word)]
 
 
 def _strength(counts: np.ndarray) -> np.ndarray:
