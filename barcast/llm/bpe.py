@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from barcast.llm.arrays import BATCH_BYTES, binary_array, bounds_of, flat_bytes, list_array, row_sums, slices_by_size, small_batches
 from barcast.llm.frames import text_bytes
 from barcast.llm.storage import read_bytes
-from barcast.llm.words import WordMemo, word_starts
+from barcast.llm.words import WordMemo, per_worker, word_starts
 
 # The pieces within which tokens form: contractions, letters, digits, other signs and white space.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -50,10 +50,11 @@ class BytePairEncoding:
 
         Time is linear in the length, even for one endless word. Bytes that are not UTF-8 become U+FFFD.
         """
+        memo = per_worker(lambda: WordMemo(PrefixTable(self.ranks).encode, pa.int32()))
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids = WordMemo(PrefixTable(self.ranks).encode, pa.int32())
+            ids = memo()
             for texts in small_batches(batches):
                 yield list_array(*ids(texts))
 

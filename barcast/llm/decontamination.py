@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.arrays import bounds_of, flat_bytes, ranges, row_numbers, scramble, small_batches
 from barcast.llm.frames import store, text_bytes
-from barcast.llm.words import WordMemo, plain_words
+from barcast.llm.words import WordMemo, per_worker, plain_words
 
 MATCHES = "array<struct<item_id: bigint, containment: double>>"
 SIGNED_SCHEMA = "item_id bigint, text binary, window int, signature binary"
@@ -99,9 +99,11 @@ class Decontamination:
             yield signed.append_column("signature", pa.array(signatures, pa.binary()))
 
     def _search(self, signed: Broadcast) -> Column:
+        memo = per_worker(lambda: WordMemo(_word_hashes, pa.uint64()))
+
         @F.arrow_udf(MATCHES)
         def contained_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            items, words = signed.value, WordMemo(_word_hashes, pa.uint64())
+            items, words = signed.value, memo()
             partitions = [_Partition(items, window) for window in items["window"].unique().to_pylist()]
             for texts in small_batches(batches):
                 hashes, bounds = self._shingle_hashes(*words(texts))

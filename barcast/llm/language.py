@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from barcast.llm.arrays import BATCH_BYTES, bounds_of, list_array, row_numbers, row_sums, scramble, slices_by_size, small_batches
 from barcast.llm.examples import Counts, sample_examples
 from barcast.llm.frames import text_bytes
-from barcast.llm.words import WordMemo
+from barcast.llm.words import WordMemo, per_worker
 
 UNDETERMINED = "und"
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -49,11 +49,12 @@ class LanguageModel:
         Null texts and texts without a letter are 'und' with score 0 and ambiguous, as is every text
         for a model that had no examples.
         """
+        memo = per_worker(lambda: WordMemo(self._word_evidence, pa.float32()))
 
         @F.arrow_udf("struct<lang: string, score: double, runner_up: string, ambiguous: boolean>")
         def identify_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             width = self.weights.shape[1] + 1
-            evidence = WordMemo(self._word_evidence, pa.float32())
+            evidence = memo()
             for texts in small_batches(batches, BATCH_BYTES * 8 // max(width, 8)):
                 numbers, bounds = evidence(texts)
                 totals = row_sums(numbers.reshape(-1, width), bounds // width)

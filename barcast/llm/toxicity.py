@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from barcast.llm.arrays import row_numbers, row_sums, small_batches
 from barcast.llm.examples import Counts, Examples, sample_examples
 from barcast.llm.frames import text_bytes
-from barcast.llm.words import WordMemo, plain_words
+from barcast.llm.words import WordMemo, per_worker, plain_words
 
+VERDICT = "struct<expected_severity: double, grade: int, probabilities: array<double>, toxic: boolean>"
 FEATURES = 1 << 22
 STEM_LETTERS = (4, 5)
 # The fit considers the features that go most clearly with the grade, by so many standard errors.
@@ -44,14 +45,16 @@ class SeverityModel:
         tie goes to the milder grade. A model that saw one grade always gives it; one that saw no
         example gives grade 0.
         """
+        slots = {feature: slot for slot, feature in enumerate(self.weights)}
 
-        @F.arrow_udf("struct<expected_severity: double, grade: int, probabilities: array<double>, toxic: boolean>")
+        def weighted_features(words: list[str]) -> list[list[int]]:
+            return [[slots[one] for one in found if one in slots] for found in _word_features(words)]
+
+        memo = per_worker(lambda: WordMemo(weighted_features, pa.int32()))
+
+        @F.arrow_udf(VERDICT)
         def severity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            slots = {feature: slot for slot, feature in enumerate(self.weights)}
-            weights = np.array(list(self.weights.values()))
-            evidence = WordMemo(
-                lambda words: [[slots[f] for f in found if f in slots] for found in _word_features(words)], pa.int32()
-            )
+            evidence, weights = memo(), np.array(list(self.weights.values()))
             for texts in small_batches(batches):
                 matrix = Counts.of(*evidence(texts))
                 scores = row_sums(weights[matrix.features] * _strength(matrix.counts), matrix.bounds)

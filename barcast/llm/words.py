@@ -1,21 +1,37 @@
-"""Converting texts word by word, with each distinct word converted only once per task."""
+"""Converting texts word by word, with each distinct word converted only once per worker."""
 
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.sql import SparkSession
 
 from barcast.llm.arrays import binary_array, flat_bytes, flat_lists
 
-# A memo forgets its later half, which holds the rarer words, when it outgrows either bound.
-MEMO_WORDS = 1 << 19
+# A memo forgets its last quarter, which holds the rarer words, when it outgrows either bound.
+MEMO_WORDS = 800_000
 MEMO_BYTES = 48 << 20
 WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
 WIDE_SPACE_ENDINGS = [int.from_bytes(space[-2:]) for space in WIDE_SPACES]
 PLAIN_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 
+def per_worker[T](make: Callable[[], T]) -> Callable[[], T]:
+    """For tasks: a function that makes one value per worker process, for all its tasks of a stage.
+
+    The value rides on an empty broadcast, which a worker drops as soon as it turns to other work.
+    """
+    shelf = SparkSession.active().sparkContext.broadcast([])
+
+    def value() -> T:
+        if not shelf.value:
+            shelf.value.append(make())
+        return shelf.value[0]
+
+    return value
+
+
 def plain_words(text: str) -> list[str]:
     """The runs of letters and digits, without regard to case."""
     return PLAIN_WORD.findall(text.casefold())
@@ -52,8 +68,8 @@ class WordMemo:
 
     def _learn(self, words: pa.Array) -> pa.Array:
         while len(self.words) > MEMO_WORDS or self.words.nbytes + self.numbers.nbytes > MEMO_BYTES:
-            half = len(self.words) // 2
-            self.words, self.numbers = self.words[:half], self.numbers[:half]
+            kept = len(self.words) * 3 // 4
+            self.words, self.numbers = self.words[:kept], self.numbers[:kept]
         known = len(self.words)
         coded = pa.concat_arrays([self.words, words]).dictionary_encode()
         if new := [word.decode(errors="replace") for word in coded.dictionary[known:].to_pylist()]:
