@@ -27,7 +27,7 @@ from barcast import files
 from barcast.llm.arrays import BATCH_BYTES, binary_array, bounds_of, flat_bytes, flat_lists, list_array, slices_by_size
 from barcast.llm.frames import text_bytes
 from barcast.llm.storage import new_file, open_mapped, read_bytes
-from barcast.llm.words import WordMemo
+from barcast.llm.words import WordMemo, per_worker
 from barcast.runtime import shuffle_partitions
 from barcast.sinks.parquet import write_table
 
@@ -40,8 +40,8 @@ TEXTS_AT_ONCE = 1024
 class TokenEncoder:
     """A ``tokenizers`` definition, and the id that ends every document.
 
-    Set ``word_by_word`` if the tokenizer treats words between white space independently. The ids
-    are then the same, and each distinct word is encoded once per task.
+    Set ``word_by_word`` if the tokenizer always splits before white space and between letters and
+    punctuation. The ids are then the same, and each distinct word is encoded once per worker.
     """
 
     definition: str
@@ -91,7 +91,7 @@ def write_token_files(
     folder = files.new_folder(spark, folder)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes("text").alias("text"))
     ordered = texts.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "text")
-    shards = ordered.mapInArrow(partial(_write_shards, folder, encoder, shard_tokens), SHARD_SCHEMA)
+    shards = ordered.mapInArrow(partial(_write_shards, folder, per_worker(encoder.open), shard_tokens), SHARD_SCHEMA)
     in_order = Window.partitionBy(F.lit(0)).orderBy("name")
     return write_table(shards.withColumn("base", F.sum("tokens").over(in_order) - F.col("tokens")), f"{folder}/manifest")
 
@@ -126,13 +126,12 @@ class TokenShard:
 
 
 def _write_shards(
-    folder: str, encoder: TokenEncoder, shard_tokens: int, batches: Iterable[pa.RecordBatch]
+    folder: str, open_encoder: Callable, shard_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     limit = min(BATCH_BYTES, shard_tokens)
     parts = (batch[rows] for batch in batches for rows in slices_by_size(flat_bytes(batch["text"])[1], limit))
     for number, first_part in enumerate(parts):
-        if number == 0:
-            encode, bits = encoder.open()
+        encode, bits = open_encoder()
         name = f"shard-{TaskContext.get().partitionId():07d}-{number:05d}"
         doc_ids, lengths, tokens = [], [], 0
         with new_file(folder, f"{name}.tokens") as stream:

@@ -13,7 +13,7 @@ from barcast.llm.arrays import binary_array, flat_bytes, flat_lists
 MEMO_WORDS = 800_000
 MEMO_BYTES = 48 << 20
 WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
-WIDE_SPACE_ENDINGS = [int.from_bytes(space[-2:]) for space in WIDE_SPACES]
+ENDS_WIDE_SPACE = np.isin(np.arange(2**16), [int.from_bytes(space[-2:]) for space in WIDE_SPACES])
 PLAIN_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 
@@ -38,16 +38,22 @@ def plain_words(text: str) -> list[str]:
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
-    """The places in UTF-8 text where a space or line feed follows anything but white space."""
-    blanks = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
+    """Places in UTF-8 text, in no order, that no word or token spans.
+
+    They are where a space or line feed follows anything but white space, and where a full stop or
+    comma follows a letter from a to z.
+    """
+    before, after = data[:-1], data[1:]
+    blanks = np.flatnonzero(((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))) + 1
     endings = data[blanks - 2].astype(np.uint16) << 8 | data[blanks - 1]
-    return blanks[~np.isin(endings, WIDE_SPACE_ENDINGS, kind="table")]
+    stops = ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    return np.concatenate((blanks[~ENDS_WIDE_SPACE[endings]], np.flatnonzero(stops) + 1))
 
 
 class WordMemo:
     """Maps texts to numbers, for a mapping under which a text gives what its words give in turn.
 
-    Texts are cut at ``word_starts``, so a word keeps its punctuation and the white space before it.
+    Texts are cut at ``word_starts``, so a word comes with the white space before it.
     ``convert`` gets the words not seen before and returns a list of numbers for each.
     """
 
