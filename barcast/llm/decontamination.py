@@ -111,7 +111,9 @@ class Decontamination:
                 for partition in partitions:
                     for row, item in partition.candidates(hashes, bounds):
                         candidates[row].append(item)
-                matches = [self._verify(text, items.take(some)) if some else [] for text, some in zip(texts, candidates)]
+                matches = [
+                    self._verify(text, items.take(some)) if some else [] for text, some in zip(texts, candidates)
+                ]
                 yield pa.array(matches, pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()})))
 
         return contained_items(text_bytes("text"))
@@ -158,8 +160,9 @@ class _Partition:
             windows = hashes[np.minimum(starts[some] + np.arange(self.window)[:, None], bounds[texts[some] + 1] - 1)]
             lowest = np.array([(windows * multiplier).min(axis=0) for multiplier in self.multipliers])
             hash_nos, window_nos = np.nonzero(self.filter.take(lowest & self.mask))
-            first, stop = (np.searchsorted(self.values, lowest[hash_nos, window_nos], side) for side in ("left", "right"))
-            pairs = np.unique(texts[some][window_nos].repeat(stop - first) << 32 | self.items[ranges(first, stop - first)])
+            values, rows = lowest[hash_nos, window_nos], texts[some][window_nos]
+            first, stop = (np.searchsorted(self.values, values, side) for side in ("left", "right"))
+            pairs = np.unique(rows.repeat(stop - first) << 32 | self.items[ranges(first, stop - first)])
             found.update(divmod(pair, 2**32) for pair in pairs.tolist())
         return found
 

@@ -74,7 +74,9 @@ class EmbeddingDedup:
         counts = findings.groupBy("node").agg(F.sum("links").alias("links"))
         roots = component_roots(findings.selectExpr("node AS a", "root AS b"))
         described = nodes.join(counts, "node", "left").join(roots, "node", "left")
-        described = described.selectExpr("vector", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS root")
+        described = described.selectExpr(
+            "vector", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS root"
+        )
         linked = rows.where(usable).join(store(described, "linked-vectors"), "vector").drop("vector")
         named = with_smallest(linked, "root", "vec_id", "component_id").select("vec_id", "n_links", "component_id")
         everything = named.union(rows.where(~usable).select("vec_id", F.lit(0), "vec_id"))
@@ -184,7 +186,8 @@ class EmbeddingDedup:
 
     def _true_links(self, nodes: DataFrame, audited: pa.Table) -> dict[int, int]:
         """The link counts of those audited nodes that have any, from comparing them with all nodes."""
-        wanted = {vectors.shape[1]: (audited["node"].to_numpy()[rows], vectors) for rows, vectors in _by_length(audited["vector"])}
+        ids = audited["node"].to_numpy()
+        wanted = {vectors.shape[1]: (ids[rows], vectors) for rows, vectors in _by_length(audited["vector"])}
         counts = nodes.mapInArrow(partial(_count_links, wanted, self.min_cosine), "node bigint, links bigint")
         return dict(counts.groupBy("node").sum("links").collect())
 

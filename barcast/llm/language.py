@@ -14,7 +14,16 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import BATCH_BYTES, bounds_of, list_array, row_numbers, row_sums, scramble, slices_by_size, small_batches
+from barcast.llm.arrays import (
+    BATCH_BYTES,
+    bounds_of,
+    list_array,
+    row_numbers,
+    row_sums,
+    scramble,
+    slices_by_size,
+    small_batches,
+)
 from barcast.llm.examples import Counts, sample_examples
 from barcast.llm.frames import text_bytes
 from barcast.llm.words import WordMemo, per_worker

@@ -92,8 +92,9 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes("text").alias("text"))
     ordered = texts.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "text")
     shards = ordered.mapInArrow(partial(_write_shards, folder, per_worker(encoder.open), shard_tokens), SHARD_SCHEMA)
-    in_order = Window.partitionBy(F.lit(0)).orderBy("name")
-    return write_table(shards.withColumn("base", F.sum("tokens").over(in_order) - F.col("tokens")), f"{folder}/manifest")
+    # This window sees one row per shard.
+    base = F.sum("tokens").over(Window.partitionBy(F.lit(0)).orderBy("name")) - F.col("tokens")
+    return write_table(shards.withColumn("base", base), f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:

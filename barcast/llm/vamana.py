@@ -45,7 +45,9 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
     return pruned
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """For each node, take its nearest candidate again and again, up to ``degree`` of them.
 
     Each one taken rules out the candidates that are ``alpha`` times nearer to it than to the node.
@@ -56,7 +58,8 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
         offered, vectors = candidates[some], points[candidates[some]]
         rows = np.arange(len(offered))
         # For unit vectors, one minus the dot product is half the squared distance.
-        gaps = np.where((offered == NONE) | (offered == nodes[some, None]), np.inf, 1 - _dots(vectors, points[nodes[some]]))
+        gaps = 1 - _dots(vectors, points[nodes[some]])
+        gaps[(offered == NONE) | (offered == nodes[some, None])] = np.inf
         for slot in range(degree):
             nearest = gaps.argmin(axis=1)
             chosen[some, slot] = np.where(gaps[rows, nearest] < np.inf, offered[rows, nearest], NONE)
@@ -148,7 +151,8 @@ def _link_back(points: np.ndarray, graph: np.ndarray, new: np.ndarray, degree: i
     # Hubs are pruned apart from the rest, so that their long lists do not set everyone's width.
     for over in ((lengths > width) & (lengths <= width + degree), lengths > width + degree):
         if over.any():
-            graph[targets[over], :degree] = robust_prune(points, targets[over], lists[over, : lengths[over].max()], degree, alpha)
+            candidates = lists[over, : lengths[over].max()]
+            graph[targets[over], :degree] = robust_prune(points, targets[over], candidates, degree, alpha)
 
 
 def _dots(vectors: np.ndarray, with_vector: np.ndarray) -> np.ndarray:

@@ -50,7 +50,9 @@ def write_archives(
     a task that is run again writes the same records. ``captured_at`` is UTC. Other columns are ignored.
     """
     folder = files.new_folder(pages.sparkSession, folder)
-    rows = pages.select(F.col("page_id").cast("bigint"), text_bytes("url").alias("url"), text_bytes("html").alias("payload"))
+    rows = pages.select(
+        F.col("page_id").cast("bigint"), text_bytes("url").alias("url"), text_bytes("html").alias("payload")
+    )
     rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     rows = rows.withColumn("key", F.unhex(F.md5(F.to_json(F.struct("page_id", "url", "digest")))))
     revisits = _revisits(rows.where(F.octet_length("payload") >= min_revisit_bytes))
@@ -148,7 +150,8 @@ def _attach(mains: DataFrame, companions: DataFrame) -> DataFrame:
 def _once_each(records: Column) -> Column:
     """Records in the order of their identifiers, without repeats."""
     ids = records["record_id"]
-    return F.transform(F.array_sort(F.array_distinct(ids)), lambda one: records[F.array_position(ids, one).cast("int") - 1])
+    distinct = F.array_sort(F.array_distinct(ids))
+    return F.transform(distinct, lambda one: records[F.array_position(ids, one).cast("int") - 1])
 
 
 def _write_files(

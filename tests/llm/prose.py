@@ -31,7 +31,7 @@ def edited(text: str, seed, edits: int) -> str:
 
 def odd_documents(first_id: int = 9000) -> list[tuple]:
     """Nulls, empty, blank, very long and unusual texts, a repeated row and a repeated doc_id."""
-    texts = [None, "", " \t\n", "12 34 !?", "x", "naïve 東京 🙂  　 İß\x00\x1c it's  two", "a" * 3000]
+    texts = [None, "", " \t\n", "12 34 !?", "x", "naïve 東京 🙂\u00a0 \u3000 İß\x00\x1c it's  two", "a" * 3000]
     texts += [prose("long", 30_000), prose("twice", 40)]
     rows = list(enumerate(texts, first_id))
     return [*rows, rows[-1], (rows[-1][0], prose("same id", 40)), (None, prose("no id", 40)), (None, None)]

@@ -13,7 +13,7 @@ from barcast.llm.bpe import PIECES, BytePairEncoding, PrefixTable
 from tests.llm.prose import documents, odd_documents, ordered, prose
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-FRAGMENTS = [" ", "  ", "\n", "\r", " ", "　", " ", "\x85", "\x1c", "'s", "'", "é", "à", "the", "7", ".", "東"]
+FRAGMENTS = [" ", "  ", "\n", "\r", "\u00a0", "\u3000", "\u2028", "\x85", "\x1c", "'s", "'", "é", "à", "the", "7", ".", "東"]
 
 
 def library_encoding(ranks) -> tiktoken.Encoding:
@@ -81,7 +81,8 @@ def test_unknown_ids_decode_to_null(spark, encoding):
 def test_edits_and_appends_equal_encoding_anew(spark, encoding, yardstick):
     rng, rows, expected = random.Random(0), [(None, 0, 0, "x"), ([1], 0, 0, None)], [(None, None)] * 2
     for _ in range(400):
-        head, cut, tail, insert = ("".join(rng.choices(FRAGMENTS + [" word"] * 5, k=rng.randrange(7))) for _ in range(4))
+        parts = (rng.choices(FRAGMENTS + [" word"] * 5, k=rng.randrange(7)) for _ in range(4))
+        head, cut, tail, insert = map("".join, parts)
         rows.append((yardstick(head + cut + tail), len(head.encode()), len((head + cut).encode()), insert))
         expected.append((yardstick(head + insert + tail), yardstick(head + cut + tail + insert)))
     edits = spark.createDataFrame(rows, "ids array<int>, start int, stop int, new string").coalesce(1)
@@ -97,6 +98,7 @@ def test_a_vocabulary_must_cover_all_bytes():
 def test_sample_corpus(spark, medium_dir, corpus, yardstick):
     def digests(doc_id, text):
         ids = yardstick(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        spelled = ",".join(map(str, ids))
+        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (spelled, text))
 
     assert ordered(queries.byte_token_digests(spark, medium_dir).collect()) == ordered(digests(*row) for row in corpus)

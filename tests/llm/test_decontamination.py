@@ -52,5 +52,6 @@ def test_empty_tables(spark):
 def test_sample_corpus(spark, medium_dir, corpus):
     items = [tuple(item) for item in queries.read_input(spark, medium_dir, "benchmark").collect()]
     expected = [(doc_id, bool(held), sorted(item for item, _ in held)) for doc_id, held in plain_matches(corpus, items)]
-    assert ordered(queries.benchmark_contamination(spark, medium_dir).drop("containment").collect()) == ordered(expected)
+    found = queries.benchmark_contamination(spark, medium_dir).drop("containment")
+    assert ordered(found.collect()) == ordered(expected)
     assert any(row[1] for row in expected)

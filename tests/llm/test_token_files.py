@@ -24,7 +24,7 @@ def plain_stream(rows, path: str, end_id: int) -> list[tuple]:
 )
 def test_files_hold_the_stream_in_order(spark, tmp_path, tokenizer_dir, name, end_id, word_by_word, dtype):
     rows = [(doc_id, prose(doc_id, doc_id % 50)) for doc_id in range(300, -300, -3)]
-    rows += [*odd_documents(), (1, "A<|endoftext|> b ́é ΟΔΟΣ\n's")]
+    rows += [*odd_documents(), (1, "A<|endoftext|> b \u0301e\u0301 ΟΔΟΣ\n's")]
     path, folder = f"{tokenizer_dir}/{name}", str(tmp_path / "token files")
     encoder = TokenEncoder.from_file(path, end_id, word_by_word)
     manifest = write_token_files(documents(spark, rows), folder, encoder, shard_tokens=500).orderBy("name").collect()

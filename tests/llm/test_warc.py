@@ -54,7 +54,8 @@ def test_pages_come_back_as_whole_captures(spark, tmp_path, monkeypatch, min_rev
 
 
 def test_records_are_joined_in_any_direction_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "info"), record("request", "q1"), record("metadata", "m2", "q2"), record("response", "r3")]
+    first = [record("warcinfo", "info"), record("request", "q1")]
+    first += [record("metadata", "m2", "q2"), record("response", "r3")]
     second = [record("response", "r1", "q1"), record("metadata", "m1", "q1"), record("metadata", "n1", "gone", "r1")]
     second += [record("request", "q2", "r2"), record("metadata", "n2", "m2"), record("resource", "r2")]
     second += [record("metadata", "o1", "gone"), record("request", "lone", "lost"), first[1]]
