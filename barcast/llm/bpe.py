@@ -18,7 +18,16 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import BATCH_BYTES, binary_array, bounds_of, flat_bytes, list_array, row_sums, slices_by_size, small_batches
+from barcast.llm.arrays import (
+    BATCH_BYTES,
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    list_array,
+    row_sums,
+    slices_by_size,
+    small_batches,
+)
 from barcast.llm.frames import text_bytes
 from barcast.llm.storage import read_bytes
 from barcast.llm.words import WordMemo, per_worker, word_starts
@@ -68,14 +77,23 @@ class BytePairEncoding:
             spell = _Speller(self.ranks)
             for batch in batches:
                 for rows in slices_by_size(_list_bounds(batch), BATCH_BYTES // 4):
-                    tokens, bounds = spell(batch[rows].flatten()), _list_bounds(batch[rows])
-                    unknown = row_sums(tokens.is_null().to_numpy(zero_copy_only=False), bounds) > 0
-                    data, token_bounds = flat_bytes(tokens.fill_null(b""))
-                    texts = binary_array(data, token_bounds[bounds])
-                    yield pc.if_else(pc.or_(batch[rows].is_null(), unknown), None, texts)
+                    yield spell.texts(batch[rows])
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: str = "text") -> Column:
+        """A struct of the ``ids`` of ``encode`` and the bytes ``decoded`` from them, in one visit to Python."""
+        tools = per_worker(lambda: (WordMemo(PrefixTable(self.ranks).encode, pa.int32()), _Speller(self.ranks)))
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode, spell = tools()
+            for texts in small_batches(batches):
+                ids = list_array(*encode(texts))
+                yield pa.StructArray.from_arrays([ids, spell.texts(ids)], ["ids", "decoded"])
+
+        return bpe_round_trip(text_bytes(text))
+
     def edit(self, ids: Column | str, start: Column | str, stop: Column | str, insert: Column | str) -> Column:
         """The ids after bytes ``start`` to ``stop`` of the encoded text give way to the text ``insert``.
 
@@ -179,6 +197,12 @@ class _Speller:
         numbers = ids.fill_null(-1).to_numpy().astype(np.uint64)
         return self.tokens.take(np.minimum(numbers, len(self.tokens) - 1))
 
+    def texts(self, lists: pa.Array) -> pa.Array:
+        tokens, bounds = self(lists.flatten()), _list_bounds(lists)
+        unknown = row_sums(tokens.is_null().to_numpy(zero_copy_only=False), bounds) > 0
+        data, token_bounds = flat_bytes(tokens.fill_null(b""))
+        return pc.if_else(pc.or_(lists.is_null(), unknown), None, binary_array(data, token_bounds[bounds]))
+
 
 def _edited(spell: _Speller, table: PrefixTable, ids: pa.ListScalar, *edit: pa.Scalar) -> np.ndarray | None:
     if not all(value.is_valid for value in (ids, *edit)) or (tokens := spell(ids.values)).null_count:

@@ -70,6 +70,8 @@ def test_odd_rows_encode_and_decode(spark, encoding, yardstick):
     encoded = documents(spark, rows).select("doc_id", encoding.encode().alias("ids"))
     found = encoded.withColumn("decoded", encoding.decode("ids")).collect()
     assert ordered(found) == ordered((doc_id, yardstick(text or ""), (text or "").encode()) for doc_id, text in rows)
+    at_once = documents(spark, rows).select("doc_id", encoding.round_trip().alias("both"))
+    assert ordered(at_once.select("doc_id", "both.*").collect()) == ordered(found)
     assert documents(spark, []).select(encoding.decode(encoding.encode())).collect() == []
 
 
