@@ -59,10 +59,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
-    encoding = byte_encoding()
-    encoded = docs.select("doc_id", "text", encoding.encode().alias("token_ids"))
-    round_trip = encoding.decode("token_ids") == text_bytes("text")
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), round_trip.alias("round_trip"))
+    return docs.select("doc_id", "text", byte_encoding().round_trip().alias("coded")).select(
+        "doc_id",
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        (F.col("coded.decoded") == text_bytes("text")).alias("round_trip"),
+    )
 
 
 STAGES = [
