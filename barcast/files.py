@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can use."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +33,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under ``folder`` that match ``pattern``."""
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if it is missing."""
     file_system, location = _locate(spark, path)

@@ -27,6 +27,12 @@ class Lookback:
     def covers(self, date: Column | str, as_of: Column | dt.date) -> Column:
         return as_column(date).between(self.start(as_of), F.lit(as_of))
 
+    def last_covering(self, date: Column) -> Column:
+        """The latest run date whose lookback still holds ``date``."""
+        first_day = F.date_add(date, self.days)
+        later = F.add_months(first_day, self.months)
+        return F.when(first_day == F.last_day(first_day), F.last_day(later)).otherwise(later)
+
 
 def run_date(timestamp: Column | str, offset_hours: int = RUN_OFFSET_HOURS) -> Column:
     """The date that a run starting at ``timestamp`` works for."""
@@ -53,6 +59,37 @@ def exchange_date(timestamp: Column | str, offset_minutes: Column | str) -> Colu
     return F.timestamp_add("MINUTE", F.coalesce(offset_minutes, F.lit(0)), timestamp).cast("date")
 
 
+def exchange_time(time: Column, data_type: str, zone: str | None) -> Column:
+    """A vendor's time on the wall clock of an exchange in ``zone``, whatever the session's zone is.
+
+    Instants and text with an offset are converted as they are. Other times are taken for UTC, and a
+    date without a time stays that date. Without ``zone``, the written wall clock is the exchange's;
+    an instant has none, and is refused.
+    """
+    if data_type == "string":
+        # Spark reads an offset only after seconds.
+        time = F.regexp_replace(time, r"^([^:]*:\d\d)(?=\s*[A-Za-z+-])", "$1:00")
+    written = time.try_cast("timestamp_ntz")
+    if data_type == "timestamp" and zone is None:
+        raise ValueError("an instant has no date until the exchange's time zone is named")
+    if zone is None or data_type == "date":
+        return written
+
+    def from_utc(moment: Column) -> Column:
+        return F.convert_timezone(F.lit("UTC"), F.lit(zone), moment)
+
+    instant = from_utc(utc_clock(time.try_cast("timestamp")))
+    if data_type != "string":
+        return instant if data_type == "timestamp" else from_utc(written)
+    has_offset, has_time = time.rlike(r":[0-9.]+\s*[A-Za-z+-]"), time.contains(":")
+    return F.when(has_offset, instant).when(has_time, from_utc(written)).otherwise(written)
+
+
+def utc_clock(instant: Column | str) -> Column:
+    """An instant as UTC time without a zone. A cast would use the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def parse_iso_date(text: Column) -> Column:
     """A real date written exactly as YYYY-MM-DD, else null. A cast alone also takes '2026-3'."""
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

@@ -1,5 +1,6 @@
 """A stored indicator table that follows new, late and corrected bars without being rebuilt."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,11 +18,15 @@ from barcast.operators.smoothing import (
     span_alpha,
     with_exponential_means,
 )
-from barcast.runtime import spread_by
+from barcast.runtime import materialize, spread_by
 from barcast.sinks.keyed_table import KeyedTable
+from barcast.sinks.layout import FIRST_DAY
 from barcast.sources.prices import BAR_KEY, valid_rows
 from barcast.sources.tables import FETCH_ORDER
 
+# How many of a ticker's latest dates are remembered: about a year.
+TAIL_DATES = 256
+
 
 class IndicatorGroup(NamedTuple):
     """Stored columns, how many bars one of their rows looks at, and the step that computes them."""
@@ -93,19 +98,24 @@ class IndicatorTable:
     Each row also keeps its bar and the running state behind its indicators. An update resumes from
     the last row before a ticker's earliest changed date, so that a new bar shuffles one frame of
     history and writes one row, while a correction rewrites exactly the rows from its date on.
+
+    A small second table holds each ticker's latest dates. They tell in which quarter that frame
+    begins, so only a correction before all of them has to open its bucket's older partitions.
     """
 
     BAR_SCHEMA = (
         "ticker string, bar_date date, close_px double, volume bigint, fetched_at timestamp_ntz, "
-        "row_id bigint, frame_from date, update_no bigint"
+        "row_id bigint, update_no bigint"
     )
 
     def __init__(
         self, spark: SparkSession, path: str, groups: Sequence[IndicatorGroup] = (SPIKES, MEANS, TRENDS)
     ):
         schema = ", ".join([self.BAR_SCHEMA, *(group.schema for group in groups)])
-        self.table = KeyedTable(spark, path, schema, BAR_KEY)
+        self.table = KeyedTable(spark, path, schema, BAR_KEY, date="bar_date")
+        self.tails = KeyedTable(spark, f"{path}/tails", "ticker string, dates array<date>", ["ticker"])
         self.groups = groups
+        self.frame_bars = max(group.frame_bars for group in groups)
 
     def update(self, feed: DataFrame, update_no: int | None = None) -> None:
         """Apply raw feed rows, in any order and as often as they come, as one atomic batch."""
@@ -113,12 +123,9 @@ class IndicatorTable:
         rows = self._affected_bars(valid_rows(feed).select(*BAR_KEY, "close_px", "volume", *FETCH_ORDER))
         for group in self.groups:
             rows = group.compute(rows)
-        frame_from = F.coalesce(
-            BY_TICKER.shift("bar_date", max(group.frame_bars for group in self.groups) - 1),
-            F.min("bar_date").over(BY_TICKER.so_far),
-        )
-        rows = rows.withColumns({"frame_from": frame_from, "update_no": F.lit(update_no).cast("bigint")})
+        rows = rows.withColumn("update_no", F.lit(update_no).cast("bigint"))
         self.table.upsert(rows.where(~F.col("settled")), update_no)
+        self._catch_up_tails()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -129,21 +136,38 @@ class IndicatorTable:
 
     def _affected_bars(self, arrived: DataFrame) -> DataFrame:
         """Each ticker's bars from its earliest changed date on, after one ``settled`` frame."""
-        changed = arrived.groupBy("ticker").agg(F.min("bar_date").alias("changed_from"))
-        stored, settled = self.table.history(), F.col("bar_date") < F.col("changed_from")
-        # Superseded rows do no harm here: a late bar can only move a frame's start forward.
-        frames = (
-            stored.join(changed, "ticker")
-            .groupBy("ticker", "changed_from")
-            .agg(F.max(F.when(settled, F.col("frame_from"))).alias("read_from"))
-        )
-        needed = (
-            stored.join(frames, "ticker")
-            .where(F.col("bar_date") >= F.coalesce("read_from", "changed_from"))
-            .withColumn("settled", settled)
-        )
-        new = latest(arrived, BAR_KEY, FETCH_ORDER).withColumn("settled", F.lit(False))
+        new = materialize(latest(arrived, BAR_KEY, FETCH_ORDER).withColumn("settled", F.lit(False)))
+        needed = self._stored_frames(new.groupBy("ticker").agg(F.min("bar_date").alias("changed_from")))
         versions = spread_by(needed.unionByName(new, allowMissingColumns=True), "ticker")
         in_order = Window.partitionBy("ticker").orderBy("bar_date", *FETCH_ORDER, "update_no")
         is_superseded = F.lead("bar_date").over(in_order).eqNullSafe(F.col("bar_date"))
         return qualify(versions, ~is_superseded)
+
+    def _stored_frames(self, changed: DataFrame) -> DataFrame:
+        """The stored rows from one frame before each ticker's ``changed_from``, superseded or not."""
+        if not self.table.next_batch():
+            return self.table.history(lambda _: False)
+        self._catch_up_tails()
+        earlier = F.filter("dates", lambda date: date < F.col("changed_from"))
+        first_date = F.when(F.size("dates") < TAIL_DATES, F.array_min("dates"))
+        read_from = F.coalesce(F.get(earlier, self.frame_bars - 1), first_date)
+        known = changed.join(self.tails.read(self.tails.around(changed)), "ticker")
+        frames = materialize(known.select("ticker", "changed_from", read_from.alias("read_from")))
+        starts = frames.withColumn("bar_date", F.coalesce("read_from", F.lit(FIRST_DAY)))
+        firsts = {part.bucket: part.quarter for part in sorted(self.table.partitions_of(starts), reverse=True)}
+        return (
+            self.table.history(lambda part: part.quarter >= firsts.get(part.bucket, math.inf))
+            .join(frames, "ticker")
+            .where(F.isnull("read_from") | (F.col("bar_date") >= F.col("read_from")))
+            .withColumn("settled", F.col("bar_date") < F.col("changed_from"))
+        )
+
+    def _catch_up_tails(self) -> None:
+        """Note the dates, newest first, of the updates not noted yet, so that no stop can lose any."""
+        for update_no in self.table.batches_from(self.tails.next_batch()):
+            written = self.changes(update_no).groupBy("ticker").agg(F.collect_list("bar_date").alias("new"))
+            written = materialize(written)
+            dates = F.array_union("new", F.coalesce("dates", "new"))
+            tails = written.join(self.tails.read(self.tails.around(written)), "ticker", "left")
+            newest = F.slice(F.sort_array(dates, asc=False), 1, TAIL_DATES)
+            self.tails.upsert(tails.withColumn("dates", newest), update_no)

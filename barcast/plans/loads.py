@@ -1,18 +1,22 @@
 """Loading raw inputs into clean tables, with a quarantine for what does not pass."""
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.functions.dates import Lookback, timestamp_literal
 from barcast.runtime import materialize, run_together
 from barcast.sinks.keyed_table import KeyedTable
+from barcast.sinks.layout import quarter_of
 from barcast.sinks.parquet import replace_table
 from barcast.sources import bar_files, korean, prices, uploads
 from barcast.sources.bar_folders import PARTITION, with_folder_columns
 from barcast.sources.prices import BAR_KEY, BAR_VALUES
-from barcast.sources.tables import Inputs
+from barcast.sources.tables import FETCH_ORDER, Inputs
 
 
 class Cleaning(NamedTuple):
@@ -60,7 +64,7 @@ class BarTable:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, self.SCHEMA, BAR_KEY)
+        self.table = KeyedTable(spark, path, self.SCHEMA, BAR_KEY, date="bar_date")
 
     def start_with(self, bars: DataFrame) -> None:
         """Write the first rows, unless the table has been started already."""
@@ -69,11 +73,12 @@ class BarTable:
     def merge(self, bars: DataFrame) -> None:
         """Insert new bars, and replace stored ones that were fetched strictly earlier.
 
-        Only those rows are written, so merging the same bars again changes nothing.
+        Only those rows are written, so merging the same bars again changes nothing. Only the
+        partitions in which ``bars`` fall are read.
         """
         stored_at = F.col("stored_at")
         matches = (
-            self.table.history()
+            self.table.history(self.table.around(bars))
             .join(bars, list(BAR_KEY), "left_semi")
             .groupBy(*BAR_KEY)
             .agg(F.max("fetched_at").alias("stored_at"))
@@ -88,6 +93,37 @@ class BarTable:
         return self.table.read()
 
 
+def live_bar_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Clean bars, among whose versions the order of fetching decides and not that of arrival."""
+    schema = (
+        "ticker string, bar_date date, row_id bigint, open_px double, close_px double, "
+        "volume bigint, fetched_at timestamp_ntz"
+    )
+    return KeyedTable(spark, path, schema, BAR_KEY, version=FETCH_ORDER, date="bar_date")
+
+
+@dataclass(frozen=True)
+class UpsertedBars:
+    """A ``BarTable`` or a stream's bar table, as stored bars for the forecast jobs."""
+
+    path: str
+
+    def read(self, spark: SparkSession, as_of: dt.date, lookback: Lookback) -> DataFrame:
+        """The bars within ``lookback``. Other quarters are not opened."""
+        first, last = quarter_of(spark.range(1).select(lookback.start(as_of)).first()[0]), quarter_of(as_of)
+        bars = live_bar_table(spark, self.path).read(lambda part: first <= part.quarter <= last)
+        return bars.where(lookback.covers("bar_date", as_of))
+
+
+def merge_vendor_bars(
+    vendor: DataFrame, names: Mapping[str, str], zone: str | None, fetched_at: dt.datetime, path: str
+) -> DataFrame:
+    """Merge another vendor's table (see ``normalize_bars``) into the ``BarTable`` at ``path``."""
+    table, bars = BarTable(vendor.sparkSession, path), prices.normalize_bars(vendor, names, zone)
+    table.merge(materialize(bars.withColumn("fetched_at", timestamp_literal(fetched_at))))
+    return table.read()
+
+
 def merge_bar_files(inputs: Inputs, path: str) -> DataFrame:
     """Merge the downloaded files into the table at ``path``, which starts as the feed's bars."""
     table = BarTable(inputs.spark, path)

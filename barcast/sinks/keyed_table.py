@@ -1,7 +1,8 @@
-"""Upserts on plain Parquet, by appending each batch and resolving keys when reading."""
+"""Upserts on partitioned Parquet, by appending each batch and resolving keys when reading."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,18 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast import files
+from barcast.sinks.layout import Partition, partition_columns
 
-_FOLDER_NAME = re.compile(r"([0-9]{10})-(changes|snapshot)")
+_FOLDER = re.compile(r"quarter=(\d+)/bucket=(\d+)/write=([^/]+)$")
+Wanted = Callable[[Partition], bool]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``key``, for a single writer.
+    """One row per ``key``, for a single writer, in partitions by ``date`` and the first key column.
 
-    A key's row is the last by ``version``, and among equals the one from the last batch. Each batch
-    is a folder that counts once Spark has marked it complete. So an upsert costs only its own rows,
-    a stop leaves the table as it was, and a batch that comes again is ignored. After
-    ``compact_after`` batches the current rows are written as a snapshot, where reading then begins.
+    A key's row is the last by ``version``, and among equals the one from the last batch. A batch adds
+    a folder to the partitions that it touches, and counts once its marker exists. So a stop leaves
+    the table as it was, and a batch that comes again is ignored. A partition that passes
+    ``compact_after`` folders gets a snapshot, where its reading then begins.
     """
 
     spark: SparkSession
@@ -28,85 +31,73 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     version: Sequence[str] = ()
+    date: str | None = None
     compact_after: int = 30
 
-    def upsert(
-        self, rows: DataFrame, batch: int | None = None, delete_if: Column | bool = False
-    ) -> None:
-        """Insert or replace ``rows``, one per key, or remove the keys that meet ``delete_if``.
-
-        A ``batch`` number makes the call safe to repeat. Without one, the next is taken.
-        """
-        folders = self._live_folders()
-        following = _batch_after(folders)
+    def upsert(self, rows: DataFrame, batch: int | None = None, delete_if: Column | bool = False) -> None:
+        """Insert or replace ``rows``, one per key, or remove the keys that meet ``delete_if``."""
+        following = self.next_batch()
         batch = following if batch is None else batch
-        if batch < following:
-            return
-        self._write(rows, batch, "changes", delete_if)
-        if len(folders) >= self.compact_after:
-            self._write(self.read(), batch, "snapshot", deleted=False)
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
-        folders = self._live_folders()
-        if len(folders) <= 1:
-            rows = self._scan(folders)
-        elif self.version:
-            rows = self._resolve(folders)
-        else:
-            # The oldest folder holds most rows, and need not be shuffled to drop the replaced ones.
-            newer, oldest = self._scan(folders[:-1]), self._scan(folders[-1:])
-            unchanged = oldest.join(newer, list(self.key), "left_anti")
-            rows = self._resolve(folders[:-1]).unionByName(unchanged)
-        return rows.where(~F.col("deleted")).drop("batch", "deleted")
-
-    def history(self) -> DataFrame:
-        """The rows of all batches since the last snapshot, superseded or not; needs no shuffle."""
-        return self._scan(self._live_folders())
+        if batch >= following:
+            self._write(rows, batch, "changes", delete_if)
+            if long := {part for part, folders in self._live().items() if len(folders) > self.compact_after}:
+                self._write(self.read(long.__contains__), batch, "snapshot", deleted=False)
+
+    def read(self, wanted: Wanted = lambda _: True) -> DataFrame:
+        """The current rows of the ``wanted`` partitions. Only those with several folders are shuffled."""
+        parts = [folders for part, folders in self._live().items() if wanted(part)]
+        settled = self._scan(folders[0] for folders in parts if len(folders) == 1)
+        layered = self._scan(folder for folders in parts if len(folders) > 1 for folder in folders)
+        # A folder has a key at most once, so no key is hot.
+        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, (*self.version, "batch")))
+        resolved = layered.withColumn("rank", F.row_number().over(newest_first)).where("rank = 1")
+        return settled.union(resolved.drop("rank")).where(~F.col("deleted")).drop("batch", "deleted")
+
+    def history(self, wanted: Wanted) -> DataFrame:
+        """The rows of the ``wanted`` partitions, superseded or not; needs no shuffle."""
+        return self._scan(folder for part, folders in self._live().items() if wanted(part) for folder in folders)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([_folder_name(batch, "changes")])
+        (name,) = (name for name in self._writes() if name.startswith(f"{batch:010d}-changes"))
+        return self._scan(files.glob(self.spark, self.path, f"quarter=*/bucket=*/write={name}"))
 
-    def next_batch(self) -> int:
-        return _batch_after(self._live_folders())
-
-    def _write(self, rows: DataFrame, batch: int, kind: str, deleted: Column | bool) -> None:
-        stored = rows.select(
-            *StructType.fromDDL(self.schema).names,
-            F.lit(batch).cast("bigint").alias("batch"),
-            F.lit(deleted).eqNullSafe(True).alias("deleted"),
-        )
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(f"{self.path}/{_folder_name(batch, kind)}")
-
-    def _resolve(self, folders: Sequence[str]) -> DataFrame:
-        """Each key's last row. A folder has a key at most once, so no key is hot."""
-        if len(folders) == 1:
-            return self._scan(folders)
-        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, (*self.version, "batch")))
-        ranked = self._scan(folders).withColumn("rank", F.row_number().over(newest_first))
-        return ranked.where("rank = 1").drop("rank")
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint, deleted boolean")
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _live_folders(self) -> list[str]:
-        """The complete folders, from the newest back to the last snapshot."""
-        live = []
-        for name in reversed(files.list_names(self.spark, self.path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                live.append(name)
-                if match[2] == "snapshot":
-                    break
-        return live
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """Where ``rows`` belong. The calendar and the buckets bound the answer."""
+        return {Partition(*part) for part in self._placed(rows).select(*Partition._fields).distinct().collect()}
 
+    def around(self, rows: DataFrame) -> Wanted:
+        return self.partitions_of(rows).__contains__
 
-def _folder_name(batch: int, kind: str) -> str:
-    return f"{batch:010d}-{kind}"
+    def batches_from(self, first: int) -> list[int]:
+        return sorted({batch for name in self._writes() if (batch := int(name[:10])) >= first})
 
+    def next_batch(self) -> int:
+        return max(self.batches_from(0), default=-1) + 1
 
-def _batch_after(folders: Sequence[str]) -> int:
-    return int(_FOLDER_NAME.fullmatch(folders[0])[1]) + 1 if folders else 0
+    def _write(self, rows: DataFrame, batch: int, kind: str, deleted: Column | bool) -> None:
+        name = f"{batch:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        marks = [F.lit(batch).cast("bigint").alias("batch"), F.lit(deleted).eqNullSafe(True).alias("deleted")]
+        stored = self._placed(rows.select(*StructType.fromDDL(self.schema).names, *marks))
+        writer = stored.hint("rebalance", *Partition._fields).withColumn("write", F.lit(name)).write
+        writer.mode("append").partitionBy(*Partition._fields, "write").parquet(self.path)
+        files.write_text(self.spark, f"{self.path}/_writes/{name}", "")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(partition_columns(self.spark, self.path, self.key[0], self.date))
+
+    def _writes(self) -> set[str]:
+        return set(files.list_names(self.spark, f"{self.path}/_writes"))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, batch bigint, deleted boolean").parquet(*folders)
+
+    def _live(self) -> dict[Partition, list[str]]:
+        """Each partition's complete folders, from its last snapshot on."""
+        live, complete = {}, self._writes()
+        for folder in files.glob(self.spark, self.path, "quarter=*/bucket=*/write=*"):
+            quarter, bucket, name = _FOLDER.search(folder).groups()
+            if name in complete:
+                part = Partition(int(quarter), int(bucket))
+                live[part] = [folder] if "snapshot" in name else [*live.get(part, []), folder]
+        return live

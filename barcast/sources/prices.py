@@ -6,13 +6,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.dates import Lookback, exchange_date
+from barcast.functions.dates import Lookback, exchange_date, exchange_time
 from barcast.functions.numeric import finite_or_null, is_price
 from barcast.operators.latest import latest
 from barcast.operators.screens import reduce_for_tickers
 from barcast.runtime import materialize
 from barcast.sources.tables import FETCH_ORDER
-from barcast.sources.validation import Checks, failing_rows, passes
+from barcast.sources.validation import Checks, failing_rows, passes, with_reason
 
 BAR_KEY = ("ticker", "bar_date")
 BAR_VALUES = ("open_px", "close_px", "volume")
@@ -46,6 +46,11 @@ def invalid_rows(feed: DataFrame) -> DataFrame:
     return failing_rows(with_bar_date(feed), feed_checks())
 
 
+def checked_rows(feed: DataFrame) -> DataFrame:
+    """All rows with their bar_date and reason, which is null for the valid ones."""
+    return with_reason(with_bar_date(feed), feed_checks())
+
+
 def clean_bars(
     feed: DataFrame, values: Sequence[str] = BAR_VALUES, tickers: DataFrame | None = None
 ) -> DataFrame:
@@ -83,39 +88,35 @@ def recent_bars(
 def quarantine_report(feed: DataFrame) -> DataFrame:
     """Each invalid row once, with its copies and whether a valid version has it ``covered``.
 
-    One bar, or the missing ticker, may account for most invalid rows, so the last join is salted.
+    One bar, or the missing ticker, may account for most invalid rows, so the last join is salted. A
+    bar is looked up only under the salts that its rows have, which for most is a single one.
     """
     invalid = invalid_rows(feed)
     rejected = materialize(invalid.groupBy(*invalid.columns).agg(F.count("*").alias("copies")))
+    salted = rejected.withColumn("salt", F.pmod(F.hash("row_id"), F.lit(SALTS)))
     covered = (
-        valid_rows(feed)
-        .select(*BAR_KEY)
+        salted.select(*BAR_KEY, "salt")
         .distinct()
-        .join(rejected.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        .join(valid_rows(feed).select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
         .withColumn("covered", F.lit(True))
     )
-    salted = rejected.withColumn("salt", F.pmod(F.hash("row_id"), F.lit(SALTS)))
     return salted.join(covered, [*BAR_KEY, "salt"], "left").drop("salt").na.fill({"covered": False})
 
 
 def normalize_bars(frame: DataFrame, names: Mapping[str, str], zone: str | None = None) -> DataFrame:
     """Bring another vendor's table into the common bar columns, dropping invalid rows.
 
-    ``names`` renames its columns to ticker, bar_ts, open_px, close_px and volume. Times are read as
-    the exchange's wall clock and any written offset is ignored, unless ``zone`` names the exchange's
-    time zone: then they are read as UTC and converted.
+    ``names`` renames its columns to ticker, bar_ts, open_px, close_px and volume. ``zone`` is the
+    exchange's; see ``exchange_time`` for how each kind of time is read. Of several rows on one
+    exchange date, the latest counts.
     """
-    moment = F.col("bar_ts").try_cast("timestamp_ntz")
-    if zone is not None:
-        moment = F.convert_timezone(F.lit("UTC"), F.lit(zone), moment)
-    typed = frame.withColumnsRenamed(dict(names)).select(
+    renamed = frame.withColumnsRenamed(dict(names))
+    typed = renamed.select(
         F.col("ticker").cast("string"),
-        moment.alias("bar_ts"),
+        exchange_time(F.col("bar_ts"), dict(renamed.dtypes)["bar_ts"], zone).alias("bar_ts"),
         F.col("open_px").try_cast("double"),
         F.col("close_px").try_cast("double"),
         F.col("volume").try_cast("bigint"),
     )
-    return typed.where(passes(feed_checks())).select(
-        "ticker", F.col("bar_ts").cast("date").alias("bar_date"), *BAR_VALUES
-    )
+    valid = typed.where(passes(feed_checks())).withColumn("bar_date", F.col("bar_ts").cast("date"))
+    return latest(valid, BAR_KEY, ["bar_ts"]).select(*BAR_KEY, *BAR_VALUES)

@@ -3,12 +3,12 @@
 import datetime as dt
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barcast.functions.dates import timestamp_literal
-from barcast.sources.bar_folders import BarFolder
+from barcast.functions.dates import Lookback, timestamp_literal
 from barcast.sources.text_files import read_download_files, read_list_file
 
 # Nothing is inferred, so that a code such as 005930 stays text. Timestamps are in UTC.
@@ -26,6 +26,7 @@ SCHEMAS = {
         "row_id bigint, series string, bar_date date, close_px double, fetched_at timestamp_ntz"
     ),
     "ticker_lists": "list_id bigint, body string",
+    "ticker_list_history": "fetch_id bigint, list_id bigint, fetched_at timestamp_ntz, body string",
     "job_runs": "run_id bigint, job_version string, started_at timestamp_ntz",
     "member_outputs": (
         "output_id bigint, run_id bigint, ticker string, member_no int, prediction double, "
@@ -43,6 +44,12 @@ TEXT_FORMS = {"ticker_lists": (".json", read_list_file), "bar_files": (".csv", r
 FETCH_ORDER = ("fetched_at", "row_id")
 
 
+class StoredBars(Protocol):
+    """A table of clean bars that can skip the partitions outside a lookback."""
+
+    def read(self, spark: SparkSession, as_of: dt.date, lookback: Lookback) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Parquet inputs named ``<folder>/<table>.parquet``, unless ``paths`` says otherwise.
@@ -56,7 +63,7 @@ class Inputs:
     folder: str
     paths: Mapping[str, str | None] = field(default_factory=dict)
     fetched_by: dt.datetime | None = None
-    stored_bars: BarFolder | None = None
+    stored_bars: StoredBars | None = None
 
     def __post_init__(self) -> None:
         if unknown := sorted(self.paths.keys() - SCHEMAS.keys()):
@@ -67,13 +74,16 @@ class Inputs:
     def path(self, table: str) -> str | None:
         return self.paths.get(table, f"{self.folder}/{table}.parquet")
 
+    def no_rows(self, table: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[table]).parquet()
+
     def read(self, table: str) -> DataFrame:
         path = self.path(table)
         suffix, read_text_files = TEXT_FORMS.get(table, (None, None))
         if path and suffix and path.endswith(suffix):
             rows = read_text_files(self.spark, path)
         else:
-            rows = self.spark.read.schema(SCHEMAS[table]).parquet(*([] if path is None else [path]))
+            rows = self.spark.read.schema(SCHEMAS[table]).parquet(path) if path else self.no_rows(table)
         if self.fetched_by is None or "fetched_at" not in rows.columns:
             return rows
         return rows.where(F.col("fetched_at") <= timestamp_literal(self.fetched_by))

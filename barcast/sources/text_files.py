@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.functions.dates import utc_clock
+
 
 def read_list_file(spark: SparkSession, path: str) -> DataFrame:
     """A file with one JSON array, as the only row of ticker_lists.
@@ -17,11 +19,10 @@ def read_list_file(spark: SparkSession, path: str) -> DataFrame:
 
 def read_download_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Files named ``<ticker>.csv`` as rows of bar_files, fetched when they were last modified."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     return _read_whole(spark, pattern).select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_extract("path", r"([^/]*)\.csv\z", 1).alias("ticker"),
-        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("fetched_at"),
+        utc_clock("modificationTime").alias("fetched_at"),
         "body",
     )
 

@@ -16,7 +16,12 @@ def passes(checks: Checks) -> Column:
     return reduce(operator.and_, checks.values())
 
 
-def failing_rows(frame: DataFrame, checks: Checks) -> DataFrame:
-    """The rows that fail a check, with the first that they fail as ``reason``."""
+def with_reason(frame: DataFrame, checks: Checks) -> DataFrame:
+    """Add the first check that a row fails as ``reason``, which is null for a valid row."""
     failures = [F.when(~check.eqNullSafe(True), reason) for reason, check in checks.items()]
-    return frame.where(~passes(checks).eqNullSafe(True)).withColumn("reason", F.coalesce(*failures))
+    return frame.withColumn("reason", F.coalesce(*failures))
+
+
+def failing_rows(frame: DataFrame, checks: Checks) -> DataFrame:
+    """The rows that fail a check, with their reason."""
+    return with_reason(frame.where(~passes(checks).eqNullSafe(True)), checks)

@@ -13,6 +13,7 @@ from barcast.operators.screens import restrict_to_universe
 from barcast.plans.dataset import Dataset
 from barcast.plans.forecast import score_members
 from barcast.plans.jobs import MAX_MEMBERS, PULLBACKS
+from barcast.plans.loads import live_bar_table
 from barcast.plans.run_data import RunData
 from barcast.reports.run_audits import ensemble_states
 from barcast.runtime import materialize, new_work_folder, run_together
@@ -24,7 +25,7 @@ from barcast.sources.tables import Inputs
 from barcast.sources.universe import listed_tickers, read_universe
 from barcast.sources.uploads import UPLOAD_ORDER, invalid_uploads, upload_records
 from barcast.streaming.job import StreamJob
-from barcast.streaming.prices import LIVE_VALUES, live_bar_table
+from barcast.streaming.prices import LIVE_VALUES
 
 
 class PullbackScoreStream(StreamJob):
@@ -54,8 +55,10 @@ class PullbackScoreStream(StreamJob):
         bars = recent_bars(batch, self.as_of, PULLBACKS.lookback, LIVE_VALUES, self.models)
         self.bars.upsert(bars, batch_id)
 
-        changed = self.bars.changes(batch_id).select("ticker").distinct()
-        dataset = Dataset(PULLBACKS, _LiveData(self.inputs, self.as_of, self.bars.read()), changed)
+        changed = self.bars.changes(batch_id)
+        buckets = {part.bucket for part in self.bars.partitions_of(changed)}
+        data = _LiveData(self.inputs, self.as_of, self.bars.read(lambda part: part.bucket in buckets))
+        dataset = Dataset(PULLBACKS, data, changed.select("ticker").distinct())
         models = restrict_to_universe(self.models, dataset.listed)
         scores = score_members(PULLBACKS, models, dataset.tickers())
         self.scores.upsert(scores, batch_id, delete_if=F.col("status") != "ok")
@@ -121,7 +124,7 @@ class ForecastBoardStream(StreamJob):
         self.board = KeyedTable(self.spark, f"{folder}/board", self.SCHEMA, key, version=UPLOAD_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        records = latest(upload_records(batch), self.board.key, [*UPLOAD_ORDER, "key_no"])
+        records = latest(upload_records(batch), self.board.key, UPLOAD_ORDER)
         run_together(
             self.spark,
             lambda: self.board.upsert(records, batch_id),

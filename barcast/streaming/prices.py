@@ -2,13 +2,14 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import hour_start
 from barcast.operators.latest import latest
 from barcast.plans.indicator_table import SPIKES, TRENDS, IndicatorTable
-from barcast.runtime import run_together
+from barcast.plans.loads import live_bar_table
+from barcast.runtime import materialize, run_together
 from barcast.sinks.keyed_table import KeyedTable
 from barcast.sources import prices
 from barcast.sources.prices import BAR_KEY, BAR_VALUES
@@ -19,15 +20,6 @@ from barcast.streaming.job import StreamJob
 LIVE_VALUES = (*BAR_VALUES, *FETCH_ORDER)
 
 
-def live_bar_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Clean bars, among whose versions the order of fetching decides and not that of arrival."""
-    schema = (
-        "ticker string, bar_date date, row_id bigint, open_px double, close_px double, "
-        "volume bigint, fetched_at timestamp_ntz"
-    )
-    return KeyedTable(spark, path, schema, BAR_KEY, version=FETCH_ORDER)
-
-
 class BarStream(StreamJob):
     """The clean bar table, and a quarantine of invalid rows."""
 
@@ -81,13 +73,14 @@ class SpikeAlertStream(StreamJob):
     def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
         self.indicators = IndicatorTable(self.spark, f"{folder}/indicators", [SPIKES])
-        self.alerts = KeyedTable(self.spark, f"{folder}/alerts", self.SCHEMA, BAR_KEY)
+        self.alerts = KeyedTable(self.spark, f"{folder}/alerts", self.SCHEMA, BAR_KEY, date="bar_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.indicators.update(batch, batch_id)
         is_calm = F.col("vol_spike") == 0
         changed = self.indicators.changes(batch_id)
-        withdrawn = changed.where(is_calm).join(self.alerts.read(), list(BAR_KEY), "left_semi")
+        raised = self.alerts.read(self.alerts.around(changed))
+        withdrawn = changed.where(is_calm).join(raised, list(BAR_KEY), "left_semi")
         self.alerts.upsert(changed.where(~is_calm).unionByName(withdrawn), batch_id, is_calm)
 
     def read(self) -> DataFrame:
@@ -111,17 +104,18 @@ class FeedActivityStream(StreamJob):
     def __init__(self, inputs: Inputs, folder: str):
         super().__init__(inputs, folder)
         schema, key = f"word bigint, {self.SCHEMA}", ["hour_start", "word"]
-        self.words = KeyedTable(self.spark, f"{folder}/words", schema, key)
-        self.hours = KeyedTable(self.spark, f"{folder}/hours", self.SCHEMA, ["hour_start"])
+        self.words = KeyedTable(self.spark, f"{folder}/words", schema, key, date="hour_start")
+        self.hours = KeyedTable(self.spark, f"{folder}/hours", self.SCHEMA, key[:1], date="hour_start")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._merge_words(self._bits(batch))
-        stored = self.words.history().join(arrived, list(self.words.key), "left_semi")
+        arrived = materialize(self._merge_words(self._bits(batch)))
+        nearby = self.words.around(arrived)
+        stored = self.words.history(nearby).join(arrived, list(self.words.key), "left_semi")
         merged = self._merge_words(arrived.unionByName(stored, allowMissingColumns=True))
         self.words.upsert(merged, batch_id)
 
-        hours = self.words.changes(batch_id).select("hour_start").distinct()
-        touched = self.words.read().join(hours, "hour_start", "left_semi")
+        hours = arrived.select("hour_start").distinct()
+        touched = self.words.read(nearby).join(hours, "hour_start", "left_semi")
         counts = [F.sum(F.bit_count(name)).alias(name) for name in self.COUNTS]
         self.hours.upsert(touched.groupBy("hour_start").agg(*counts), batch_id)
 

@@ -107,3 +107,31 @@ def test_another_vendors_bars_are_renamed_dated_and_checked(spark):
     for zone, days in ((None, (4, 5)), ("Asia/Seoul", (4, 6))):
         expected = [("007", dt.date(2026, 3, day), 1.5, 2.0, 30) for day in days]
         assert sorted(normalize_bars(vendor, names, zone).collect()) == expected
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/Los_Angeles"])
+@pytest.mark.parametrize(
+    ("time", "zone"),
+    [
+        ("'2026-03-04 00:00:00-05:00'", "America/New_York"),
+        ("'2026-03-04T23:30:00+09:00'", "Asia/Seoul"),
+        ("'2026-03-03T15:00:00Z'", "Asia/Seoul"),
+        ("'2026-03-04 23:30:00-05:00'", None),
+        ("'2026-03-04'", "America/New_York"),
+        ("DATE '2026-03-04'", "America/New_York"),
+        ("TIMESTAMP '2026-03-03 15:00:00Z'", "Asia/Seoul"),
+        ("TIMESTAMP '2026-03-05 04:59:59Z'", "America/New_York"),
+        ("TIMESTAMP_NTZ '2026-03-03 15:00:00'", "Asia/Seoul"),
+        ("TIMESTAMP_NTZ '2026-03-04 00:00:00'", None),
+    ],
+)
+def test_any_kind_of_vendor_time_gives_the_exchange_date(spark, session_zone, time, zone):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", session_zone)
+    vendor = session.sql(f"SELECT 'T' AS ticker, {time} AS bar_ts, 1 AS open_px, 2 AS close_px, 3 AS volume")
+    assert normalize_bars(vendor, {}, zone).collect() == [("T", dt.date(2026, 3, 4), 1.0, 2.0, 3)]
+
+
+def test_an_instant_needs_the_exchanges_zone(spark):
+    with pytest.raises(ValueError, match="time zone"):
+        normalize_bars(spark.sql("SELECT 'T' AS ticker, now() AS bar_ts"), {})

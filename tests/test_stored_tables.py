@@ -2,16 +2,19 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from barcast import files
 from barcast.plans.indicator_table import IndicatorTable
-from barcast.plans.loads import load_table, merge_bar_files
+from barcast.plans.loads import BarTable, load_table, merge_bar_files
 from barcast.queries import AS_OF, indicators, loads
 from barcast.sinks.keyed_table import KeyedTable
 from barcast.sinks.outputs import write_forecasts
+from barcast.sources.prices import full_bars
 from tests.builders import at, price_history, price_row, random_walk, to_frame, write_inputs
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -27,6 +30,29 @@ def values(table: KeyedTable) -> list[str]:
     return sorted(row.value for row in table.read().collect())
 
 
+def writes_by_partition(*frames) -> dict[tuple[str, str], set[str]]:
+    """For each quarter and bucket that the frames open, the batches whose files they read."""
+    found = {}
+    for path in (path for frame in frames for path in frame.inputFiles()):
+        quarter, bucket, write = re.search(r"quarter=(\d+)/bucket=(\d+)/write=0*(\d+-[a-z]+)", path).groups()
+        found.setdefault((quarter, bucket), set()).add(write)
+    return found
+
+
+@pytest.fixture
+def scans(monkeypatch) -> list:
+    """All readings of dated tables during the test."""
+    frames, scan = [], KeyedTable._scan
+
+    def recorded_scan(table, folders):
+        frame = scan(table, folders)
+        frames.extend([frame] if table.date else [])
+        return frame
+
+    monkeypatch.setattr(KeyedTable, "_scan", recorded_scan)
+    return frames
+
+
 def test_later_batches_insert_replace_and_delete(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
     assert values(table) == []
@@ -43,17 +69,28 @@ def test_versions_decide_before_batches_and_across_snapshots(spark, rows, tmp_pa
     for version in (2, 3, 1, 0):
         table.upsert(rows(("a", version, f"a{version}"), (f"k{version}", 0, f"k{version}")))
     assert values(table) == ["a3", "k0", "k1", "k2", "k3"]
-    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert folders == {"0000000002-snapshot", "0000000003-changes"}
+    assert max(len(writes) for writes in writes_by_partition(table.read()).values()) <= 2
+
+
+def test_only_partitions_with_many_batches_are_rewritten(spark, tmp_path):
+    schema, old = "key string, day date, value string", dt.date(2025, 1, 1)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key", "day"], date="day", compact_after=2)
+    table.upsert(spark.createDataFrame([("a", old, "old"), ("a", AS_OF, "0")], schema))
+    for value in "123":
+        table.upsert(spark.createDataFrame([("a", AS_OF, value)], schema))
+    assert values(table) == ["3", "old"]
+    by_quarter = {part[0]: writes for part, writes in writes_by_partition(table.read()).items()}
+    assert by_quarter == {"20251": {"0-changes"}, "20262": {"2-snapshot", "3-changes"}}
 
 
-def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, rows, tmp_path):
+def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, rows, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(rows(("a", 0, "a1")))
     with pytest.raises(PySparkException):
         table.upsert(rows(("a", 0, "a2")).withColumn("value", F.raise_error("stopped").cast("string")))
-    unmarked = rows(("a", 0, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "0000000001-changes"), "overwrite")
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "write_text", lambda *_: None)
+        table.upsert(rows(("a", 0, "unmarked")))
     assert values(table) == ["a1"]
     table.upsert(rows(("b", 0, "b1")))
     assert values(table) == ["a1", "b1"]
@@ -131,3 +168,21 @@ def test_indicator_updates_rewrite_only_from_the_changed_date(spark, tmp_path):
         assert table.changes(number).count() == rewritten
         so_far = write_inputs(tmp_path / f"inputs-{number}", price_bars=applied)
         assert_matches_sql(table.read().select(*columns), sql, so_far)
+
+
+def test_a_one_bar_update_opens_only_the_partitions_of_its_frame(spark, tmp_path, scans):
+    feed = [row for seed in range(6) for row in price_history(f"T{seed}", random_walk(600, seed))]
+    first, update = (to_frame(spark, "price_bars", part) for part in (feed[:-1], feed[-1:]))
+    table, bars = IndicatorTable(spark, str(tmp_path / "indicators")), BarTable(spark, str(tmp_path / "bars"))
+    table.update(first)
+    scans.clear()
+    table.update(update)
+    opened = set(writes_by_partition(*scans))
+    ((quarter, bucket),) = writes_by_partition(table.changes(1))
+    assert opened == {(quarter, bucket)} and quarter == "20262"
+    assert len(writes_by_partition(table.read())) == 20
+
+    bars.start_with(full_bars(first))
+    scans.clear()
+    bars.merge(full_bars(update))
+    assert set(writes_by_partition(*scans)) == opened

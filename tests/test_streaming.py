@@ -30,6 +30,26 @@ def deliver(job, landing, rows: pa.Table) -> None:
     job.watch(str(landing), files_per_batch=1, availableNow=True).awaitTermination()
 
 
+def deliver_overlapping(job, landing) -> None:
+    rows = pq.read_table(job.inputs.path(job.source))
+    for batch in (rows[: 2 * len(rows) // 3], rows[len(rows) // 3 :]):
+        deliver(job, landing, batch)
+
+
+def stop_in_second_batch(job, monkeypatch) -> None:
+    """Replay until the first table has stored the second batch."""
+    upsert = KeyedTable.upsert
+
+    def upsert_and_stop(table, rows, batch, *arguments, **options):
+        upsert(table, rows, batch, *arguments, **options)
+        if batch == 1:
+            raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(KeyedTable, "upsert", upsert_and_stop)
+        job.replay()
+
+
 def corrected(row: dict, hours: int, **values) -> pa.Table:
     fetch = {"row_id": next_id(), "fetched_at": row["fetched_at"] + dt.timedelta(hours=hours)}
     return to_arrow("price_bars", [row | fetch | values])
@@ -47,16 +67,7 @@ def corrected(row: dict, hours: int, **values) -> pa.Table:
     ],
 )
 def test_a_stop_after_a_batch_is_partly_stored(awkward, tmp_path, monkeypatch, kind, sql):
-    upsert = KeyedTable.upsert
-
-    def upsert_and_stop(table, rows, batch, *arguments):
-        upsert(table, rows, batch, *arguments)
-        if batch == 1:
-            raise OSError("stopped")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(KeyedTable, "upsert", upsert_and_stop)
-        kind(awkward, str(tmp_path)).replay()
+    stop_in_second_batch(kind(awkward, str(tmp_path)), monkeypatch)
     assert_matches_sql(kind(awkward, str(tmp_path)).replay(), sql, awkward.folder, atol=1e-8)
 
 
@@ -71,10 +82,8 @@ def test_a_stop_after_a_batch_is_partly_stored(awkward, tmp_path, monkeypatch, k
     ],
 )
 def test_shuffled_batches_that_overlap(awkward, tmp_path, kind, sql):
-    rows = pq.read_table(awkward.path(kind.source))
-    job, third = kind(awkward, str(tmp_path / "job")), len(rows) // 3
-    for batch in (rows[: 2 * third], rows[third:]):
-        deliver(job, tmp_path / "landing", batch)
+    job = kind(awkward, str(tmp_path / "job"))
+    deliver_overlapping(job, tmp_path / "landing")
     assert_matches_sql(job.read(), sql, awkward.folder, atol=1e-8)
 
 
@@ -108,14 +117,30 @@ def test_a_correction_withdraws_an_alert_and_an_older_version_does_not(spark, tm
     assert alerts_after(corrected(rows[60], hours=1, volume=100)) == [210]
 
 
-def test_streamed_scores_equal_those_of_the_plain_network(spark, awkward_dir):
-    scores = expected_scores(PULLBACKS, awkward_dir).items()
+def assert_scores_of_plain_network(found, data_dir: str) -> None:
+    scores = expected_scores(PULLBACKS, data_dir).items()
     expected = {(*key, s["model_id"]): s["prediction"] for key, s in scores if s["status"] == "ok"}
-    rows = streams.stream_pullback_scores(spark, awkward_dir).collect()
+    rows = found.collect()
     assert len(rows) == len(expected) > 0
     assert {row[:3]: row.prediction for row in rows} == pytest.approx(expected)
 
 
+def test_streamed_scores_equal_those_of_the_plain_network(spark, awkward_dir):
+    assert_scores_of_plain_network(streams.stream_pullback_scores(spark, awkward_dir), awkward_dir)
+
+
+def test_scores_after_a_stop_between_storing_bars_and_scoring(awkward, tmp_path, monkeypatch):
+    stop_in_second_batch(PullbackScoreStream(awkward, str(tmp_path), AS_OF), monkeypatch)
+    scores = PullbackScoreStream(awkward, str(tmp_path), AS_OF).replay()
+    assert_scores_of_plain_network(scores, awkward.folder)
+
+
+def test_scores_from_shuffled_batches_that_overlap(awkward, tmp_path):
+    job = PullbackScoreStream(awkward, str(tmp_path / "job"), AS_OF)
+    deliver_overlapping(job, tmp_path / "landing")
+    assert_scores_of_plain_network(job.read(), awkward.folder)
+
+
 def test_a_ticker_that_stops_passing_the_screen_loses_its_score(spark, tmp_path):
     save = {"job_version": "v3", "member_no": 0, "trained_at": RUN_TIME}
     weights = [0.1] * PULLBACKS.weight_count
