@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from barcast.functions.dates import business_date
-from barcast.plans.backfill import run_backfill
+from barcast.plans.backfill import CHUNK_DATES, run_backfill
 from barcast.plans.forecast import (
     DEFAULT_SEED,
     account_for_tickers,
@@ -16,7 +16,7 @@ from barcast.plans.forecast import (
 )
 from barcast.plans.indicator_table import IndicatorTable
 from barcast.plans.jobs import JOBS, ForecastJob
-from barcast.plans.loads import CLEANINGS, load_table, merge_bar_files
+from barcast.plans.loads import CLEANINGS, UpsertedBars, load_table, merge_bar_files, merge_vendor_bars
 from barcast.queries.catalog import all_queries
 from barcast.runtime import build_session
 from barcast.sinks.outputs import Outputs
@@ -48,7 +48,9 @@ def forecast(inputs: Inputs, options: argparse.Namespace) -> None:
     """Run forecast jobs and publish their results."""
     outputs, jobs = Outputs(inputs.spark, options.output), _chosen_jobs(options)
     if options.bars:
-        inputs = replace(inputs, stored_bars=BarFolder(options.bars, options.bars_format))
+        is_upserted = options.bars_format == "upserted"
+        stored = UpsertedBars(options.bars) if is_upserted else BarFolder(options.bars, options.bars_format)
+        inputs = replace(inputs, stored_bars=stored)
     if options.stored_models:
         run_stored_models(inputs, outputs, options.run_time, jobs, options.resume)
     else:
@@ -58,9 +60,9 @@ def forecast(inputs: Inputs, options: argparse.Namespace) -> None:
 
 
 def backfill(inputs: Inputs, options: argparse.Namespace) -> None:
-    """Repeat a period's logged runs on the data known then, and write their track record."""
+    """Repeat the logged runs on the data known then, and write their track record."""
     outputs, period = Outputs(inputs.spark, options.output), (options.first_date, options.last_date)
-    record = run_backfill(inputs, outputs, *period, _chosen_jobs(options), options.seed)
+    record = run_backfill(inputs, outputs, *period, _chosen_jobs(options), options.seed, options.chunk_dates)
     replace_table(record, options.output, "track_record")
 
 
@@ -74,6 +76,13 @@ def merge_files(inputs: Inputs, options: argparse.Namespace) -> None:
     merge_bar_files(inputs, options.output)
 
 
+def merge_vendor(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Merge another vendor's table, which --input names, into a stored bar table."""
+    vendor = inputs.spark.read.load(inputs.folder, options.format, header=True)
+    names = {theirs: ours for ours, _, theirs in (column.partition("=") for column in options.column)}
+    merge_vendor_bars(vendor, names, options.zone, options.fetched_at, options.output)
+
+
 def refresh_indicators(inputs: Inputs, options: argparse.Namespace) -> None:
     """Apply the rows of price_bars as an update to a stored indicator table."""
     IndicatorTable(inputs.spark, options.output).update(inputs.read("price_bars"))
@@ -141,16 +150,34 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--resume", action="store_true", help="skip versions already published")
     command.add_argument("--stored-models", action="store_true", help="score saved models instead")
     command.add_argument("--bars", help="folder of clean bars to read instead of price_bars")
-    command.add_argument("--bars-format", choices=FORMAT_OPTIONS, default="parquet")
+    command.add_argument(
+        "--bars-format",
+        choices=[*FORMAT_OPTIONS, "upserted"],
+        default="parquet",
+        help="'upserted' for a table kept by merge-files, merge-vendor or the bars stream",
+    )
 
     command = add_command(backfill, with_jobs=True)
-    command.add_argument("--first-date", type=date, required=True)
-    command.add_argument("--last-date", type=date, required=True)
+    command.add_argument("--first-date", type=date, default=dt.date.min, help="default: the first run")
+    command.add_argument("--last-date", type=date, default=dt.date.max, help="default: the last run")
+    command.add_argument("--chunk-dates", type=int, default=CHUNK_DATES, help="dates that train together")
 
     add_command(load).add_argument("source", choices=CLEANINGS)
     add_command(merge_files)
     add_command(refresh_indicators)
 
+    command = add_command(merge_vendor)
+    command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+    command.add_argument(
+        "--column",
+        action="append",
+        default=[],
+        metavar="OURS=THEIRS",
+        help="the vendor's name for ticker, bar_ts, open_px, close_px or volume",
+    )
+    command.add_argument("--zone", help="the exchange's time zone, unless times are written on its clock")
+    command.add_argument("--fetched-at", type=dt.datetime.fromisoformat, default=dt.datetime.now(dt.UTC))
+
     command = add_command(stream)
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")

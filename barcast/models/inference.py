@@ -1,6 +1,7 @@
 """Applying per-ticker models to per-ticker windows."""
 
 import math
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,9 @@ from barcast.models.tasks import window_outputs
 from barcast.operators.scaling import unscaled
 
 
-def match_models(models: DataFrame, windows: DataFrame, weight_count: int) -> DataFrame:
+def match_models(
+    models: DataFrame, windows: DataFrame, weight_count: int, key: Sequence[str] = ("ticker",)
+) -> DataFrame:
     """Put each model beside its ticker's row of ``windows``, and add its status.
 
     That is 'bad_weights' unless it has exactly ``weight_count`` finite weights, else 'no_window'
@@ -23,7 +26,7 @@ def match_models(models: DataFrame, windows: DataFrame, weight_count: int) -> Da
         .when(F.isnull("x"), "no_window")
         .otherwise("ok")
     )
-    return models.join(windows, "ticker", "left").withColumn("status", status)
+    return models.join(windows, list(key), "left").withColumn("status", status)
 
 
 def score_models(matched: DataFrame, network: Network, steps: int) -> DataFrame:

@@ -76,7 +76,8 @@ def window_outputs(network: Network, steps: int, weights: pa.Array, rows: pa.Arr
 
 
 def _identity(row: pa.StructScalar) -> Row:
-    return {name: row[name].as_py() for name in ("ticker", "member_no")} | {"samples": len(row["train_y"])}
+    plain = {name: value.as_py() for name, value in row.items() if not pa.types.is_nested(value.type)}
+    return plain | {"samples": len(row["train_y"])}
 
 
 def _samples(row: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ be a stored table.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,10 +17,11 @@ from pyspark.sql.types import StructType
 from barcast.models import tasks
 from barcast.models.network import Network
 
-MODEL_SCHEMA = (
-    "ticker string, member_no int, samples bigint, baseline_loss double, loss double, "
-    "weights array<float>, error_text string"
+FIT_SCHEMA = (
+    "member_no int, samples bigint, baseline_loss double, loss double, weights array<float>, "
+    "error_text string"
 )
+MODEL_SCHEMA = f"ticker string, {FIT_SCHEMA}"
 REFIT_SCHEMA = (
     "ticker string, member_no int, samples bigint, losses array<double>, weights array<double>"
 )
@@ -33,13 +34,16 @@ TASKS_PER_CORE = 16
 MAX_STACKS_PER_TASK = 64
 
 
-def fit_models(samples: DataFrame, network: Network, members: int, seed: int) -> DataFrame:
-    """One row per ticker and member, for the tickers that have training samples.
+def fit_models(
+    samples: DataFrame, network: Network, members: int, seed: int, key: Sequence[str] = ("ticker",)
+) -> DataFrame:
+    """One row per member and ``key``, which holds the ticker, wherever there are training samples.
 
     A fit that turns non-finite gets error_text instead of weights and disturbs no other.
     """
-    trainable = samples.select("ticker", "train_rows", "train_y").where(F.size("train_y") > 0)
-    return _train_in_stacks(with_members(trainable, members, seed), network, tasks.fit_stack, MODEL_SCHEMA)
+    trainable = samples.select(*key, "train_rows", "train_y").where(F.size("train_y") > 0)
+    schema = ", ".join([*map(" ".join, samples.select(*key).dtypes), FIT_SCHEMA])
+    return _train_in_stacks(with_members(trainable, members, seed), network, tasks.fit_stack, schema)
 
 
 def fit_fingerprint(samples: DataFrame, network: Network, members: int, seed: int) -> str:

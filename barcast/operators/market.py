@@ -1,4 +1,7 @@
-"""Market context from clean index closes: series, bar_date and close_px."""
+"""Market context from clean index closes: series, bar_date and close_px.
+
+``within`` names further columns that tell apart several views of the closes, such as those of past runs.
+"""
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
@@ -27,21 +30,24 @@ CALENDARS = ("union", "own")
 
 
 def market_wide(
-    closes: DataFrame, names: Mapping[str, str] = MARKET_SERIES, value: str = "close_px"
+    closes: DataFrame,
+    names: Mapping[str, str] = MARKET_SERIES,
+    value: str = "close_px",
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """One row per date on which any of the series has a value, and one column per series."""
     series = F.col("series")
     columns = [F.max(F.when(series == code, F.col(value))).alias(names[code]) for code in names]
-    return closes.where(series.isin(*names)).groupBy("bar_date").agg(*columns)
+    return closes.where(series.isin(*names)).groupBy(*within, "bar_date").agg(*columns)
 
 
-def market_returns(closes: DataFrame) -> DataFrame:
+def market_returns(closes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each series' return since its previous close, as a fraction, on the shared calendar.
 
     A holiday gives 0 and the next day spans it.
     """
-    changes = closes.withColumn("change", Timeline(("series",)).pct_change("close_px"))
-    return market_wide(changes, value="change").na.fill(0.0)
+    changes = closes.withColumn("change", Timeline((*within, "series")).pct_change("close_px"))
+    return market_wide(changes, value="change", within=within).na.fill(0.0)
 
 
 def join_market(
@@ -55,18 +61,27 @@ def join_market(
 
     A bar on a date without market data repeats what the ticker's previous bar had. This is no
     as-of join: a market date on which the ticker has no bar is never used.
+    """
+    return join_returns(bars, market_returns(closes.where(lookback.covers("bar_date", as_of))), timeline)
+
+
+def join_returns(
+    bars: DataFrame, returns: DataFrame, timeline: Timeline = BY_TICKER, within: Sequence[str] = ()
+) -> DataFrame:
+    """The join of ``join_market``.
 
-    The returns hold at most one row per day of the lookback, whatever the size of the data. They
+    A view's returns hold at most one row per day of its lookback, whatever the size of the data. They
     are broadcast, which spares the bars a shuffle by date.
     """
-    returns = market_returns(closes.where(lookback.covers("bar_date", as_of)))
-    returns = returns.withColumnRenamed("bar_date", "market_date")
-    joined = bars.join(F.broadcast(returns), F.col(timeline.order) == F.col("market_date"), "left")
-    return joined.withColumns({name: timeline.forward_fill(name) for name in returns.columns})
+    dated = returns.withColumnRenamed("bar_date", "market_date")
+    keyed = F.broadcast(dated.withColumn(timeline.order, F.col("market_date")))
+    added = dated.drop(*within).columns
+    joined = bars.join(keyed, [*within, timeline.order], "left")
+    return joined.select(*bars.columns, *(timeline.forward_fill(name).alias(name) for name in added))
 
 
 def market_regimes(
-    closes: DataFrame, dates: DataFrame, calendars: Sequence[str] = ("union",)
+    closes: DataFrame, dates: DataFrame, calendars: Sequence[str] = ("union",), within: Sequence[str] = ()
 ) -> DataFrame:
     """For each row of ``dates``, market and calendar: last_close, mean_20 and trend_ok at as_of.
 
@@ -79,13 +94,13 @@ def market_regimes(
         raise ValueError(f"calendars must be among {CALENDARS}, not {calendars}")
     each_calendar = F.explode(F.lit(list(calendars)))
     markets = list(TREND_SERIES.values())
-    timeline = Timeline(("market", "calendar"))
+    timeline = Timeline((*within, "market", "calendar"))
     close = F.col("close_px")
     # The mean of equal closes must be that close, or its last digit could fake a downtrend.
     is_flat = timeline.rolling_std(close, TREND_DATES) == 0
     history = (
-        market_wide(closes, TREND_SERIES)
-        .unpivot("bar_date", markets, "market", "close_px")
+        market_wide(closes, TREND_SERIES, within=within)
+        .unpivot([*within, "bar_date"], markets, "market", "close_px")
         .withColumn("calendar", each_calendar)
         .where((F.col("calendar") == "union") | close.isNotNull())
         .withColumns(
@@ -96,7 +111,7 @@ def market_regimes(
         )
     )
     probes = (
-        dates.select("as_of")
+        dates.select(*within, "as_of")
         .withColumn("market", F.explode(F.lit(markets)))
         .withColumn("calendar", each_calendar)
     )

@@ -24,6 +24,12 @@ def restrict_to_universe(frame: DataFrame, universe: DataFrame) -> DataFrame:
     return frame.join(universe.select("ticker"), "ticker", "left_semi")
 
 
+def fits_broadcast(names: DataFrame, key: str) -> bool:
+    """Measure whether short rows with the text column ``key`` are few enough to broadcast."""
+    size = names.agg(F.sum(F.octet_length(key) + BROADCAST_ROW_BYTES)).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
 def reduce_for_tickers(
     raw: DataFrame, tickers: DataFrame, reduction: Callable[[DataFrame], DataFrame], key: str = "ticker"
 ) -> DataFrame:
@@ -33,8 +39,7 @@ def reduce_for_tickers(
     reduction comes first, since a join by ticker would send a hot ticker's raw rows to one task.
     """
     names = tickers.select(key)
-    size = names.agg(F.sum(F.octet_length(key) + BROADCAST_ROW_BYTES)).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(names, key):
         return reduction(raw.join(F.broadcast(names), key, "left_semi"))
     return reduction(raw).join(names, key, "left_semi")
 

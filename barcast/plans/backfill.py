@@ -2,77 +2,59 @@
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.dates import is_business_day, run_date
-from barcast.operators.latest import latest
-from barcast.operators.screens import restrict_to_universe
-from barcast.plans.forecast import DEFAULT_SEED, run_forecasts
-from barcast.plans.jobs import JOBS, ForecastJob, all_default_tickers
+from barcast.models.training import fit_models
+from barcast.plans.dataset import Dataset
+from barcast.plans.forecast import DEFAULT_SEED, settle_tickers
+from barcast.plans.jobs import JOBS, ForecastJob
+from barcast.plans.run_history import RunHistory, logged_schedule, narrowed_to_listed
 from barcast.reports.track_record import with_outcomes
-from barcast.runtime import materialize, new_work_folder, run_together
+from barcast.runtime import materialize, run_together
 from barcast.sinks.outputs import RUN_KEY, Outputs, RunStatus
-from barcast.sinks.parquet import write_table
 from barcast.sources.tables import Inputs
-from barcast.sources.universe import listed_tickers, read_universe
+
+CHUNK_DATES = 20
 
 
 def run_backfill(
     inputs: Inputs,
     outputs: Outputs,
-    first_date: dt.date,
-    last_date: dt.date,
+    first_date: dt.date = dt.date.min,
+    last_date: dt.date = dt.date.max,
     jobs: Sequence[ForecastJob] = JOBS,
     seed: int = DEFAULT_SEED,
+    chunk_dates: int = CHUNK_DATES,
 ) -> DataFrame:
-    """Retrain and publish every logged run of the period, and return its forecasts with outcomes.
+    """Retrain and publish every logged run, or those of a period; return the forecasts with outcomes.
 
-    Each version and date is done as of its last start, by the code of the live jobs. Those already
-    finished in ``outputs`` are skipped, so a stopped backfill resumes and a period can be extended.
-    The watch lists have no history, so today's stand in for those of the past.
-    """
-    by_version = {job.version: job for job in jobs}
-    runs = _runs_to_repeat(inputs.read("job_runs"), first_date, last_date, list(by_version))
-    inputs = _narrowed_to_listed(inputs, jobs)
+    Each version and date is done as of its last start, with the watch lists of that moment, and gives
+    the very numbers that the live job would have. A forecast is graded on the move from its own last
+    bar to the next.
 
-    def repeat(version: str, as_of: dt.date, started_at: dt.datetime) -> None:
-        if outputs.status(version, as_of) not in (RunStatus.PUBLISHED, RunStatus.EMPTY):
-            known = replace(inputs, fetched_by=started_at)
-            run_forecasts(known, outputs, started_at, [by_version[version]], seed, resume=True)
+    All the models of ``chunk_dates`` dates train in one stage. Dates already finished in ``outputs``
+    are skipped, so a stopped backfill loses one chunk at most and a period can be extended.
+    """
+    schedule = logged_schedule(inputs.read("job_runs"), jobs, first_date, last_date)
+    inputs = narrowed_to_listed(inputs, jobs)
 
-    # At most one row per job and day. Each run is a distributed job, and the unit of resuming.
-    schedule = runs.select(*RUN_KEY, "started_at").orderBy("as_of", "job_version").collect()
-    for _, day in groupby(schedule, key=lambda run: run.as_of):
-        run_together(inputs.spark, *(partial(repeat, *run) for run in day))
+    def repeat(job: ForecastJob) -> None:
+        history, ended = RunHistory(inputs, job, schedule), (RunStatus.PUBLISHED, RunStatus.EMPTY)
+        finished = [date for date in history.dates if outputs.status(job.version, date) in ended]
+        for chunk in history.chunks(chunk_dates, skip=finished):
+            _repeat_chunk(job.adapted_to(chunk), chunk, outputs, seed)
 
-    forecasts = outputs.forecasts().join(F.broadcast(runs), list(RUN_KEY))
+    run_together(inputs.spark, *(partial(repeat, job) for job in jobs))
+    forecasts = outputs.forecasts().join(F.broadcast(schedule), list(RUN_KEY))
     basis = ["symbol", "ticker", "run_id", "last_date", "last_close"]
-    forecast = ["predicted_return", "predicted_price", "score"]
-    return with_outcomes(forecasts.select(*RUN_KEY, *basis, *forecast), inputs.read("price_bars"))
-
+    record = forecasts.select(*RUN_KEY, *basis, "predicted_return", "predicted_price", "score")
+    return with_outcomes(record, inputs.read("price_bars"), start="last_date")
 
-def _narrowed_to_listed(inputs: Inputs, jobs: Sequence[ForecastJob]) -> Inputs:
-    """Copy out all versions of the listed tickers' bars, so that no run scans the whole feed again.
 
-    Nothing follows this join, so Spark is free to split a hot ticker's partition.
-    """
-    listed = materialize(listed_tickers(read_universe(inputs, all_default_tickers(jobs))))
-    path = new_work_folder(inputs.spark, "listed-feed")
-    write_table(restrict_to_universe(inputs.read("price_bars"), listed), path)
-    return replace(inputs, paths={**inputs.paths, "price_bars": path})
-
-
-def _runs_to_repeat(
-    job_runs: DataFrame, first_date: dt.date, last_date: dt.date, versions: list[str]
-) -> DataFrame:
-    starts = (
-        job_runs.where(F.col("job_version").isin(versions) & is_business_day("started_at"))
-        .withColumn("as_of", run_date("started_at"))
-        .where(F.col("as_of").between(first_date, last_date))
-    )
-    return latest(starts, RUN_KEY, ["started_at", "run_id"])
+def _repeat_chunk(job: ForecastJob, chunk: RunHistory, outputs: Outputs, seed: int) -> None:
+    roster = materialize(Dataset(job, chunk).roster())
+    models = fit_models(roster.where(F.isnull("stage")), job.network, job.members, seed, chunk.timeline.key)
+    outputs.publish_dates(job.version, chunk.dates, *settle_tickers(job, chunk, roster, materialize(models)))

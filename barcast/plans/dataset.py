@@ -9,11 +9,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.timeline import BY_TICKER
 from barcast.operators import scaling, screens, sequences
 from barcast.plans.jobs import ForecastJob
 from barcast.plans.run_data import RunData
-from barcast.runtime import materialize, spread_by
+from barcast.runtime import materialize
 from barcast.sources.prices import BAR_KEY
 
 
@@ -66,43 +65,66 @@ class Dataset:
 
         Scoring saved models needs no samples, so it neither gets them nor skips a ticker for them.
         """
+        roster = self._with_verdicts(self._summaries(), for_training)
+        return roster if for_training else roster.drop(*sequences.SAMPLE_COLUMNS)
+
+    def digest(self) -> DataFrame:
+        """The roster with just the number of ``samples`` and the newest ``features`` of the window.
+
+        These are read off each ticker's last bar, so no history is gathered into lists.
+        """
+        whole, in_window = self.data.timeline.whole, F.col("in_window")
+        scorable = in_window & screens.is_complete(self.job.features)
+        last_bars = self._scaled.withColumns(
+            {
+                "row_count": F.count_if("complete").over(whole),
+                "has_window": F.count_if(scorable).over(whole) == self.job.steps,
+                "features": F.last(F.when(in_window, F.col("features")), ignorenulls=True).over(whole),
+                "last_date": F.col("bar_date"),
+                "last_close": F.col("close_px"),
+            }
+        ).where("is_last")
+        described = ["bars", "stage", "last_date", "last_close", "samples", "features"]
+        return self._with_verdicts(last_bars).select(*self.data.timeline.key, *described)
+
+    def _with_verdicts(self, summaries: DataFrame, for_training: bool = True) -> DataFrame:
         job = self.job
-        samples = F.col("row_count") - (job.steps + job.label_gap - 1)
+        windows = F.col("row_count") - (job.steps + job.label_gap - 1)
+        samples = sequences.training_size(windows, job.train_share)
         stage = F.coalesce(
+            F.when(job.bar_source().isin(list(self.data.outages)), "source_failed"),
             F.when(F.isnull("bars"), "no_bars"),
             "stage",
-            F.when((sequences.training_size(samples, job.train_share) < 1) & for_training, "split"),
+            F.when((samples < 1) & for_training, "split"),
             F.when(~F.col("has_window"), "window"),
         )
         # Spark takes a list for one value when it estimates sizes, and must not broadcast these.
-        roster = (
-            self.listed.join(self._summaries().hint("merge"), "ticker", "left")
-            .withColumns({"stage": stage, "bars": F.coalesce("bars", F.lit(0))})
+        return (
+            self.listed.join(summaries.hint("merge"), list(self.data.timeline.key), "left")
+            .withColumns({"stage": stage, "bars": F.coalesce("bars", F.lit(0)), "samples": samples})
             .withColumn("reason", self._reason())
         )
-        return roster if for_training else roster.drop(*sequences.SAMPLE_COLUMNS)
 
     @cached_property
     def _featured(self) -> DataFrame:
         """Bars with features, scalers, ``complete``, and the ``stage`` that stops their ticker."""
-        job = self.job
-        screened = job.with_screen(spread_by(self.bars(), "ticker")).withColumns(
+        job, timeline = self.job, self.data.timeline
+        too_short = ~screens.has_history(job.min_bars, timeline)
+        screened = job.with_screen(self.data.in_series(self.bars(), self.listed), timeline).withColumns(
             {
-                "bars": BY_TICKER.length(),
-                "stage": F.when(~screens.has_history(job.min_bars), "history").when(
-                    ~F.col("screened"), "screen"
-                ),
-                "is_first": BY_TICKER.position() == 1,
+                "bars": timeline.length(),
+                "stage": F.when(too_short, "history").when(~F.col("screened"), "screen"),
+                "is_last": timeline.in_tail(1),
             }
         )
         # A skipped ticker goes on as a single row, so that it is reported without a second pass.
-        admitted = screened.where(F.isnull("stage") | F.col("is_first"))
+        admitted = screened.where(F.isnull("stage") | F.col("is_last"))
         complete = screens.is_complete([*job.features, *job.outcomes])
-        too_few = ~screens.has_valid_rows(F.col("complete"), job.min_rows)
+        too_few = ~screens.has_valid_rows(F.col("complete"), job.min_rows, timeline)
         return (
             job.with_features(admitted, self.data)
             .withColumn("complete", complete)
-            .transform(scaling.with_scalers, job.scaled_columns, fit_on="complete")
+            .transform(scaling.with_scalers, job.scaled_columns, "complete", timeline)
             .withColumn("stage", F.coalesce("stage", F.when(too_few, "valid_rows")))
         )
 
@@ -121,7 +143,7 @@ class Dataset:
                 "y": y,
                 "label_mean": mean,
                 "label_scale": scale,
-                "in_window": BY_TICKER.in_tail(job.steps, scorable),
+                "in_window": self.data.timeline.in_tail(job.steps, scorable),
             }
         )
 
@@ -142,7 +164,7 @@ class Dataset:
         }
         share = job.train_share if train_share is None else train_share
         return (
-            self._scaled.groupBy("ticker", "bars", "stage")
+            self._scaled.groupBy(*self.data.timeline.key, "bars", "stage")
             .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
             .withColumn("x", F.when(F.col("has_window"), F.col("x")))
             .transform(sequences.with_packed_samples, job.steps, share, job.label_gap)
@@ -152,6 +174,7 @@ class Dataset:
     def _reason(self) -> Column:
         job = self.job
         reasons = {
+            "source_failed": "the source of its bars could not be read",
             "no_bars": "no valid bar within the lookback",
             "history": f"fewer than {job.min_bars} bars within the lookback",
             "screen": f"no volume spike in the last {screens.RECENT_BARS} bars",

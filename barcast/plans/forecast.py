@@ -41,15 +41,15 @@ def run_forecasts(
     """Train each job's models and replace its results of the run date; rest on weekends.
 
     With ``resume``, versions already published for that date are skipped, and finished training is
-    not repeated. A job that fails does not stop the others: the failures are raised together once all
-    have ended.
+    not repeated. The tickers of a bar source that is out are rejected, and the rest published. A job
+    that fails does not stop the others: the failures are raised together once all have ended.
     """
 
     def train_and_publish(job: ForecastJob, data: RunData) -> RunStatus:
         job = job.adapted_to(data)
         roster = materialize(Dataset(job, data).roster())
-        models = _train(job, roster.where(F.isnull("stage")), outputs, run_time, seed, resume)
-        return _publish(job, data, roster, models, outputs)
+        models, unwritten = _train(job, roster.where(F.isnull("stage")), outputs, run_time, seed, resume)
+        return outputs.publish(job.version, data.as_of, *settle_tickers(job, data, roster, models), *unwritten)
 
     return _run_jobs(train_and_publish, inputs, outputs, run_time, jobs, resume)
 
@@ -72,18 +72,46 @@ def run_stored_models(
             .withColumns({"stage": F.lit("no_model"), "reason": F.lit("no model is saved for the ticker")})
         )
         roster = materialize(with_model.unionByName(without_model, allowMissingColumns=True))
-        return _publish(job, data, roster, models, outputs)
+        return outputs.publish(job.version, data.as_of, *settle_tickers(job, data, roster, models))
 
     return _run_jobs(load_and_publish, inputs, outputs, run_time, jobs, resume)
 
 
-def score_members(job: ForecastJob, models: DataFrame, tickers: DataFrame) -> DataFrame:
+def score_members(
+    job: ForecastJob, models: DataFrame, tickers: DataFrame, key: Sequence[str] = ("ticker",)
+) -> DataFrame:
     """Each model's status, and its prediction on the latest window of its ticker."""
-    windows = tickers.select("ticker", "end_date", "x", "label_mean", "label_scale")
-    scored = score_models(match_models(models, windows, job.weight_count), job.network, job.steps)
+    windows = tickers.select(*key, "end_date", "x", "label_mean", "label_scale")
+    scored = score_models(match_models(models, windows, job.weight_count, key), job.network, job.steps)
     return scored.withColumn("prediction", F.get("predictions", 0))
 
 
+def settle_tickers(
+    job: ForecastJob, data: RunData, roster: DataFrame, models: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Score a roster with its models, and split it into the forecasts to publish and the rejects."""
+    key = list(data.timeline.key)
+    eligible = roster.where(F.isnull("stage"))
+    ensembles = collect_members(score_members(job, models, eligible, key), job.members, key)
+    tickers = roster.drop("x", *SAMPLE_COLUMNS).join(ensembles, key, "left")
+    failure = F.coalesce(
+        F.when(F.isnull("members") | ~all_finite("members"), "a member is missing, damaged or not finite"),
+        F.when(~is_finite("predicted_price"), "the forecast is not finite"),
+    )
+    verdict = {
+        "stage": F.coalesce("stage", F.when(failure.isNotNull(), "failed")),
+        "reason": F.coalesce("reason", failure),
+    }
+    results = materialize(job.conclude(tickers, data).withColumns(verdict))
+    winners = dedupe_symbols(results.where(F.isnull("stage")), "listed_at", within=key[1:])
+    rejects = (
+        results.join(winners, key, "left_anti")
+        .na.fill({"stage": "shadowed", "reason": "a ticker listed later has the same symbol"})
+        .select(*key, "bars", "stage", "reason")
+    )
+    return with_display_strings(winners), rejects
+
+
 def account_for_tickers(
     outputs: Outputs, as_of: dt.date, jobs: Sequence[ForecastJob] = JOBS
 ) -> DataFrame:
@@ -113,24 +141,33 @@ def account_for_tickers(
 
 def _train(
     job: ForecastJob, samples: DataFrame, outputs: Outputs, run_time: dt.datetime, seed: int, resume: bool
-) -> DataFrame:
-    """Write the run's models, unless a stopped attempt has written those of the very same samples.
+) -> tuple[DataFrame, list[Callable[[], DataFrame]]]:
+    """The run's models, and the write that is still owed for them, if any.
 
-    They get the columns by which a later run can take them as its stored_models.
+    Those that a stopped attempt has written for the very same samples are used again. Those of a run
+    with published forecasts are replaced only together with them. Models get the columns by which a
+    later run can take them as its stored_models.
     """
     as_of = business_date(run_time)
     path = outputs.partition("models", job.version, as_of)
     marker, fingerprint = f"{path}/_fingerprint", fit_fingerprint(samples, job.network, job.members, seed)
     if resume and files.read_text(outputs.spark, marker) == fingerprint:
-        return read_table(outputs.spark, path, MODEL_SCHEMA)
-    models = (
+        return read_table(outputs.spark, path, MODEL_SCHEMA), []
+
+    def write(models: DataFrame) -> DataFrame:
+        stored = outputs.replace("models", job.version, as_of, models)
+        files.write_text(outputs.spark, marker, fingerprint)
+        return stored
+
+    fitted = (
         fit_models(samples, job.network, job.members, seed)
         .withColumn("trained_at", timestamp_literal(run_time))
         .withColumn("model_id", F.xxhash64(F.lit(job.version), "ticker", "member_no", "trained_at"))
     )
-    stored = outputs.replace("models", job.version, as_of, models)
-    files.write_text(outputs.spark, marker, fingerprint)
-    return stored
+    if not outputs.has_forecasts(job.version, as_of):
+        return write(fitted), []
+    held_back = materialize(fitted)
+    return held_back, [partial(write, held_back)]
 
 
 def _run_jobs(
@@ -150,6 +187,9 @@ def _run_jobs(
     if not pending:
         return statuses
     data, failures = load_run_data(inputs, as_of, pending), {}
+    for source, rows in data.invalid_rows().items():
+        reader = next(job for job in pending if source in job.bar_sources)
+        outputs.quarantine(source, reader.version, as_of, rows)
 
     def attempt(job: ForecastJob) -> None:
         inputs.spark.sparkContext.setLocalProperty("spark.scheduler.pool", job.version)
@@ -164,28 +204,3 @@ def _run_jobs(
     if failures:
         raise ExceptionGroup(f"{', '.join(sorted(failures))} failed", list(failures.values()))
     return statuses
-
-
-def _publish(
-    job: ForecastJob, data: RunData, roster: DataFrame, models: DataFrame, outputs: Outputs
-) -> RunStatus:
-    eligible = roster.where(F.isnull("stage"))
-    ensembles = collect_members(score_members(job, models, eligible), job.members)
-    tickers = roster.drop("x", *SAMPLE_COLUMNS).join(ensembles, "ticker", "left")
-    failure = F.coalesce(
-        F.when(F.isnull("members") | ~all_finite("members"), "a member is missing, damaged or not finite"),
-        F.when(~is_finite("predicted_price"), "the forecast is not finite"),
-    )
-    verdict = {
-        "stage": F.coalesce("stage", F.when(failure.isNotNull(), "failed")),
-        "reason": F.coalesce("reason", failure),
-    }
-    results = materialize(job.conclude(tickers, data).withColumns(verdict))
-    winners = dedupe_symbols(results.where(F.isnull("stage")), "listed_at")
-    rejects = (
-        results.join(winners, "ticker", "left_anti")
-        .na.fill({"stage": "shadowed", "reason": "a ticker listed later has the same symbol"})
-        .select("ticker", "bars", "stage", "reason")
-    )
-    invalid = data.quarantine(job.bar_sources)
-    return outputs.publish(job.version, data.as_of, with_display_strings(winners), rejects, invalid)

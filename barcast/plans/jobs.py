@@ -5,7 +5,7 @@ Variants are made with ``dataclasses.replace``, for instance with ``label_gap=0`
 
 import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import Lookback
-from barcast.functions.timeline import BY_TICKER
+from barcast.functions.tickers import is_korean, to_symbol
+from barcast.functions.timeline import Timeline
 from barcast.models.network import Network
 from barcast.operators import forecasts, indicators, labels
-from barcast.operators.market import attach_regime, join_market, market_regime
 from barcast.operators.screens import has_recent_spike
 from barcast.operators.sequences import TRAIN_SHARE
 from barcast.plans.run_data import RunData, SharedRunData
-from barcast.sources.korean import KOREAN_LOOKBACK, route_sources
+from barcast.sources.korean import route_sources
 from barcast.sources.tables import Inputs
 from barcast.sources.universe import DEFAULT_TICKERS, KOREAN_DEFAULT_TICKERS
 
@@ -71,7 +71,11 @@ class ForecastJob(ABC):
     def select_bars(self, data: RunData, tickers: DataFrame) -> DataFrame:
         return data.world_bars(self.lookback, self.bar_values, tickers)
 
-    def with_screen(self, bars: DataFrame) -> DataFrame:
+    def bar_source(self) -> Column:
+        """The name of the source that a ticker's bars come from."""
+        return F.lit("price_bars")
+
+    def with_screen(self, bars: DataFrame, timeline: Timeline) -> DataFrame:
         """Add ``screened``: whether the bar's ticker is worth a model."""
         return bars.withColumn("screened", F.lit(True))
 
@@ -98,24 +102,25 @@ class ReturnJob(ForecastJob):
         return replace(self, features=own)
 
     def adapted_to(self, data: RunData) -> ForecastJob:
-        closes = data.closes.where(self.lookback.covers("bar_date", data.as_of))
-        return self.without_market() if closes.isEmpty() else self
+        return self if data.has_market(self.lookback) else self.without_market()
 
     def with_features(self, bars: DataFrame, data: RunData) -> DataFrame:
         uses_market = not set(self.features).isdisjoint(MARKET_FEATURES)
         if uses_market:
-            bars = join_market(bars, data.closes, data.as_of, self.lookback)
-        featured = (
-            bars.transform(labels.with_next_return)
-            .transform(indicators.with_overnight_gap)
-            .transform(indicators.with_momentum)
-            .transform(indicators.with_macd_and_rsi, "recursive")
+            bars = data.join_market(bars, self.lookback)
+        featured = _chain(
+            bars,
+            data.timeline,
+            labels.with_next_return,
+            indicators.with_overnight_gap,
+            indicators.with_momentum,
+            partial(indicators.with_macd_and_rsi, smoothing="recursive"),
         )
         if not uses_market:
             return featured
         # The label is filled like the market columns. The last bar thus stays a complete row, and
         # the scored window ends on it; the split keeps its repeated label out of training.
-        return featured.withColumn(self.label, BY_TICKER.forward_fill(self.label))
+        return featured.withColumn(self.label, data.timeline.forward_fill(self.label))
 
     def conclude(self, ensembles: DataFrame, data: RunData) -> DataFrame:
         return forecasts.score_by_spread(ensembles)
@@ -130,18 +135,22 @@ class DirectionJob(ForecastJob):
     scores_unlabelled_bars = True
 
     def select_bars(self, data: RunData, tickers: DataFrame) -> DataFrame:
-        bars = route_sources(tickers, data.inputs.read("korean_bars"), partial(super().select_bars, data))
-        return bars.where((F.col("bar_source") == "world") | KOREAN_LOOKBACK.covers("bar_date", data.as_of))
+        return route_sources(tickers, data.korean_bars, partial(super().select_bars, data))
+
+    def bar_source(self) -> Column:
+        return F.when(is_korean(to_symbol("ticker")), "korean_bars").otherwise("price_bars")
 
     def with_features(self, bars: DataFrame, data: RunData) -> DataFrame:
-        return (
-            bars.transform(indicators.with_volume_oscillator)
-            .transform(labels.with_intraday_label)
-            .transform(indicators.with_overnight_gap)
-            .transform(indicators.with_momentum)
-            .transform(indicators.with_bollinger_bands)
-            .transform(indicators.with_on_balance_volume)
-            .transform(indicators.with_macd_and_rsi)
+        return _chain(
+            bars,
+            data.timeline,
+            indicators.with_volume_oscillator,
+            labels.with_intraday_label,
+            indicators.with_overnight_gap,
+            indicators.with_momentum,
+            indicators.with_bollinger_bands,
+            indicators.with_on_balance_volume,
+            indicators.with_macd_and_rsi,
         )
 
     def context(self, complete: Column) -> dict[str, Column]:
@@ -156,22 +165,24 @@ class PullbackJob(ForecastJob):
 
     bar_values = ("close_px", "volume")
 
-    def with_screen(self, bars: DataFrame) -> DataFrame:
-        return indicators.with_volume_spike(bars).withColumn("screened", has_recent_spike())
+    def with_screen(self, bars: DataFrame, timeline: Timeline) -> DataFrame:
+        spikes = indicators.with_volume_spike(bars, timeline=timeline)
+        return spikes.withColumn("screened", has_recent_spike(timeline=timeline))
 
     def with_features(self, bars: DataFrame, data: RunData) -> DataFrame:
-        return (
-            bars.transform(labels.with_next_return)
-            .transform(indicators.with_distance_from_high)
-            .transform(indicators.with_macd_and_rsi, "adjusted")
+        return _chain(
+            bars,
+            data.timeline,
+            labels.with_next_return,
+            indicators.with_distance_from_high,
+            partial(indicators.with_macd_and_rsi, smoothing="adjusted"),
         )
 
     def context(self, complete: Column) -> dict[str, Column]:
         return {"in_pullback": F.max_by("in_pullback", "bar_date")}
 
     def conclude(self, ensembles: DataFrame, data: RunData) -> DataFrame:
-        regime = market_regime(data.closes, data.as_of)
-        return forecasts.score_by_rules(attach_regime(ensembles, regime))
+        return forecasts.score_by_rules(data.attach_regime(ensembles))
 
 
 # The three published versions: their lookbacks, minimums, feature order and training settings.
@@ -251,11 +262,16 @@ def all_default_tickers(jobs: Sequence[ForecastJob]) -> list[str]:
     return sorted({ticker for job in jobs for ticker in job.default_tickers})
 
 
-def load_run_data(inputs: Inputs, as_of: dt.date, jobs: Sequence[ForecastJob]) -> RunData:
-    """The data that ``jobs`` need, stored once if several of them will read it."""
-    if len(jobs) == 1:
-        return RunData(inputs, as_of)
+def load_run_data(inputs: Inputs, as_of: dt.date, jobs: Sequence[ForecastJob]) -> SharedRunData:
+    """The data that ``jobs`` need, from one scan of each source."""
     lookback = Lookback(
         months=max(job.lookback.months for job in jobs), days=max(job.lookback.days for job in jobs)
     )
-    return SharedRunData(inputs, as_of, lookback, all_default_tickers(jobs))
+    sources = sorted({source for job in jobs for source in job.bar_sources})
+    return SharedRunData(inputs, as_of, lookback, all_default_tickers(jobs), sources)
+
+
+def _chain(bars: DataFrame, timeline: Timeline, *steps: Callable[..., DataFrame]) -> DataFrame:
+    for step in steps:
+        bars = step(bars, timeline=timeline)
+    return bars

@@ -1,5 +1,6 @@
 """Forecasts rebuilt from what the members of earlier runs predicted, each as of its own date."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,15 @@ from barcast.operators.asof import asof_join
 from barcast.operators.indicators import with_distance_from_high
 from barcast.operators.latest import latest
 from barcast.operators.market import attach_regime, market_regimes
-from barcast.operators.screens import restrict_to_universe
+from barcast.operators.screens import reduce_for_tickers, restrict_to_universe
 from barcast.plans.class_means import with_class_means
-from barcast.plans.jobs import DIRECTION, PULLBACKS, RETURNS, ForecastJob
+from barcast.plans.jobs import DIRECTION, JOBS, PULLBACKS, RETURNS, ForecastJob
 from barcast.runtime import materialize, run_together
 from barcast.sinks.outputs import RUN_KEY, write_forecasts
 from barcast.sinks.parquet import read_table
 from barcast.sinks.payloads import read_payloads, write_payloads
 from barcast.sources.indices import read_market
-from barcast.sources.korean import route_sources
+from barcast.sources.korean import clean_korean_bars, route_sources
 from barcast.sources.prices import BAR_VALUES, clean_bars
 from barcast.sources.run_logs import latest_attempts
 from barcast.sources.tables import Inputs
@@ -34,13 +35,18 @@ PUBLISHED_SCHEMA = (
 )
 
 
-def logged_ensembles(inputs: Inputs, job: ForecastJob) -> DataFrame:
+def logged_attempts(inputs: Inputs, jobs: Sequence[ForecastJob]) -> DataFrame:
+    """Per run of ``jobs`` and ticker, each member's last attempt. Other runs never reach the shuffle."""
+    runs = _runs(inputs, jobs)
+    outputs = inputs.read("member_outputs").join(runs, "run_id", "left_semi")
+    return latest_attempts(outputs, max(job.members for job in jobs)).join(runs, "run_id")
+
+
+def logged_ensembles(attempts: DataFrame, job: ForecastJob) -> DataFrame:
     """Per run of ``job`` and ticker, the ``members`` if all of them gave a finite prediction."""
-    runs = _runs(inputs, job)
-    attempts = latest_attempts(inputs.read("member_outputs"), job.members)
     return (
-        attempts.join(runs, "run_id")
-        .withColumn("members", F.col("attempts.prediction"))
+        attempts.where(F.col("job_version") == job.version)
+        .withColumn("members", F.slice("attempts.prediction", 1, job.members))
         .drop("attempts")
         .where(all_finite("members"))
     )
@@ -52,24 +58,25 @@ def logged_bars(inputs: Inputs, *values: str) -> DataFrame:
     return clean_bars(inputs.read("price_bars"), values, materialize(tickers))
 
 
-def return_scores(inputs: Inputs, bars: DataFrame) -> DataFrame:
+def return_scores(inputs: Inputs, attempts: DataFrame, bars: DataFrame) -> DataFrame:
     closes = bars.withColumnRenamed("close_px", "last_close")
-    priced = asof_join(logged_ensembles(inputs, RETURNS), closes, "as_of", ["last_close"])
+    priced = asof_join(logged_ensembles(attempts, RETURNS), closes, "as_of", ["last_close"])
     return forecasts.score_by_spread(priced.where(F.isnotnull("last_close")))
 
 
-def direction_scores(inputs: Inputs, bars: DataFrame) -> DataFrame:
+def direction_scores(inputs: Inputs, attempts: DataFrame, bars: DataFrame) -> DataFrame:
     listed = materialize(listed_tickers(read_universe(inputs, DIRECTION.default_tickers)))
-    history = route_sources(listed, inputs.read("korean_bars"), partial(restrict_to_universe, bars))
-    ensembles = logged_ensembles(inputs, DIRECTION)
+    korean = partial(reduce_for_tickers, inputs.read("korean_bars"), reduction=clean_korean_bars, key="symbol")
+    history = route_sources(listed, korean, partial(restrict_to_universe, bars))
+    ensembles = logged_ensembles(attempts, DIRECTION)
     return forecasts.score_by_probability(with_class_means(ensembles, history))
 
 
-def pullback_scores(inputs: Inputs, bars: DataFrame) -> DataFrame:
+def pullback_scores(inputs: Inputs, attempts: DataFrame, bars: DataFrame) -> DataFrame:
     states = with_distance_from_high(bars).withColumnRenamed("close_px", "last_close")
-    ensembles = logged_ensembles(inputs, PULLBACKS)
+    ensembles = logged_ensembles(attempts, PULLBACKS)
     priced = asof_join(ensembles, states, "as_of", ["last_close", "in_pullback"])
-    dates = _runs(inputs, PULLBACKS).select("as_of").distinct()
+    dates = _runs(inputs, [PULLBACKS]).select("as_of").distinct()
     regimes = market_regimes(read_market(inputs), dates)
     with_trend = attach_regime(priced.where(F.isnotnull("last_close")), regimes, on=["as_of"])
     return forecasts.score_by_rules(with_trend)
@@ -77,11 +84,15 @@ def pullback_scores(inputs: Inputs, bars: DataFrame) -> DataFrame:
 
 def run_records(inputs: Inputs) -> DataFrame:
     """Each run's published strings by symbol. Of tickers sharing one, the last logged wins."""
-    bars = materialize(logged_bars(inputs, *BAR_VALUES))
+    attempts, bars = run_together(
+        inputs.spark,
+        lambda: materialize(logged_attempts(inputs, JOBS)),
+        lambda: materialize(logged_bars(inputs, *BAR_VALUES)),
+    )
     columns = ["run_id", *RUN_KEY, "started_at", "ticker", "last_output_id"]
     columns += ["predicted_return", "predicted_price", "score"]
     versions = (return_scores, direction_scores, pullback_scores)
-    parts = run_together(inputs.spark, *(partial(score, inputs, bars) for score in versions))
+    parts = run_together(inputs.spark, *(partial(score, inputs, attempts, bars) for score in versions))
     scores = reduce(DataFrame.union, (part.select(*columns) for part in parts))
     winners = forecasts.dedupe_symbols(scores, "last_output_id", within=["run_id"])
     return forecasts.with_display_strings(winners)
@@ -118,6 +129,6 @@ def publish_run_payloads(inputs: Inputs, path: str) -> DataFrame:
     return read_payloads(inputs.spark, path, "job_version string, as_of date, run_id bigint")
 
 
-def _runs(inputs: Inputs, job: ForecastJob) -> DataFrame:
-    runs = inputs.read("job_runs").where(F.col("job_version") == job.version)
+def _runs(inputs: Inputs, jobs: Sequence[ForecastJob]) -> DataFrame:
+    runs = inputs.read("job_runs").where(F.col("job_version").isin([job.version for job in jobs]))
     return runs.withColumn("as_of", run_date("started_at"))

@@ -1,74 +1,130 @@
 """The clean inputs of one run date."""
 
 import datetime as dt
-import threading
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcast.functions.dates import Lookback
-from barcast.operators.screens import restrict_to_universe
-from barcast.plans.loads import CLEANINGS
-from barcast.runtime import materialize, run_together
+from barcast.functions.tickers import to_symbol
+from barcast.functions.timeline import BY_TICKER
+from barcast.operators import market
+from barcast.operators.screens import fits_broadcast, reduce_for_tickers, restrict_to_universe
+from barcast.runtime import materialize, run_together, spread_by
 from barcast.sources.indices import read_market
-from barcast.sources.prices import BAR_KEY, BAR_VALUES, recent_bars
+from barcast.sources.korean import KOREAN_LOOKBACK, checked_korean_rows, clean_korean_bars
+from barcast.sources.outages import load_if_readable
+from barcast.sources.prices import BAR_KEY, checked_rows, clean_bars, recent_bars
 from barcast.sources.tables import Inputs
-from barcast.sources.universe import listed_tickers, read_universe
+from barcast.sources.universe import listed_tickers, parse_universe, read_lists
 
 
 class RunData:
-    """Reads a source only when a job asks for it, so that a broken one affects no other job."""
+    """Reads a source only when a job asks for it."""
+
+    # What tells one series of bars from another.
+    timeline = BY_TICKER
+    # The bar sources that turned out to be unreadable.
+    outages: Collection[str] = ()
 
     def __init__(self, inputs: Inputs, as_of: dt.date):
         self.inputs = inputs
         self.as_of = as_of
 
+    @cached_property
+    def lists(self) -> DataFrame:
+        return read_lists(self.inputs)
+
+    @cached_property
+    def closes(self) -> DataFrame:
+        return read_market(self.inputs)
+
     def listed(self, defaults: Sequence[str]) -> DataFrame:
-        return listed_tickers(read_universe(self.inputs, defaults))
+        return listed_tickers(parse_universe(self.lists, defaults))
 
     def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
         if stored := self.inputs.stored_bars:
             bars = stored.read(self.inputs.spark, self.as_of, lookback)
             return restrict_to_universe(bars, tickers).select(*BAR_KEY, *values)
-        return recent_bars(self.inputs.read("price_bars"), self.as_of, lookback, values, tickers)
+        return recent_bars(self._feed("price_bars"), self.as_of, lookback, values, tickers)
 
-    @cached_property
-    def closes(self) -> DataFrame:
-        return read_market(self.inputs)
+    def korean_bars(self, symbols: DataFrame) -> DataFrame:
+        bars = reduce_for_tickers(self._feed("korean_bars"), symbols, clean_korean_bars, "symbol")
+        return bars.where(KOREAN_LOOKBACK.covers("bar_date", self.as_of))
+
+    def in_series(self, bars: DataFrame, listed: DataFrame) -> DataFrame:
+        """The ``listed`` tickers' bars, partitioned for the windows of ``timeline``."""
+        return spread_by(bars, "ticker")
+
+    def has_market(self, lookback: Lookback) -> bool:
+        return not self.closes.where(lookback.covers("bar_date", self.as_of)).isEmpty()
+
+    def join_market(self, bars: DataFrame, lookback: Lookback) -> DataFrame:
+        return market.join_market(bars, self.closes, self.as_of, lookback)
 
-    def quarantine(self, sources: Sequence[str]) -> dict[str, DataFrame]:
-        """The invalid rows of each raw source in use. Stored bars were checked when they were loaded."""
-        unused = ["price_bars"] if self.inputs.stored_bars else []
-        return {source: self._invalid_rows(source) for source in sources if source not in unused}
+    def attach_regime(self, tickers: DataFrame) -> DataFrame:
+        return market.attach_regime(tickers, market.market_regime(self.closes, self.as_of))
 
-    def _invalid_rows(self, source: str) -> DataFrame:
-        return CLEANINGS[source].invalid(self.inputs.read(source))
+    def _feed(self, source: str) -> DataFrame:
+        return self.inputs.read(source)
 
 
 class SharedRunData(RunData):
-    """For several jobs: the price feed, by far the largest input, is checked and cleaned once.
+    """Scans each source once, for all the jobs of a run and for the quarantine.
 
-    ``lookback`` and ``defaults`` must cover those of all the jobs.
+    That pass keeps a bar source's invalid rows, and the valid ones of listed tickers within the
+    lookback. ``lookback`` and ``defaults`` must cover those of all the jobs.
     """
 
-    def __init__(self, inputs: Inputs, as_of: dt.date, lookback: Lookback, defaults: Sequence[str]):
+    def __init__(
+        self,
+        inputs: Inputs,
+        as_of: dt.date,
+        lookback: Lookback,
+        defaults: Sequence[str],
+        sources: Collection[str],
+    ):
         super().__init__(inputs, as_of)
-        load_bars = partial(super().world_bars, lookback, BAR_VALUES)
-        self._bars, self.closes = run_together(
-            inputs.spark,
-            lambda: materialize(load_bars(materialize(self.listed(defaults)))),
-            lambda: read_market(inputs),
+        tickers, _ = run_together(
+            inputs.spark, lambda: materialize(self.listed(defaults)), lambda: self.closes
         )
-        self._invalid: dict[str, DataFrame] = {}
-        self._lock = threading.Lock()
+        # Stored bars were checked when they were loaded.
+        raw = [source for source in sources if source != "price_bars" or not inputs.stored_bars]
+        sifts = (partial(self._sift, source, lookback, tickers) for source in raw)
+        sifted = dict(zip(raw, run_together(inputs.spark, *sifts)))
+        self.outages = [source for source in raw if sifted[source] is None]
+        self._sifted = {source: sifted[source] for source in raw if source not in self.outages}
+        self._bars = None if inputs.stored_bars else materialize(clean_bars(self._feed("price_bars")))
 
     def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
+        if self._bars is None:
+            return super().world_bars(lookback, values, tickers)
         recent = self._bars.where(lookback.covers("bar_date", self.as_of))
         return restrict_to_universe(recent, tickers).select(*BAR_KEY, *values)
 
-    def _invalid_rows(self, source: str) -> DataFrame:
-        with self._lock:
-            if source not in self._invalid:
-                self._invalid[source] = materialize(super()._invalid_rows(source))
-            return self._invalid[source]
+    def invalid_rows(self) -> dict[str, DataFrame]:
+        """Those of each raw bar source that could be read, with their reason."""
+        return {source: rows.where(F.isnotnull("reason")) for source, rows in self._sifted.items()}
+
+    def _feed(self, source: str) -> DataFrame:
+        return self._sifted[source] if source in self._sifted else self.inputs.no_rows(source)
+
+    def _sift(self, source: str, lookback: Lookback, tickers: DataFrame) -> DataFrame | None:
+        check, period, name = {
+            "price_bars": (checked_rows, lookback, F.col("ticker")),
+            "korean_bars": (checked_korean_rows, KOREAN_LOOKBACK, to_symbol("ticker").alias("symbol")),
+        }[source]
+        names = tickers.select(name).distinct()
+
+        def needed(feed: DataFrame) -> DataFrame:
+            rows = check(feed)
+            marked = rows.withColumn("is_listed", F.lit(True))
+            if fits_broadcast(tickers, "ticker"):
+                flags = F.broadcast(names.withColumn("is_listed", F.lit(True)))
+                marked = rows.join(flags, names.columns, "left")
+            wanted = F.col("is_listed") & period.covers("bar_date", self.as_of)
+            return marked.where(wanted | F.isnotnull("reason")).select(*rows.columns)
+
+        return load_if_readable(self.inputs, source, needed)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barcast.queries import (
     features,
     forecasts,
+    history,
     indicators,
     loads,
     logged_runs,
@@ -26,7 +27,7 @@ def all_queries() -> dict[str, Query]:
     batch = (loads, indicators, market, screens, features, models, forecasts, logged_runs, reports)
     return {
         name: function
-        for module in (*batch, streams)
+        for module in (*batch, history, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

@@ -30,7 +30,7 @@ def universe_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_universe(Inputs(spark, data_dir))
 
 
-def universe_sql(defaults: str) -> str:
+def universe_sql(defaults: str, lists: str = "ticker_lists") -> str:
     return f"""
     WITH checked AS (
         SELECT list_id, body, CASE
@@ -38,7 +38,7 @@ def universe_sql(defaults: str) -> str:
             WHEN json_type(body) <> 'ARRAY' THEN true
             ELSE len(list_filter(json_type(body, '$[*]'), lambda kind: kind <> 'VARCHAR')) > 0
         END AS is_default
-        FROM ticker_lists
+        FROM {lists}
     ), lists AS (
         SELECT *, CASE WHEN is_default THEN {defaults} ELSE body ->> '$[*]' END AS entries
         FROM checked
@@ -197,7 +197,7 @@ WITH objects AS (
 )
 SELECT *, record ->> 'pred' AS pred, record ->> 'expected_return' AS expected_return,
     record ->> 'confidence' AS confidence
-FROM records
+FROM (FROM records QUALIFY key_no = max(key_no) OVER (PARTITION BY upload_id, symbol))
 QUALIFY bool_and(
     json_type(record, ['$.pred', '$.expected_return', '$.confidence'])
         IS NOT DISTINCT FROM ['VARCHAR', 'VARCHAR', 'VARCHAR']
@@ -216,7 +216,7 @@ SELECT job_version, (received_at + INTERVAL 9 HOUR)::DATE AS as_of, symbol,
     {_number_sql("expected_return")} AS predicted_return, {_number_sql("confidence")} AS score
 FROM ({UPLOAD_RECORDS_SQL})
 QUALIFY row_number() OVER (
-    PARTITION BY job_version, as_of, symbol ORDER BY received_at DESC, upload_id DESC, key_no DESC
+    PARTITION BY job_version, as_of, symbol ORDER BY received_at DESC, upload_id DESC
 ) = 1
 """
 

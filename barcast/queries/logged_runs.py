@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.functions.display import DISPLAY_FIELDS
 from barcast.plans import logged_runs
+from barcast.plans.jobs import DIRECTION, PULLBACKS, RETURNS
 from barcast.queries.indicators import DISTANCE_FROM_HIGH_SQL, indicators_sql
 from barcast.queries.loads import BARS_SQL, MARKET_OF_TICKER, UPLOADS_LOAD_SQL, routed_bars_sql
 from barcast.queries.market import regimes_sql
@@ -38,7 +39,8 @@ def _ensembles_sql(version: str, members: int) -> str:
 def ensemble_return_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every v1 run's five member returns as a projected price and a confidence from their spread."""
     inputs = Inputs(spark, data_dir)
-    scores = logged_runs.return_scores(inputs, logged_runs.logged_bars(inputs, "close_px"))
+    attempts = logged_runs.logged_attempts(inputs, [RETURNS])
+    scores = logged_runs.return_scores(inputs, attempts, logged_runs.logged_bars(inputs, "close_px"))
     return scores.select(*_PRICED, "spread", *_FORECAST)
 
 
@@ -54,7 +56,8 @@ ASOF JOIN ({BARS_SQL}) AS bars ON logged.ticker = bars.ticker AND as_of >= bar_d
 def ensemble_direction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every v2 run's three probabilities as a direction, a confidence and an expected return."""
     inputs = Inputs(spark, data_dir)
-    scores = logged_runs.direction_scores(inputs, logged_runs.logged_bars(inputs, *BAR_VALUES))
+    attempts = logged_runs.logged_attempts(inputs, [DIRECTION])
+    scores = logged_runs.direction_scores(inputs, attempts, logged_runs.logged_bars(inputs, *BAR_VALUES))
     return scores.select(*_PRICED, "prob_up", "direction", *_FORECAST)
 
 
@@ -80,7 +83,8 @@ FROM ({_ensembles_sql("v2", 3)}) JOIN class_means USING (ticker, as_of)
 def pullback_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every v3 run's return, scored by the pullback and the market trend of the run's date."""
     inputs = Inputs(spark, data_dir)
-    scores = logged_runs.pullback_scores(inputs, logged_runs.logged_bars(inputs, "close_px"))
+    attempts = logged_runs.logged_attempts(inputs, [PULLBACKS])
+    scores = logged_runs.pullback_scores(inputs, attempts, logged_runs.logged_bars(inputs, "close_px"))
     return scores.select(*_PRICED, "in_pullback", "trend_ok", *_FORECAST)
 
 

@@ -13,8 +13,8 @@ from barcast.runtime import materialize
 from barcast.sources.prices import clean_bars
 
 
-def with_outcomes(forecasts: DataFrame, feed: DataFrame) -> DataFrame:
-    """Add next_date, actual_return and hit, from the feed's bars on either side of each as_of.
+def with_outcomes(forecasts: DataFrame, feed: DataFrame, start: str = "as_of") -> DataFrame:
+    """Add next_date, actual_return and hit, from the feed's last bar up to ``start`` and the one after.
 
     The direction job is measured from open to close, the others from close to close. A forecast hits
     if it and the outcome are both above zero, or neither is. All three are null without both bars.
@@ -26,7 +26,7 @@ def with_outcomes(forecasts: DataFrame, feed: DataFrame) -> DataFrame:
     )
     hit = (F.col("predicted_return") > 0) == (actual > 0)
     return (
-        asof_join(forecasts, labelled, "as_of", ["next_date", "intraday_return", "target_return"])
+        asof_join(forecasts, labelled, start, ["next_date", "intraday_return", "target_return"])
         .withColumns({"actual_return": actual, "hit": hit})
         .drop("intraday_return", "target_return")
     )

@@ -1,7 +1,7 @@
 """The folder that the forecast jobs publish to."""
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
@@ -44,7 +44,7 @@ def write_forecasts(forecasts: DataFrame, path: str) -> None:
 
 @dataclass(frozen=True)
 class Outputs:
-    """The tables forecasts, payloads, rejects, models and quarantine/<source>.
+    """The tables forecasts, payloads, rejects, models, empty_reruns and quarantine/<source>.
 
     All are partitioned by version and date, so different runs never write to the same place.
     """
@@ -73,33 +73,58 @@ class Outputs:
             return None
         return RunStatus(text) if text in set(RunStatus) else RunStatus.WRITING
 
+    def has_forecasts(self, version: str, as_of: dt.date) -> bool:
+        return files.exists(self.spark, self.partition("forecasts", version, as_of))
+
+    def quarantine(self, source: str, version: str, as_of: dt.date, invalid_rows: DataFrame) -> None:
+        """File under one run those of a source's invalid rows that no other run has filed."""
+        table = f"quarantine/{source}"
+        filed = read_table(self.spark, f"{self.folder}/{table}", "row_id bigint, job_version string, as_of date")
+        elsewhere = filed.where((F.col("job_version") != version) | (F.col("as_of") != as_of))
+        self.replace(table, version, as_of, invalid_rows.join(elsewhere, "row_id", "left_anti"))
+
     def publish(
         self,
         version: str,
         as_of: dt.date,
         forecasts: DataFrame,
         rejects: DataFrame,
-        invalid_rows: Mapping[str, DataFrame],
+        *other_writes: Callable[[], object],
     ) -> RunStatus:
-        """Replace a run's results. Without forecasts, earlier ones of that date stay in place.
+        """Replace a run's results. A run without forecasts leaves an earlier one of that date whole,
+        and files its rejects under empty_reruns.
 
         The status says 'writing' until all tables agree, so a restart knows to write them again.
         """
-        run = {"job_version": F.lit(version), "as_of": F.lit(as_of)}
-        tagged = forecasts.withColumns(run).to(StructType.fromDDL(FORECAST_SCHEMA))
-        reports = {"rejects": rejects} | {f"quarantine/{name}": rows for name, rows in invalid_rows.items()}
-        marker = self.partition("status", version, as_of)
-        files.write_text(self.spark, marker, RunStatus.WRITING)
-        is_empty, *_ = run_together(
+        if self.has_forecasts(version, as_of) and forecasts.isEmpty():
+            self.replace("empty_reruns", version, as_of, rejects)
+            return RunStatus.EMPTY
+        write_rejects = partial(self.replace, "rejects", version, as_of, rejects)
+        self._write(version, [as_of], forecasts.withColumn("as_of", F.lit(as_of)), write_rejects, *other_writes)
+        return self.status(version, as_of)
+
+    def publish_dates(
+        self, version: str, dates: Sequence[dt.date], forecasts: DataFrame, rejects: DataFrame
+    ) -> None:
+        """Write the results of several unfinished runs at once. Both tables carry their as_of."""
+        tagged = rejects.withColumn("job_version", F.lit(version)).to(StructType.fromDDL(REJECT_SCHEMA))
+        self._write(version, dates, forecasts, partial(write_forecasts, tagged, f"{self.folder}/rejects"))
+
+    def _write(
+        self, version: str, dates: Sequence[dt.date], forecasts: DataFrame, *other_writes: Callable[[], object]
+    ) -> None:
+        tagged = forecasts.withColumn("job_version", F.lit(version)).to(StructType.fromDDL(FORECAST_SCHEMA))
+        for as_of in dates:
+            files.write_text(self.spark, self.partition("status", version, as_of), RunStatus.WRITING)
+        run_together(
             self.spark,
-            forecasts.isEmpty,
             partial(write_forecasts, tagged, f"{self.folder}/forecasts"),
             partial(write_payloads, tagged, f"{self.folder}/payloads", RUN_KEY),
-            *(partial(self.replace, table, version, as_of, rows) for table, rows in reports.items()),
+            *other_writes,
         )
-        status = RunStatus.EMPTY if is_empty else RunStatus.PUBLISHED
-        files.write_text(self.spark, marker, status)
-        return status
+        for as_of in dates:
+            status = RunStatus.PUBLISHED if self.has_forecasts(version, as_of) else RunStatus.EMPTY
+            files.write_text(self.spark, self.partition("status", version, as_of), status)
 
 
 def _partition_name(table: str, version: str, as_of: dt.date) -> str:

@@ -1,47 +1,27 @@
 """Closes of the market series. The source is optional: the jobs go on without it."""
 
-import logging
-from dataclasses import replace
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import is_price
 from barcast.operators.latest import latest
 from barcast.operators.market import MARKET_SERIES
-from barcast.runtime import materialize
+from barcast.sources.outages import load_if_readable
 from barcast.sources.tables import FETCH_ORDER, Inputs
 
-log = logging.getLogger(__name__)
+
+def valid_closes(feed: DataFrame) -> DataFrame:
+    """Every usable version of a close of the series that the jobs know."""
+    return feed.where(F.col("series").isin(*MARKET_SERIES) & F.isnotnull("bar_date") & is_price("close_px"))
 
 
 def clean_closes(feed: DataFrame) -> DataFrame:
     """The last fetched valid close per series and date."""
-    valid = F.col("series").isin(*MARKET_SERIES) & F.isnotnull("bar_date") & is_price("close_px")
-    closes = latest(feed.where(valid), ["series", "bar_date"], FETCH_ORDER)
+    closes = latest(valid_closes(feed), ["series", "bar_date"], FETCH_ORDER)
     return closes.select("series", "bar_date", "close_px")
 
 
 def read_market(inputs: Inputs) -> DataFrame:
-    """The clean closes, or no rows at all if the source is missing or any of it is unreadable.
-
-    The source is read at once, so that a damaged file shows here and not in the middle of a job.
-    Other failures, such as a cancelled job, are not the source's fault and are raised.
-    """
-    try:
-        feed = inputs.read("index_closes")
-    except (PySparkException, Py4JJavaError) as error:
-        return _without_market(inputs, error)
-    try:
-        return materialize(clean_closes(feed))
-    except (PySparkException, Py4JJavaError) as error:
-        if "FAILED_READ_FILE" not in str(error):
-            raise
-        return _without_market(inputs, error)
-
-
-def _without_market(inputs: Inputs, error: Exception) -> DataFrame:
-    log.warning("Going on without market data: %s", error)
-    return clean_closes(replace(inputs, paths={"index_closes": None}).read("index_closes"))
+    """The clean closes, or no rows at all if the source is missing or any of it is unreadable."""
+    closes = load_if_readable(inputs, "index_closes", clean_closes)
+    return closes or clean_closes(inputs.no_rows("index_closes"))

@@ -8,42 +8,48 @@ from pyspark.sql import functions as F
 from barcast.functions.dates import Lookback, parse_iso_date
 from barcast.functions.tickers import is_korean, to_symbol
 from barcast.operators.latest import latest
-from barcast.operators.screens import reduce_for_tickers
-from barcast.sources.prices import BAR_KEY, BAR_VALUES, value_checks
+from barcast.sources.prices import BAR_KEY, value_checks
 from barcast.sources.tables import FETCH_ORDER
-from barcast.sources.validation import Checks, failing_rows, passes
+from barcast.sources.validation import Checks, failing_rows, passes, with_reason
 
 KOREAN_LOOKBACK = Lookback(days=400)
+# From a table of tickers and their symbols to the bars that one source has of them.
+BarLookup = Callable[[DataFrame], DataFrame]
 
 
-def clean_korean_bars(feed: DataFrame) -> DataFrame:
-    """The last fetched valid version per symbol and date. Halted days, with open 0, are invalid."""
-    key = ["symbol", "bar_date"]
-    versions = _with_bar_date(feed).where(passes(_checks())).select(*key, *BAR_VALUES, *FETCH_ORDER)
+def valid_korean_rows(feed: DataFrame) -> DataFrame:
+    """Every valid version of every bar. Halted days, with open 0, are invalid."""
     prices = [F.col(name).cast("double") for name in ("open_px", "close_px")]
-    return latest(versions, key, FETCH_ORDER).select(*key, *prices, "volume")
+    valid = _with_bar_date(feed).where(passes(_checks()))
+    return valid.select("symbol", "bar_date", *prices, "volume", *FETCH_ORDER)
+
+
+def clean_korean_bars(feed: DataFrame) -> DataFrame:
+    """The last fetched valid version per symbol and date."""
+    return latest(valid_korean_rows(feed), ["symbol", "bar_date"], FETCH_ORDER).drop(*FETCH_ORDER)
+
+
+def checked_korean_rows(feed: DataFrame) -> DataFrame:
+    return with_reason(_with_bar_date(feed), _checks())
 
 
 def invalid_korean_rows(feed: DataFrame) -> DataFrame:
     return failing_rows(_with_bar_date(feed), _checks())
 
 
-def route_sources(
-    tickers: DataFrame, korean_feed: DataFrame, world_bars: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The bars of distinct ``tickers``: Korean symbols' from their source, others' from the feed.
+def route_sources(tickers: DataFrame, korean_bars: BarLookup, world_bars: BarLookup) -> DataFrame:
+    """The bars of ``tickers``: Korean symbols' from their source, others' from the feed.
 
-    ``world_bars`` gives the feed's bars of the tickers passed to it. There is no fallback: a Korean
-    symbol that its source lacks has no bars.
+    There is no fallback: a Korean symbol that its source lacks has no bars.
     """
-    symbols = tickers.select("ticker", to_symbol("ticker").alias("symbol"))
+    symbols = tickers.select("ticker", to_symbol("ticker").alias("symbol")).distinct()
     codes = symbols.where(is_korean("symbol"))
-    korean = reduce_for_tickers(korean_feed, codes, clean_korean_bars, "symbol").join(codes, "symbol")
+    korean = korean_bars(codes).join(codes, "symbol")
     world = world_bars(symbols.where(~is_korean("symbol")))
 
     def common_columns(bars: DataFrame, source: str) -> DataFrame:
         origin = [to_symbol("ticker").alias("symbol"), F.lit(source).alias("bar_source")]
-        return bars.select(*BAR_KEY, *origin, *BAR_VALUES)
+        return bars.select(*BAR_KEY, *origin, *world.drop(*BAR_KEY).columns)
 
     return common_columns(korean, "korean").unionByName(common_columns(world, "world"))
 

@@ -1,35 +1,37 @@
 """Watch lists: the JSON arrays that name the tickers to forecast."""
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.json_text import parse_strictly, string_or_null
 from barcast.functions.tickers import is_korean, market_of, to_symbol, to_ticker
+from barcast.sources.outages import load_if_readable
 from barcast.sources.tables import Inputs
 
-log = logging.getLogger(__name__)
-
 # The tickers that stand in for a failed list: in general, and in the direction job.
 DEFAULT_TICKERS = ("005930.KS", "000660.KS", "AAPL", "TSLA")
 KOREAN_DEFAULT_TICKERS = ("005930.KS", "000660.KS", "035420.KS", "068270.KS")
+# Of several answers for a list, the last in this order counts.
+ANSWER_ORDER = ("fetched_at", "fetch_id")
+
+
+def read_lists(inputs: Inputs) -> DataFrame:
+    """The watch lists. A source that is missing, without files or damaged counts as one failed list."""
+    lists = load_if_readable(inputs, "ticker_lists")
+    return lists or inputs.spark.sql("SELECT 0L AS list_id, CAST(NULL AS string) AS body")
 
 
 def read_universe(inputs: Inputs, defaults: Sequence[str] = DEFAULT_TICKERS) -> DataFrame:
-    """The entries of all watch lists. A missing source counts as one failed list."""
-    try:
-        lists = inputs.read("ticker_lists")
-    except AnalysisException as error:
-        log.warning("Going on with the default tickers: %s", error)
-        lists = inputs.spark.sql("SELECT 0L AS list_id, CAST(NULL AS string) AS body")
-    return parse_universe(lists, defaults)
+    """The entries of all watch lists."""
+    return parse_universe(read_lists(inputs), defaults)
 
 
-def parse_universe(lists: DataFrame, defaults: Sequence[str] = DEFAULT_TICKERS) -> DataFrame:
-    """One row per list and entry: list_id, pos, ticker, symbol and is_default.
+def parse_universe(
+    lists: DataFrame, defaults: Sequence[str] = DEFAULT_TICKERS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per list and entry: the columns to ``carry``, list_id, pos, ticker, symbol and is_default.
 
     A list that is not a JSON array of strings has failed, and ``defaults`` take its place. An empty
     array has not failed. Entries are neither trimmed nor case-folded, and repeats stay.
@@ -38,21 +40,22 @@ def parse_universe(lists: DataFrame, defaults: Sequence[str] = DEFAULT_TICKERS)
     failed = entries.isNull() | F.exists(entries, F.isnull)
     parsed = F.transform(parse_strictly("body", "array<variant>"), string_or_null)
     return (
-        lists.select("list_id", parsed.alias("entries"))
+        lists.select(*carry, "list_id", parsed.alias("entries"))
         .withColumn("is_default", failed)
         .select(
+            *carry,
             "list_id",
             "is_default",
             F.posexplode(F.when(~F.col("is_default"), entries).otherwise(F.lit(list(defaults)))),
         )
         .withColumn("ticker", to_ticker("col"))
-        .select("list_id", "pos", "ticker", to_symbol("ticker").alias("symbol"), "is_default")
+        .select(*carry, "list_id", "pos", "ticker", to_symbol("ticker").alias("symbol"), "is_default")
     )
 
 
-def listed_tickers(universe: DataFrame) -> DataFrame:
+def listed_tickers(universe: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each ticker once, with its number of entries and listed_at, the place of the last."""
-    return universe.groupBy("ticker").agg(
+    return universe.groupBy(*within, "ticker").agg(
         F.max(F.struct("list_id", "pos")).alias("listed_at"), F.count("*").alias("entries")
     )
 

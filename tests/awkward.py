@@ -38,6 +38,7 @@ def write_awkward_inputs(folder: Path) -> str:
         "member_outputs": _member_outputs(runs),
         "stored_models": _stored_models(),
         "past_uploads": _past_uploads(),
+        "ticker_list_history": _list_answers(),
     }
     for rows in repeatable.values():
         rows.extend(rows[::9])
@@ -195,6 +196,25 @@ def _ticker_lists() -> list[dict]:
     return [{"list_id": next_id(), "body": body} for body in bodies]
 
 
+def _list_answers() -> list[dict]:
+    start = dt.datetime(2026, 6, 24, 9)
+    answers = [
+        (1, dt.datetime(2025, 1, 1), '["AAA", "000100", "HALT", "AAA"]'),
+        (1, dt.datetime(2025, 1, 1, 5), '["AAA", "000100.KS", "HALT", "GONE"]'),
+        (2, dt.datetime(2025, 6, 1), '["AAA", "FLAT"]'),
+        # FLAT moves to another list at the same instant, where an answer is outranked.
+        (2, at(CLOCK_CHANGE, 2.5), "[]"),
+        (3, at(CLOCK_CHANGE, 2.5), '["NEVER"]'),
+        (3, at(CLOCK_CHANGE, 2.5), '["FLAT", "AAA.KS", "LATE", "CALM", "SHORT", "POLL"]'),
+        (1, dt.datetime(2026, 6, 1), '["cut'),
+        (1, dt.datetime(2026, 6, 1, 3), '["AAA", "000100", "HALT"]'),
+        # In the second in which a job starts, and in the next.
+        (4, start, '["FIFTY"]'),
+        (4, start + dt.timedelta(seconds=1), None),
+    ]
+    return [dict(zip(("list_id", "fetched_at", "body"), answer), fetch_id=next_id()) for answer in answers]
+
+
 def _job_runs() -> list[dict]:
     starts = [
         dt.datetime(2024, 2, 29, 1),
@@ -272,6 +292,8 @@ def _past_uploads() -> list[dict]:
         *(None, "", "{}", "null", good[:-1], good + "x", f"[{good}]", good.replace('"', "'")),
         *(payload(("X", record()), ("Y", bad)) for bad in (record(1.5), record(None), "{}", "null")),
         payload(("X", json.dumps(record()))),
+        payload(("MENDED", "{}"), ("Z", record()), ("MENDED", record())),
+        payload(("SPOILT", record()), ("SPOILT", "{}")),
     ]
     sendings = [("v1", 14.99), ("v1", 15), ("v2", 9), ("v3", 9), ("v3", 200), ("", 9), ("a/b=c", 9)]
     return [

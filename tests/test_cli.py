@@ -4,6 +4,7 @@ import shutil
 import pytest
 
 from barcast.cli import main
+from barcast.plans.loads import BarTable
 from barcast.queries import RUN_TIME, loads, streams
 from barcast.sinks.outputs import Outputs
 from barcast.sources.tables import Inputs
@@ -62,6 +63,16 @@ def test_a_list_file_fails_like_any_other_list(spark, tmp_path, body, entries):
     assert read_universe(inputs).count() == entries
 
 
+def test_a_vendors_table_is_merged_under_the_exchanges_dates(spark, tmp_path):
+    lines = ["Code,Time,Open,Close,Volume", "007,2026-03-03T15:00Z,1,2,3", "007,2026-03-04T06:00Z,1,4,5"]
+    (tmp_path / "vendor.csv").write_text("\n".join(lines))
+    names = ["ticker=Code", "bar_ts=Time", "open_px=Open", "close_px=Close", "volume=Volume"]
+    options = ["--format=csv", "--zone=Asia/Seoul", *(f"--column={name}" for name in names)]
+    main(["merge-vendor", f"--input={tmp_path}/vendor.csv", f"--output={tmp_path}/bars", *options])
+    (bar,) = BarTable(spark, f"{tmp_path}/bars").read().collect()
+    assert (bar.ticker, str(bar.bar_date), bar.close_px, bar.outcome) == ("007", "2026-03-04", 4, "inserted")
+
+
 def test_query_writes_its_result(spark, run, awkward_dir):
     result = spark.read.parquet(run("query", "universe_symbols"))
     assert_matches_sql(result, loads.UNIVERSE_SYMBOLS_SQL, awkward_dir)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -10,18 +11,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.functions.display import DISPLAY_FIELDS
-from barcast.plans.backfill import run_backfill
 from barcast.plans.forecast import account_for_tickers, run_forecasts, run_stored_models
-from barcast.plans.jobs import PULLBACKS
-from barcast.plans.loads import load_table
-from barcast.queries import AS_OF, RUN_TIME, features, loads
+from barcast.plans.jobs import DIRECTION, PULLBACKS, RETURNS
+from barcast.plans.loads import UpsertedBars, load_table
+from barcast.queries import AS_OF, RUN_TIME, features, forecasts, loads
 from barcast.sinks import outputs as outputs_module
 from barcast.sinks.outputs import Outputs, RunStatus
 from barcast.sources.bar_folders import BarFolder
 from barcast.sources.tables import Inputs
-from tests.builders import at, price_history, price_row, random_walk, write_inputs
+from barcast.sources.universe import read_universe
+from barcast.streaming.prices import BarStream
+from tests.builders import write_inputs
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
-from tests.quick_jobs import QUICK_JOBS, QUICK_PULLBACKS, QUICK_RETURNS
+from tests.quick_jobs import QUICK_DIRECTION, QUICK_JOBS, QUICK_PULLBACKS, QUICK_RETURNS
 
 VERSIONS = ["v1", "v2", "v3"]
 
@@ -87,7 +89,7 @@ def test_nothing_happens_on_a_weekend_in_seoul(awkward, outputs, run, moment):
 
 
 def test_failures_spare_the_other_jobs_and_a_restart_finishes_the_rest(
-    awkward, outputs, published, tmp_path, monkeypatch
+    awkward, outputs, published, monkeypatch
 ):
     write_payloads = outputs_module.write_payloads
 
@@ -96,10 +98,10 @@ def test_failures_spare_the_other_jobs_and_a_restart_finishes_the_rest(
             raise OSError("stopped")
         write_payloads(forecasts, *arguments)
 
-    without_korean = replace(awkward, paths={"korean_bars": str(tmp_path / "missing")})
+    jobs = [QUICK_RETURNS, replace(QUICK_DIRECTION, features=("no_such_column",)), QUICK_PULLBACKS]
     with monkeypatch.context() as patch, pytest.raises(ExceptionGroup, match="v2, v3 failed"):
         patch.setattr(outputs_module, "write_payloads", stop_while_publishing_v3)
-        run_forecasts(without_korean, outputs, RUN_TIME, QUICK_JOBS, resume=True)
+        run_forecasts(awkward, outputs, RUN_TIME, jobs, resume=True)
     statuses = [outputs.status(version, AS_OF) for version in VERSIONS]
     assert statuses == [RunStatus.PUBLISHED, None, RunStatus.WRITING]
 
@@ -129,16 +131,105 @@ def test_a_job_alone_publishes_the_same_and_replaces_its_own_date(awkward, outpu
     assert_same_rows(outputs.forecasts(), published.forecasts(), rtol=0, atol=0)
 
 
-def test_default_tickers_without_bars_publish_nothing(awkward, outputs, published, tmp_path):
+def test_an_empty_rerun_leaves_the_published_run_whole(spark, awkward, outputs, published, tmp_path):
     shutil.copytree(published.folder, outputs.folder)
-    earlier = data_files(outputs, "forecasts/*/*") | data_files(outputs, "payloads/*/*")
+    tables = ("forecasts", "payloads", "models", "rejects")
+    earlier = {table: data_files(outputs, f"{table}/*/*") for table in tables}
     without_lists = replace(awkward, paths={"ticker_lists": str(tmp_path / "missing")})
     assert run_forecasts(without_lists, outputs, RUN_TIME, [QUICK_RETURNS]) == {"v1": RunStatus.EMPTY}
-    assert data_files(outputs, "forecasts/*/*") | data_files(outputs, "payloads/*/*") == earlier
-    rejected = outputs.rejects().where("job_version = 'v1'").collect()
+    assert {table: data_files(outputs, f"{table}/*/*") for table in tables} == earlier
+    assert outputs.status("v1", AS_OF) is RunStatus.PUBLISHED
+    assert_same_rows(account_for_tickers(outputs, AS_OF), account_for_tickers(published, AS_OF))
+    rejected = spark.read.parquet(outputs.partition("empty_reruns", "v1", AS_OF)).collect()
     assert sorted(row.ticker for row in rejected) == ["000660.KS", "005930.KS", "AAPL", "TSLA"]
-    account = account_for_tickers(outputs, AS_OF, [QUICK_RETURNS])
-    assert account.collect() == [("v1", AS_OF, 4, 4, 0, 0, 0)]
+
+
+def broken(inputs: Inputs, source: str, how: str, folder: Path) -> Inputs:
+    """The inputs with one source missing, without files, or beside a file damaged for the test."""
+    path = folder / f"{how}-{source}"
+    if how != "missing":
+        path.mkdir()
+    if how == "damaged":
+        shutil.copy(inputs.path(source), path)
+        (path / "more.parquet").write_text("service unavailable")
+    return replace(inputs, paths={source: str(path)})
+
+
+@pytest.mark.parametrize("how", ["missing", "empty", "damaged"])
+def test_default_tickers_replace_an_unreadable_list_source(awkward, tmp_path, how):
+    entries = read_universe(broken(awkward, "ticker_lists", how, tmp_path)).collect()
+    assert [row.ticker for row in entries] == ["005930.KS", "000660.KS", "AAPL", "TSLA"]
+
+
+@pytest.mark.parametrize(
+    ("source", "how", "spared"),
+    [("korean_bars", "empty", "NOT symbol RLIKE '^[0-9]+$'"), ("price_bars", "damaged", "symbol = '000100'")],
+)
+def test_the_direction_job_publishes_what_its_other_source_has(
+    awkward, outputs, published, tmp_path, source, how, spared
+):
+    run_forecasts(broken(awkward, source, how, tmp_path), outputs, RUN_TIME, [QUICK_DIRECTION])
+    expected = published.forecasts().where(f"job_version = 'v2' AND {spared}")
+    assert not expected.isEmpty()
+    assert_same_rows(outputs.forecasts(), expected, rtol=0, atol=0)
+    stages = dict(outputs.rejects().select("ticker", "stage").collect())
+    assert stages["000100.KS" if source == "korean_bars" else "AAA"] == "source_failed"
+    assert stages["GONE" if source == "korean_bars" else "000200.KS"] == "no_bars"
+
+
+def test_the_outage_drill_and_the_daily_run_account_for_every_listed_ticker(spark, small_dir):
+    drill = forecasts.forecast_source_outages(spark, small_dir).collect()
+    accounts = {row.job_version: row for row in forecasts.daily_forecast_run(spark, small_dir).collect()}
+    skipped = run_sql(features.TICKER_REJECTS_SQL, small_dir).to_pylist()
+
+    def outcomes(outage: str, version: str) -> dict[str, str]:
+        return {row.ticker: row.outcome for row in drill if row[:2] == (outage, version)}
+
+    assert len({row[:3] for row in drill}) == len(drill) and len({row[:2] for row in drill}) == 7
+    assert all((row.score is not None) == (row.outcome == "published") for row in drill)
+    for job in (RETURNS, DIRECTION, PULLBACKS):
+        sql = loads.DIRECTION_UNIVERSE_SQL if job is DIRECTION else loads.UNIVERSE_LOAD_SQL
+        symbols = {row["ticker"]: row["symbol"] for row in run_sql(sql, small_dir).to_pylist()}
+        stages = {row["ticker"]: row["stage"] for row in skipped if row["job_version"] == job.version}
+        winners = len({symbols[ticker] for ticker in symbols.keys() - stages.keys()})
+        shadowed = len(symbols) - len(stages) - winners
+        assert accounts[job.version][1:] == (AS_OF, len(symbols), len(stages), 0, shadowed, winners)
+
+        assert outcomes("ticker_lists", job.version) == dict.fromkeys(job.default_tickers, "no_bars")
+        korean = {name for name in symbols if job is DIRECTION and re.fullmatch("[0-9]+", symbols[name])}
+        for source in job.bar_sources:
+            found = outcomes(source, job.version)
+            out = korean if source == "korean_bars" else symbols.keys() - korean
+            assert found.keys() == symbols.keys()
+            unsuccessful = {name: fate for name, fate in found.items() if fate not in ("published", "shadowed")}
+            assert unsuccessful == stages | dict.fromkeys(out, "source_failed")
+
+
+def test_a_run_scans_each_bar_source_once(spark, awkward, outputs, published, monkeypatch):
+    counters, read = {name: spark.sparkContext.accumulator(0) for name in DIRECTION.bar_sources}, Inputs.read
+
+    def counting_read(inputs: Inputs, table: str):
+        rows, counter = read(inputs, table), counters.get(table)
+
+        def count(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        return rows if counter is None else rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(Inputs, "read", counting_read)
+    run_forecasts(awkward, outputs, RUN_TIME, [QUICK_DIRECTION, QUICK_PULLBACKS])
+    assert {name: counters[name].value for name in counters} == {n: read(awkward, n).count() for n in counters}
+    filed = [spark.read.parquet(f"{own.folder}/quarantine/price_bars").count() for own in (outputs, published)]
+    assert filed[0] == filed[1] > 0
+
+
+def test_an_invalid_row_is_filed_by_one_run_only(spark, outputs):
+    for version, day, count in (("v1", 24, 3), ("v1", 24, 3), ("v3", 24, 3), ("v1", 25, 5)):
+        outputs.quarantine("price_bars", version, dt.date(2026, 6, day), spark.range(count).toDF("row_id"))
+    filed = spark.read.parquet(f"{outputs.folder}/quarantine/price_bars").collect()
+    assert sorted((row.row_id, row.as_of.day) for row in filed) == [(0, 24), (1, 24), (2, 24), (3, 25), (4, 25)]
 
 
 def test_jobs_go_on_when_the_market_source_is_unreadable(spark, awkward, outputs, published, tmp_path):
@@ -163,6 +254,20 @@ def test_loaded_bars_can_stand_in_for_the_feed(awkward, outputs, published, tmp_
     assert_same_rows(outputs.forecasts(), published.forecasts(), rtol=0, atol=0)
 
 
+def test_a_streams_bars_can_stand_in_for_the_feed(spark, awkward, outputs, published, tmp_path):
+    everything = BarStream(awkward, str(tmp_path / "stream")).replay(batches=2)
+    stored = UpsertedBars(str(tmp_path / "stream" / "bars"))
+    without_feed = replace(awkward, paths={"price_bars": str(tmp_path / "missing")}, stored_bars=stored)
+    run_forecasts(without_feed, outputs, RUN_TIME, [QUICK_DIRECTION])
+    assert_same_rows(outputs.forecasts(), published.forecasts().where("job_version = 'v2'"), rtol=0, atol=0)
+
+    def quarters(bars) -> set[str]:
+        return {re.search(r"quarter=(\d+)", path)[1] for path in bars.inputFiles()}
+
+    opened = quarters(stored.read(spark, AS_OF, DIRECTION.lookback))
+    assert opened == {"20252", "20253", "20254", "20261", "20262"} < quarters(everything)
+
+
 def test_written_models_can_be_scored_again_without_training(awkward, outputs, published):
     reusing = replace(awkward, paths={"stored_models": f"{published.folder}/models"})
     run_stored_models(reusing, outputs, RUN_TIME, QUICK_JOBS)
@@ -181,32 +286,3 @@ def test_tickers_without_a_usable_saved_model_are_rejected(awkward, outputs, tmp
     stages = dict(outputs.rejects().select("ticker", "stage").collect())
     others = set(run_sql(loads.UNIVERSE_LOAD_SQL, awkward.folder)["ticker"].to_pylist()) - {"AAA"}
     assert stages == dict.fromkeys(others, "no_model") | {"AAA.KS": "failed"}
-
-
-def test_a_backfill_sees_only_what_was_known_and_resumes(spark, outputs, tmp_path):
-    friday, monday = dt.date(2026, 6, 19), dt.date(2026, 6, 22)
-    feed = price_history("AAA", random_walk(90, 0))
-    correction = price_row("AAA", friday, 500.0, fetched_at=at(AS_OF))
-    starts = [at(friday, 1), at(friday, 9), at(friday, 30), at(monday, 1), at(AS_OF, 9)]
-    tables = {
-        "ticker_lists": [{"list_id": 1, "body": '["AAA"]'}],
-        "job_runs": [
-            {"run_id": number, "job_version": "v1", "started_at": start}
-            for number, start in enumerate(starts)
-        ],
-    }
-    today = Inputs(spark, write_inputs(tmp_path / "today", price_bars=[*feed, correction], **tables))
-    known = [row for row in feed if row["fetched_at"] <= starts[1]]
-    then = Inputs(spark, write_inputs(tmp_path / "then", price_bars=known, **tables))
-    live = Outputs(spark, str(tmp_path / "live"))
-    run_forecasts(then, live, starts[1], [QUICK_RETURNS])
-
-    run_backfill(today, outputs, friday, friday, [QUICK_RETURNS])
-    assert_same_rows(outputs.forecasts(), live.forecasts(), rtol=0, atol=0)
-    finished = data_files(outputs)
-    first, second = sorted(run_backfill(today, outputs, friday, monday, [QUICK_RETURNS]).collect())
-    assert finished < data_files(outputs)
-    assert [(row.run_id, row.last_date) for row in (first, second)] == [(1, friday), (3, friday)]
-    assert first.next_date == monday
-    assert first.actual_return == pytest.approx((feed[-5]["close_px"] / 500 - 1) * 100)
-    assert first.hit == (first.predicted_return <= 0)
