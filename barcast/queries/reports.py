@@ -170,18 +170,17 @@ def missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSING_BARS_SQL = f"""
 WITH sessions AS (
-    SELECT if(series = '^KS11', 'KR', 'US') AS exchange, bar_date AS session,
-        min(bar_date) OVER (PARTITION BY series) AS first_session,
-        max(bar_date) OVER (PARTITION BY series) AS last_session
+    SELECT if(series = '^KS11', 'KR', 'US') AS exchange, bar_date AS session
     FROM ({MARKET_LOAD_SQL}) WHERE series IN ('^KS11', '^GSPC')
 ), neighbours AS (
-    SELECT ticker, lag(bar_date) OVER (PARTITION BY ticker ORDER BY bar_date) AS previous_date, bar_date,
+    SELECT ticker, bar_date AS previous_date,
+        lead(bar_date) OVER (PARTITION BY ticker ORDER BY bar_date) AS next_date,
         if(ends_with(ticker, '.KQ'), 'KR', {MARKET_OF_TICKER}) AS exchange
-    FROM ({BARS_SQL}) QUALIFY bar_date - previous_date > 1
+    FROM ({BARS_SQL})
 )
-SELECT neighbours.*, count(*)::INT AS missed_sessions FROM neighbours JOIN sessions USING (exchange)
-WHERE previous_date < session AND session < bar_date
-    AND first_session <= previous_date AND bar_date <= last_session
+SELECT ticker, previous_date, next_date AS bar_date, exchange, count(*)::INT AS missed_sessions
+FROM neighbours JOIN sessions USING (exchange)
+WHERE previous_date < session AND session < coalesce(next_date, 'infinity')
 GROUP BY ALL
 """
 
@@ -214,19 +213,23 @@ def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUN_HEALTH_SQL = f"""
-SELECT *, tickers / lag(tickers) OVER (PARTITION BY job_version ORDER BY started_at, run_id)
-    AS share_of_previous
-FROM (
-    SELECT run_id, job_version, started_at, count(*) AS tickers,
-        count(*) FILTER (status = 'complete') AS complete, count(*) FILTER (status = 'waiting') AS waiting,
-        count(*) FILTER (status = 'failed') AS failed,
+WITH runs AS (
+    SELECT run_id, runs.job_version, started_at, as_of, isodow(as_of) <= 5 AS is_business_day,
+        count(ticker) AS tickers, count(*) FILTER (status = 'complete') AS complete,
+        count(*) FILTER (status = 'waiting') AS waiting, count(*) FILTER (status = 'failed') AS failed,
         date_sub('second', started_at, max(ended_at)) AS seconds
     FROM ({STREAM_ENSEMBLES_SQL}) JOIN (
-        SELECT run_id, ticker, started_at, max(produced_at) AS ended_at FROM ({LAST_ATTEMPTS_SQL})
+        SELECT run_id, ticker, max(produced_at) AS ended_at FROM ({LAST_ATTEMPTS_SQL})
         WHERE member_no BETWEEN 0 AND 4 GROUP BY ALL
-    ) USING (run_id, ticker)
-    GROUP BY run_id, job_version, started_at
+    ) USING (run_id, ticker) RIGHT JOIN ({RUNS_SQL}) AS runs USING (run_id)
+    GROUP BY run_id, runs.job_version, started_at, as_of
 )
+SELECT * EXCLUDE (as_of), if(is_business_day, tickers, nullif(tickers, 0)) / (
+    SELECT last(tickers ORDER BY started_at, run_id) FROM runs
+    WHERE job_version = this.job_version AND tickers > 0
+        AND (started_at, run_id) < (this.started_at, this.run_id)
+) AS share_of_previous
+FROM runs AS this WHERE as_of >= (SELECT min(as_of) FROM runs WHERE tickers > 0)
 """
 
 

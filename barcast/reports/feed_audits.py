@@ -9,7 +9,8 @@ from barcast.functions.numeric import percent_change
 from barcast.functions.tickers import KOREAN_SUFFIX, is_digits, market_of, to_symbol
 from barcast.functions.timeline import BY_TICKER, Timeline
 from barcast.operators.market import TREND_SERIES, market_wide
-from barcast.runtime import shuffle_partitions
+from barcast.operators.screens import fits_broadcast
+from barcast.runtime import materialize, shuffle_partitions
 from barcast.sources.prices import BAR_KEY, valid_rows
 from barcast.sources.tables import FETCH_ORDER
 
@@ -24,13 +25,17 @@ RANGES_PER_TASK = 8
 def revisions(feed: DataFrame) -> DataFrame:
     """How often and how far the close changed, for every bar that has several valid versions.
 
-    A much-polled bar may have more versions than one task should sort. All versions are therefore
-    cut into ranges of even size, summarized within each range, and the summaries joined up.
+    An aggregate in the map tasks finds those bars, and only their versions go on. A much-polled bar may
+    have more than one task should sort. They are therefore cut into ranges of even size, summarized
+    within each range, and the summaries joined up.
     """
     close = F.col("close_px")
+    versions = valid_rows(feed).select(*BAR_KEY, *FETCH_ORDER, close)
+    bars = versions.groupBy(*BAR_KEY).agg((F.min("row_id") < F.max("row_id")).alias("is_revised"))
+    revised = materialize(bars.where("is_revised").select(*BAR_KEY))
+    revised = F.broadcast(revised) if fits_broadcast(revised, "ticker") else revised
     single_versions = (
-        valid_rows(feed)
-        .select(*BAR_KEY, *FETCH_ORDER, close)
+        materialize(versions.join(revised, list(BAR_KEY), "left_semi"))
         .distinct()
         .repartitionByRange(RANGES_PER_TASK * shuffle_partitions(feed.sparkSession), *BAR_KEY, *FETCH_ORDER)
         .withColumns(
@@ -94,24 +99,30 @@ def reconcile_sources(korean_bars: DataFrame, world_bars: DataFrame) -> DataFram
 def missed_sessions(feed: DataFrame, closes: DataFrame) -> DataFrame:
     """Neighbouring bars of a ticker between which its exchange traded, and on how many dates.
 
-    Indicators and labels count bars, so they take such a gap for a single day. An exchange traded on
-    the dates on which its index has a close.
+    Indicators and labels count bars, so they take such a gap for a single day. A gap that is still
+    open has no bar_date. An exchange traded on the dates on which its index has a close.
     """
-    sessions = F.broadcast(_sessions_by_day(closes))
+    days = _sessions_by_day(closes)
+    ends = days.groupBy("exchange").agg(F.max("bar_date").alias("end"), F.max("sessions_through").alias("all"))
+    # Outside the history of the index, either none of its sessions have been held or all.
+    outside = F.when(F.col("bar_date") > F.col("end"), F.col("all")).otherwise(0)
+    before, through = (F.coalesce(name, outside) for name in ("sessions_before", "sessions_through"))
     is_kosdaq = F.col("ticker").endswith(KOSDAQ_SUFFIX)
     return (
         valid_rows(feed)
         .select(*BAR_KEY)
         .distinct()
         .withColumn("exchange", F.when(is_kosdaq, "KR").otherwise(market_of("ticker")))
-        .join(sessions, ["exchange", "bar_date"])
+        .join(F.broadcast(ends), "exchange")
+        .join(F.broadcast(days), ["exchange", "bar_date"], "left")
         .select(
             "ticker",
-            BY_TICKER.shift("bar_date").alias("previous_date"),
-            "bar_date",
+            F.col("bar_date").alias("previous_date"),
+            BY_TICKER.shift("bar_date", -1).alias("next_date"),
             "exchange",
-            (F.col("sessions_before") - BY_TICKER.shift("sessions_through")).alias("missed_sessions"),
+            (F.coalesce(BY_TICKER.shift(before, -1), "all") - through).alias("missed_sessions"),
         )
+        .withColumnRenamed("next_date", "bar_date")
         .where(F.col("missed_sessions") > 0)
     )
 

@@ -63,19 +63,27 @@ def ensemble_states(attempts: DataFrame, job_runs: DataFrame) -> DataFrame:
 
 
 def run_health(member_outputs: DataFrame, job_runs: DataFrame) -> DataFrame:
-    """Per logged run: its ensembles by status, its duration, and its tickers against the run before."""
+    """Every start since the first date with outputs: its ensembles by status, and its duration.
+
+    A run that died before its first output has no tickers and a share_of_previous of 0. That share
+    compares with the version's last run that had any, and is null for a start that rested on a weekend.
+    """
     states = ensemble_states(latest_attempts(member_outputs, MAX_MEMBERS), job_runs)
-    by_status = (F.count_if(F.col("status") == name).alias(name) for name in ENSEMBLE_STATUSES)
-    ended_at = F.max(F.array_max("attempts.produced_at"))
+    progress = states.groupBy("run_id").agg(
+        F.count("*").alias("tickers"),
+        *(F.count_if(F.col("status") == name).alias(name) for name in ENSEMBLE_STATUSES),
+        (F.max(F.array_max("attempts.produced_at")) - F.max("started_at")).cast("bigint").alias("seconds"),
+    )
+    runs = job_runs.withColumn("is_business_day", is_business_day("started_at"))
+    runs = materialize(runs.join(progress, "run_id", "left"))
+    logged_from = runs.where(F.isnotnull("tickers")).agg(F.min(run_date("started_at"))).first()[0]
     in_order = Window.partitionBy("job_version").orderBy("started_at", "run_id")
+    previous = F.last("tickers", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    expected_to_work = F.when(F.col("is_business_day"), 0)
     return (
-        states.groupBy("run_id", "job_version", "started_at")
-        .agg(
-            F.count("*").alias("tickers"),
-            *by_status,
-            (ended_at - F.col("started_at")).cast("bigint").alias("seconds"),
-        )
-        .withColumn("share_of_previous", F.col("tickers") / F.lag("tickers").over(in_order))
+        runs.where(run_date("started_at") >= F.lit(logged_from))
+        .withColumn("share_of_previous", F.coalesce("tickers", expected_to_work) / previous)
+        .na.fill(0, ["tickers", *ENSEMBLE_STATUSES])
     )
 
 
