@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barcast.functions.numeric import as_column
+from barcast.functions.numeric import as_column, is_finite
 
 # Field names of a published record: price, return and confidence.
 DISPLAY_FIELDS = ("pred", "expected_return", "confidence")
 # The unit of a confidence score, Korean for "points".
 POINTS = "점"
+# From here on, a number with its decimals has more digits than a double is usually spelled with.
+LONG_NUMBER = 1e12
 
 
 def format_price(price: Column | str, is_korean: Column) -> Column:
@@ -37,4 +39,32 @@ def _format(value: Column, pattern: str) -> Column:
 
     Only the pattern form of ``format_number`` does this; ``format_string`` would give '2.68'.
     """
-    return F.call_function("format_number", value, F.lit(pattern))
+    short = F.call_function("format_number", value, F.lit(pattern))
+    return F.when(is_finite(value) & (F.abs(value) >= LONG_NUMBER), _format_long(value, pattern)).otherwise(short)
+
+
+def _format_long(value: Column, pattern: str) -> Column:
+    """The same where the formatter would pad the shortest spelling with zeros: both parts apart."""
+    size = F.abs(value)
+    fraction = F.call_function("format_number", size % 1, F.lit(pattern))
+    rounded = (size.cast("bigint") + fraction.startswith("1").cast("int")).cast("string")
+    whole = F.when(size < 2.0**62, rounded).otherwise(_all_digits(size))
+    if "," in pattern:
+        whole = F.regexp_replace(whole, r"\B(?=(\d{3})+$)", ",")
+    return F.concat(F.when(value < 0, "-").otherwise(""), whole, F.substr(fraction, F.lit(2)))
+
+
+def _all_digits(size: Column) -> Column:
+    """A double beyond 62 bits: its leading bits, doubled again and again in groups of 18 digits."""
+    doublings, base = (F.floor(F.log2(size)) - 57).cast("int"), 10**18
+    leading = (size / F.pow(F.lit(2.0), doublings)).cast("bigint")
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def carry(place: Column) -> Column:
+            return (F.get(groups, place + 1) >= base // 2).eqNullSafe(True).cast("int")
+
+        return F.transform(groups, lambda group, place: group * 2 % base + carry(place))
+
+    start = F.array_append(F.array_repeat(F.lit(0).cast("bigint"), 17), leading)
+    groups = F.aggregate(F.array_repeat(F.lit(0), doublings), start, doubled)
+    return F.ltrim(F.array_join(F.transform(groups, lambda group: F.lpad(group, 18, "0")), ""), F.lit("0"))

@@ -6,6 +6,7 @@ bar before the last. Their totals are thus the difference of two running totals.
 
 The one exception is a row whose obv_roc is null, because on-balance volume stood at the lookback's
 starting level both there and five bars before. Such rows are looked up by level and taken off.
+Returns too large for the exact running totals are listed apart, and added where they count.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,8 @@ from barcast.sources.korean import KOREAN_LOOKBACK
 
 WARM_UP_BARS = SMA_BARS - 1
 TOTALS = ("up_rows", "down_rows", "up_sum", "down_sum")
+# A million returns below this still fit the 20 whole digits of a running total.
+HUGE_RETURN = 1e14
 
 
 def with_class_means(probes: DataFrame, bars: DataFrame) -> DataFrame:
@@ -55,6 +58,12 @@ def with_class_means(probes: DataFrame, bars: DataFrame) -> DataFrame:
         ).alias(name)
         for name in TOTALS
     ]
+
+    def counts(row: Column) -> Column:
+        is_dropped = row["stalled_at"].eqNullSafe(F.col("opening.obv"))
+        return (row["bar_no"] >= F.col("opening.bar_no") + WARM_UP_BARS) & ~is_dropped
+
+    huge_sum = F.aggregate(F.filter("closing.huge", counts)["value"], F.lit(0.0), lambda total, x: total + x)
     return (
         spans.join(stalled, is_dropped, "left")
         .groupBy(*probes.columns, "opening", "closing")
@@ -63,7 +72,7 @@ def with_class_means(probes: DataFrame, bars: DataFrame) -> DataFrame:
         .select(
             *probes.columns,
             F.col("closing.close_px").alias("last_close"),
-            F.try_divide(F.col("up_sum").cast("double"), "up_rows").alias("up_mean"),
+            F.try_divide(F.col("up_sum").cast("double") + huge_sum, "up_rows").alias("up_mean"),
             F.try_divide(F.col("down_sum").cast("double"), "down_rows").alias("down_mean"),
         )
     )
@@ -73,7 +82,8 @@ def _running_totals(bars: DataFrame) -> DataFrame:
     """What each bar contributes as a lookback's first bar, as its last, and as a stalled row."""
     rose = F.col("target_class") == 1
     # Decimals subtract exactly, so an outlier before the lookback cannot blur the difference.
-    change = F.col("intraday_return").try_cast("decimal(38, 18)")
+    value = F.col("intraday_return")
+    change = F.when(value >= HUGE_RETURN, 0).otherwise(value).cast("decimal(38, 18)")
     own = {
         "up_rows": rose.cast("int"),
         "down_rows": (~rose).cast("int"),
@@ -86,6 +96,9 @@ def _running_totals(bars: DataFrame) -> DataFrame:
         return [F.try_sum(name).over(frame).alias(name) for name in TOTALS]
 
     is_stalled = F.col("obv") == BY_TICKER.shift("obv", OBV_BARS)
+    outlier = F.struct("bar_no", F.when(is_stalled, F.col("obv")).alias("stalled_at"), value.alias("value"))
+    earlier = BY_TICKER.ordered.rowsBetween(Window.unboundedPreceding, -1)
+    huge = F.collect_list(F.when(value >= HUGE_RETURN, outlier)).over(earlier).alias("huge")
     return (
         bars.withColumn("bar_no", BY_TICKER.position())
         .transform(with_intraday_label)
@@ -95,7 +108,7 @@ def _running_totals(bars: DataFrame) -> DataFrame:
             "ticker",
             "bar_date",
             F.struct("bar_no", "obv", *totals_before(WARM_UP_BARS)).alias("opening"),
-            F.struct("bar_no", "close_px", *totals_before(0)).alias("closing"),
+            F.struct("bar_no", "close_px", huge, *totals_before(0)).alias("closing"),
             F.when(is_stalled, F.struct("bar_no", "obv", *TOTALS)).alias("stall"),
         )
     )

@@ -14,13 +14,9 @@ UPLOAD_ORDER = ("received_at", "upload_id")
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
-    """One row per key of each sound upload. key_no orders the repeats of a key within one."""
+    """One row per key of each sound upload."""
     records = F.when(passes(_checks()), F.col("records"))
-    return (
-        _with_records(uploads)
-        .select("job_version", *UPLOAD_ORDER, F.posexplode(records).alias("key_no", "record"))
-        .select("job_version", *UPLOAD_ORDER, "key_no", "record.*")
-    )
+    return _with_records(uploads).select("job_version", *UPLOAD_ORDER, F.inline(records)).drop("key_no")
 
 
 def invalid_uploads(uploads: DataFrame) -> DataFrame:
@@ -32,7 +28,7 @@ def published_forecasts(uploads: DataFrame) -> DataFrame:
     """What was last sent for each version, run date and symbol, as strings and as numbers."""
     key = ["job_version", "as_of", "symbol"]
     records = upload_records(uploads).withColumn("as_of", run_date("received_at"))
-    return latest(records, key, [*UPLOAD_ORDER, "key_no"]).select(
+    return latest(records, key, UPLOAD_ORDER).select(
         *key,
         *DISPLAY_FIELDS,
         parse_display_number("pred").alias("predicted_price"),
@@ -42,15 +38,28 @@ def published_forecasts(uploads: DataFrame) -> DataFrame:
 
 
 def _with_records(uploads: DataFrame) -> DataFrame:
-    def record(entry: Column) -> Column:
+    """Add the ``records`` of the body. Of a repeated key only the last is kept, and so checked."""
+
+    def record(entry: Column, key_no: Column) -> Column:
         strings = [string_or_null(entry["value"][name]).alias(name) for name in DISPLAY_FIELDS]
-        return F.struct(entry["key"].alias("symbol"), *strings)
+        return F.struct(entry["key"].alias("symbol"), key_no.alias("key_no"), *strings)
+
+    def fields_of(_: Column, value: Column) -> Column:
+        return F.struct(*(F.try_variant_get(value, f"$.{name}", "variant").alias(name) for name in DISPLAY_FIELDS))
+
+    def is_last(record: Column, place: Column) -> Column:
+        return ~record["symbol"].eqNullSafe(F.get("records", place + 1)["symbol"])
 
     fields = ", ".join(f"{name}: variant" for name in DISPLAY_FIELDS)
-    payload = parse_strictly("body", f"map<string, struct<{fields}>>")
-    records = F.transform(F.map_entries(payload), record)
+    # The second, slower parse also takes values that are no objects, which a repeated key may replace.
+    payload = F.coalesce(
+        parse_strictly("body", f"map<string, struct<{fields}>>"),
+        F.transform_values(parse_strictly("body", "map<string, variant>"), fields_of),
+    )
+    records = F.sort_array(F.transform(F.map_entries(payload), record))
     # Exploding one element keeps Spark from copying the parse into every check of a later filter.
-    return uploads.withColumn("records", F.explode(F.array(records)))
+    parsed = uploads.withColumn("records", F.explode(F.array(records)))
+    return parsed.withColumn("records", F.filter("records", is_last))
 
 
 def _checks() -> Checks:

@@ -6,9 +6,10 @@ import random
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 
 from barcast.functions.dates import Lookback
-from barcast.functions.display import DISPLAY_FIELDS
+from barcast.functions.display import DISPLAY_FIELDS, format_confidence, format_price, format_return
 from barcast.queries import AS_OF, RUN_TIME, loads
 from barcast.sources.bar_folders import FORMAT_OPTIONS, BarFolder
 from barcast.sources.universe import parse_universe
@@ -51,6 +52,9 @@ def test_lists_fail_exactly_when_they_are_no_json_array_of_strings(spark):
 def test_uploads_count_exactly_when_they_are_json_objects_of_records(spark):
     record = '{"pred": "1", "expected_return": "2", "confidence": "3\\uc810", "more": [10, {"a": true}]}'
     bodies = damaged_copies(f'{{"A": {record}, "007": {record}}}', 4000)
+    bodies += damaged_copies(f'{{"A": {record}, "B": {record}, "A": {record}}}', 2000)
+    for other in ("{}", "null", "1", '"text"', "[]", "[{}]", "true"):
+        bodies += [f'{{"A": {other}, "B": {record}, "A": {record}}}', f'{{"A": {record}, "A": {other}}}']
 
     def is_record(value) -> bool:
         return isinstance(value, dict) and all(isinstance(value.get(name), str) for name in DISPLAY_FIELDS)
@@ -99,3 +103,13 @@ def test_any_ticker_price_and_volume_survives_a_folder(spark, tmp_path, file_for
     folder.write(spark.createDataFrame(rows, schema))
     expected = [(ticker, day, ticker.replace(".KS", ""), *values) for ticker, day, *values in rows]
     assert sorted(folder.read(spark, AS_OF, Lookback(days=1)).collect()) == expected
+
+
+def test_display_strings_have_the_exact_digits_at_any_size(spark):
+    rng = random.Random(0)
+    sizes = [rng.random() * 2.0**power for power in [*range(30, 70)] * 20 + [*range(70, 1024, 9)]]
+    sizes += [1e12, 1e12 + 0.125, 1e12 + 0.375, 2e12 - 0.001, 2.0**62, 2.0**63, 1e23, 1.7976931348623157e308]
+    values = spark.createDataFrame([(sign * size,) for size in sizes for sign in (1, -1)], "x double")
+    shown = values.select("x", format_price("x", F.lit(True)), format_return("x"), format_confidence("x"))
+    for x, *strings in shown.collect():
+        assert strings == [f"{int(x):,}", f"{x:.2f}%", f"{x:.1f}점"]
