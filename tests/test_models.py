@@ -120,6 +120,41 @@ def test_jobs_learn_and_publish_what_their_models_predict(spark, small_dir, job,
     assert_forecasts(forecast(spark, small_dir).collect(), expected_forecasts(job, small_dir, whole))
 
 
+def test_the_published_versions_keep_their_settings():
+    jobs = (RETURNS, DIRECTION, PULLBACKS)
+    assert [job.network.learning_rate for job in jobs] == [0.002, 0.002, 0.001]
+    assert [job.network.epochs for job in jobs] == [30, 15, 15]
+    assert [job.network.batch_size for job in jobs] == [32, 8, 16]
+    assert [job.network.pooling for job in jobs] == ["attention", "mean", "last"]
+    assert [job.weight_count for job in jobs] == [21_057, 1_745, 4_769]
+    assert [(job.members, job.steps) for job in jobs] == [(5, 15), (3, 15), (1, 10)]
+    assert [(job.min_bars, job.min_rows) for job in jobs] == [(50, 16), (100, 16), (60, 50)]
+
+
+@pytest.mark.parametrize(
+    "fit", [models.train_return_models, models.train_direction_models, models.train_pullback_models]
+)
+def test_four_in_five_models_with_200_samples_beat_a_constant(spark, medium_dir, fit):
+    fitted = fit(spark, medium_dir).where("samples >= 200").drop("weights").collect()
+    assert len(fitted) >= 10
+    assert np.mean([model.loss < model.baseline_loss for model in fitted]) >= 0.8
+
+
+def test_the_holdout_queries_cover_the_last_fifth_of_every_ticker(spark, small_dir):
+    samples = samples_by_ticker(features.RETURN_SEQUENCES_SQL, small_dir)
+    trained = {ticker: rows for ticker, rows in samples.items() if rows[0]["is_train"]}
+    held_out = [(name, row["bar_date"]) for name in trained for row in trained[name] if not row["is_train"]]
+    found = models.return_holdout_forecasts(spark, small_dir).collect()
+    assert held_out and sorted(row[:2] for row in found) == sorted(held_out)
+    assert np.isfinite([row[2:] for row in found]).all()
+
+    samples = samples_by_ticker(features.DIRECTION_SEQUENCES_SQL, small_dir)
+    sizes = [(name, 4 * len(rows) // 5, len(rows) - 4 * len(rows) // 5) for name, rows in samples.items()]
+    rates = models.direction_holdout_win_rate(spark, small_dir).collect()
+    assert sizes and sorted(row[:3] for row in rates) == sorted(sizes)
+    assert all(row[-1] == row[-2] / row[2] for row in rates)
+
+
 def test_fits_ignore_order_and_other_tickers_but_not_the_seed(spark):
     rng = np.random.default_rng(0)
     healthy = [(name, rng.normal(size=(30, 2)).tolist(), rng.normal(size=26).tolist()) for name in "ABC"]
