@@ -9,6 +9,7 @@ number of hashes. A pair that agrees in any hash is verified on the exact shingl
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import bounds_of, flat_bytes, ranges, row_numbers, scramble, small_batches
+from barcast.llm.arrays import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    ranges,
+    row_numbers,
+    run_bounds,
+    scramble,
+    small_batches,
+)
 from barcast.llm.frames import store, text_bytes
 from barcast.llm.words import WordMemo, per_worker, plain_words
 
 MATCHES = "array<struct<item_id: bigint, containment: double>>"
-SIGNED_SCHEMA = "item_id bigint, text binary, window int, signature binary"
+SIGNED_SCHEMA = "item_id bigint, text binary, hashes binary, window int, signature binary"
 # The bytes that an item takes in an index besides its text.
 ITEM_OVERHEAD = 256
 SHINGLE_BASE = 0x9E3779B97F4A7C15
@@ -69,7 +79,7 @@ class Decontamination:
         docs = docs.withColumn(name, F.array().cast(MATCHES))
         for part in range(parts):
             some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-            signed = some.mapInArrow(self._sign, SIGNED_SCHEMA).toArrow()
+            signed = some.mapInArrow(self._sign, SIGNED_SCHEMA).toArrow().combine_chunks()
             found = self._search(docs.sparkSession.sparkContext.broadcast(signed))
             docs = (store(docs, "matches") if part else docs).withColumn(name, F.sort_array(F.concat(name, found)))
         return docs
@@ -85,7 +95,7 @@ class Decontamination:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-agreement))
 
     def _sign(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each item that has shingles its partition, as a window size, and its MinHash signature."""
+        """Give each item that has shingles their hashes, its partition as a window size, and its MinHash."""
         words = WordMemo(_word_hashes, pa.uint64())
         for batch in batches:
             hashes, bounds = self._shingle_hashes(*words(batch["text"]))
@@ -95,32 +105,42 @@ class Decontamination:
                 np.multiply.outer(_multipliers(self.hashes_for(window)), found).min(axis=1).tobytes()
                 for window, found in zip(windows, sets)
             ]
-            signed = batch.filter(np.diff(bounds) > 0).append_column("window", pa.array(windows, pa.int32()))
-            yield signed.append_column("signature", pa.array(signatures, pa.binary()))
+            yield (
+                batch.append_column("hashes", binary_array(hashes, bounds))
+                .filter(np.diff(bounds) > 0)
+                .append_column("window", pa.array(windows, pa.int32()))
+                .append_column("signature", pa.array(signatures, pa.binary()))
+            )
 
     def _search(self, signed: Broadcast) -> Column:
-        memo = per_worker(lambda: WordMemo(_word_hashes, pa.uint64()))
+        def open_index() -> tuple[WordMemo, list[_Partition]]:
+            windows = signed.value["window"].unique().to_pylist()
+            return WordMemo(_word_hashes, pa.uint64()), [_Partition(signed.value, window) for window in windows]
+
+        index = per_worker(open_index)
 
         @F.arrow_udf(MATCHES)
         def contained_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            items, words = signed.value, memo()
-            partitions = [_Partition(items, window) for window in items["window"].unique().to_pylist()]
+            words, partitions = index()
             for texts in small_batches(batches):
                 hashes, bounds = self._shingle_hashes(*words(texts))
-                candidates = [[] for _ in range(len(texts))]
-                for partition in partitions:
-                    for row, item in partition.candidates(hashes, bounds):
-                        candidates[row].append(item)
-                matches = [
-                    self._verify(text, items.take(some)) if some else [] for text, some in zip(texts, candidates)
-                ]
+                matches = [[] for _ in range(len(texts))]
+                for row, items in (found for part in partitions for found in part.candidates(hashes, bounds)):
+                    own = hashes[bounds[row] : bounds[row + 1]]
+                    matches[row] += self._verify(texts[row], own, signed.value.take(items))
                 yield pa.array(matches, pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()})))
 
         return contained_items(text_bytes("text"))
 
-    def _verify(self, text: pa.Scalar, items: pa.Table) -> list[tuple[int, float]]:
-        held = self._shingles(text)
-        shares = (len(wanted & held) / len(wanted) for wanted in map(self._shingles, items["text"]))
+    def _verify(self, text: pa.Scalar, hashes: np.ndarray, items: pa.Table) -> list[tuple[int, float]]:
+        """Exact containment. A shingle whose hash is missing is missing, which rules most candidates out."""
+        data, bounds = flat_bytes(items["hashes"])
+        wanted, bounds = data.view(np.uint32), bounds // 4
+        absent = np.unique((row_numbers(bounds) << 32 | wanted)[~np.isin(wanted, hashes)])
+        at_most = (np.diff(bounds) - np.bincount(absent >> 32, minlength=len(items))) / np.diff(bounds)
+        items = items.filter(at_most >= self.min_containment)
+        held = self._shingles(text) if len(items) else set()
+        shares = (len(found & held) / len(found) for found in map(self._shingles, items["text"]))
         return [pair for pair in zip(items["item_id"].to_pylist(), shares) if pair[1] >= self.min_containment]
 
     def _shingles(self, text: pa.Scalar) -> set[tuple[str, ...]]:
@@ -148,23 +168,26 @@ class _Partition:
         self.filter = np.zeros(int(self.mask) + 1, bool)
         self.filter[signatures & self.mask] = True
 
-    def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int]]:
-        """The texts and items for which some window's MinHash equals the item's."""
-        lengths = np.diff(bounds)
-        window_bounds = bounds_of(-(-lengths // self.window))
+    def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Text by text, the items whose MinHash equals that of one of its windows."""
+        hits = np.unique(np.concatenate([np.zeros(0, np.int64), *self._hits(hashes, bounds)]))
+        first, stop = (np.searchsorted(self.values, hits.astype(np.uint32), side) for side in ("left", "right"))
+        texts, first, counts = (values[stop > first] for values in (hits >> 32, first, stop - first))
+        for start, end in pairwise(run_bounds(texts)):
+            yield texts[start], np.unique(self.items[ranges(first[start:end], counts[start:end])])
+
+    def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """The windows' MinHash values that pass the filter, each below the number of its text."""
+        window_bounds = bounds_of(-(-np.diff(bounds) // self.window))
         texts = row_numbers(window_bounds)
         starts = bounds[texts] + (np.arange(len(texts)) - window_bounds[texts]) * self.window
-        found, step = set(), max(1, SHINGLES_AT_ONCE // self.window)
+        step = max(1, SHINGLES_AT_ONCE // self.window)
         for some in (slice(first, first + step) for first in range(0, len(texts), step)):
             # One column per window. A text's last window is filled up with its last shingle.
             windows = hashes[np.minimum(starts[some] + np.arange(self.window)[:, None], bounds[texts[some] + 1] - 1)]
             lowest = np.array([(windows * multiplier).min(axis=0) for multiplier in self.multipliers])
             hash_nos, window_nos = np.nonzero(self.filter.take(lowest & self.mask))
-            values, rows = lowest[hash_nos, window_nos], texts[some][window_nos]
-            first, stop = (np.searchsorted(self.values, values, side) for side in ("left", "right"))
-            pairs = np.unique(rows.repeat(stop - first) << 32 | self.items[ranges(first, stop - first)])
-            found.update(divmod(pair, 2**32) for pair in pairs.tolist())
-        return found
+            yield np.unique(texts[some][window_nos] << 32 | lowest[hash_nos, window_nos])
 
 
 def _multipliers(count: int) -> np.ndarray:

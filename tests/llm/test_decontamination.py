@@ -42,6 +42,15 @@ def test_matches_equal_comparing_every_pair(spark, search):
     assert ordered(clean.select("doc_id").collect()) == ordered((doc_id,) for doc_id, held in expected if not held)
 
 
+def test_a_phrase_that_all_items_share_flags_nothing(spark):
+    opening = prose("opening", 12)
+    items = [(number, f"{opening} {prose(number, 20)}") for number in range(2000)]
+    rows = [(number, f"{prose(9000 + number, 50)} {opening} {prose(number, 3)}") for number in range(1, 200)]
+    found = Decontamination().find(documents(spark, [*rows, (0, items[7][1])]), documents(spark, items, ITEMS))
+    assert ordered(found.where("size(matches) > 0").collect())[0][1] == [(7, 1.0)]
+    assert found.where("size(matches) = 0").count() == len(rows)
+
+
 def test_empty_tables(spark):
     texts = [(1, prose(1, 20))]
     assert ordered(Decontamination().find(documents(spark, texts), documents(spark, [], ITEMS)).collect()) == [(1, [])]
