@@ -16,10 +16,10 @@ LINKS_PER_TASK = 100_000
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` at either end (``a``, ``b``) of a link, the ``root`` that names its component.
 
-    A round deals the links into parts of about ``links_per_task``, by a hash of both ends, so a
+    A pass deals the links into parts of about ``links_per_task``, by a hash of both ends, so a
     node with very many links burdens no task. Each node moves to the best-ranked node that it
-    reaches in any part, and the links between different targets go to the next round. Ranks are
-    drawn anew each time, which about halves even a long chain. Every round is stored.
+    reaches in any part, and the links between different targets go to the next pass. Ranks are
+    drawn anew each time, which about halves even a long chain. Every pass is stored.
     """
     moves = []
     while True:
@@ -51,10 +51,10 @@ def join_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
             roots = jumped
 
 
-def _best_reached(round_no: int):
+def _best_reached(pass_no: int):
     def contract(links: pa.Table) -> pa.Table:
         ends = np.concatenate(columns(links, "a", "b"))
-        drawn = scramble(scramble(ends) + np.uint64(round_no)).view(np.int64)
+        drawn = scramble(scramble(ends) + np.uint64(pass_no)).view(np.int64)
         ranks, firsts, indexes = np.unique(drawn, return_index=True, return_inverse=True)
         roots = join_sets(np.arange(len(ranks)), *indexes.reshape(2, -1))
         return pa.table({"node": ends[firsts], "root": ends[firsts][roots], "rank": ranks[roots]})

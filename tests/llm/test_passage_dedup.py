@@ -35,7 +35,7 @@ def plain_cut(rows, window: int) -> list[tuple]:
 def repetitive_documents() -> list[tuple]:
     base, notice = prose("base", 400), prose("notice", 30)
     texts = [base, base, *(edited(base, seed, 6) for seed in range(12))]
-    texts += [f"{prose(seed, 20)} {notice} {prose(-seed, seed % 9)}" for seed in range(1, 60)]
+    texts += [f"{prose(seed, 20)} {notice} {prose(900 + seed, seed % 9)}" for seed in range(1, 60)]
     texts += [notice * 3, "ab" * 400, "ba" * 70, "a" * 200, prose("self", 30) * 2]
     texts += [notice.encode()[:size].decode(errors="ignore") for size in (49, 50, 51)]
     # Two halves that would make a known passage if matches could cross documents.
