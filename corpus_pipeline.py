@@ -5,6 +5,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the side tab
 becomes of nulls, empty texts and repeated rows; an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from barcast.llm.passage_dedup import remove_repeated_passages
 from barcast.llm.queries import byte_encoding, read_input, toxicity_model
 from barcast.llm.simhash import drop_near_duplicates
 from barcast.llm.toxicity import drop_toxic
+from barcast.runtime import build_session
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,3 +85,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="new folder for the tokens")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
