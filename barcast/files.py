@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -40,6 +40,11 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def has_input_files(frame: DataFrame) -> bool:
+    """Unlike ``inputFiles``, this does not copy the names of a large table's files to Python."""
+    return len(frame._jdf.inputFiles()) > 0
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if it is missing."""
     file_system, location = _locate(spark, path)

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from barcast import files
 from barcast.runtime import materialize
 from barcast.sources.tables import Inputs
 
@@ -25,7 +26,7 @@ def load_if_readable(
         rows = inputs.read(table)
     except (PySparkException, Py4JJavaError) as error:
         return _report(table, error)
-    if not rows.inputFiles():
+    if not files.has_input_files(rows):
         return _report(table, "it has no files")
     try:
         return materialize(needed(rows))
