@@ -1,5 +1,6 @@
 """Bounded samples of labelled texts, as sparse feature counts on which a classifier is fitted."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -8,14 +9,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import flat_lists, list_array, row_numbers, small_batches
+from barcast.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    flat_lists,
+    list_array,
+    row_numbers,
+    slices_by_size,
+    small_batches,
+)
 from barcast.llm.frames import text_bytes
+from barcast.llm.words import word_starts
 
 MAX_CLASSES = 512
 MAX_EXAMPLES = 1_000_000
 FEATURE_BATCH_BYTES = 1 << 18
 
-# From texts as bytes to the features that occur in them, repeats included, and the bounds between texts.
+# From texts as bytes to the features of their words, repeats included, and the bounds between texts.
 Featurizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
@@ -61,7 +71,7 @@ def sample_examples(docs: DataFrame, labels: DataFrame, featurize: Featurizer, m
     @F.arrow_udf("struct<features: array<int>, counts: array<int>>")
     def count_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in small_batches(batches, FEATURE_BATCH_BYTES):
-            matrix = Counts.of(*featurize(texts))
+            matrix = Counts.of(*featurize(texts)) if len(texts) > 1 else _count_in_parts(featurize, texts)
             lists = [list_array(values, matrix.bounds) for values in (matrix.features, matrix.counts)]
             yield pa.StructArray.from_arrays(lists, ["features", "counts"])
 
@@ -76,6 +86,17 @@ def sample_examples(docs: DataFrame, labels: DataFrame, featurize: Featurizer, m
     return Examples(classes.tolist(), np.array([sizes[name] for name in classes.tolist()]), targets, matrix)
 
 
+def _count_in_parts(featurize: Featurizer, text: pa.Array) -> Counts:
+    """The counts of a single text, cut between words so that even a very long one needs little memory."""
+    data, totals = flat_bytes(text)[0], Counter()
+    cuts = np.union1d(word_starts(data), [0, len(data)])
+    for words in slices_by_size(cuts, FEATURE_BATCH_BYTES):
+        part = Counts.of(*featurize(binary_array(data, cuts[[words.start, words.stop]])))
+        totals.update(dict(zip(part.features.tolist(), part.counts.tolist())))
+    features, counts = np.array(sorted(totals.items()), np.int32).reshape(-1, 2).T
+    return Counts(features, counts, np.array([0, len(totals)]))
+
+
 def _choose(labels: DataFrame, sizes: dict, max_examples: int) -> DataFrame:
     """Each label's quota of lowest draws. A filter first leaves only about twice that many to sort."""
     if not sizes:

@@ -12,7 +12,7 @@ SALTS = 256
 
 def text_bytes(name: str) -> Column:
     """A text column as UTF-8 bytes; none for null."""
-    return F.coalesce(F.col(name).cast("binary"), F.lit(b""))
+    return F.coalesce(F.col(name).cast("string").cast("binary"), F.lit(b""))
 
 
 def store(frame: DataFrame, name: str) -> DataFrame:

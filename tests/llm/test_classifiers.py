@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.llm import queries
+from barcast.llm import examples, queries
 from barcast.llm.examples import sample_examples
 from barcast.llm.language import LanguageModel, codewords, fit_language_model
 from barcast.llm.toxicity import drop_toxic, fit_severity_model
@@ -86,6 +86,13 @@ def test_a_sample_is_bounded_balanced_and_independent_of_order(spark):
     assert one.matrix.features.tolist() == other.matrix.features.tolist()
 
 
+def test_long_texts_are_learnt_whole_although_in_parts(spark, monkeypatch):
+    docs = documents(spark, [(number, prose(number, 300) + ", é.", f"l{number % 2}") for number in range(6)], LABELLED)
+    whole = fit_language_model(docs)
+    monkeypatch.setattr(examples, "FEATURE_BATCH_BYTES", 100)
+    assert np.array_equal(fit_language_model(docs).weights, whole.weights)
+
+
 def test_four_grades_share_weights_under_ordered_thresholds(spark):
     grades = [(number, [0, 0, 0, 1, 2, 5][number % 6]) for number in range(900)]
     docs = documents(spark, [(number, insulting(number, grade)) for number, grade in grades])
