@@ -52,14 +52,14 @@ def join_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
 
 
 def _best_reached(pass_no: int):
-    def contract(links: pa.Table) -> pa.Table:
+    def shrink(links: pa.Table) -> pa.Table:
         ends = np.concatenate(columns(links, "a", "b"))
         drawn = scramble(scramble(ends) + np.uint64(pass_no)).view(np.int64)
         ranks, firsts, indexes = np.unique(drawn, return_index=True, return_inverse=True)
         roots = join_sets(np.arange(len(ranks)), *indexes.reshape(2, -1))
         return pa.table({"node": ends[firsts], "root": ends[firsts][roots], "rank": ranks[roots]})
 
-    return contract
+    return shrink
 
 
 def _moved(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import row_numbers, row_sums, small_batches
+from barcast.llm.arrays import row_sums, small_batches
 from barcast.llm.examples import Counts, Examples, sample_examples
 from barcast.llm.frames import text_bytes
 from barcast.llm.words import WordMemo, per_worker, plain_words

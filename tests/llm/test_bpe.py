@@ -13,7 +13,8 @@ from barcast.llm.bpe import PIECES, BytePairEncoding, PrefixTable
 from tests.llm.prose import documents, odd_documents, ordered, prose
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-FRAGMENTS = [" ", "  ", "\n", "\r", "\u00a0", "\u3000", "\u2028", "\x85", "\x1c", "'s", "'", "é", "à", "the", "7", ".", "東"]
+FRAGMENTS = [" ", "  ", "\n", "\r", "\u00a0", "\u3000", "\u2028", "\x85", "\x1c"]
+FRAGMENTS += ["'s", ",", "'", "é", "à", "the", "7", ".", "東"]
 
 
 def library_encoding(ranks) -> tiktoken.Encoding:
