@@ -2,7 +2,8 @@
 
 1. Equal vectors become one node. Each node is at home in its nearest clusters.
 2. Every cluster builds a graph of its nodes (see ``vamana``), and each node's lists are united.
-3. Every node searches the united graph within each cluster that it probes, from the medoids.
+3. Every node searches the united graph from the medoids of each cluster that it probes. A search
+   stays within that cluster, since an edge that leaves it would cost a shuffle per step.
 4. What the searches find is verified in double precision.
 5. A sample's link counts are audited by brute force. If recall is short, the search is widened.
 
@@ -37,9 +38,10 @@ QUERIES_AT_ONCE = 256
 class EmbeddingDedup:
     """Links vectors whose cosine is at least ``min_cosine``.
 
-    A node is at home in ``overlap`` clusters and searches ``probes`` of them. A shard holds at most
-    about ``shard_size`` nodes. ``degree``, ``alpha`` and ``beam`` shape graph and search. Clusters
-    are fitted on at most ``sample_size`` nodes, and ``audit_size`` nodes are compared with all others.
+    A node is at home in ``overlap`` clusters. It first searches ``probes`` of them, or more where
+    clusters are so many and so fine that they need several levels. A shard holds at most about
+    ``shard_size`` nodes. ``degree``, ``alpha`` and ``beam`` shape graph and search. Clusters are fitted
+    on at most ``sample_size`` nodes, and ``audit_size`` nodes are compared with all others.
     """
 
     min_cosine: float = 0.9
@@ -64,6 +66,7 @@ class EmbeddingDedup:
         reachable. Vectors that are null, empty or zero, or hold a null or non-finite component, link
         with nothing, as do vectors of different lengths with each other. Repeated rows are copies
         and link. A null vec_id names no component and is never kept. Other columns are ignored.
+        The recall is null if no audited vector has a link to measure it by.
         """
         rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
         usable = _is_usable(F.col("vector"))
@@ -81,23 +84,24 @@ class EmbeddingDedup:
         named = with_smallest(linked, "root", "vec_id", "component_id").select("vec_id", "n_links", "component_id")
         everything = named.union(rows.where(~usable).select("vec_id", F.lit(0), "vec_id"))
         kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
-        return everything.withColumns({"kept": kept, "recall": F.lit(recall)})
+        return everything.withColumns({"kept": kept, "recall": F.lit(recall).cast("double")})
 
-    def _audited_findings(self, nodes: DataFrame) -> tuple[DataFrame, float]:
+    def _audited_findings(self, nodes: DataFrame) -> tuple[DataFrame, float | None]:
         """Search with doubling probes and beam, until recall suffices or the search is exhaustive."""
         size = nodes.count()
         if not size:
-            return nodes.selectExpr("node", "copies AS links", "node AS root"), 1.0
+            return nodes.selectExpr("node", "copies AS links", "node AS root"), None
         sample = _draw(nodes, size, max(self.sample_size, self.audit_size))
         _, commonest = max(_by_length(sample["vector"][: self.sample_size]), key=lambda group: len(group[0]))
         clusters = Clusters.fit(_units(commonest), math.ceil(1.5 * size * self.overlap / self.shard_size))
         graph = store(self._united_graph(nodes, clusters), "graph")
         truth = self._true_links(nodes, sample[: self.audit_size])
-        search = self
+        search = replace(self, probes=self.probes * len(clusters.levels) ** 2)
         while True:
             findings = store(search._search(graph, clusters), "findings")
-            recall = _recall(findings, truth)
-            if recall >= self.min_recall or (search.probes >= len(clusters) and search.beam >= self.shard_size):
+            recall = _recall(findings, truth) if truth else None
+            exhaustive = search.probes >= len(clusters) and search.beam >= self.shard_size
+            if recall is None or recall >= self.min_recall or exhaustive:
                 return findings, recall
             probes = max(self.overlap, min(2 * search.probes, len(clusters)))
             search = replace(search, probes=probes, beam=min(2 * search.beam, self.shard_size))
@@ -226,8 +230,6 @@ def _sliced(rows: DataFrame, size: int) -> DataFrame:
 
 def _recall(findings: DataFrame, truth: dict[int, int]) -> float:
     """The share of true links found: over all audited links or per node, whichever is lower."""
-    if not truth:
-        return 1.0
     audited = findings.where(f"node IN ({', '.join(map(str, truth))})")
     found = dict(audited.groupBy("node").sum("links").collect())
     per_node = sum(found.get(node, 0) / links for node, links in truth.items()) / len(truth)

@@ -68,7 +68,7 @@ def test_odd_vectors(spark):
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]], ids=["none", "one"])
 def test_too_few_vectors_to_link(spark, rows):
     found = EmbeddingDedup().groups(documents(spark, rows, SCHEMA)).collect()
-    assert ordered(found) == [(1, 0, 1, True, 1.0)] * len(rows)
+    assert ordered(found) == [(1, 0, 1, True, None)] * len(rows)
 
 
 def test_pruning_drops_a_point_behind_a_nearer_one_unless_alpha_is_large():
