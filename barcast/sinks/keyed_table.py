@@ -1,6 +1,5 @@
 """Upserts on partitioned Parquet, by appending each batch and resolving keys when reading."""
 
-import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -10,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast import files
-from barcast.sinks.layout import Partition, partition_columns
+from barcast.sinks.layout import ALL_PARTITIONS, Partition, partition_columns, partition_of
 
-_FOLDER = re.compile(r"quarter=(\d+)/bucket=(\d+)/write=([^/]+)$")
 Wanted = Callable[[Partition], bool]
 
 
@@ -40,12 +38,13 @@ class KeyedTable:
         batch = following if batch is None else batch
         if batch >= following:
             self._write(rows, batch, "changes", delete_if)
-            if long := {part for part, folders in self._live().items() if len(folders) > self.compact_after}:
+            touched = self._live(set(map(partition_of, self._folders_of(batch))).__contains__)
+            if long := {part for part, folders in touched.items() if len(folders) > self.compact_after}:
                 self._write(self.read(long.__contains__), batch, "snapshot", deleted=False)
 
     def read(self, wanted: Wanted = lambda _: True) -> DataFrame:
         """The current rows of the ``wanted`` partitions. Only those with several folders are shuffled."""
-        parts = [folders for part, folders in self._live().items() if wanted(part)]
+        parts = self._live(wanted).values()
         settled = self._scan(folders[0] for folders in parts if len(folders) == 1)
         layered = self._scan(folder for folders in parts if len(folders) > 1 for folder in folders)
         # A folder has a key at most once, so no key is hot.
@@ -55,12 +54,11 @@ class KeyedTable:
 
     def history(self, wanted: Wanted) -> DataFrame:
         """The rows of the ``wanted`` partitions, superseded or not; needs no shuffle."""
-        return self._scan(folder for part, folders in self._live().items() if wanted(part) for folder in folders)
+        return self._scan(folder for folders in self._live(wanted).values() for folder in folders)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        (name,) = (name for name in self._writes() if name.startswith(f"{batch:010d}-changes"))
-        return self._scan(files.glob(self.spark, self.path, f"quarter=*/bucket=*/write={name}"))
+        return self._scan(self._folders_of(batch))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """Where ``rows`` belong. The calendar and the buckets bound the answer."""
@@ -92,12 +90,15 @@ class KeyedTable:
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, batch bigint, deleted boolean").parquet(*folders)
 
-    def _live(self) -> dict[Partition, list[str]]:
-        """Each partition's complete folders, from its last snapshot on."""
-        live, complete = {}, self._writes()
-        for folder in files.glob(self.spark, self.path, "quarter=*/bucket=*/write=*"):
-            quarter, bucket, name = _FOLDER.search(folder).groups()
-            if name in complete:
-                part = Partition(int(quarter), int(bucket))
-                live[part] = [folder] if "snapshot" in name else [*live.get(part, []), folder]
+    def _folders_of(self, batch: int) -> list[str]:
+        (name,) = (name for name in self._writes() if name.startswith(f"{batch:010d}-changes"))
+        return files.glob(self.spark, self.path, f"{ALL_PARTITIONS}/write={name}")
+
+    def _live(self, wanted: Wanted) -> dict[Partition, list[str]]:
+        """The complete folders of the ``wanted`` partitions, from each one's last snapshot on."""
+        live, complete = {}, {f"write={name}" for name in self._writes()}
+        for folder in files.glob(self.spark, self.path, ALL_PARTITIONS):
+            if wanted(part := partition_of(folder)):
+                for name in filter(complete.__contains__, files.list_names(self.spark, folder)):
+                    live[part] = [*([] if "snapshot" in name else live.get(part, [])), f"{folder}/{name}"]
         return live

@@ -1,6 +1,7 @@
 """How the tables that take upserts are partitioned: by quarter of a date and by hash bucket."""
 
 import datetime as dt
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
@@ -10,6 +11,7 @@ from barcast import files
 from barcast.runtime import shuffle_partitions
 from barcast.sources.bar_folders import FIRST_YEAR, LAST_YEAR
 
+ALL_PARTITIONS = "quarter=*/bucket=*"
 # A new table gets one bucket for this many shuffle partitions of its session, within the bounds.
 PARTITIONS_PER_BUCKET = 8
 MIN_BUCKETS, MAX_BUCKETS = 2, 256
@@ -23,6 +25,10 @@ class Partition(NamedTuple):
     bucket: int
 
 
+def partition_of(folder: str) -> Partition:
+    return Partition(*map(int, re.findall(r"quarter=(\d+)/bucket=(\d+)", folder)[-1]))
+
+
 def quarter_of(date: dt.date) -> int:
     """Wild dates share the first or last quarter, so that they cannot make thousands."""
     date = min(max(date, FIRST_DAY), LAST_DAY)

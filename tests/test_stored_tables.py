@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -88,8 +89,8 @@ def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, rows,
     table.upsert(rows(("a", 0, "a1")))
     with pytest.raises(PySparkException):
         table.upsert(rows(("a", 0, "a2")).withColumn("value", F.raise_error("stopped").cast("string")))
-    with monkeypatch.context() as patch:
-        patch.setattr(files, "write_text", lambda *_: None)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "write_text", Mock(side_effect=OSError("stopped before the marker")))
         table.upsert(rows(("a", 0, "unmarked")))
     assert values(table) == ["a1"]
     table.upsert(rows(("b", 0, "b1")))
