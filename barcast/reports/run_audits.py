@@ -10,7 +10,7 @@ from barcast.functions.scoring import all_finite, ensemble_mean, ensemble_spread
 from barcast.functions.timeline import Timeline
 from barcast.operators.asof import asof_join
 from barcast.operators.market import TREND_LOOKBACK
-from barcast.operators.screens import reduce_for_tickers
+from barcast.operators.screens import fits_broadcast, reduce_for_tickers
 from barcast.plans.jobs import DIRECTION, JOBS, MAX_MEMBERS, PULLBACKS, RETURNS
 from barcast.runtime import materialize
 from barcast.sources.korean import KOREAN_LOOKBACK
@@ -127,6 +127,8 @@ def _versions_between_starts(job_runs: DataFrame, feed: DataFrame) -> DataFrame:
     starts = job_runs.groupBy(hour_start("started_at").alias("hour")).agg(
         F.collect_set("started_at").alias("starts")
     )
+    # Most rows are fetched in a few hours of the day, so a shuffle by hour is the last resort.
+    starts = F.broadcast(starts) if fits_broadcast(job_runs, "job_version") else starts
     visible_at = F.col("visible_at")
     slot = F.array_size(F.filter("starts", lambda start: start < visible_at))
     return (
