@@ -5,7 +5,6 @@ not be neighbours or even share a file. Assembly joins them by those identifiers
 """
 
 import datetime as dt
-import gzip
 import io
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
@@ -22,7 +21,7 @@ from barcast import files
 from barcast.llm.arrays import BATCH_BYTES
 from barcast.llm.frames import store, text_bytes, with_smallest
 from barcast.llm.storage import new_file, open_stream
-from barcast.llm.warc_records import RECORD_SCHEMA, capture_bytes, parse_records
+from barcast.llm.warc_records import RECORD_SCHEMA, GzipMembers, capture_bytes, parse_records
 from barcast.sinks.parquet import write_table
 
 # The record types that hold what was fetched, and those that accompany them.
@@ -173,7 +172,7 @@ def _write_files(
 def _read_files(schema: pa.Schema, keep_payloads: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         with open_stream(path) as raw:
-            stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw)
+            stream = io.BufferedReader(GzipMembers(raw) if path.endswith(".gz") else raw, 1 << 16)
             rows, size = [], 0
             for row in parse_records(stream, path.rpartition("/")[2], keep_payloads):
                 rows.append(row)

@@ -2,11 +2,10 @@
 
 import base64
 import hashlib
+import io
 import re
-import uuid
 import zlib
 from collections.abc import Iterator
-from gzip import BadGzipFile
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -50,7 +49,7 @@ def capture_bytes(page: dict, date: str, level: int) -> bytes:
     def record(kind: str, record_id: str, headers: dict, block: bytes) -> bytes:
         named = {"WARC-Type": kind, "WARC-Record-ID": record_id} | shared | headers | {"Content-Length": len(block)}
         lines = "".join(f"{name}: {value}\r\n" for name, value in named.items())
-        return zlib.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", level, wbits=31)
+        return _gzip_member(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n", level)
 
     def companion(kind: str, content_type: str, block: str) -> bytes:
         headers = {"WARC-Concurrent-To": main_id, "Content-Type": content_type}
@@ -63,6 +62,28 @@ def capture_bytes(page: dict, date: str, level: int) -> bytes:
     )
 
 
+class GzipMembers(io.RawIOBase):
+    """The content of consecutive gzip members. For many small ones, far faster than ``gzip.GzipFile``."""
+
+    def __init__(self, compressed: BinaryIO) -> None:
+        self.compressed, self.member, self.unread = compressed, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while (data := self.unread or self.compressed.read(1 << 14)) or self.member:
+            member = self.member or zlib.decompressobj(wbits=31)
+            plain = member.decompress(data, len(buffer))
+            self.member, self.unread = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+            if plain:
+                buffer[: len(plain)] = plain
+                return len(plain)
+            if not data and not member.eof:
+                raise zlib.error("the last member is cut off")
+        return 0
+
+
 def parse_records(stream: BinaryIO, file: str, keep_payloads: bool) -> Iterator[dict]:
     """The records of one archive, as rows of RECORD_SCHEMA. Damage gives a row of type 'damaged'."""
     try:
@@ -75,7 +96,7 @@ def parse_records(stream: BinaryIO, file: str, keep_payloads: bool) -> Iterator[
             elif line.strip() and not skipping:
                 skipping = True
                 yield _damaged("bytes outside any record") | {"file": file}
-    except (EOFError, BadGzipFile, zlib.error) as error:
+    except zlib.error as error:
         yield _damaged(f"broken compression: {error}") | {"file": file}
 
 
@@ -122,17 +143,28 @@ def _parse_record(stream: BinaryIO, keep_payloads: bool) -> dict:
 
 def _named_fields(block: bytes) -> list[tuple[str, str]]:
     """The ``Name: value`` lines, with names in lower case. An indented line continues the one before."""
-    text = FOLD.sub(" ", block.decode(errors="replace"))
-    lines = (line.partition(":") for line in text.split("\n"))
+    text = block.decode(errors="replace")
+    if "\n " in text or "\n\t" in text:
+        text = FOLD.sub(" ", text)
+    lines = [line.partition(":") for line in text.split("\n")]
     return [(name.strip().lower(), value.strip()) for name, colon, value in lines if colon]
 
 
+def _gzip_member(data: bytes, level: int) -> bytes:
+    """Compress with tables that fit the data, since setting up full ones takes longer than a short record."""
+    bits = min(max(len(data).bit_length() + 1, 9), 15)
+    compressor = zlib.compressobj(level, wbits=16 + bits, memLevel=bits - 7)
+    return compressor.compress(data) + compressor.flush()
+
+
 def _damaged(reason: str) -> dict:
     return {"record_type": "damaged", "concurrent_to": [], "error": reason}
 
 
 def _record_id(key: bytes, role: bytes) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, key + role)}>"
+    """A name-based UUID, so that the same page always gets the same one."""
+    digits = hashlib.sha1(key + role).hexdigest()
+    return f"<urn:uuid:{digits[:8]}-{digits[8:12]}-5{digits[13:16]}-a{digits[17:20]}-{digits[20:32]}>"
 
 
 def _sha1(payload: bytes) -> str:
