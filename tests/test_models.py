@@ -139,6 +139,17 @@ def test_four_in_five_models_with_200_samples_beat_a_constant(spark, medium_dir,
     assert fitted and np.mean([model.loss < model.baseline_loss for model in fitted]) >= 0.8
 
 
+def test_without_market_data_every_trainable_symbol_gets_five_members(spark, small_dir):
+    rows = samples_by_ticker(features.RETURN_FEATURES_NO_MARKET_SQL, small_dir)
+    symbols = {ticker.replace(".KS", "") for ticker in rows if len(rows[ticker]) > 16}
+    found = forecasts.forecast_returns_no_market(spark, small_dir).collect()
+    assert symbols and sorted(row.symbol for row in found) == sorted(symbols)
+    for row in found:
+        assert len(set(row.member_returns)) == 5
+        assert row.predicted_price == pytest.approx(row.last_close * (1 + np.mean(row.member_returns) / 100))
+        assert row.score == pytest.approx(max(50, 95 - 10 * np.std(row.member_returns)))
+
+
 def test_the_holdout_queries_cover_the_last_fifth_of_every_ticker(spark, small_dir):
     samples = samples_by_ticker(features.RETURN_SEQUENCES_SQL, small_dir)
     trained = {ticker: rows for ticker, rows in samples.items() if rows[0]["is_train"]}
