@@ -221,13 +221,17 @@ def _repeated_spans(shard: pa.Table, window: int) -> pa.Table:
 
 
 def _single_windows(pieces: pa.Table, window: int) -> Iterator[pa.Table]:
+    """Every window as a piece. Equal ones that overlap, as in periodic text, are one piece for all."""
     data, bounds = flat_bytes(pieces["text"])
-    every_start = ranges(bounds[:-1], np.diff(bounds) - window + 1)
-    for first in range(0, len(every_start), WINDOWS_AT_ONCE):
-        starts = every_start[first : first + WINDOWS_AT_ONCE]
-        owners, lengths = np.searchsorted(bounds, starts, "right") - 1, np.full(len(starts), window)
-        windows = _parts(pieces.drop_columns("text"), owners, starts - bounds[owners], lengths)
-        yield _settle_copies(windows.append_column("text", _substrings(data, starts, lengths)))
+    window_bounds = bounds_of(np.diff(bounds) - window + 1)
+    for first in range(0, window_bounds[-1], WINDOWS_AT_ONCE):
+        numbers = np.arange(first, min(first + WINDOWS_AT_ONCE, window_bounds[-1]))
+        owners = np.searchsorted(window_bounds, numbers, "right") - 1
+        offsets, lengths = numbers - window_bounds[owners], np.full(len(numbers), window)
+        texts = _substrings(data, bounds[owners] + offsets, lengths).dictionary_encode()
+        windows = _parts(pieces.drop_columns("text"), owners, offsets, lengths)
+        joined = _merged(windows.append_column("kind", texts.indices), "kind")
+        yield _settle_copies(joined.append_column("text", texts.dictionary.take(joined["kind"])).drop_columns("kind"))
 
 
 def _settle_copies(pieces: pa.Table) -> pa.Table:
@@ -240,10 +244,11 @@ def _settle_copies(pieces: pa.Table) -> pa.Table:
     return pa.concat_tables([pieces.filter(~later), _merged(_spans(pieces).filter(later))])
 
 
-def _merged(spans: pa.Table) -> pa.Table:
-    """Spans in order, with those that overlap or touch in one row made one."""
-    spans = spans.sort_by([(name, "ascending") for name in ("block", "row", "start")])
-    bases = row_numbers(run_bounds(*columns(spans, "block", "row"))) << 32
+def _merged(spans: pa.Table, *alike: str) -> pa.Table:
+    """Spans in order, with those that overlap or touch in one row made one, if they agree in ``alike``."""
+    key = ("block", "row", *alike)
+    spans = spans.sort_by([(name, "ascending") for name in (*key, "start")])
+    bases = row_numbers(run_bounds(*columns(spans, *key))) << 32
     starts, stops = (bases + values for values in columns(spans, "start", "stop"))
     reach = np.maximum.accumulate(stops)
     bounds = run_bounds(np.cumsum(starts > np.roll(reach, 1)))
