@@ -187,7 +187,8 @@ def _run_jobs(
     if not pending:
         return statuses
     data, failures = load_run_data(inputs, as_of, pending), {}
-    for source, rows in data.invalid_rows().items():
+
+    def quarantine(source: str, rows: DataFrame) -> None:
         reader = next(job for job in pending if source in job.bar_sources)
         outputs.quarantine(source, reader.version, as_of, rows)
 
@@ -200,6 +201,7 @@ def _run_jobs(
             log.error("%s for %s failed: %s", job.version, as_of, error)
             failures[job.version] = error
 
+    run_together(inputs.spark, *(partial(quarantine, *invalid) for invalid in data.invalid_rows().items()))
     run_together(inputs.spark, *(partial(attempt, job) for job in pending))
     if failures:
         raise ExceptionGroup(f"{', '.join(sorted(failures))} failed", list(failures.values()))

@@ -268,7 +268,10 @@ def load_run_data(inputs: Inputs, as_of: dt.date, jobs: Sequence[ForecastJob]) -
         months=max(job.lookback.months for job in jobs), days=max(job.lookback.days for job in jobs)
     )
     sources = sorted({source for job in jobs for source in job.bar_sources})
-    return SharedRunData(inputs, as_of, lookback, all_default_tickers(jobs), sources)
+    data = SharedRunData(inputs, as_of, lookback, all_default_tickers(jobs), sources)
+    if len(jobs) > 1:
+        data.store_bars()
+    return data
 
 
 def _chain(bars: DataFrame, timeline: Timeline, *steps: Callable[..., DataFrame]) -> DataFrame:

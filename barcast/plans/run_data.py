@@ -96,10 +96,14 @@ class SharedRunData(RunData):
         sifted = dict(zip(raw, run_together(inputs.spark, *sifts)))
         self.outages = [source for source in raw if sifted[source] is None]
         self._sifted = {source: sifted[source] for source in raw if source not in self.outages}
-        self._bars = None if inputs.stored_bars else materialize(clean_bars(self._feed("price_bars")))
+        self._bars = clean_bars(self._feed("price_bars"))
+
+    def store_bars(self) -> None:
+        """Clean the kept versions now, so that several jobs need not each do so."""
+        self._bars = materialize(self._bars)
 
     def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
-        if self._bars is None:
+        if self.inputs.stored_bars:
             return super().world_bars(lookback, values, tickers)
         recent = self._bars.where(lookback.covers("bar_date", self.as_of))
         return restrict_to_universe(recent, tickers).select(*BAR_KEY, *values)

@@ -46,10 +46,15 @@ class KeyedTable:
         """The current rows of the ``wanted`` partitions. Only those with several folders are shuffled."""
         parts = self._live(wanted).values()
         settled = self._scan(folders[0] for folders in parts if len(folders) == 1)
-        layered = self._scan(folder for folders in parts if len(folders) > 1 for folder in folders)
-        # A folder has a key at most once, so no key is hot.
+        oldest = self._scan(folders[0] for folders in parts if len(folders) > 1)
+        newer = self._scan(folder for folders in parts for folder in folders[1:])
+        if self.version:
+            newer = newer.union(oldest)
+        else:
+            # The oldest folders hold most rows, and need not be shuffled to drop a few replaced ones.
+            settled = settled.unionByName(oldest.join(newer, list(self.key), "left_anti"))
         newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, (*self.version, "batch")))
-        resolved = layered.withColumn("rank", F.row_number().over(newest_first)).where("rank = 1")
+        resolved = newer.withColumn("rank", F.row_number().over(newest_first)).where("rank = 1")
         return settled.union(resolved.drop("rank")).where(~F.col("deleted")).drop("batch", "deleted")
 
     def history(self, wanted: Wanted) -> DataFrame:
