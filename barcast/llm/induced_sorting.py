@@ -10,7 +10,8 @@ from barcast.llm.arrays import bounds_of, ranges, run_bounds
 
 PENDING = -1
 # An induction looks this many slots ahead for the first that is still pending.
-MIN_STRETCH, MAX_STRETCH = 512, 1 << 15
+MIN_STRETCH, MAX_STRETCH = 256, 1 << 15
+WORTH_ONE_STEP = 128
 WORDS_AT_ONCE = 1 << 16
 
 
@@ -107,21 +108,32 @@ class _Induction:
 def _scan(order: np.ndarray, free: np.ndarray, symbol_before: np.ndarray) -> None:
     """Pass over ``order`` once, appending each suffix's predecessor to its bucket.
 
-    All the slots up to the first pending one are final, so they are handled in one step.
+    All the slots up to the first pending one are final, so they are handled in one step. Where too few
+    are final for that to pay, as in a run of one symbol, slots are handled singly for a while.
     """
     at, reach = 0, MIN_STRETCH
     while at < len(order):
         stretch = order[at : at + reach]
         lowest = stretch.argmin()
-        if stretch[lowest] == PENDING:
-            stretch = stretch[:lowest]
-        symbols = symbol_before.take(stretch)
-        (moving,) = (symbols >= 0).nonzero()
-        if len(moving):
-            moving = moving[_stable_order(symbols[moving])]
-            _append(order, free, symbols[moving], stretch[moving] - 1)
-        at += len(stretch)
-        reach = min(MIN_STRETCH + 4 * len(stretch), MAX_STRETCH)
+        final = lowest if stretch[lowest] == PENDING else len(stretch)
+        if final < WORTH_ONE_STEP:
+            final = MIN_STRETCH
+            _scan_singly(memoryview(order), at, memoryview(free), memoryview(symbol_before))
+        else:
+            symbols = symbol_before.take(stretch[:final])
+            (moving,) = (symbols >= 0).nonzero()
+            if len(moving):
+                moving = moving[_stable_order(symbols[moving])]
+                _append(order, free, symbols[moving], stretch[moving] - 1)
+        at += final
+        reach = min(4 * final, MAX_STRETCH)
+
+
+def _scan_singly(order: memoryview, at: int, free: memoryview, symbol_before: memoryview) -> None:
+    for suffix in order[at : at + MIN_STRETCH]:
+        if (symbol := symbol_before[suffix]) >= 0:
+            order[free[symbol]] = suffix - 1
+            free[symbol] += 1
 
 
 def _append(order: np.ndarray, free: np.ndarray, symbols: np.ndarray, suffixes: np.ndarray) -> None:

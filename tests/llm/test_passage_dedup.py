@@ -55,6 +55,14 @@ def test_suffixes_and_common_prefixes_equal_plain_sorting(parts, repeats):
     assert permuted_lcp(text, suffixes)[suffixes].tolist() == shared
 
 
+@pytest.mark.parametrize("text", [prose(0, 3000), prose(1, 300) * 9, "a" * 5000 + "b" + "ab" * 3000], ids=len)
+def test_longer_texts_are_sorted_in_steps_of_many_slots(text):
+    data = text.encode()
+    suffixes = suffix_array(np.frombuffer(data, np.uint8)).tolist()
+    assert sorted(suffixes) == list(range(len(data)))
+    assert all(data[one:] < data[other:] for one, other in itertools.pairwise(suffixes))
+
+
 @pytest.mark.parametrize(
     "dedup",
     [
