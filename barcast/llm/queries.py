@@ -65,13 +65,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of the ids and of what they decode to."""
-    encoding = byte_encoding(tokenizer_dir)
-    encoded = read_input(spark, data_dir, "documents").select("doc_id", encoding.encode().alias("ids"))
-    return encoded.select(
+    coded = byte_encoding(tokenizer_dir).round_trip().alias("coded")
+    return read_input(spark, data_dir, "documents").select("doc_id", coded).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(encoding.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
