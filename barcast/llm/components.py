@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.arrays import columns, scramble
-from barcast.llm.frames import store
+from barcast.llm.frames import look_up, store
 
 LINKS_PER_TASK = 100_000
 
@@ -64,4 +64,5 @@ def _best_reached(pass_no: int):
 
 def _moved(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
     targets = moves.select(F.col("node").alias(name), F.col("root").alias("target"))
-    return rows.join(targets, name, "left").withColumn(name, F.coalesce("target", name)).drop("target")
+    found = look_up(rows, targets, name, salt_by=F.struct(*rows.columns))
+    return found.withColumn(name, F.coalesce("target", name)).drop("target")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from barcast.llm.arrays import bounds_of, columns, flat_lists, list_array, row_numbers, single
 from barcast.llm.clusters import Clusters
 from barcast.llm.components import component_roots, join_sets
-from barcast.llm.frames import store, with_smallest
+from barcast.llm.frames import look_up, store, with_smallest
 from barcast.llm.vamana import NONE, RangeSearch, build_graph, left_aligned, padded_lists
 from barcast.runtime import spread_by
 
@@ -80,7 +80,8 @@ class EmbeddingDedup:
         described = described.selectExpr(
             "vector", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS root"
         )
-        linked = rows.where(usable).join(store(described, "linked-vectors"), "vector").drop("vector")
+        described = store(described, "linked-vectors")
+        linked = look_up(rows.where(usable), described, "vector", "vec_id", "inner", 8 * F.size("vector"))
         named = with_smallest(linked, "root", "vec_id", "component_id").select("vec_id", "n_links", "component_id")
         everything = named.union(rows.where(~usable).select("vec_id", F.lit(0), "vec_id"))
         kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
@@ -133,7 +134,7 @@ class EmbeddingDedup:
 
         def tiled(own: DataFrame, other: DataFrame, own_name: str, other_name: str) -> DataFrame:
             theirs = store(other.select("cluster", F.col("slice").alias(other_name)).distinct(), "slices")
-            return own.withColumnRenamed("slice", own_name).join(theirs, "cluster")
+            return look_up(own.withColumnRenamed("slice", own_name), theirs, "cluster", salt_by="node", how="inner")
 
         asked = tiled(members, queries, "member_slice", "query_slice")
         tiles = asked.unionByName(tiled(queries, members, "query_slice", "member_slice"), allowMissingColumns=True)
@@ -223,7 +224,7 @@ def _nearest(clusters: Clusters, count: int) -> Column:
 def _sliced(rows: DataFrame, size: int) -> DataFrame:
     """Cut each cluster's rows into slices of at most about ``size``, by a ``draw`` that the vector fixes."""
     counts = rows.groupBy("cluster").agg(F.ceil(F.count("*") / size).alias("slices"))
-    drawn = rows.join(store(counts.where("slices > 1"), "large-clusters"), "cluster", "left")
+    drawn = look_up(rows, store(counts.where("slices > 1"), "large-clusters"), "cluster", salt_by="node")
     drawn = drawn.withColumn("draw", F.xxhash64("vector"))
     return drawn.withColumn("slice", F.pmod("draw", F.coalesce("slices", F.lit(1)))).drop("slices")
 

@@ -8,6 +8,9 @@ from barcast.sinks.parquet import write_table
 
 # The most parts into which the rows of one key are split. Adaptive execution splits them further.
 SALTS = 256
+MAX_BROADCAST_BYTES = 16 << 20
+# What a row of a few numbers takes in a broadcast table.
+ROW_BYTES = 64
 
 
 def text_bytes(name: str) -> Column:
@@ -20,10 +23,37 @@ def store(frame: DataFrame, name: str) -> DataFrame:
     return write_table(frame, new_work_folder(frame.sparkSession, name))
 
 
+def unused_name(frame: DataFrame, stem: str) -> str:
+    """A name that clashes with no column of ``frame``, as it is longer than all."""
+    return stem + "_" * max(map(len, frame.columns))
+
+
+def fits_broadcast(table: DataFrame, extra_bytes: Column | int = 0) -> bool:
+    """Whether a stored table measures small. ``extra_bytes`` is what a row holds besides a few numbers."""
+    size = table.agg(F.sum(F.coalesce(F.lit(extra_bytes), F.lit(0)) + ROW_BYTES)).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def salt(*spread_by: Column | str) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int")
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, salt_by: Column | str, how: str = "left", extra_bytes: Column | int = 0
+) -> DataFrame:
+    """Join a stored ``table`` to ``rows``, of which any share may have the same ``key``.
+
+    A table that ``fits_broadcast`` moves no row. Otherwise the rows of a key are salted by ``salt_by``
+    and the table is copied to the salts in use, so a hot key is split and a rare one is not multiplied.
+    """
+    if fits_broadcast(table, extra_bytes):
+        return rows.join(F.broadcast(table), key, how)
+    part = unused_name(rows, "salt")
+    salted = rows.withColumn(part, salt(salt_by))
+    copies = salted.select(key, part).distinct().join(table, key)
+    return salted.join(copies, [key, part], how).drop(part)
+
+
 def with_smallest(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Add as ``name`` the smallest ``value`` among the rows of the same ``key``, which is never null.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.arrays import columns, run_bounds, whole_groups
 from barcast.llm.components import component_roots, join_sets
-from barcast.llm.frames import store, text_bytes, with_smallest
+from barcast.llm.frames import look_up, store, text_bytes, with_smallest
 from barcast.runtime import spread_by
 
 SHINGLE_WORDS = 4
@@ -43,7 +43,7 @@ def simhash_groups(
     hashed = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     hashed = store(hashed, "fingerprints")
     roots = component_roots(_links(hashed.select("fingerprint").distinct(), max_distance, slice_size))
-    rooted = hashed.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = look_up(hashed, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", salt_by="doc_id")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     named = with_smallest(rooted, "root", "doc_id", "component_id")
     return named.select("doc_id", "fingerprint", "component_id")
@@ -112,7 +112,7 @@ def _links(fingerprints: DataFrame, radius: int, slice_size: int) -> DataFrame:
     masked = fingerprints.withColumn("mask", F.explode(masks))
     entries = masked.select("fingerprint", F.xxhash64("mask", F.expr("fingerprint & mask")).alias("bucket"))
     large = entries.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
-    sliced = entries.join(store(large.where("slices > 1"), "large-buckets"), "bucket", "left")
+    sliced = look_up(entries, store(large.where("slices > 1"), "large-buckets"), "bucket", salt_by="fingerprint")
     slices = F.coalesce("slices", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), slices)
     met = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))

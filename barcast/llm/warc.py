@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from barcast import files
 from barcast.llm.arrays import BATCH_BYTES
-from barcast.llm.frames import store, text_bytes, with_smallest
+from barcast.llm.frames import fits_broadcast, look_up, store, text_bytes, with_smallest
 from barcast.llm.storage import new_file, open_stream
 from barcast.llm.warc_records import RECORD_SCHEMA, GzipMembers, capture_bytes, parse_records
 from barcast.sinks.parquet import write_table
@@ -28,7 +28,6 @@ from barcast.sinks.parquet import write_table
 MAIN_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
 ARCHIVE_BYTES = 1 << 30
-MAX_BROADCAST_BYTES = 16 << 20
 ROWS_AT_ONCE = 512
 
 
@@ -114,7 +113,8 @@ def page_index(captures: DataFrame) -> DataFrame:
     )
     flat = store(flat, "captures")
     originals = flat.selectExpr("capture_id AS original_id", "page_id AS refers_to", "payload_bytes")
-    revisits = flat.where("original_id IS NOT NULL").drop("payload_bytes").join(originals, "original_id", "left")
+    revisits = flat.where("original_id IS NOT NULL").drop("payload_bytes")
+    revisits = look_up(revisits, originals, "original_id", salt_by="capture_id")
     resolved = flat.where("original_id IS NULL").unionByName(revisits, allowMissingColumns=True)
     return resolved.select("page_id", *described[1:], "refers_to", "target_uri")
 
@@ -125,8 +125,7 @@ def _revisits(rows: DataFrame) -> DataFrame:
     ranked = with_smallest(store(rows.select("digest", page.alias("page")), "payloads"), "digest", "page", "original")
     later = ranked.where("page.key != original.key").select("page.key", "original").distinct()
     later = store(later, "revisits")
-    size = later.agg(F.sum(F.octet_length("original.url") + 128)).first()[0] or 0
-    return F.broadcast(later) if size <= MAX_BROADCAST_BYTES else later
+    return F.broadcast(later) if fits_broadcast(later, F.octet_length("original.url") + 64) else later
 
 
 def _attach(mains: DataFrame, companions: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from barcast.llm import frames
+
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> str:
@@ -19,3 +21,18 @@ def corpus(medium_dir) -> list[tuple]:
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture
+def nothing_broadcast(spark, monkeypatch):
+    """The plans of a corpus so large that none of its tables can be broadcast."""
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request):
+    if request.param == "salted":
+        request.getfixturevalue("nothing_broadcast")

@@ -53,6 +53,7 @@ def test_links_are_true_and_nearly_complete(spark, dedup):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+@pytest.mark.usefixtures("either_join")
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [math.inf, 1.0]]
     rows = list(enumerate(unusable, 100))

@@ -36,6 +36,7 @@ def test_some_mask_avoids_any_differing_bits(radius):
     assert np.bitwise_count(masks).min() >= 32
 
 
+@pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize(("distance", "slice_size"), [(4, 2048), (4, 3), (2, 2048)])
 def test_groups_equal_comparing_all_pairs(spark, distance, slice_size):
     texts = [edited(prose(seed % 3, 500), seed, seed % 8) for seed in range(150)]
@@ -46,6 +47,7 @@ def test_groups_equal_comparing_all_pairs(spark, distance, slice_size):
     assert len({row[1] for row in expected}) > len({row[2] for row in expected}) > 10
 
 
+@pytest.mark.usefixtures("either_join")
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 900)
     rows = [(7, text), (3, text + " end"), (3, text + " end"), (5, prose(2, 50)), (9, None), (8, ""), (None, "x")]
@@ -55,6 +57,7 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [3, 5, 8]
 
 
+@pytest.mark.usefixtures("either_join")
 def test_components_of_a_chain_and_a_hub_in_small_parts(spark):
     links = [(node, node + 1) for node in range(400)] + [(-1, -node) for node in range(2, 300)]
     links += [(1000, 1001), (1001, 1000), (2000, 2000)]

@@ -6,7 +6,7 @@ import hashlib
 import pyarrow.parquet as pq
 import pytest
 
-from barcast.llm import queries, warc
+from barcast.llm import frames, queries, warc
 from barcast.llm.frames import store
 from tests.llm.prose import documents, ordered, prose
 
@@ -33,7 +33,7 @@ def record(kind: str, name: str, *concurrent: str, block: bytes = b"", more: str
 
 @pytest.mark.parametrize(("min_revisit_bytes", "broadcast_bytes"), [(0, 1 << 20), (5, -1)])
 def test_pages_come_back_as_whole_captures(spark, tmp_path, monkeypatch, min_revisit_bytes, broadcast_bytes):
-    monkeypatch.setattr(warc, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     # Pages made up for the test. One imitates a record, and one address tries to add a header.
     bodies = [None, "", "tiny", "<p>é 東京</p>", "\r\n\r\n" + record("response", "fake").decode(), prose(0, 50_000)]
     pages = [(100 - number, f"https://example.org/{number}?q=é#top", bodies[number % 6]) for number in range(30)]
