@@ -83,12 +83,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     kind = F.col("record_type")
     mains, companions = records.where(kind.isin(*MAIN_TYPES)), records.where(kind.isin(*COMPANION_TYPES))
+    # Repeats go in the map tasks, so that they never pile up in one capture's lists.
+    companions = companions.dropDuplicates(["record_id"])
     attached = companions.join(_attach(mains, companions), "record_id", "left")
     members = mains.unionByName(attached, allowMissingColumns=True)
     record = F.struct(*records.columns)
 
     def listed(record_type: str) -> Column:
-        return _once_each(F.collect_list(F.when(kind == record_type, record)))
+        return F.array_sort(F.collect_list(F.when(kind == record_type, record)), _by_identifier)
 
     return members.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id")).agg(
         F.min_by(record, F.when(kind.isin(*MAIN_TYPES), F.coalesce("file", F.lit("")))).alias("response"),
@@ -145,11 +147,8 @@ def _attach(mains: DataFrame, companions: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, found)
 
 
-def _once_each(records: Column) -> Column:
-    """Records in the order of their identifiers, without repeats."""
-    ids = records["record_id"]
-    distinct = F.array_sort(F.array_distinct(ids))
-    return F.transform(distinct, lambda one: records[F.array_position(ids, one).cast("int") - 1])
+def _by_identifier(one: Column, other: Column) -> Column:
+    return F.when(one.record_id < other.record_id, -1).when(one.record_id > other.record_id, 1).otherwise(0)
 
 
 def _write_files(

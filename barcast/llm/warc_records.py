@@ -23,6 +23,9 @@ BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 FOLD = re.compile(r"\r?\n[ \t]+")
 BASE32_SHA1 = re.compile(r"sha1:[a-z2-7]{32}", re.IGNORECASE)
 MAX_LINE_BYTES = 1 << 24
+READ_BYTES = 1 << 14
+# The first bytes of a gzip member: its magic number and the deflate method.
+GZIP_START = b"\x1f\x8b\x08"
 
 
 def capture_bytes(page: dict, date: str, level: int) -> bytes:
@@ -63,7 +66,10 @@ def capture_bytes(page: dict, date: str, level: int) -> bytes:
 
 
 class GzipMembers(io.RawIOBase):
-    """The content of consecutive gzip members. For many small ones, far faster than ``gzip.GzipFile``."""
+    """The content of consecutive gzip members. For many small ones, far faster than ``gzip.GzipFile``.
+
+    A broken member raises ``zlib.error``, after which reading goes on at the next one.
+    """
 
     def __init__(self, compressed: BinaryIO) -> None:
         self.compressed, self.member, self.unread = compressed, None, b""
@@ -72,32 +78,44 @@ class GzipMembers(io.RawIOBase):
         return True
 
     def readinto(self, buffer: memoryview) -> int:
-        while (data := self.unread or self.compressed.read(1 << 14)) or self.member:
+        while (data := self.unread or self.compressed.read(READ_BYTES)) or self.member:
             member = self.member or zlib.decompressobj(wbits=31)
-            plain = member.decompress(data, len(buffer))
+            try:
+                plain = member.decompress(data, len(buffer))
+            except zlib.error:
+                self.member, self.unread = None, self._from_next_member(data if self.member else data[1:])
+                raise
             self.member, self.unread = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
             if plain:
                 buffer[: len(plain)] = plain
                 return len(plain)
             if not data and not member.eof:
+                self.member = None
                 raise zlib.error("the last member is cut off")
         return 0
 
+    def _from_next_member(self, data: bytes) -> bytes:
+        while (start := data.find(GZIP_START)) < 0 and (more := self.compressed.read(READ_BYTES)):
+            data = data[1 - len(GZIP_START) :] + more
+        return data[start:] if start >= 0 else b""
+
 
 def parse_records(stream: BinaryIO, file: str, keep_payloads: bool) -> Iterator[dict]:
     """The records of one archive, as rows of RECORD_SCHEMA. Damage gives a row of type 'damaged'."""
-    try:
-        skipping = False
-        while line := stream.readline(MAX_LINE_BYTES):
+    skipping = False
+    while True:
+        try:
+            if not (line := stream.readline(MAX_LINE_BYTES)):
+                return
             if line.startswith(b"WARC/"):
                 row = _parse_record(stream, keep_payloads)
-                skipping = row["record_type"] == "damaged"
-                yield row | {"file": file}
-            elif line.strip() and not skipping:
-                skipping = True
-                yield _damaged("bytes outside any record") | {"file": file}
-    except zlib.error as error:
-        yield _damaged(f"broken compression: {error}") | {"file": file}
+            else:
+                row = _damaged("bytes outside any record") if line.strip() and not skipping else None
+        except zlib.error as error:
+            row = None if skipping else _damaged(f"broken compression: {error}")
+        if row:
+            skipping = row["record_type"] == "damaged"
+            yield row | {"file": file}
 
 
 def _parse_record(stream: BinaryIO, keep_payloads: bool) -> dict:

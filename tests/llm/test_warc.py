@@ -84,6 +84,25 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert ordered(found) == ordered([("urn:a", False), ("urn:b", True), ("urn:d", False), *[(None, True)] * 3])
 
 
+def test_a_broken_gzip_member_costs_only_its_own_record(spark, tmp_path):
+    blocks = [prose(number, 40_000 if number == 3 else 50).encode() for number in range(7)]
+    members = [gzip.compress(record("resource", str(number), block=block)) for number, block in enumerate(blocks)]
+    # Damaged on purpose for the test: a short record, a long one, and the start of a member.
+    for number, at in ((1, 60), (3, 30_000), (5, 0)):
+        members[number] = members[number][:at] + b"\xff" * 8 + members[number][at + 8 :]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    found = [row.record_id or row.record_type for row in warc.read_records(spark, str(tmp_path)).collect()]
+    assert found == ["urn:0", "damaged", "urn:2", "damaged", "urn:4", "damaged", "urn:6"]
+
+
+def test_records_repeated_many_times_count_once(spark, tmp_path):
+    capture = record("request", "q", "r") + record("response", "r") + record("metadata", "m", "r")
+    (tmp_path / "a.warc").write_bytes(capture * 5000 + record("metadata", "m", "q"))
+    (found,) = warc.assemble_captures(store(warc.read_records(spark, str(tmp_path)), "records")).collect()
+    parts = found.response, *found.requests, *found.metadata
+    assert [part.record_id for part in parts] == ["urn:r", "urn:q", "urn:m"]
+
+
 def test_no_pages(spark, tmp_path):
     documents(spark, [], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.archived_pages(spark, str(tmp_path)).count() == 0
