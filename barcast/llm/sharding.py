@@ -23,8 +23,9 @@ def assign_shards(docs: DataFrame, shards: int, cells_per_split: int = CELLS_PER
     A row's size is the UTF-8 bytes of its text plus one. Equal texts form a group that is never
     split, and a null text equals an empty one. Groups stand in the order of their smallest doc_id,
     null first, and are cut greedily at the smallest capacity that needs no more than ``shards``
-    parts. No contiguous cut has a smaller largest shard. When groups are few or one is huge, the
-    last shards stay empty. Repeated rows each get a slot. Other columns are ignored.
+    parts. A group above that capacity has a shard to itself, so a huge one does not set the size of
+    all others. No contiguous cut has a smaller largest shard. When groups are few, the last shards
+    may stay empty. Repeated rows each get a slot. Other columns are ignored.
     """
     if shards < 1 or cells_per_split < 2:
         raise ValueError("at least one shard and two cells per split are needed")
@@ -40,8 +41,8 @@ def assign_shards(docs: DataFrame, shards: int, cells_per_split: int = CELLS_PER
     # A group is handled in salted parts, so that a huge one is numbered by many tasks.
     parts = rows.groupBy("digest", "salt").agg(F.count("*").alias("rows"))
     groups = _lined_up(rows)
-    boundaries = _Boundaries(groups, cells_per_split)
-    first_rows = F.lit([start.rows for start in _minimax_starts(boundaries, shards)]).cast("array<bigint>")
+    boundaries = _Boundaries(groups, shards, cells_per_split)
+    first_rows = F.lit([start.rows for start in _minimax_starts(boundaries)]).cast("array<bigint>")
 
     in_group = _before("rows", Window.partitionBy("digest").orderBy("salt"))
     placed = parts.select("digest", "salt", in_group.alias("in_group")).join(groups, "digest")
@@ -71,18 +72,26 @@ class _Cell(NamedTuple):
 class _Boundaries:
     """The starts of all groups, as cells that are split on demand."""
 
-    def __init__(self, groups: DataFrame, cells_per_split: int) -> None:
-        self.groups, self.cells_per_split = groups, cells_per_split
+    def __init__(self, groups: DataFrame, shards: int, cells_per_split: int) -> None:
+        self.groups, self.shards, self.cells_per_split = groups, shards, cells_per_split
         self.total, self.largest = (size or 0 for size in groups.agg(F.sum("bytes"), F.max("bytes")).first())
+        # No more groups than there are shards can have one to themselves.
+        largest = groups.orderBy(F.desc("bytes"), "bytes_before").limit(shards).collect()
+        self.large_spans = sorted((group.bytes_before, group.bytes_before + group.bytes) for group in largest)
         self.cells = self._summaries(F.lit(True), self.total)
 
-    def greedy(self, capacity: int, shards: int, hopeful: bool) -> tuple[list[_Boundary], set[_Cell]]:
+    def reach(self, start: _Boundary, capacity: int) -> int:
+        """How far a shard may go: by its capacity, or to the end of a larger group with which it starts."""
+        begun = bisect_right(self.large_spans, (start.bytes, self.total))
+        return max(start.bytes + capacity, self.large_spans[begun - 1][1] if begun else 0)
+
+    def greedy(self, capacity: int, hopeful: bool) -> tuple[list[_Boundary], set[_Cell]]:
         """The starts of shards filled in turn, and the cells whose hidden boundaries made a cut unsure.
 
         An unsure cut falls back to the cell's first boundary, or, if ``hopeful``, fills the shard to the brim.
         """
         starts, unsure = [_Boundary(0, 0)], set()
-        while len(starts) < shards and (limit := starts[-1].bytes + capacity) < self.total:
+        while len(starts) < self.shards and (limit := self.reach(starts[-1], capacity)) < self.total:
             cell = self.cells[bisect_right(self.cells, limit, key=lambda cell: cell.first.bytes) - 1]
             if cell.last.bytes <= limit:
                 starts.append(cell.last)
@@ -93,14 +102,14 @@ class _Boundaries:
                 starts.append(cell.first._replace(bytes=limit) if hopeful else cell.first)
         return starts, unsure
 
-    def fits(self, capacity: int, shards: int) -> bool:
+    def fits(self, capacity: int) -> bool:
         """Whether greedy filling holds everything. Cells are split only while the answer is open."""
         while True:
-            cautious, unsure = self.greedy(capacity, shards, hopeful=False)
-            if cautious[-1].bytes + capacity >= self.total:
+            cautious, unsure = self.greedy(capacity, hopeful=False)
+            if self.reach(cautious[-1], capacity) >= self.total:
                 return True
-            hopeful, also_unsure = self.greedy(capacity, shards, hopeful=True)
-            if hopeful[-1].bytes + capacity < self.total:
+            hopeful, also_unsure = self.greedy(capacity, hopeful=True)
+            if self.reach(hopeful[-1], capacity) < self.total:
                 return False
             self.split(unsure | also_unsure)
 
@@ -118,15 +127,14 @@ class _Boundaries:
         return sorted(_Cell(_Boundary(*first), _Boundary(*last), size) for *_, first, last, size in cells.collect())
 
 
-def _minimax_starts(boundaries: _Boundaries, shards: int) -> list[_Boundary]:
+def _minimax_starts(boundaries: _Boundaries) -> list[_Boundary]:
     """Binary-search the smallest capacity that fits. It is at most one group above an even share."""
-    even_share = -(-boundaries.total // shards)
-    low, high = max(even_share, boundaries.largest), even_share + boundaries.largest
+    low, high = 0, -(-boundaries.total // boundaries.shards) + boundaries.largest
     while low < high:
         middle = (low + high) // 2
-        low, high = (low, middle) if boundaries.fits(middle, shards) else (middle + 1, high)
+        low, high = (low, middle) if boundaries.fits(middle) else (middle + 1, high)
     while True:
-        starts, unsure = boundaries.greedy(low, shards, hopeful=False)
+        starts, unsure = boundaries.greedy(low, hopeful=False)
         if not unsure:
             return starts
         boundaries.split(unsure)

@@ -57,9 +57,17 @@ def test_the_largest_shard_is_as_small_as_any_contiguous_cut_allows(spark, shard
     assert [text for text, _ in itertools.groupby(in_place_order)] == list(dict.fromkeys(text for _, text in rows))
 
 
-def test_a_group_of_a_third_of_the_rows_stays_whole(spark):
+def test_a_group_of_a_third_of_the_rows_stays_whole_and_the_rest_is_even(spark):
     rows = [(number, "same" if number % 3 == 0 else f"{number:04d}") for number in range(3000)]
-    assert max(check_layout(assign_shards(documents(spark, rows), 8).collect(), rows, 8).values()) == 5000
+    sizes = check_layout(assign_shards(documents(spark, rows), 8).collect(), rows, 8)
+    assert [sizes[shard] for shard in range(8)] == [5000, *[1430] * 6, 1420]
+
+
+@pytest.mark.parametrize("cells", [8192, 8])
+def test_huge_groups_in_the_middle_leave_no_shard_empty(spark, cells):
+    rows = [(number, f"{number:09d}" + "x" * {100: 9990, 301: 1990}.get(number, 0)) for number in range(602)]
+    sizes = check_layout(assign_shards(documents(spark, rows), 8, cells).collect(), rows, 8)
+    assert [sizes[shard] for shard in range(8)] == [1000, 10_000, 1000, 1000, 2000, 1000, 1000, 1000]
 
 
 @pytest.mark.parametrize("rows", [odd_documents(), [(1, None)], []], ids=["odd", "one", "none"])
