@@ -9,7 +9,8 @@ number of hashes. A pair that agrees in any hash is verified on the exact shingl
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,14 @@ from barcast.llm.arrays import (
     scramble,
     small_batches,
 )
-from barcast.llm.frames import store, text_bytes
+from barcast.llm.frames import look_up, store, text_bytes, unused_name
 from barcast.llm.words import WordMemo, per_worker, plain_words
 
 MATCHES = "array<struct<item_id: bigint, containment: double>>"
 SIGNED_SCHEMA = "item_id bigint, text binary, hashes binary, window int, signature binary"
 # The bytes that an item takes in an index besides its text.
 ITEM_OVERHEAD = 256
+MATCH_BYTES = 32
 SHINGLE_BASE = 0x9E3779B97F4A7C15
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -68,21 +70,32 @@ class Decontamination:
 
     def drop(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows of ``docs`` that hold no item, unchanged."""
-        name = "matches" + "_" * max(map(len, docs.columns))
+        name = unused_name(docs, "matches")
         return self._with_matches(docs, benchmark, name).where(F.size(name) == 0).drop(name)
 
     def _with_matches(self, docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
-        """Documents are never shuffled. A benchmark too large for one index takes a pass per part."""
+        """Add the matches as ``name``. With a benchmark that fits one index, no document is shuffled."""
         items = benchmark.select(F.col("item_id").cast("bigint"), text_bytes("text").alias("text")).distinct()
         size = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD)).first()[0] or 0
         parts = math.ceil(size / self.index_bytes)
-        docs = docs.withColumn(name, F.array().cast(MATCHES))
+        if parts <= 1:
+            return docs.withColumn(name, F.sort_array(self._search(self._index(items))))
+
+        # A larger one takes a scan per part, which stores only its hits, under the digests of their texts.
+        key, digest, hits = unused_name(docs, "digest"), F.unhex(F.sha2(text_bytes("text"), 256)), []
         for part in range(parts):
-            some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-            signed = some.mapInArrow(self._sign, SIGNED_SCHEMA).toArrow().combine_chunks()
-            found = self._search(docs.sparkSession.sparkContext.broadcast(signed))
-            docs = (store(docs, "matches") if part else docs).withColumn(name, F.sort_array(F.concat(name, found)))
-        return docs
+            index = self._index(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part))
+            found = docs.select(digest.alias(key), F.posexplode(self._search(index)).alias("place", "match"))
+            hits.append(store(found.distinct(), "hits"))
+            index.destroy()
+        matches = reduce(DataFrame.union, hits).groupBy(key).agg(F.sort_array(F.collect_list("match")).alias(name))
+        keyed, matches = docs.withColumn(key, digest), store(matches, "matches")
+        matched = look_up(keyed, matches, key, salt_by="doc_id", extra_bytes=MATCH_BYTES * F.size(name))
+        return matched.drop(key).withColumn(name, F.coalesce(name, F.array().cast(MATCHES)))
+
+    def _index(self, items: DataFrame) -> Broadcast:
+        signed = items.mapInArrow(self._sign, SIGNED_SCHEMA).toArrow().combine_chunks()
+        return items.sparkSession.sparkContext.broadcast(signed)
 
     def hashes_for(self, window: int) -> int:
         """How many hashes the partition of items with up to ``window`` shingles needs.
@@ -139,13 +152,14 @@ class Decontamination:
         absent = np.unique((row_numbers(bounds) << 32 | wanted)[~np.isin(wanted, hashes)])
         at_most = (np.diff(bounds) - np.bincount(absent >> 32, minlength=len(items))) / np.diff(bounds)
         items = items.filter(at_most >= self.min_containment)
-        held = self._shingles(text) if len(items) else set()
-        shares = (len(found & held) / len(found) for found in map(self._shingles, items["text"]))
+        sets = [set(self._shingles(item)) for item in items["text"]]
+        held = set().union(*sets).intersection(self._shingles(text)) if sets else set()
+        shares = (len(found & held) / len(found) for found in sets)
         return [pair for pair in zip(items["item_id"].to_pylist(), shares) if pair[1] >= self.min_containment]
 
-    def _shingles(self, text: pa.Scalar) -> set[tuple[str, ...]]:
+    def _shingles(self, text: pa.Scalar) -> Iterator[tuple[str, ...]]:
         words = plain_words(text.as_py().decode(errors="replace"))
-        return set(zip(*(words[skip:] for skip in range(self.shingle_words))))
+        return zip(*(islice(words, skip, None) for skip in range(self.shingle_words)))
 
     def _shingle_hashes(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = np.maximum(np.diff(bounds) - self.shingle_words + 1, 0)

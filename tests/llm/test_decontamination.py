@@ -1,9 +1,11 @@
 import re
+from pathlib import Path
 
 import pytest
 
 from barcast.llm import queries
 from barcast.llm.decontamination import Decontamination
+from barcast.runtime import shared_folder
 from tests.llm.prose import documents, edited, odd_documents, ordered, prose, words
 
 ITEMS = "item_id bigint, text string"
@@ -51,6 +53,19 @@ def test_a_phrase_that_all_items_share_flags_nothing(spark):
     assert found.where("size(matches) = 0").count() == len(rows)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_a_benchmark_in_several_parts_stores_no_copy_of_the_corpus(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(folder.iterdir())
+    items = [(number, prose(f"item {number}", 20)) for number in range(6)]
+    everything = " ".join(text for _, text in items)
+    rows = [(number, prose(number, 30) if number % 3 else everything) for number in range(300)]
+    found = Decontamination(index_bytes=1200).find(documents(spark, rows), documents(spark, items, ITEMS))
+    assert ordered((row.doc_id, ordered(row.matches)) for row in found.collect()) == plain_matches(rows, items)
+    stored = [spark.read.parquet(str(path)) for path in set(folder.iterdir()) - earlier]
+    assert len(stored) > 2 and all("text" not in table.columns and table.count() <= len(items) for table in stored)
+
+
 def test_empty_tables(spark):
     texts = [(1, prose(1, 20))]
     assert ordered(Decontamination().find(documents(spark, texts), documents(spark, [], ITEMS)).collect()) == [(1, [])]
