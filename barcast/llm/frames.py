@@ -41,13 +41,18 @@ def salt(*spread_by: Column | str) -> Column:
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, salt_by: Column | str, how: str = "left", extra_bytes: Column | int = 0
 ) -> DataFrame:
-    """Join a stored ``table`` to ``rows``, of which any share may have the same ``key``.
-
-    A table that ``fits_broadcast`` moves no row. Otherwise the rows of a key are salted by ``salt_by``
-    and the table is copied to the salts in use, so a hot key is split and a rare one is not multiplied.
-    """
+    """A ``salted_join`` with a stored table that is often small. If it measures so, no row moves."""
     if fits_broadcast(table, extra_bytes):
         return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, salt_by, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, salt_by: Column | str, how: str = "left") -> DataFrame:
+    """Join ``table`` to ``rows``, of which any share may have the same ``key``.
+
+    The rows of a key are salted by ``salt_by`` and the table is copied to the salts in use, so a hot
+    key is split and a rare one is not multiplied.
+    """
     part = unused_name(rows, "salt")
     salted = rows.withColumn(part, salt(salt_by))
     copies = salted.select(key, part).distinct().join(table, key)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from barcast import files
 from barcast.llm.arrays import BATCH_BYTES
-from barcast.llm.frames import fits_broadcast, look_up, store, text_bytes, with_smallest
+from barcast.llm.frames import fits_broadcast, salted_join, store, text_bytes, with_smallest
 from barcast.llm.storage import new_file, open_stream
 from barcast.llm.warc_records import RECORD_SCHEMA, GzipMembers, capture_bytes, parse_records
 from barcast.sinks.parquet import write_table
@@ -116,7 +116,7 @@ def page_index(captures: DataFrame) -> DataFrame:
     flat = store(flat, "captures")
     originals = flat.selectExpr("capture_id AS original_id", "page_id AS refers_to", "payload_bytes")
     revisits = flat.where("original_id IS NOT NULL").drop("payload_bytes")
-    revisits = look_up(revisits, originals, "original_id", salt_by="capture_id")
+    revisits = salted_join(revisits, originals, "original_id", salt_by="capture_id")
     resolved = flat.where("original_id IS NULL").unionByName(revisits, allowMissingColumns=True)
     return resolved.select("page_id", *described[1:], "refers_to", "target_uri")
 
