@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from barcast.llm.arrays import bounds_of, columns, flat_lists, list_array, row_numbers, single
 from barcast.llm.clusters import Clusters
 from barcast.llm.components import component_roots, join_sets
-from barcast.llm.frames import look_up, store, with_smallest
+from barcast.llm.frames import look_up, salted_join, store, with_smallest
 from barcast.llm.vamana import NONE, RangeSearch, build_graph, left_aligned, padded_lists
 from barcast.runtime import spread_by
 
@@ -81,7 +81,7 @@ class EmbeddingDedup:
             "vector", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS root"
         )
         described = store(described, "linked-vectors")
-        linked = look_up(rows.where(usable), described, "vector", "vec_id", "inner", 8 * F.size("vector"))
+        linked = salted_join(rows.where(usable), described, "vector", salt_by="vec_id", how="inner")
         named = with_smallest(linked, "root", "vec_id", "component_id").select("vec_id", "n_links", "component_id")
         everything = named.union(rows.where(~usable).select("vec_id", F.lit(0), "vec_id"))
         kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
