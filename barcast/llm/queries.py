@@ -2,16 +2,20 @@
 
 import datetime as dt
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm import warc
 from barcast.llm.bpe import BytePairEncoding
+from barcast.llm.centroids import CentroidClustering
+from barcast.llm.collocations import CollocationMiner
 from barcast.llm.decontamination import Decontamination
 from barcast.llm.embedding_dedup import EmbeddingDedup
 from barcast.llm.frames import store
 from barcast.llm.language import fit_language_model
+from barcast.llm.line_dedup import LineDedup
 from barcast.llm.passage_dedup import PassageDedup
 from barcast.llm.sharding import assign_shards
 from barcast.llm.simhash import simhash_groups
@@ -127,5 +131,73 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words that occur 100 times or more."""
+    return CollocationMiner().top(read_input(spark, data_dir, "documents"))
+
+
+_LOWER_CASE_SQL = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array(translate(text, {_LOWER_CASE_SQL}), '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+'
+    ) AS words FROM documents
+), places AS (
+    SELECT lang, unnest(list_transform(range(1, len(words) + 1), lambda i: words[i:i + 4])) AS ahead FROM pieces
+), counts AS (
+    SELECT lang, ahead[:size] AS words, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(ahead) + 1)) AS size FROM places) GROUP BY ALL HAVING f >= 100
+), candidates AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM counts WHERE len(words) > 1
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates AS own WHERE NOT EXISTS (
+        FROM candidates AS longer WHERE longer.lang = own.lang AND longer.f = own.f
+            AND longer.phrase != own.phrase AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+    )
+), scored AS (
+    SELECT cuts.lang, phrase, cuts.f AS a, head.f AS l, rest.f AS r, n,
+        (1000 * a::HUGEINT * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) AS sizes ON sizes.lang = cuts.lang
+    JOIN counts AS head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts AS rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among eight after ten iterations, with distances, inertias and centroid digests."""
+    return CentroidClustering().fit(read_input(spark, data_dir, "embeddings")).report()
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document an earlier one holds too, and a digest of the rest."""
+    return LineDedup().cut(read_input(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_lines").cast("bigint"),
+        F.size("dropped").cast("bigint").alias("n_dropped"),
+        F.sha2(F.coalesce("kept", F.lit("")), 256).alias("kept_sha256"),
+    )
+
+
+REPEATED_LINES_SQL = rf"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'), {_LOWER_CASE_SQL}) AS form
+    FROM lines
+), judged AS (
+    SELECT *, length(form) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY form) AS dropped FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
 def _vocabulary_path(name: str, tokenizer_dir: str | None) -> str:
     return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"

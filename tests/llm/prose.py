@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,13 @@ def ordered(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The result of a DuckDB statement over the sample documents."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return ordered(connection.sql(sql).fetchall())
+
+
 def smallest_reachable(ids: list, linked) -> list:
     """For each position, the smallest non-null id that ``linked(one, other)`` leads to."""
     labels = [None] * len(ids)
