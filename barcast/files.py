@@ -10,18 +10,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def literal(path: str) -> str:
+    """A pattern that matches just ``path``, whatever characters that holds."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, which means the same to every executor and library."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def new_folder(spark: SparkSession, path: str) -> str:
     """Create a folder where nothing is yet, and return its full URI."""
     if list_names(spark, path):
         raise FileExistsError(f"{path} is not empty")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    make_folder(spark, path)
     return qualified(spark, path)
 
 
@@ -35,8 +49,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match ``pattern``."""
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, location = _locate(spark, f"{literal}/{pattern}")
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
@@ -45,6 +58,15 @@ def has_input_files(frame: DataFrame) -> bool:
     return len(frame._jdf.inputFiles()) > 0
 
 
+def input_files(frame: DataFrame) -> DataFrame:
+    """``inputFiles`` as the column ``path``. The URIs are handed over as one text, not by a call each."""
+    spark = frame.sparkSession
+    texts = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils")
+    paths = texts.getStringCollection(texts.join(" ", frame._jdf.inputFiles()), " ")
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("path")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if it is missing."""
     file_system, location = _locate(spark, path)

@@ -8,6 +8,7 @@ from barcast.operators.latest import latest
 from barcast.operators.market import MARKET_SERIES
 from barcast.sources.outages import load_if_readable
 from barcast.sources.tables import FETCH_ORDER, Inputs
+from barcast.sources.validation import failing_rows
 
 
 def valid_closes(feed: DataFrame) -> DataFrame:
@@ -15,6 +16,11 @@ def valid_closes(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("series").isin(*MARKET_SERIES) & F.isnotnull("bar_date") & is_price("close_px"))
 
 
+def invalid_closes(feed: DataFrame) -> DataFrame:
+    """The rows of any series without a date or a usable close, with their reason."""
+    return failing_rows(feed, {"bad_date": F.isnotnull("bar_date"), "bad_close": is_price("close_px")})
+
+
 def clean_closes(feed: DataFrame) -> DataFrame:
     """The last fetched valid close per series and date."""
     closes = latest(valid_closes(feed), ["series", "bar_date"], FETCH_ORDER)

@@ -1,7 +1,8 @@
-"""Telling a source that is out from a job that has failed."""
+"""Telling a source that is out, wholly or in single files, from a job that has failed."""
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,11 +10,17 @@ from pyspark.sql import DataFrame
 
 from barcast import files
 from barcast.runtime import materialize
-from barcast.sources.tables import Inputs
+from barcast.sources.source_files import Damage, SourceFiles
+from barcast.sources.tables import BAR_SOURCES, Inputs
 
 log = logging.getLogger(__name__)
 
 
+def is_present(inputs: Inputs, table: str) -> bool:
+    """Whether a source exists and has files."""
+    return _opened(inputs, table) is not None
+
+
 def load_if_readable(
     inputs: Inputs, table: str, needed: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataFrame | None:
@@ -22,14 +29,36 @@ def load_if_readable(
     The source is read at once, so that a damaged file shows here and not in the middle of a job.
     Other failures, such as a cancelled job, are not the source's fault and are raised.
     """
+    rows = _opened(inputs, table)
+    return None if rows is None else _unless_damaged(table, lambda: materialize(needed(rows)))
+
+
+def use_readable[T](source: SourceFiles, use: Callable[[DataFrame], T]) -> tuple[T | None, Damage]:
+    """Run the action ``use`` on the rows of files that are present. The result is None if one is damaged.
+
+    If the inputs quarantine files, a bar source loses only the groups of its damaged files instead. Data
+    is searched for damage only after reading it has failed, so a sound source is still scanned once.
+    """
+    if not (source.inputs.quarantine_files and source.table in BAR_SOURCES):
+        return _unless_damaged(source.table, partial(use, source.rows())), Damage()
+    for thorough in (False, True):
+        damage = source.damage(thorough)
+        if (result := _unless_damaged(source.table, partial(use, source.rows_outside(damage)))) is not None:
+            break
+    return result, damage
+
+
+def _opened(inputs: Inputs, table: str) -> DataFrame | None:
     try:
         rows = inputs.read(table)
     except (PySparkException, Py4JJavaError) as error:
         return _report(table, error)
-    if not files.has_input_files(rows):
-        return _report(table, "it has no files")
+    return rows if files.has_input_files(rows) else _report(table, "it has no files")
+
+
+def _unless_damaged[T](table: str, action: Callable[[], T]) -> T | None:
     try:
-        return materialize(needed(rows))
+        return action()
     except (PySparkException, Py4JJavaError) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
@@ -37,4 +66,4 @@ def load_if_readable(
 
 
 def _report(table: str, cause: Exception | str) -> None:
-    log.warning("Going on without %s: %s", table, cause)
+    log.warning("Cannot read all of %s: %s", table, cause)

@@ -40,12 +40,13 @@ SCHEMAS = {
 }
 # The tables that may also be given as plain files, by a path with this ending.
 TEXT_FORMS = {"ticker_lists": (".json", read_list_file), "bar_files": (".csv", read_download_files)}
+BAR_SOURCES = ("price_bars", "korean_bars")
 # Of several fetched versions of a bar or close, the last in this order counts.
 FETCH_ORDER = ("fetched_at", "row_id")
 
 
 class StoredBars(Protocol):
-    """A table of clean bars that can skip the partitions outside a lookback."""
+    """A table of clean bars that can be read by lookback."""
 
     def read(self, spark: SparkSession, as_of: dt.date, lookback: Lookback) -> DataFrame: ...
 
@@ -57,6 +58,8 @@ class Inputs:
     A path of None stands for a source that is not available, and reads as no rows.
     With ``fetched_by``, rows fetched after that moment are hidden, as they were from a run then.
     With ``stored_bars``, the forecast jobs take those instead of cleaning price_bars themselves.
+    With ``store``, they load the feeds' new files into the ``FeedStore`` in that folder, and read it.
+    With ``quarantine_files``, a damaged file of bars costs them its group's tickers, not its source's.
     """
 
     spark: SparkSession
@@ -64,12 +67,16 @@ class Inputs:
     paths: Mapping[str, str | None] = field(default_factory=dict)
     fetched_by: dt.datetime | None = None
     stored_bars: StoredBars | None = None
+    store: str | None = None
+    quarantine_files: bool = False
 
     def __post_init__(self) -> None:
         if unknown := sorted(self.paths.keys() - SCHEMAS.keys()):
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")
-        if self.stored_bars and self.fetched_by:
+        if (self.stored_bars or self.store) and self.fetched_by:
             raise ValueError("stored bars have no earlier versions, so they cannot be read as of the past")
+        if self.stored_bars and self.store:
+            raise ValueError("bars come either from stored_bars or from a store")
 
     def path(self, table: str) -> str | None:
         return self.paths.get(table, f"{self.folder}/{table}.parquet")
