@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.timeline import BY_TICKER, Timeline
+from barcast.operators.bloom import with_bloom_test
 
 # A volume spike stays recent for this many bars, its own included.
 RECENT_BARS = 15
@@ -30,18 +31,31 @@ def fits_broadcast(names: DataFrame, key: str) -> bool:
     return size <= MAX_BROADCAST_BYTES
 
 
+def with_candidate_flag(raw: DataFrame, names: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag`` at the scan: true on the rows of the distinct ``names``, and on hardly any other.
+
+    Names that measure small are broadcast as they are, and others as a Bloom filter.
+    """
+    if not fits_broadcast(names, key):
+        return with_bloom_test(raw, names, key, flag)
+    flags = F.broadcast(names.select(key, F.lit(True).alias(flag)))
+    return raw.join(flags, key, "left").na.fill({flag: False})
+
+
 def reduce_for_tickers(
     raw: DataFrame, tickers: DataFrame, reduction: Callable[[DataFrame], DataFrame], key: str = "ticker"
 ) -> DataFrame:
     """Apply a per-ticker ``reduction`` to raw rows, for the given ``tickers`` only.
 
-    If those are few enough to broadcast, all other rows are dropped at the scan. Otherwise the
-    reduction comes first, since a join by ticker would send a hot ticker's raw rows to one task.
+    If those are few enough to broadcast, all other rows are dropped at the scan. Otherwise a Bloom filter
+    drops nearly all there. The exact join then follows the reduction, since a join by ticker would send
+    a hot ticker's raw rows to one task.
     """
     names = tickers.select(key)
     if fits_broadcast(names, key):
         return reduction(raw.join(F.broadcast(names), key, "left_semi"))
-    return reduction(raw).join(names, key, "left_semi")
+    candidates = with_bloom_test(raw, names, key, "_listed").where("_listed").drop("_listed")
+    return reduction(candidates).join(names, key, "left_semi")
 
 
 def qualify(frame: DataFrame, condition: Column) -> DataFrame:
