@@ -1,15 +1,17 @@
 """Upserts on partitioned Parquet, by appending each batch and resolving keys when reading."""
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast import files
-from barcast.sinks.layout import ALL_PARTITIONS, Partition, partition_columns, partition_of
+from barcast.sinks.layout import ALL_PARTITIONS, Partition, newest_writes, partition_columns, partition_of, write_folders
 
 Wanted = Callable[[Partition], bool]
 
@@ -73,37 +75,38 @@ class KeyedTable:
         return self.partitions_of(rows).__contains__
 
     def batches_from(self, first: int) -> list[int]:
-        return sorted({batch for name in self._writes() if (batch := int(name[:10])) >= first})
+        return sorted({batch for batch, _ in self._writes(first)})
 
     def next_batch(self) -> int:
-        return max(self.batches_from(0), default=-1) + 1
+        return next((batch + 1 for batch, _ in self._writes(0)), 0)
 
     def _write(self, rows: DataFrame, batch: int, kind: str, deleted: Column | bool) -> None:
-        name = f"{batch:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        folders = write_folders(batch, f"{kind}-{uuid.uuid4().hex[:12]}")
         marks = [F.lit(batch).cast("bigint").alias("batch"), F.lit(deleted).eqNullSafe(True).alias("deleted")]
         stored = self._placed(rows.select(*StructType.fromDDL(self.schema).names, *marks))
-        writer = stored.hint("rebalance", *Partition._fields).withColumn("write", F.lit(name)).write
-        writer.mode("append").partitionBy(*Partition._fields, "write").parquet(self.path)
-        files.write_text(self.spark, f"{self.path}/_writes/{name}", "")
+        writer = stored.hint("rebalance", *Partition._fields).withColumns({n: F.lit(folders[n]) for n in folders}).write
+        writer.mode("append").partitionBy(*Partition._fields, *folders).parquet(self.path)
+        files.write_text(self.spark, "/".join([self.path, "_writes", *map("=".join, folders.items())]), "")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(partition_columns(self.spark, self.path, self.key[0], self.date))
 
-    def _writes(self) -> set[str]:
-        return set(files.list_names(self.spark, f"{self.path}/_writes"))
+    def _writes(self, first: int) -> Iterator[tuple[int, str]]:
+        return takewhile(lambda write: write[0] >= first, newest_writes(self.spark, f"{self.path}/_writes"))
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(f"{self.schema}, batch bigint, deleted boolean").parquet(*folders)
 
     def _folders_of(self, batch: int) -> list[str]:
-        (name,) = (name for name in self._writes() if name.startswith(f"{batch:010d}-changes"))
-        return files.glob(self.spark, self.path, f"{ALL_PARTITIONS}/write={name}")
+        (write,) = (path for number, path in self._writes(batch) if number == batch and "changes" in path)
+        return files.glob(self.spark, self.path, f"{ALL_PARTITIONS}/{write}")
 
     def _live(self, wanted: Wanted) -> dict[Partition, list[str]]:
-        """The complete folders of the ``wanted`` partitions, from each one's last snapshot on."""
-        live, complete = {}, {f"write={name}" for name in self._writes()}
-        for folder in files.glob(self.spark, self.path, ALL_PARTITIONS):
-            if wanted(part := partition_of(folder)):
-                for name in filter(complete.__contains__, files.list_names(self.spark, folder)):
-                    live[part] = [*([] if "snapshot" in name else live.get(part, [])), f"{folder}/{name}"]
+        """The complete folders of the ``wanted`` partitions, listed back to each one's last snapshot only."""
+        live, is_complete = {}, cache(lambda write: files.exists(self.spark, f"{self.path}/_writes/{write[1]}"))
+        for folder in filter(lambda one: wanted(partition_of(one)), files.glob(self.spark, self.path, ALL_PARTITIONS)):
+            for _, path in filter(is_complete, newest_writes(self.spark, folder)):
+                live.setdefault(partition_of(folder), []).insert(0, f"{folder}/{path}")
+                if "snapshot" in path:
+                    break
         return live

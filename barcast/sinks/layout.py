@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
@@ -35,6 +36,21 @@ def quarter_of(date: dt.date) -> int:
     return date.year * 10 + (date.month + 2) // 3
 
 
+def write_folders(batch: int, label: str) -> dict[str, str]:
+    """The nested folders of a write. Batch 1234 lies among those from 1000, from 1200 and from 1230."""
+    sizes = [10**power for power in range(len(str(batch)) - 1, 0, -1)]
+    return {f"from{size}": f"{batch - batch % size:010d}" for size in sizes} | {"write": f"{batch:010d}-{label}"}
+
+
+def newest_writes(spark: SparkSession, folder: str) -> Iterator[tuple[int, str]]:
+    """Each write's batch and path within ``folder``, newest first. Older ones are listed only if asked for."""
+    for name in sorted(files.list_names(spark, folder), key=lambda name: name.partition("=")[2], reverse=True):
+        if found := re.match(r"write=(\d+)", name):
+            yield int(found[1]), name
+        elif name.startswith("from"):
+            yield from ((batch, f"{name}/{path}") for batch, path in newest_writes(spark, f"{folder}/{name}"))
+
+
 def partition_columns(spark: SparkSession, path: str, bucket_by: str, date: str | None) -> dict[str, Column]:
     """A row's partition in the table at ``path``, whose number of buckets is fixed on first use."""
     buckets = files.read_text(spark, f"{path}/_buckets")

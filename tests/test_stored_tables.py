@@ -14,6 +14,7 @@ from barcast.plans.indicator_table import IndicatorTable
 from barcast.plans.loads import BarTable, load_table, merge_bar_files
 from barcast.queries import AS_OF, indicators, loads
 from barcast.sinks.keyed_table import KeyedTable
+from barcast.sinks.layout import write_folders
 from barcast.sinks.outputs import write_forecasts
 from barcast.sources.prices import full_bars
 from tests.builders import at, price_history, price_row, random_walk, to_frame, write_inputs
@@ -84,6 +85,37 @@ def test_only_partitions_with_many_batches_are_rewritten(spark, tmp_path):
     assert by_quarter == {"20251": {"0-changes"}, "20262": {"2-snapshot", "3-changes"}}
 
 
+def test_batches_beyond_the_first_folders_keep_their_order(spark, rows, tmp_path):
+    table, batches = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=3), [9, 10, 99, 100, 1234]
+    for batch in batches:
+        table.upsert(rows(("a", 0, f"a{batch}"), (f"k{batch}", 0, f"k{batch}")), batch)
+    assert values(table) == ["a1234", "k10", "k100", "k1234", "k9", "k99"]
+    assert (table.batches_from(10), table.next_batch()) == (batches[1:], 1235)
+    assert sorted(row.value for row in table.changes(99).collect()) == ["a99", "k99"]
+
+
+def test_an_upsert_lists_about_as_much_at_any_age(spark, rows, tmp_path, monkeypatch):
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *where: listed.extend(found := list_names(*where)) or found)
+
+    def entries_after(batches: int) -> int:
+        # Empty folders stand for the earlier writes, with a snapshot every thirty.
+        folder = tmp_path / str(batches)
+        for kind, every in (("changes", 1), ("snapshot", 30)):
+            for batch in range(0, batches, every):
+                write = "/".join(map("=".join, write_folders(batch, f"{kind}-0").items()))
+                for parent in ("_writes", "quarter=0/bucket=0", "quarter=0/bucket=1"):
+                    (folder / parent / write).mkdir(parents=True)
+        listed.clear()
+        table = KeyedTable(spark, str(folder), SCHEMA, ["key"])
+        table.upsert(rows(("a", 0, "new")))
+        assert values(table) == ["new"]
+        return len(listed)
+
+    young, *older = map(entries_after, (29, 1019, 5999))
+    assert max(older) < 3 * young
+
+
 def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, rows, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(rows(("a", 0, "a1")))
