@@ -187,3 +187,12 @@ def with_volume_spike(
     is_spike = F.col("volume") > F.col(f"volume_ma_{rows}") * factor
     averaged = with_volume_means(bars, rows, timeline=timeline)
     return averaged.withColumn("vol_spike", F.when(is_spike, 1).otherwise(0))
+
+
+def with_all(bars: DataFrame, timeline: Timeline = BY_TICKER) -> DataFrame:
+    """Add every indicator that a forecast job uses, at its usual periods and with the recursive RSI."""
+    of_price = (with_bollinger_bands, with_momentum, with_overnight_gap, with_distance_from_high)
+    of_volume = (with_on_balance_volume, with_volume_oscillator, with_volume_spike)
+    for step in (*of_price, *of_volume, with_macd_and_rsi):
+        bars = step(bars, timeline=timeline)
+    return bars

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark drop this application's own checkpoints once nothing reads them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets windows use the order of a bucketed table with one file per bucket, instead of sorting it.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Stream state never expires, so it must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
