@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import timestamp_literal
-from barcast.operators import indicators, labels
+from barcast.operators import indicators, labels, scaling
 from barcast.operators.smoothing import ExponentialMean, span_alpha, with_exponential_means
 from barcast.plans.indicator_table import IndicatorTable
+from barcast.plans.quotes import quote_trends
 from barcast.queries.loads import BARS_SQL, VALID_ROWS_SQL
 from barcast.runtime import new_work_folder, spread_by
+from barcast.sources.bucketed_bars import BucketedBars
 from barcast.sources.prices import BAR_KEY, clean_bars
 from barcast.sources.tables import Inputs
 
@@ -265,3 +267,52 @@ FROM ({ALL_INDICATORS_SQL}) LEFT JOIN (
     WHERE fetched_at >= TIMESTAMP '{UPDATE_FROM}' GROUP BY ticker
 ) USING (ticker)
 """
+
+
+PANEL_COLUMNS = (
+    "sma_20", "percent_b", "momentum", "gap", "dist_from_high", "obv", "obv_roc", "volume_osc", "vol_spike",
+    "macd", "rsi", "target_return",
+)
+PANEL_SCALED = ("momentum", "gap", "volume_osc")
+
+
+def indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bars in buckets, and derive all indicators and some z-scores from those without a shuffle."""
+    stored = BucketedBars(new_work_folder(spark, "bars")).write(clean_bars(Inputs(spark, data_dir).read("price_bars")))
+    panel = scaling.with_scalers(indicators.with_all(labels.with_next_return(stored)), PANEL_SCALED)
+    return panel.select(*BAR_KEY, *PANEL_COLUMNS, *(scaling.scaled(name).alias(f"{name}_z") for name in PANEL_SCALED))
+
+
+def _z_score_sql(name: str) -> str:
+    deviation = f"stddev_pop({name}) OVER (PARTITION BY ticker)"
+    return f"({name} - avg({name}) OVER (PARTITION BY ticker)) / if({deviation} < 1e-8, 1, {deviation}) AS {name}_z"
+
+
+INDICATOR_PANEL_SQL = _per_bar_sql(", ".join([*PANEL_COLUMNS, *map(_z_score_sql, PANEL_SCALED)]))
+
+
+def quote_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend and volume indicators along every fetched quote, however many of them one ticker has."""
+    return quote_trends(Inputs(spark, data_dir).read("price_bars"))
+
+
+# Quotes more than a thousand rows back weigh under 1e-32, so the statement leaves them out.
+QUOTE_INDICATORS_SQL = f"""
+WITH steps AS (
+    SELECT *, close_px - lag(close_px) OVER w AS change,
+        if(bar_date = lag(bar_date) OVER w, greatest(volume - lag(volume) OVER w, 0), volume) AS traded
+    FROM (SELECT DISTINCT ticker, bar_date, fetched_at, row_id, close_px, volume FROM ({VALID_ROWS_SQL}))
+    WINDOW w AS (PARTITION BY ticker ORDER BY bar_date, fetched_at, row_id)
+), frames AS (
+    SELECT *, list(close_px) OVER (w ROWS 1000 PRECEDING) AS closes,
+        list(abs(change)) FILTER (change IS NOT NULL) OVER (w ROWS 1000 PRECEDING) AS moves,
+        last_value(nullif(change, 0) IGNORE NULLS) OVER w AS last_move,
+        try_cast(coalesce(sum(sign(change) * traded) OVER w, 0) AS BIGINT) AS obv
+    FROM steps WINDOW w AS (PARTITION BY ticker ORDER BY bar_date, fetched_at, row_id)
+)
+SELECT ticker, bar_date, row_id, close_px,
+    list_reduce(closes, lambda total, x: total * 11 / 13 + x) * 2 / 13 / (1 - pow(11 / 13, len(closes))) AS ewm_12,
+    list_reduce(closes, lambda total, x: total * 25 / 27 + x) * 2 / 27 / (1 - pow(25 / 27, len(closes))) AS ewm_26,
+    list_reduce(moves, lambda mean, x: mean * 13 / 14 + x / 14) AS mean_move, last_move, obv
+FROM frames
+"""
