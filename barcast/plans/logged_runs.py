@@ -125,7 +125,7 @@ def rebuild_forecast_table(inputs: Inputs, path: str) -> DataFrame:
 
 def publish_run_payloads(inputs: Inputs, path: str) -> DataFrame:
     """Write one JSON document per logged run that has forecasts, and read them back."""
-    write_payloads(run_records(inputs), path, [*RUN_KEY, "run_id"])
+    write_payloads(materialize(run_records(inputs)), path, [*RUN_KEY, "run_id"])
     return read_payloads(inputs.spark, path, "job_version string, as_of date, run_id bigint")
 
 
