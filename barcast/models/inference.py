@@ -29,15 +29,15 @@ def match_models(
     return models.join(windows, list(key), "left").withColumn("status", status)
 
 
-def score_models(matched: DataFrame, network: Network, steps: int) -> DataFrame:
-    """Replace the weights by ``predictions``, one for each window of ``steps`` rows in x.
+def score_models(matched: DataFrame, network: Network, steps: int, stride: int = 1) -> DataFrame:
+    """Replace the weights by ``predictions``, one for each window of ``steps`` rows in x, ``stride`` apart.
 
     label_mean and label_scale undo the label's scaling. Models that are not 'ok' get null.
     """
 
     @F.arrow_udf("array<double>")
     def forward(weights: pa.Array, history: pa.Array) -> pa.Array:
-        return window_outputs(network, steps, weights, history)
+        return window_outputs(network, steps, stride, weights, history)
 
     # Unless marked so, the call would be repeated inside every later filter on its result.
     once = forward.asNondeterministic()

@@ -63,11 +63,11 @@ def refit_stack(network: Network, rows: Sequence[pa.StructScalar]) -> Iterator[R
         yield _identity(row) | {"losses": mean_loss(network, history, x, y), "weights": history[-1]}
 
 
-def window_outputs(network: Network, steps: int, weights: pa.Array, rows: pa.Array) -> pa.Array:
-    """Each model's outputs on every window of its rows, in double precision."""
+def window_outputs(network: Network, steps: int, stride: int, weights: pa.Array, rows: pa.Array) -> pa.Array:
+    """Each model's outputs on the windows that start every ``stride`` rows, in double precision."""
     with np.errstate(all="ignore"):
         outputs = [
-            predict(network, _vector(model)[None], _windows(history, steps))[0]
+            predict(network, _vector(model)[None], _windows(history, steps)[::stride])[0]
             if model.is_valid and history.is_valid
             else None
             for model, history in zip(weights, rows)

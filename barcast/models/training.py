@@ -41,15 +41,14 @@ def fit_models(
 
     A fit that turns non-finite gets error_text instead of weights and disturbs no other.
     """
-    trainable = samples.select(*key, "train_rows", "train_y").where(F.size("train_y") > 0)
-    schema = ", ".join([*map(" ".join, samples.select(*key).dtypes), FIT_SCHEMA])
-    return _train_in_stacks(with_members(trainable, members, seed), network, tasks.fit_stack, schema)
+    return fit_members(with_members(samples, members, seed), network, key)
 
 
-def fit_fingerprint(samples: DataFrame, network: Network, members: int, seed: int) -> str:
-    """A text that changes with anything on which the result of ``fit_models`` depends."""
-    digest = F.bit_xor(F.xxhash64("ticker", "train_rows", "train_y"))
-    return repr((network, members, seed, samples.agg(digest).first()[0]))
+def fit_members(fits: DataFrame, network: Network, key: Sequence[str] = ("ticker",)) -> DataFrame:
+    """The same for any rows of ``with_members``. No model depends on which others are trained."""
+    trainable = fits.select(*key, "member_no", "seed", "train_rows", "train_y").where(F.size("train_y") > 0)
+    schema = ", ".join([*map(" ".join, fits.select(*key).dtypes), FIT_SCHEMA])
+    return _train_in_stacks(trainable, network, tasks.fit_stack, schema)
 
 
 def refit_models(models: DataFrame, network: Network) -> DataFrame:

@@ -57,4 +57,5 @@ def run_backfill(
 def _repeat_chunk(job: ForecastJob, chunk: RunHistory, outputs: Outputs, seed: int) -> None:
     roster = materialize(Dataset(job, chunk).roster())
     models = fit_models(roster.where(F.isnull("stage")), job.network, job.members, seed, chunk.timeline.key)
-    outputs.publish_dates(job.version, chunk.dates, *settle_tickers(job, chunk, roster, materialize(models)))
+    results = settle_tickers(job, chunk, roster, materialize(models))
+    outputs.publish(outputs.begin(job.version, chunk.dates), results)

@@ -10,29 +10,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.operators import scaling, screens, sequences
-from barcast.plans.jobs import ForecastJob
+from barcast.plans.jobs import MARKET_FEATURES, ForecastJob
 from barcast.plans.run_data import RunData
 from barcast.runtime import materialize
-from barcast.sources.prices import BAR_KEY
+from barcast.sources.prices import BAR_KEY, BAR_VALUES
 
 
 class Dataset:
-    """The stages for all listed tickers, or for the given part of them."""
+    """The stages for all listed tickers, or for the given part of them.
 
-    def __init__(self, job: ForecastJob, data: RunData, listed: DataFrame | None = None):
+    If ``traced``, each ticker gets an input_digest of its bars, with all their values, and of their market
+    features. Two runs saw the same data of a ticker if those agree.
+    """
+
+    def __init__(self, job: ForecastJob, data: RunData, listed: DataFrame | None = None, traced: bool = False):
         self.job = job
         self.data = data
+        self.traced = traced
         self.listed = materialize(data.listed(job.default_tickers) if listed is None else listed)
 
     @classmethod
-    def for_models(cls, job: ForecastJob, data: RunData, models: DataFrame) -> "Dataset":
+    def for_models(cls, job: ForecastJob, data: RunData, models: DataFrame, traced: bool = False) -> "Dataset":
         """Only the listed tickers that have one of ``models``, as no other could be scored."""
         owners = models.select("ticker").distinct()
-        return cls(job, data, screens.restrict_to_universe(data.listed(job.default_tickers), owners))
+        return cls(job, data, screens.restrict_to_universe(data.listed(job.default_tickers), owners), traced)
 
     def bars(self) -> DataFrame:
         """The listed tickers' bars within the lookback. Indicators start at the first of them."""
-        return self.job.select_bars(self.data, self.listed)
+        return self.job.select_bars(self.data, BAR_VALUES if self.traced else self.job.bar_values, self.listed)
 
     def features(self) -> DataFrame:
         """The training table: complete rows of the tickers that pass all checks."""
@@ -92,6 +97,7 @@ class Dataset:
         windows = F.col("row_count") - (job.steps + job.label_gap - 1)
         samples = sequences.training_size(windows, job.train_share)
         stage = F.coalesce(
+            F.when(self.data.may_lack_a_file(job.bar_source()), "file_failed"),
             F.when(job.bar_source().isin(list(self.data.outages)), "source_failed"),
             F.when(F.isnull("bars"), "no_bars"),
             "stage",
@@ -162,6 +168,9 @@ class Dataset:
             "last_close": F.max_by("close_px", "bar_date"),
             **job.context(complete),
         }
+        if self.traced:
+            market = [name for name in job.features if name in MARKET_FEATURES]
+            aggregates["input_digest"] = F.bit_xor(F.xxhash64("bar_date", *BAR_VALUES, *market))
         share = job.train_share if train_share is None else train_share
         return (
             self._scaled.groupBy(*self.data.timeline.key, "bars", "stage")
@@ -174,6 +183,7 @@ class Dataset:
     def _reason(self) -> Column:
         job = self.job
         reasons = {
+            "file_failed": "a file that may hold some of its bars could not be read",
             "source_failed": "the source of its bars could not be read",
             "no_bars": "no valid bar within the lookback",
             "history": f"fewer than {job.min_bars} bars within the lookback",

@@ -8,20 +8,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast import files
-from barcast.functions.dates import business_date, timestamp_literal
+from barcast.functions.dates import business_date
 from barcast.functions.numeric import is_finite
 from barcast.functions.scoring import all_finite
 from barcast.models.inference import match_models, score_models
-from barcast.models.training import MODEL_SCHEMA, fit_fingerprint, fit_models
+from barcast.models.store import ModelStore
 from barcast.operators.forecasts import collect_members, dedupe_symbols, with_display_strings
 from barcast.operators.sequences import SAMPLE_COLUMNS
 from barcast.plans.dataset import Dataset
 from barcast.plans.jobs import JOBS, ForecastJob, load_run_data
 from barcast.plans.run_data import RunData
 from barcast.runtime import materialize, run_together
-from barcast.sinks.outputs import RUN_KEY, Outputs, RunStatus
-from barcast.sinks.parquet import read_table
+from barcast.sinks.outputs import DAMAGED_FILE_SCHEMA, RUN_KEY, Outputs, Results, Runs, RunStatus
 from barcast.sources.run_logs import latest_models
 from barcast.sources.tables import Inputs
 
@@ -40,18 +38,22 @@ def run_forecasts(
 ) -> dict[str, RunStatus]:
     """Train each job's models and replace its results of the run date; rest on weekends.
 
-    With ``resume``, versions already published for that date are skipped, and finished training is
-    not repeated. The tickers of a bar source that is out are rejected, and the rest published. A job
-    that fails does not stop the others: the failures are raised together once all have ended.
+    Each version's old run stays in view until its new one is whole. Models that an earlier attempt at the
+    date has fitted to the same samples are not fitted again. With ``resume``, versions whose last attempt
+    was published are skipped. The tickers of a bar source that is out are rejected, and the rest published.
+    A job that fails does not stop the others: the failures are raised together once all have ended.
+
+    ``Inputs`` has the options for loading incrementally and for going on despite damaged files.
     """
 
-    def train_and_publish(job: ForecastJob, data: RunData) -> RunStatus:
+    def train(job: ForecastJob, data: RunData) -> Results:
         job = job.adapted_to(data)
-        roster = materialize(Dataset(job, data).roster())
-        models, unwritten = _train(job, roster.where(F.isnull("stage")), outputs, run_time, seed, resume)
-        return outputs.publish(job.version, data.as_of, *settle_tickers(job, data, roster, models), *unwritten)
+        store = ModelStore(inputs.spark, outputs.partition("models", job.version, data.as_of), job.network, seed)
+        roster = materialize(store.with_digest(Dataset(job, data, traced=True).roster()))
+        models = store.fit_missing(roster.where(F.isnull("stage")), job.members, run_time)
+        return settle_tickers(job, data, roster, models)
 
-    return _run_jobs(train_and_publish, inputs, outputs, run_time, jobs, resume)
+    return _run_jobs(train, inputs, outputs, run_time, jobs, resume)
 
 
 def run_stored_models(
@@ -60,21 +62,22 @@ def run_stored_models(
     run_time: dt.datetime,
     jobs: Sequence[ForecastJob] = JOBS,
     resume: bool = False,
+    saved: DataFrame | None = None,
 ) -> dict[str, RunStatus]:
-    """Like ``run_forecasts``, with the models of the input stored_models instead of new ones."""
+    """Like ``run_forecasts``, with ``saved`` models instead of new ones: by default the input stored_models."""
 
-    def load_and_publish(job: ForecastJob, data: RunData) -> RunStatus:
-        models = latest_models(inputs.read("stored_models"), job.version)
-        with_model = Dataset.for_models(job, data, models).roster(for_training=False)
+    def load(job: ForecastJob, data: RunData) -> Results:
+        models = latest_models(inputs.read("stored_models") if saved is None else saved, job.version)
+        with_model = Dataset.for_models(job, data, models, traced=True).roster(for_training=False)
         without_model = (
             data.listed(job.default_tickers)
             .join(models, "ticker", "left_anti")
             .withColumns({"stage": F.lit("no_model"), "reason": F.lit("no model is saved for the ticker")})
         )
         roster = materialize(with_model.unionByName(without_model, allowMissingColumns=True))
-        return outputs.publish(job.version, data.as_of, *settle_tickers(job, data, roster, models))
+        return settle_tickers(job, data, roster, models)
 
-    return _run_jobs(load_and_publish, inputs, outputs, run_time, jobs, resume)
+    return _run_jobs(load, inputs, outputs, run_time, jobs, resume)
 
 
 def score_members(
@@ -86,9 +89,7 @@ def score_members(
     return scored.withColumn("prediction", F.get("predictions", 0))
 
 
-def settle_tickers(
-    job: ForecastJob, data: RunData, roster: DataFrame, models: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def settle_tickers(job: ForecastJob, data: RunData, roster: DataFrame, models: DataFrame) -> Results:
     """Score a roster with its models, and split it into the forecasts to publish and the rejects."""
     key = list(data.timeline.key)
     eligible = roster.where(F.isnull("stage"))
@@ -109,27 +110,34 @@ def settle_tickers(
         .na.fill({"stage": "shadowed", "reason": "a ticker listed later has the same symbol"})
         .select(*key, "bars", "stage", "reason")
     )
-    return with_display_strings(winners), rejects
+    sound_return = F.when(all_finite("members") & is_finite("predicted_return"), F.col("predicted_return"))
+    lineage = results.where("stage IS NULL OR stage = 'failed'").withColumn("predicted_return", sound_return)
+    return Results(with_display_strings(winners), rejects, lineage)
+
+
+def ticker_outcomes(runs: Runs) -> DataFrame:
+    """Each listed ticker's outcome, which is 'published' or the stage that stopped it, and its numbers."""
+    published = runs.forecasts().withColumn("stage", F.lit("published"))
+    tickers = published.unionByName(runs.rejects(), allowMissingColumns=True).withColumnRenamed("stage", "outcome")
+    return tickers.select("job_version", "ticker", "outcome", "last_close", "predicted_return", "score")
 
 
 def account_for_tickers(
     outputs: Outputs, as_of: dt.date, jobs: Sequence[ForecastJob] = JOBS
 ) -> DataFrame:
     """Per version, how many listed tickers were skipped, failed, shadowed or published."""
-    versions = [job.version for job in jobs]
-    published = [name for name in versions if outputs.status(name, as_of) is RunStatus.PUBLISHED]
-    version, stage = F.col("job_version"), F.col("stage")
+    versions, runs, stage = [job.version for job in jobs], outputs.current(as_of=as_of), F.col("stage")
     parts = [
         outputs.spark.range(1).select(
             F.explode(F.lit(versions)).alias("job_version"), F.lit(as_of).alias("as_of")
         ),
-        outputs.rejects().where(version.isin(versions)),
-        outputs.forecasts().where(version.isin(published)).withColumn("stage", F.lit("published")),
+        runs.rejects(),
+        runs.forecasts().withColumn("stage", F.lit("published")),
     ]
     tickers = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     fates = ("failed", "shadowed", "published")
     return (
-        tickers.where(F.col("as_of") == as_of)
+        tickers.where(F.col("job_version").isin(versions) & (F.col("as_of") == as_of))
         .groupBy(*RUN_KEY)
         .agg(
             F.count("ticker").alias("listed"),
@@ -139,39 +147,16 @@ def account_for_tickers(
     )
 
 
-def _train(
-    job: ForecastJob, samples: DataFrame, outputs: Outputs, run_time: dt.datetime, seed: int, resume: bool
-) -> tuple[DataFrame, list[Callable[[], DataFrame]]]:
-    """The run's models, and the write that is still owed for them, if any.
-
-    Those that a stopped attempt has written for the very same samples are used again. Those of a run
-    with published forecasts are replaced only together with them. Models get the columns by which a
-    later run can take them as its stored_models.
-    """
-    as_of = business_date(run_time)
-    path = outputs.partition("models", job.version, as_of)
-    marker, fingerprint = f"{path}/_fingerprint", fit_fingerprint(samples, job.network, job.members, seed)
-    if resume and files.read_text(outputs.spark, marker) == fingerprint:
-        return read_table(outputs.spark, path, MODEL_SCHEMA), []
-
-    def write(models: DataFrame) -> DataFrame:
-        stored = outputs.replace("models", job.version, as_of, models)
-        files.write_text(outputs.spark, marker, fingerprint)
-        return stored
-
-    fitted = (
-        fit_models(samples, job.network, job.members, seed)
-        .withColumn("trained_at", timestamp_literal(run_time))
-        .withColumn("model_id", F.xxhash64(F.lit(job.version), "ticker", "member_no", "trained_at"))
-    )
-    if not outputs.has_forecasts(job.version, as_of):
-        return write(fitted), []
-    held_back = materialize(fitted)
-    return held_back, [partial(write, held_back)]
+def _quarantine_files(data: RunData, outputs: Outputs, jobs: Sequence[ForecastJob]) -> None:
+    """File each damaged file under the first job that reads its source. A repaired one is cleared."""
+    unfiled, none = dict(data.damage), outputs.spark.read.schema(DAMAGED_FILE_SCHEMA).parquet().drop(*RUN_KEY)
+    for job in jobs:
+        reports = [report for source in job.bar_sources if source in unfiled for report in unfiled.pop(source).reports]
+        outputs.replace("quarantine/files", job.version, data.as_of, reduce(DataFrame.unionByName, reports, none))
 
 
 def _run_jobs(
-    run_job: Callable[[ForecastJob, RunData], RunStatus],
+    run_job: Callable[[ForecastJob, RunData], Results],
     inputs: Inputs,
     outputs: Outputs,
     run_time: dt.datetime,
@@ -186,6 +171,7 @@ def _run_jobs(
     pending = [job for job in jobs if statuses[job.version] is not RunStatus.PUBLISHED]
     if not pending:
         return statuses
+    begun = {job.version: outputs.begin(job.version, [as_of]) for job in pending}
     data, failures = load_run_data(inputs, as_of, pending), {}
 
     def quarantine(source: str, rows: DataFrame) -> None:
@@ -195,13 +181,15 @@ def _run_jobs(
     def attempt(job: ForecastJob) -> None:
         inputs.spark.sparkContext.setLocalProperty("spark.scheduler.pool", job.version)
         try:
-            statuses[job.version] = run_job(job, data)
+            (statuses[job.version],) = outputs.publish(begun[job.version], run_job(job, data))
             log.info("%s for %s: %s", job.version, as_of, statuses[job.version])
         except Exception as error:
             log.error("%s for %s failed: %s", job.version, as_of, error)
             failures[job.version] = error
 
     run_together(inputs.spark, *(partial(quarantine, *invalid) for invalid in data.invalid_rows().items()))
+    if inputs.quarantine_files:
+        _quarantine_files(data, outputs, pending)
     run_together(inputs.spark, *(partial(attempt, job) for job in pending))
     if failures:
         raise ExceptionGroup(f"{', '.join(sorted(failures))} failed", list(failures.values()))

@@ -21,7 +21,7 @@ from barcast.models.network import Network
 from barcast.operators import forecasts, indicators, labels
 from barcast.operators.screens import has_recent_spike
 from barcast.operators.sequences import TRAIN_SHARE
-from barcast.plans.run_data import RunData, SharedRunData
+from barcast.plans.run_data import RunData, SharedRunData, StoredRunData
 from barcast.sources.korean import route_sources
 from barcast.sources.tables import Inputs
 from barcast.sources.universe import DEFAULT_TICKERS, KOREAN_DEFAULT_TICKERS
@@ -68,8 +68,8 @@ class ForecastJob(ABC):
         """The form of this job that can be trained on the sources at hand."""
         return self
 
-    def select_bars(self, data: RunData, tickers: DataFrame) -> DataFrame:
-        return data.world_bars(self.lookback, self.bar_values, tickers)
+    def select_bars(self, data: RunData, values: Sequence[str], tickers: DataFrame) -> DataFrame:
+        return data.world_bars(self.lookback, values, tickers)
 
     def bar_source(self) -> Column:
         """The name of the source that a ticker's bars come from."""
@@ -134,8 +134,8 @@ class DirectionJob(ForecastJob):
     outcomes = ("intraday_return", "target_class")
     scores_unlabelled_bars = True
 
-    def select_bars(self, data: RunData, tickers: DataFrame) -> DataFrame:
-        return route_sources(tickers, data.korean_bars, partial(super().select_bars, data))
+    def select_bars(self, data: RunData, values: Sequence[str], tickers: DataFrame) -> DataFrame:
+        return route_sources(tickers, data.korean_bars, partial(super().select_bars, data, values))
 
     def bar_source(self) -> Column:
         return F.when(is_korean(to_symbol("ticker")), "korean_bars").otherwise("price_bars")
@@ -262,12 +262,14 @@ def all_default_tickers(jobs: Sequence[ForecastJob]) -> list[str]:
     return sorted({ticker for job in jobs for ticker in job.default_tickers})
 
 
-def load_run_data(inputs: Inputs, as_of: dt.date, jobs: Sequence[ForecastJob]) -> SharedRunData:
-    """The data that ``jobs`` need, from one scan of each source."""
+def load_run_data(inputs: Inputs, as_of: dt.date, jobs: Sequence[ForecastJob]) -> RunData:
+    """The data that ``jobs`` need: from the inputs' store, or else from one scan of each source."""
+    sources = sorted({source for job in jobs for source in job.bar_sources})
+    if inputs.store:
+        return StoredRunData(inputs, as_of, sources)
     lookback = Lookback(
         months=max(job.lookback.months for job in jobs), days=max(job.lookback.days for job in jobs)
     )
-    sources = sorted({source for job in jobs for source in job.bar_sources})
     data = SharedRunData(inputs, as_of, lookback, all_default_tickers(jobs), sources)
     if len(jobs) > 1:
         data.store_bars()

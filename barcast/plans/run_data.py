@@ -1,23 +1,28 @@
 """The clean inputs of one run date."""
 
 import datetime as dt
-from collections.abc import Collection, Sequence
-from functools import cached_property, partial
+import operator
+from collections.abc import Collection, Mapping, Sequence
+from functools import cached_property, partial, reduce
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.functions.dates import Lookback
 from barcast.functions.tickers import to_symbol
 from barcast.functions.timeline import BY_TICKER
 from barcast.operators import market
-from barcast.operators.screens import fits_broadcast, reduce_for_tickers, restrict_to_universe
+from barcast.operators.screens import reduce_for_tickers, restrict_to_universe, with_candidate_flag
+from barcast.plans.feed_store import FeedStore
 from barcast.runtime import materialize, run_together, spread_by
+from barcast.sources.bucketed_bars import BucketedBars
 from barcast.sources.indices import read_market
 from barcast.sources.korean import KOREAN_LOOKBACK, checked_korean_rows, clean_korean_bars
-from barcast.sources.outages import load_if_readable
+from barcast.sources.outages import is_present, use_readable
 from barcast.sources.prices import BAR_KEY, checked_rows, clean_bars, recent_bars
-from barcast.sources.tables import Inputs
+from barcast.sources.source_files import Damage, SourceFiles, initial_of
+from barcast.sources.tables import FETCH_ORDER, Inputs
 from barcast.sources.universe import listed_tickers, parse_universe, read_lists
 
 
@@ -26,8 +31,9 @@ class RunData:
 
     # What tells one series of bars from another.
     timeline = BY_TICKER
-    # The bar sources that turned out to be unreadable.
+    # The sources that turned out to be unreadable, and the files that bar sources have lost.
     outages: Collection[str] = ()
+    damage: Mapping[str, Damage] = MappingProxyType({})
 
     def __init__(self, inputs: Inputs, as_of: dt.date):
         self.inputs = inputs
@@ -56,7 +62,16 @@ class RunData:
 
     def in_series(self, bars: DataFrame, listed: DataFrame) -> DataFrame:
         """The ``listed`` tickers' bars, partitioned for the windows of ``timeline``."""
-        return spread_by(bars, "ticker")
+        return bars if isinstance(self.inputs.stored_bars, BucketedBars) else spread_by(bars, "ticker")
+
+    def may_lack_a_file(self, source: Column) -> Column:
+        """Whether a damaged file of the ticker's ``source`` might have held some of its bars."""
+        lost = ((source == name) & damage.covers(initial_of(_name_in(name))) for name, damage in self.damage.items())
+        return reduce(operator.or_, lost, F.lit(False))
+
+    def invalid_rows(self) -> dict[str, DataFrame]:
+        """By source, the rows that the run has met and has yet to quarantine, with their reason."""
+        return {}
 
     def has_market(self, lookback: Lookback) -> bool:
         return not self.closes.where(lookback.covers("bar_date", self.as_of)).isEmpty()
@@ -94,8 +109,9 @@ class SharedRunData(RunData):
         raw = [source for source in sources if source != "price_bars" or not inputs.stored_bars]
         sifts = (partial(self._sift, source, lookback, tickers) for source in raw)
         sifted = dict(zip(raw, run_together(inputs.spark, *sifts)))
-        self.outages = [source for source in raw if sifted[source] is None]
-        self._sifted = {source: sifted[source] for source in raw if source not in self.outages}
+        self._sifted = {source: rows for source, (rows, _) in sifted.items() if rows is not None}
+        self.damage = {source: damage for source, (_, damage) in sifted.items()}
+        self.outages = [source for source in raw if source not in self._sifted]
         self._bars = clean_bars(self._feed("price_bars"))
 
     def store_bars(self) -> None:
@@ -109,26 +125,57 @@ class SharedRunData(RunData):
         return restrict_to_universe(recent, tickers).select(*BAR_KEY, *values)
 
     def invalid_rows(self) -> dict[str, DataFrame]:
-        """Those of each raw bar source that could be read, with their reason."""
         return {source: rows.where(F.isnotnull("reason")) for source, rows in self._sifted.items()}
 
     def _feed(self, source: str) -> DataFrame:
         return self._sifted[source] if source in self._sifted else self.inputs.no_rows(source)
 
-    def _sift(self, source: str, lookback: Lookback, tickers: DataFrame) -> DataFrame | None:
-        check, period, name = {
-            "price_bars": (checked_rows, lookback, F.col("ticker")),
-            "korean_bars": (checked_korean_rows, KOREAN_LOOKBACK, to_symbol("ticker").alias("symbol")),
+    def _sift(self, source: str, lookback: Lookback, tickers: DataFrame) -> tuple[DataFrame | None, Damage]:
+        if not is_present(self.inputs, source):
+            return None, Damage()
+        check, period, key = {
+            "price_bars": (checked_rows, lookback, "ticker"),
+            "korean_bars": (checked_korean_rows, KOREAN_LOOKBACK, "symbol"),
         }[source]
-        names = tickers.select(name).distinct()
+        names = tickers.select(_name_in(source).alias(key)).distinct()
 
-        def needed(feed: DataFrame) -> DataFrame:
+        def keep_needed(feed: DataFrame) -> DataFrame:
             rows = check(feed)
-            marked = rows.withColumn("is_listed", F.lit(True))
-            if fits_broadcast(tickers, "ticker"):
-                flags = F.broadcast(names.withColumn("is_listed", F.lit(True)))
-                marked = rows.join(flags, names.columns, "left")
+            marked = with_candidate_flag(rows, names, key, "is_listed")
             wanted = F.col("is_listed") & period.covers("bar_date", self.as_of)
-            return marked.where(wanted | F.isnotnull("reason")).select(*rows.columns)
+            return materialize(marked.where(wanted | F.isnotnull("reason")).select(*rows.columns))
+
+        return use_readable(SourceFiles(self.inputs, source), keep_needed)
+
+
+class StoredRunData(RunData):
+    """Brings the inputs' ``FeedStore`` up to date. Each job then reads its own lookback's months of it.
+
+    A source whose new files cannot be read is out, as its stored bars may be stale.
+    """
+
+    def __init__(self, inputs: Inputs, as_of: dt.date, sources: Collection[str]):
+        super().__init__(inputs, as_of)
+        self.store, feeds = FeedStore(inputs.spark, inputs.store), [*sources, "index_closes"]
+        *loads, _ = run_together(
+            inputs.spark, *(partial(self.store.load, inputs, feed) for feed in feeds), lambda: self.lists
+        )
+        self.outages = [feed for feed, load in zip(feeds, loads) if not load.is_readable]
+        self.damage = {source: load.damage for source, load in zip(sources, loads)}
+        closes = self.store.bars("index_closes").drop(*FETCH_ORDER)
+        self.closes = materialize(closes.where(F.lit("index_closes" not in self.outages)))
+
+    def world_bars(self, lookback: Lookback, values: Sequence[str], tickers: DataFrame) -> DataFrame:
+        return self._recent("price_bars", lookback, tickers).select(*BAR_KEY, *values)
+
+    def korean_bars(self, symbols: DataFrame) -> DataFrame:
+        return self._recent("korean_bars", KOREAN_LOOKBACK, symbols)
+
+    def _recent(self, source: str, lookback: Lookback, names: DataFrame) -> DataFrame:
+        served = names.where(F.lit(source not in self.outages) & ~self.may_lack_a_file(F.lit(source)))
+        return self.store.recent_bars(source, self.as_of, lookback, served).drop(*FETCH_ORDER)
+
 
-        return load_if_readable(self.inputs, source, needed)
+def _name_in(source: str) -> Column:
+    """What a bar source calls the row's ticker."""
+    return to_symbol("ticker") if source == "korean_bars" else F.col("ticker")

@@ -1,32 +1,45 @@
-"""The folder that the forecast jobs publish to."""
+"""The folder that the forecast jobs publish to.
+
+Each attempt at a version and date writes all its tables to partitions of its own, and then creates one
+empty marker file. Readers take only the last attempt so marked. Creating a file is atomic on every file
+system and nothing is ever replaced, so after a stop at any write they see one whole run.
+"""
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+import re
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast import files
+from barcast.models.store import STORED_SCHEMA
 from barcast.runtime import run_together
 from barcast.sinks.parquet import partition_writer, read_table, replace_table
-from barcast.sinks.payloads import write_payloads
+from barcast.sinks.payloads import fragment_files, read_payloads, write_payloads
 
 RUN_KEY = ("job_version", "as_of")
+ATTEMPT_KEY = (*RUN_KEY, "attempt")
+RUN_SCHEMA = "job_version string, as_of date"
 # The columns of all versions. Those that a version does not have are null.
 FORECAST_SCHEMA = (
     "symbol string, ticker string, last_date date, last_close double, members array<double>, "
     "spread double, prob_up double, direction string, up_mean double, down_mean double, "
     "in_pullback boolean, trend_ok boolean, predicted_return double, predicted_price double, "
-    "score double, pred string, expected_return string, confidence string, job_version string, "
-    "as_of date"
+    f"score double, pred string, expected_return string, confidence string, {RUN_SCHEMA}"
 )
-REJECT_SCHEMA = (
-    "ticker string, bars bigint, stage string, reason string, job_version string, as_of date"
+REJECT_SCHEMA = f"ticker string, bars bigint, stage string, reason string, {RUN_SCHEMA}"
+LINEAGE_SCHEMA = (
+    "ticker string, input_digest bigint, sample_digest bigint, last_close double, predicted_return double, "
+    f"{RUN_SCHEMA}"
 )
+DAMAGED_FILE_SCHEMA = f"source string, path string, initial int, reason string, {RUN_SCHEMA}"
 
 
 class RunStatus(StrEnum):
@@ -36,15 +49,82 @@ class RunStatus(StrEnum):
     EMPTY = "empty"
 
 
-def write_forecasts(forecasts: DataFrame, path: str) -> None:
-    """Replace the versions and dates that ``forecasts`` has rows for, and touch nothing else."""
+class Attempt(NamedTuple):
+    """One try at a version and date. Names sort in the order in which the tries began."""
+
+    job_version: str
+    as_of: dt.date
+    name: str
+    status: RunStatus = RunStatus.WRITING
+
+    def partition(self, table: str) -> str:
+        return f"{_partition_name(table, self.job_version, self.as_of)}/attempt={self.name}"
+
+
+class Results(NamedTuple):
+    """What a job has to publish; see the methods of ``Runs``."""
+
+    forecasts: DataFrame
+    rejects: DataFrame
+    lineage: DataFrame
+
+
+def write_forecasts(forecasts: DataFrame, path: str, key: Sequence[str] = RUN_KEY) -> None:
+    """Replace the partitions of ``key`` that ``forecasts`` has rows for, and touch nothing else."""
     # Rebalancing gives a small date one file and still splits a large one over many tasks.
-    partition_writer(forecasts.hint("rebalance", *RUN_KEY), RUN_KEY).parquet(path)
+    partition_writer(forecasts.hint("rebalance", *RUN_KEY), key).parquet(path)
+
+
+@dataclass(frozen=True)
+class Runs:
+    """The tables of some finished attempts. They agree with each other, whatever is published later."""
+
+    spark: SparkSession
+    folder: str
+    attempts: Sequence[Attempt]
+
+    def forecasts(self) -> DataFrame:
+        return self._read("forecasts", FORECAST_SCHEMA, self._folders("forecasts"))
+
+    def rejects(self) -> DataFrame:
+        """Every listed ticker that got no forecast, with the stage that stopped it and why."""
+        return self._read("rejects", REJECT_SCHEMA, self._folders("rejects"))
+
+    def lineage(self) -> DataFrame:
+        """Every ticker that passed the checks, published or not: digests of its inputs, and its result."""
+        return self._read("lineage", LINEAGE_SCHEMA, self._folders("lineage"))
+
+    def payloads(self) -> DataFrame:
+        """Each run's JSON document as one value; see ``read_payloads``."""
+        path, schema = f"{self.folder}/payloads", f"{RUN_SCHEMA}, attempt string"
+        return read_payloads(self.spark, path, schema, self._folders("payloads")).drop("attempt")
+
+    def payload_files(self) -> list[str]:
+        """The files whose bytes, in this order, make up the documents."""
+        return [path for folder in self._folders("payloads") for path in fragment_files(self.spark, folder)]
+
+    def models(self) -> DataFrame:
+        """The networks that these runs trained or reused, with the columns of the input stored_models."""
+        stores = self._existing([_partition_name("models", run.job_version, run.as_of) for run in self.attempts])
+        key = [*RUN_KEY, "ticker", "sample_digest"]
+        used = self._read("models", f"{STORED_SCHEMA}, {RUN_SCHEMA}", stores).join(self.lineage(), key, "left_semi")
+        return used.dropDuplicates([*key, "member_no"])
+
+    def _folders(self, table: str) -> list[str]:
+        return self._existing([attempt.partition(table) for attempt in self.attempts])
+
+    def _existing(self, names: Sequence[str]) -> list[str]:
+        return [path for name in names if files.exists(self.spark, path := f"{self.folder}/{name}")]
+
+    def _read(self, table: str, schema: str, folders: Sequence[str]) -> DataFrame:
+        options = {"basePath": f"{self.folder}/{table}"} if folders else {}
+        rows = self.spark.read.schema(schema).options(**options).parquet(*map(files.literal, folders))
+        return rows.select(*StructType.fromDDL(schema).names)
 
 
 @dataclass(frozen=True)
 class Outputs:
-    """The tables forecasts, payloads, rejects, models, empty_reruns and quarantine/<source>.
+    """The tables forecasts, payloads, rejects, lineage, models and quarantine/<source>, and their status.
 
     All are partitioned by version and date, so different runs never write to the same place.
     """
@@ -52,80 +132,91 @@ class Outputs:
     spark: SparkSession
     folder: str
 
+    def current(self, version: str | None = None, as_of: dt.date | None = None) -> Runs:
+        """What readers see now, of all or some versions and dates.
+
+        That is the last published attempt of each or, where none had forecasts, the last finished one.
+        """
+        finished = [attempt for attempt in self.attempts(version, as_of) if attempt.status is not RunStatus.WRITING]
+        best_last = sorted(finished, key=lambda attempt: attempt.status is RunStatus.PUBLISHED)
+        return self.runs(sorted({(attempt.job_version, attempt.as_of): attempt for attempt in best_last}.values()))
+
+    def runs(self, attempts: Sequence[Attempt]) -> Runs:
+        return Runs(self.spark, self.folder, attempts)
+
     def forecasts(self) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/forecasts", FORECAST_SCHEMA)
+        return self.current().forecasts()
 
     def rejects(self) -> DataFrame:
-        """Every listed ticker that got no forecast, with the stage that stopped it and why."""
-        return read_table(self.spark, f"{self.folder}/rejects", REJECT_SCHEMA)
+        return self.current().rejects()
+
+    def damaged_files(self) -> DataFrame:
+        """The unreadable files that each date's last run left out, with their source, group and reason."""
+        return read_table(self.spark, f"{self.folder}/quarantine/files", DAMAGED_FILE_SCHEMA)
+
+    def attempts(self, version: str | None = None, as_of: dt.date | None = None) -> list[Attempt]:
+        """All attempts at all or some versions and dates, oldest first."""
+        found = {}
+        for marker in files.glob(self.spark, self.folder, f"{_partition_name('status', version, as_of)}/attempt=*"):
+            job_version, date, name, status = re.findall(r"=([^/]+)/as_of=([^/]+)/attempt=(.+)\.(\w+)$", marker)[0]
+            attempt = Attempt(job_version, dt.date.fromisoformat(date), name)
+            if found.get(attempt, RunStatus.WRITING) is RunStatus.WRITING:
+                found[attempt] = RunStatus(status)
+        return sorted(attempt._replace(status=status) for attempt, status in found.items())
+
+    def status(self, version: str, as_of: dt.date) -> RunStatus | None:
+        """'writing' while the last attempt is unfinished, else that of the run in view; None without any."""
+        if not (attempts := self.attempts(version, as_of)):
+            return None
+        if attempts[-1].status is RunStatus.EMPTY and any(one.status is RunStatus.PUBLISHED for one in attempts):
+            return RunStatus.PUBLISHED
+        return attempts[-1].status
 
     def partition(self, table: str, version: str, as_of: dt.date) -> str:
         return f"{self.folder}/{_partition_name(table, version, as_of)}"
 
     def replace(self, table: str, version: str, as_of: dt.date, rows: DataFrame) -> DataFrame:
-        """Replace one run's part of a table, also by no rows, and return that part as stored."""
+        """Replace one run's part of a side table, also by no rows, and return that part as stored."""
         return replace_table(rows, self.folder, _partition_name(table, version, as_of))
 
-    def status(self, version: str, as_of: dt.date) -> RunStatus | None:
-        """How the last run of a version and date ended, or None if none has begun to publish."""
-        text = files.read_text(self.spark, self.partition("status", version, as_of))
-        if text is None:
-            return None
-        return RunStatus(text) if text in set(RunStatus) else RunStatus.WRITING
-
-    def has_forecasts(self, version: str, as_of: dt.date) -> bool:
-        return files.exists(self.spark, self.partition("forecasts", version, as_of))
-
     def quarantine(self, source: str, version: str, as_of: dt.date, invalid_rows: DataFrame) -> None:
         """File under one run those of a source's invalid rows that no other run has filed."""
         table = f"quarantine/{source}"
-        filed = read_table(self.spark, f"{self.folder}/{table}", "row_id bigint, job_version string, as_of date")
+        filed = read_table(self.spark, f"{self.folder}/{table}", f"row_id bigint, {RUN_SCHEMA}")
         elsewhere = filed.where((F.col("job_version") != version) | (F.col("as_of") != as_of))
         self.replace(table, version, as_of, invalid_rows.join(elsewhere, "row_id", "left_anti"))
 
-    def publish(
-        self,
-        version: str,
-        as_of: dt.date,
-        forecasts: DataFrame,
-        rejects: DataFrame,
-        *other_writes: Callable[[], object],
-    ) -> RunStatus:
-        """Replace a run's results. A run without forecasts leaves an earlier one of that date whole,
-        and files its rejects under empty_reruns.
-
-        The status says 'writing' until all tables agree, so a restart knows to write them again.
+    def begin(self, version: str, dates: Sequence[dt.date]) -> list[Attempt]:
+        """Note that new results are on their way, so that a restart knows to finish them."""
+        number = 1 + max((int(one.name[:6]) for as_of in dates for one in self.attempts(version, as_of)), default=0)
+        name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
+        return [self._mark(Attempt(version, as_of, name)) for as_of in dates]
+
+    def publish(self, begun: Sequence[Attempt], results: Results) -> list[RunStatus]:
+        """Write the results of the attempts of one ``begin``, and only then mark each as finished.
+
+        The results of several dates carry their as_of. A date without forecasts is marked 'empty', which
+        leaves an earlier published run of it in view.
         """
-        if self.has_forecasts(version, as_of) and forecasts.isEmpty():
-            self.replace("empty_reruns", version, as_of, rejects)
-            return RunStatus.EMPTY
-        write_rejects = partial(self.replace, "rejects", version, as_of, rejects)
-        self._write(version, [as_of], forecasts.withColumn("as_of", F.lit(as_of)), write_rejects, *other_writes)
-        return self.status(version, as_of)
-
-    def publish_dates(
-        self, version: str, dates: Sequence[dt.date], forecasts: DataFrame, rejects: DataFrame
-    ) -> None:
-        """Write the results of several unfinished runs at once. Both tables carry their as_of."""
-        tagged = rejects.withColumn("job_version", F.lit(version)).to(StructType.fromDDL(REJECT_SCHEMA))
-        self._write(version, dates, forecasts, partial(write_forecasts, tagged, f"{self.folder}/rejects"))
-
-    def _write(
-        self, version: str, dates: Sequence[dt.date], forecasts: DataFrame, *other_writes: Callable[[], object]
-    ) -> None:
-        tagged = forecasts.withColumn("job_version", F.lit(version)).to(StructType.fromDDL(FORECAST_SCHEMA))
-        for as_of in dates:
-            files.write_text(self.spark, self.partition("status", version, as_of), RunStatus.WRITING)
+        own = {"job_version": F.lit(begun[0].job_version), "attempt": F.lit(begun[0].name)}
+        own |= {"as_of": F.lit(begun[0].as_of)} if len(begun) == 1 else {}
+        tables = {
+            table: rows.withColumns(own).to(StructType.fromDDL(f"{schema}, attempt string"))
+            for table, rows, schema in zip(results._fields, results, (FORECAST_SCHEMA, REJECT_SCHEMA, LINEAGE_SCHEMA))
+        }
         run_together(
             self.spark,
-            partial(write_forecasts, tagged, f"{self.folder}/forecasts"),
-            partial(write_payloads, tagged, f"{self.folder}/payloads", RUN_KEY),
-            *other_writes,
+            partial(write_payloads, tables["forecasts"], f"{self.folder}/payloads", ATTEMPT_KEY),
+            *(partial(write_forecasts, rows, f"{self.folder}/{table}", ATTEMPT_KEY) for table, rows in tables.items()),
         )
-        for as_of in dates:
-            status = RunStatus.PUBLISHED if self.has_forecasts(version, as_of) else RunStatus.EMPTY
-            files.write_text(self.spark, self.partition("status", version, as_of), status)
+        written = (files.exists(self.spark, f"{self.folder}/{attempt.partition('forecasts')}") for attempt in begun)
+        statuses = [RunStatus.PUBLISHED if has_forecasts else RunStatus.EMPTY for has_forecasts in written]
+        return [self._mark(attempt._replace(status=status)).status for attempt, status in zip(begun, statuses)]
+
+    def _mark(self, attempt: Attempt) -> Attempt:
+        files.write_text(self.spark, f"{self.folder}/{attempt.partition('status')}.{attempt.status}", "")
+        return attempt
 
 
-def _partition_name(table: str, version: str, as_of: dt.date) -> str:
-    return f"{table}/job_version={version}/as_of={as_of}"
+def _partition_name(table: str, version: str | None, as_of: dt.date | None) -> str:
+    return f"{table}/job_version={version or '*'}/as_of={as_of or '*'}"

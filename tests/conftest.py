@@ -3,9 +3,13 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from barcast.plans.forecast import run_forecasts
+from barcast.queries import RUN_TIME
 from barcast.runtime import SESSION_SETTINGS
+from barcast.sinks.outputs import Outputs, RunStatus
 from barcast.sources.tables import Inputs
 from tests.awkward import write_awkward_inputs
+from tests.quick_jobs import QUICK_JOBS
 
 
 @pytest.fixture(scope="session")
@@ -27,13 +31,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(samples_dir) -> str:
+    return os.path.join(samples_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(samples_dir) -> str:
+    return os.path.join(samples_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +55,26 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def awkward(spark, awkward_dir) -> Inputs:
     return Inputs(spark, awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def published(awkward, tmp_path_factory) -> Outputs:
+    """One undisturbed run of all jobs, from a single scan of the feeds."""
+    outputs = Outputs(awkward.spark, str(tmp_path_factory.mktemp("published")))
+    statuses = run_forecasts(awkward, outputs, RUN_TIME, QUICK_JOBS)
+    assert statuses == dict.fromkeys(["v1", "v2", "v3"], RunStatus.PUBLISHED)
+    return outputs
+
+
+@pytest.fixture
+def outputs(spark, tmp_path) -> Outputs:
+    return Outputs(spark, str(tmp_path / "outputs"))
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame, mode: str = "simple") -> str:
+        frame.explain(mode)
+        return capsys.readouterr().out
+
+    return explain

@@ -16,7 +16,7 @@ from barcast.plans.jobs import DIRECTION, PULLBACKS, RETURNS
 from barcast.plans.loads import UpsertedBars, load_table
 from barcast.queries import AS_OF, RUN_TIME, features, forecasts, loads
 from barcast.sinks import outputs as outputs_module
-from barcast.sinks.outputs import Outputs, RunStatus
+from barcast.sinks.outputs import Outputs, Runs, RunStatus
 from barcast.sources.bar_folders import BarFolder
 from barcast.sources.tables import Inputs
 from barcast.sources.universe import read_universe
@@ -28,21 +28,8 @@ from tests.quick_jobs import QUICK_DIRECTION, QUICK_JOBS, QUICK_PULLBACKS, QUICK
 VERSIONS = ["v1", "v2", "v3"]
 
 
-@pytest.fixture(scope="module")
-def published(awkward, tmp_path_factory) -> Outputs:
-    outputs = Outputs(awkward.spark, str(tmp_path_factory.mktemp("published")))
-    statuses = run_forecasts(awkward, outputs, RUN_TIME, QUICK_JOBS)
-    assert statuses == dict.fromkeys(VERSIONS, RunStatus.PUBLISHED)
-    return outputs
-
-
-@pytest.fixture
-def outputs(spark, tmp_path) -> Outputs:
-    return Outputs(spark, str(tmp_path / "outputs"))
-
-
-def data_files(outputs: Outputs, pattern: str = "**") -> set[Path]:
-    return set(Path(outputs.folder).glob(f"{pattern}/part-*"))
+def data_files(outputs: Outputs, pattern: str = "*") -> set[Path]:
+    return set(Path(outputs.folder).glob(f"{pattern}/**/part-*"))
 
 
 def test_skipped_tickers_are_written_with_their_stage(published, awkward_dir):
@@ -103,11 +90,12 @@ def test_failures_spare_the_other_jobs_and_a_restart_finishes_the_rest(
         patch.setattr(outputs_module, "write_payloads", stop_while_publishing_v3)
         run_forecasts(awkward, outputs, RUN_TIME, jobs, resume=True)
     statuses = [outputs.status(version, AS_OF) for version in VERSIONS]
-    assert statuses == [RunStatus.PUBLISHED, None, RunStatus.WRITING]
+    assert statuses == [RunStatus.PUBLISHED, RunStatus.WRITING, RunStatus.WRITING]
+    assert_same_rows(outputs.forecasts(), published.forecasts().where("job_version = 'v1'"), rtol=0, atol=0)
 
     finished = data_files(outputs, "*/job_version=v1/*") | data_files(outputs, "models/job_version=v3/*")
     run_forecasts(awkward, outputs, RUN_TIME, QUICK_JOBS, resume=True)
-    assert finished < data_files(outputs)
+    assert finished == data_files(outputs, "*/job_version=v1/*") | data_files(outputs, "models/job_version=v3/*")
     assert len(data_files(outputs, "payloads/*/*")) == 3
     assert_same_rows(outputs.forecasts(), published.forecasts(), rtol=0, atol=0)
     assert_same_rows(outputs.rejects(), published.rejects())
@@ -116,31 +104,32 @@ def test_failures_spare_the_other_jobs_and_a_restart_finishes_the_rest(
 @pytest.mark.parametrize(("seed", "fetched_by"), [(1, None), (0, dt.datetime(2026, 6, 25, 12))])
 def test_a_restart_trains_again_if_seed_or_samples_differ(awkward, outputs, published, seed, fetched_by):
     shutil.copytree(f"{published.folder}/models", f"{outputs.folder}/models")
-    earlier = data_files(outputs, "models/job_version=v3/*")
+    earlier = {tuple(row.weights) for row in published.current("v3").models().collect()}
     inputs = replace(awkward, fetched_by=fetched_by)
     run_forecasts(inputs, outputs, RUN_TIME, [QUICK_PULLBACKS], seed, resume=True)
-    assert earlier and earlier.isdisjoint(data_files(outputs))
+    used = {tuple(row.weights) for row in outputs.current().models().collect()}
+    assert earlier and used and earlier.isdisjoint(used)
 
 
 def test_a_job_alone_publishes_the_same_and_replaces_its_own_date(awkward, outputs, published):
     shutil.copytree(published.folder, outputs.folder)
-    earlier = data_files(outputs, "forecasts/*/*")
+    earlier = set(outputs.forecasts().inputFiles())
     run_forecasts(awkward, outputs, RUN_TIME, [QUICK_PULLBACKS])
-    replaced = earlier - data_files(outputs, "forecasts/*/*")
-    assert {path.parent.parent.name for path in replaced} == {"job_version=v3"}
+    replaced = earlier - set(outputs.forecasts().inputFiles())
+    assert {Path(path).parents[2].name for path in replaced} == {"job_version=v3"}
     assert_same_rows(outputs.forecasts(), published.forecasts(), rtol=0, atol=0)
 
 
-def test_an_empty_rerun_leaves_the_published_run_whole(spark, awkward, outputs, published, tmp_path):
+def test_an_empty_rerun_leaves_the_published_run_whole(awkward, outputs, published, tmp_path):
     shutil.copytree(published.folder, outputs.folder)
-    tables = ("forecasts", "payloads", "models", "rejects")
-    earlier = {table: data_files(outputs, f"{table}/*/*") for table in tables}
+    tables = (Runs.forecasts, Runs.payloads, Runs.models, Runs.rejects)
+    earlier = [set(table(outputs.current()).inputFiles()) for table in tables]
     without_lists = replace(awkward, paths={"ticker_lists": str(tmp_path / "missing")})
     assert run_forecasts(without_lists, outputs, RUN_TIME, [QUICK_RETURNS]) == {"v1": RunStatus.EMPTY}
-    assert {table: data_files(outputs, f"{table}/*/*") for table in tables} == earlier
+    assert all(earlier) and [set(table(outputs.current()).inputFiles()) for table in tables] == earlier
     assert outputs.status("v1", AS_OF) is RunStatus.PUBLISHED
     assert_same_rows(account_for_tickers(outputs, AS_OF), account_for_tickers(published, AS_OF))
-    rejected = spark.read.parquet(outputs.partition("empty_reruns", "v1", AS_OF)).collect()
+    rejected = outputs.runs(outputs.attempts("v1")[-1:]).rejects().collect()
     assert sorted(row.ticker for row in rejected) == ["000660.KS", "005930.KS", "AAPL", "TSLA"]
 
 
@@ -269,8 +258,7 @@ def test_a_streams_bars_can_stand_in_for_the_feed(spark, awkward, outputs, publi
 
 
 def test_written_models_can_be_scored_again_without_training(awkward, outputs, published):
-    reusing = replace(awkward, paths={"stored_models": f"{published.folder}/models"})
-    run_stored_models(reusing, outputs, RUN_TIME, QUICK_JOBS)
+    run_stored_models(awkward, outputs, RUN_TIME, QUICK_JOBS, saved=published.current().models())
     assert_same_rows(outputs.forecasts(), published.forecasts(), rtol=0, atol=0)
 
 

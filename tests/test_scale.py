@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -11,24 +12,21 @@ from pyspark.sql import functions as F
 
 from barcast import runtime
 from barcast.models import tasks
-from barcast.operators import screens
-from barcast.plans.jobs import RETURNS
+from barcast.operators import bloom, screens
+from barcast.operators.indicators import with_all, with_sma
+from barcast.operators.scaling import fit_scalers
+from barcast.plans.dataset import Dataset
+from barcast.plans.jobs import PULLBACKS, RETURNS, load_run_data
+from barcast.plans.run_data import RunData
 from barcast.queries import AS_OF, features, indicators, market, reports
 from barcast.reports.feed_audits import revisions
+from barcast.sources.bucketed_bars import BucketedBars
 from barcast.sources.prices import clean_bars
+from barcast.sources.tables import Inputs
 from tests.builders import price_row, to_frame
 from tests.comparison import assert_matches_sql
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame) -> str:
-        frame.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def no_automatic_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -63,11 +61,55 @@ def test_a_universe_too_large_to_broadcast_is_joined_to_clean_bars(
     monkeypatch.setattr(screens, "MAX_BROADCAST_BYTES", 100)
     table = features.pullback_features(spark, small_dir)
     plan = plan_of(table)
-    assert "Broadcast" not in plan
-    assert plan.index("LeftSemi") < plan.index("partial_max")
+    (broadcast,) = re.findall(r"BroadcastExchange .*\n(.*)", plan)
+    assert "bit_or" in broadcast and "ticker" not in broadcast
+    assert plan.index("LeftSemi") < plan.index("partial_max") < plan.index("BroadcastHashJoin")
     assert_matches_sql(table, features.PULLBACK_FEATURES_SQL, small_dir, atol=1e-8)
 
 
+@pytest.mark.usefixtures("no_automatic_broadcast")
+@pytest.mark.parametrize(("max_blocks", "most_passing"), [(bloom.MAX_BLOCKS, 20_500), (200, 60_000)])
+def test_a_bloom_filter_drops_most_unlisted_rows_and_no_listed_one(spark, monkeypatch, max_blocks, most_passing):
+    monkeypatch.setattr(screens, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    raw, passing = spark.range(200_000).selectExpr("id", "nullif('T' || id, 'T1') AS ticker"), []
+
+    def reduction(rows):
+        passing.append(rows.count())
+        return rows
+
+    found = screens.reduce_for_tickers(raw, raw.where("id % 10 = 0 OR id = 1"), reduction)
+    assert sorted(row.id for row in found.collect()) == list(range(0, 200_000, 10))
+    assert 20_000 < passing[0] < most_passing
+    assert bloom.with_bloom_test(raw, raw.limit(0), "ticker", "flag").where("flag IS NOT FALSE").isEmpty()
+
+
+def test_a_run_stores_hardly_any_unlisted_row_without_broadcasting_its_tickers(spark, medium_dir, monkeypatch):
+    def stored_rows() -> int:
+        return load_run_data(Inputs(spark, medium_dir), AS_OF, [RETURNS])._feed("price_bars").count()
+
+    exact = stored_rows()
+    monkeypatch.setattr(screens, "MAX_BROADCAST_BYTES", 100)
+    assert exact <= stored_rows() < 1.1 * exact < 0.6 * Inputs(spark, medium_dir).read("price_bars").count()
+
+
+def test_windows_over_bucketed_bars_need_no_shuffle_and_no_first_sort(spark, awkward, plan_of, tmp_path):
+    stored = BucketedBars(str(tmp_path / "bars"))
+    with pytest.raises(FileNotFoundError):
+        stored.all_bars(spark)
+    bars = stored.write(clean_bars(awkward.read("price_bars")), buckets=3)
+    assert len(bars.inputFiles()) == 3
+    assert not re.search("Exchange|Sort ", plan_of(with_sma(stored.read(spark, AS_OF, RETURNS.lookback))))
+    for table in (with_all(bars), fit_scalers(bars, ["close_px"]), indicators.indicator_panel(spark, awkward.folder)):
+        assert "Exchange" not in plan_of(table)
+    with pytest.raises(FileExistsError):
+        stored.write(bars)
+
+    training = Dataset(PULLBACKS, RunData(replace(awkward, stored_bars=stored), AS_OF)).features()
+    assert shuffle_keys(plan_of(training).partition("Bucketed: true")[0]) == []
+    assert_matches_sql(training, features.PULLBACK_FEATURES_SQL, awkward.folder, atol=1e-8)
+
+
 @pytest.mark.usefixtures("no_automatic_broadcast")
 def test_bars_are_never_shuffled_by_date_alone(spark, small_dir, plan_of):
     plan = plan_of(market.market_context_join(spark, small_dir))
