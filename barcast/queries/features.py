@@ -20,6 +20,7 @@ from barcast.queries.loads import (
 )
 from barcast.queries.market import MARKET_CONTEXT_JOIN_SQL
 from barcast.queries.screens import RECENT_SPIKE_SCREEN_SQL
+from barcast.reports.feature_signal import lag_correlations
 from barcast.runtime import new_work_folder, run_together
 from barcast.sinks.parquet import write_table
 from barcast.sources.tables import Inputs
@@ -179,6 +180,34 @@ def _scaled_sql(job: ForecastJob, rows: str = "SELECT * FROM training") -> str:
 SCALED_FEATURES_SQL = _each_job_sql(_scaled_sql)
 
 
+def feature_lag_correlations(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How each job's label correlates with each feature, from its own row back to a whole window earlier."""
+
+    def correlations(stages: Dataset) -> DataFrame:
+        return lag_correlations(stages.scaled(), stages.job.features, stages.job.steps)
+
+    return _for_all_jobs(correlations, spark, data_dir, as_of)
+
+
+def _lag_correlations_sql(job: ForecastJob) -> str:
+    return f"""
+    WITH numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY bar_date) AS place FROM ({_scaled_sql(job)})
+    )
+    SELECT feature, lag_rows, count(*) AS pairs,
+        if(least(stddev_pop(value), stddev_pop(y)) < 1e-8, NULL, corr(value, y)) AS correlation
+    FROM (
+        SELECT unnest({list(job.features)}) AS feature, unnest(earlier.features) AS value, later.y,
+            (later.place - earlier.place)::INT AS lag_rows
+        FROM numbered AS earlier JOIN numbered AS later
+            ON later.ticker = earlier.ticker AND later.place - earlier.place BETWEEN 0 AND {job.steps}
+    ) GROUP BY feature, lag_rows
+    """
+
+
+FEATURE_LAG_CORRELATIONS_SQL = _each_job_sql(_lag_correlations_sql)
+
+
 def return_sequences(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The return job's 15-step samples, of which the earliest four fifths train."""
     return dataset(RETURNS, spark, data_dir, as_of).sequences()

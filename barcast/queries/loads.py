@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators.screens import restrict_to_universe
 from barcast.plans.dataset import Dataset
-from barcast.plans.jobs import DIRECTION, RETURNS
+from barcast.plans.jobs import DIRECTION, JOBS, RETURNS, load_run_data
 from barcast.plans.loads import load_table, merge_bar_files
 from barcast.plans.run_data import RunData
 from barcast.queries import AS_OF, AS_OF_SQL
@@ -16,7 +16,7 @@ from barcast.runtime import materialize, new_work_folder, run_together
 from barcast.sinks.parquet import write_table
 from barcast.sources.bar_folders import FORMAT_OPTIONS, PARTITION, BarFolder
 from barcast.sources.indices import read_market
-from barcast.sources.prices import clean_bars, quarantine_report
+from barcast.sources.prices import BAR_KEY, BAR_VALUES, clean_bars, quarantine_report
 from barcast.sources.tables import Inputs
 from barcast.sources.universe import listed_tickers, read_universe, resolve_symbols
 
@@ -307,5 +307,18 @@ SELECT * EXCLUDE (as_of) FROM ({routed_bars_sql(f"SELECT {AS_OF_SQL} AS as_of")}
 """
 
 
+def stored_lookback_bars(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Load the feeds into catalog tables, and read each job's bars from just the months of its lookback."""
+    data = load_run_data(Inputs(spark, data_dir, store=new_work_folder(spark, "store")), as_of, JOBS)
+    parts = (Dataset(job, data, traced=True).bars().withColumn("job_version", F.lit(job.version)) for job in JOBS)
+    return reduce(DataFrame.union, (part.select("job_version", *BAR_KEY, *BAR_VALUES) for part in parts))
+
+
+STORED_LOOKBACK_BARS_SQL = " UNION ALL ".join(
+    f"SELECT '{version}' AS job_version, ticker, bar_date, open_px, close_px, volume FROM ({bars})"
+    for version, bars in (("v1", listed_bars_sql(3)), ("v2", ROUTE_SOURCES_SQL), ("v3", listed_bars_sql(2)))
+)
+
+
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return load_table(Inputs(spark, data_dir), table, new_work_folder(spark, table)).clean

@@ -71,6 +71,28 @@ def test_forecasts_from_saved_models(spark, awkward_dir):
         assert_forecasts(own, expected_forecasts(job, awkward_dir, whole))
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_attributions_equal_the_plain_network_on_blanked_windows(spark, request, folder):
+    data_dir, expected = request.getfixturevalue(folder), {}
+    windows = sql_rows(features.INFERENCE_WINDOWS_SQL, data_dir, "job_version", "ticker")
+    saves = sql_rows("FROM stored_models ORDER BY trained_at, model_id", data_dir, "job_version", "ticker", "member_no")
+
+    def predict(job, ticker: str, window) -> float:
+        members = (saves[job.version, ticker, member]["weights"] for member in range(job.members))
+        return in_label_units(job, data_dir, ticker, np.mean([plain_output(job.network, w, window) for w in members]))
+
+    for row in forecasts.forecast_from_stored_models(spark, data_dir).collect():
+        (job,) = (job for job in (RETURNS, DIRECTION, PULLBACKS) if job.version == row.job_version)
+        window = np.array(windows[job.version, row.ticker]["x"])
+        for feature, kept in zip(job.features, 1 - np.eye(len(job.features))):
+            whole, without = predict(job, row.ticker, window), predict(job, row.ticker, window * kept)
+            expected[job.version, row.symbol, feature, row.ticker] = (whole, without, whole - without)
+    rows = forecasts.forecast_attributions(spark, data_dir).collect()
+    assert expected and sorted(row[:4] for row in rows) == sorted(expected)
+    for row in rows:
+        assert row[4:] == pytest.approx(expected[row[:4]], abs=1e-8)
+
+
 @pytest.mark.parametrize(
     ("job", "sql", "fit", "forecast"),
     [
