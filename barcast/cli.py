@@ -5,9 +5,11 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from barcast.functions.dates import business_date
 from barcast.plans.backfill import CHUNK_DATES, run_backfill
+from barcast.plans.feed_store import FEEDS, FeedStore
 from barcast.plans.forecast import (
     DEFAULT_SEED,
     account_for_tickers,
@@ -18,10 +20,12 @@ from barcast.plans.indicator_table import IndicatorTable
 from barcast.plans.jobs import JOBS, ForecastJob
 from barcast.plans.loads import CLEANINGS, UpsertedBars, load_table, merge_bar_files, merge_vendor_bars
 from barcast.queries.catalog import all_queries
+from barcast.reports.reruns import rerun_changes
 from barcast.runtime import build_session
 from barcast.sinks.outputs import Outputs
 from barcast.sinks.parquet import replace_table
 from barcast.sources.bar_folders import FORMAT_OPTIONS, BarFolder
+from barcast.sources.bucketed_bars import BucketedBars
 from barcast.sources.tables import SCHEMAS, Inputs
 from barcast.streaming import forecasts, prices
 
@@ -34,6 +38,8 @@ STREAMS = {
     "ensembles": forecasts.EnsembleStream,
     "forecast-board": forecasts.ForecastBoardStream,
 }
+STORED_BARS = {name: partial(BarFolder, file_format=name) for name in FORMAT_OPTIONS}
+STORED_BARS |= {"upserted": UpsertedBars, "bucketed": BucketedBars}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -47,18 +53,45 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def forecast(inputs: Inputs, options: argparse.Namespace) -> None:
     """Run forecast jobs and publish their results."""
     outputs, jobs = Outputs(inputs.spark, options.output), _chosen_jobs(options)
+    inputs = replace(inputs, quarantine_files=options.quarantine_files)
     if options.bars:
-        is_upserted = options.bars_format == "upserted"
-        stored = UpsertedBars(options.bars) if is_upserted else BarFolder(options.bars, options.bars_format)
-        inputs = replace(inputs, stored_bars=stored)
-    if options.stored_models:
-        run_stored_models(inputs, outputs, options.run_time, jobs, options.resume)
+        inputs = replace(inputs, stored_bars=STORED_BARS[options.bars_format](options.bars))
+    elif not options.no_store:
+        inputs = replace(inputs, store=options.store or f"{options.output}/store")
+    if options.stored_models or options.models_of:
+        saved = Outputs(inputs.spark, options.models_of).current().models() if options.models_of else None
+        run_stored_models(inputs, outputs, options.run_time, jobs, options.resume, saved)
     else:
         run_forecasts(inputs, outputs, options.run_time, jobs, options.seed, options.resume)
     if as_of := business_date(options.run_time):
         account_for_tickers(outputs, as_of, jobs).orderBy("job_version").show()
 
 
+def changes(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Compare the last two runs of a date, ticker by ticker, in the forecast folder that --input names."""
+    rerun_changes(Outputs(inputs.spark, inputs.folder), options.as_of).write.parquet(options.output)
+
+
+def sync(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Load the new files of the feeds into a store, without forecasting."""
+    store, inputs = FeedStore(inputs.spark, options.output), replace(inputs, quarantine_files=options.quarantine_files)
+    loads = {source: store.load(inputs, source) for source in FEEDS}
+    for report in (report for load in loads.values() for report in load.damage.reports):
+        report.show(truncate=False)
+    if behind := [source for source, load in loads.items() if load.damage.groups or not load.is_readable]:
+        raise SystemExit(f"not all files could be loaded: {', '.join(behind)}")
+
+
+def compact(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Copy the store that --input names to a new one without superseded bars."""
+    FeedStore(inputs.spark, inputs.folder).compact_into(options.output)
+
+
+def bucket_bars(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Write the bars of the store that --input names as a table that windows need not shuffle."""
+    BucketedBars(options.output).write(FeedStore(inputs.spark, inputs.folder).bars("price_bars"), options.buckets)
+
+
 def backfill(inputs: Inputs, options: argparse.Namespace) -> None:
     """Repeat the logged runs on the data known then, and write their track record."""
     outputs, period = Outputs(inputs.spark, options.output), (options.first_date, options.last_date)
@@ -140,6 +173,10 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--seed", type=int, default=DEFAULT_SEED)
         return command
 
+    def add_quarantine_option(command: argparse.ArgumentParser) -> None:
+        purpose = "lose only the group of a damaged file of bars, not its whole source"
+        command.add_argument("--quarantine-files", action="store_true", help=purpose)
+
     command = add_command(forecast, with_jobs=True)
     command.add_argument(
         "--run-time",
@@ -149,13 +186,22 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.add_argument("--resume", action="store_true", help="skip versions already published")
     command.add_argument("--stored-models", action="store_true", help="score saved models instead")
-    command.add_argument("--bars", help="folder of clean bars to read instead of price_bars")
+    command.add_argument("--models-of", metavar="OUTPUT", help="score the models of earlier runs instead")
+    add_quarantine_option(command)
+    bars = command.add_mutually_exclusive_group()
+    bars.add_argument("--store", help="folder into which new files of the feeds are loaded (default: OUTPUT/store)")
+    bars.add_argument("--no-store", action="store_true", help="scan the whole feeds, for a run that is not repeated")
+    bars.add_argument("--bars", help="folder of clean bars to read instead of price_bars")
     command.add_argument(
         "--bars-format",
-        choices=[*FORMAT_OPTIONS, "upserted"],
+        choices=STORED_BARS,
         default="parquet",
         help="'upserted' for a table kept by merge-files, merge-vendor or the bars stream",
     )
+    add_command(changes).add_argument("--as-of", type=date, required=True)
+    add_quarantine_option(add_command(sync))
+    add_command(compact)
+    add_command(bucket_bars).add_argument("--buckets", type=int, help="default: the shuffle partitions")
 
     command = add_command(backfill, with_jobs=True)
     command.add_argument("--first-date", type=date, default=dt.date.min, help="default: the first run")

@@ -30,6 +30,24 @@ def test_forecast_publishes_and_prints_its_account(spark, run, capsys):
     assert "v3|2026-06-26|" in capsys.readouterr().out
 
 
+def test_a_synced_store_is_compacted_bucketed_and_forecast_from(spark, awkward_dir, tmp_path):
+    def run(command: str, source, target: str, *options: str) -> None:
+        main([command, f"--input={source}", f"--output={tmp_path / target}", *options])
+
+    run("sync", awkward_dir, "store")
+    run("compact", tmp_path / "store", "compacted")
+    run("bucket-bars", tmp_path / "compacted", "bucketed", "--buckets=2")
+    job = ["--jobs=v3", f"--run-time={RUN_TIME}"]
+    run("forecast", awkward_dir, "out", *job, f"--bars={tmp_path}/bucketed", "--bars-format=bucketed")
+    run("forecast", awkward_dir, "out", *job, f"--store={tmp_path}/compacted", f"--models-of={tmp_path}/out")
+    run("changes", tmp_path / "out", "changes", f"--as-of={RUN_TIME.date()}")
+    changes = spark.read.parquet(f"{tmp_path}/changes").collect()
+    assert len(changes) == 4
+    assert all(row.input_state == "same" and row.first_return == row.predicted_return for row in changes)
+    with pytest.raises(SystemExit, match="korean_bars"):
+        run("sync", awkward_dir, "store", f"--table=korean_bars={tmp_path}/missing")
+
+
 def test_load_writes_a_clean_table(spark, run, awkward_dir):
     clean = spark.read.parquet(f"{run('load', 'korean_bars')}/clean")
     assert_matches_sql(clean, loads.KOREAN_BARS_LOAD_SQL, awkward_dir)
