@@ -56,7 +56,7 @@ class LanguageModel:
         The score, from 0 to 1, is the nearest codeword's share of closeness. A text is ambiguous if
         that leads the runner-up's by less than ``min_lead``. Ties go to the first language by name.
         Null texts and texts without a letter are 'und' with score 0 and ambiguous, as is every text
-        for a model that had no examples.
+        for a model that had no examples. No other column is read, so repeated texts are judged alike.
         """
         memo = per_worker(lambda: WordMemo(self._word_evidence, pa.float32()))
 
@@ -108,7 +108,8 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, max_examples: int = 4000) -> LanguageModel:
     """Learn from the text and lang of at most ``max_examples`` rows, equally many per language.
 
-    doc_id only draws the sample. Rows without doc_id, lang or a letter are not used.
+    doc_id only draws the sample. Rows without doc_id, lang or a letter are not used, and other columns
+    are ignored. An empty table gives a model without examples.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     examples = sample_examples(docs, labels, _text_grams, max_examples)

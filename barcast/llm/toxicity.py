@@ -22,8 +22,7 @@ from barcast.llm.words import WordMemo, per_worker, plain_words
 VERDICT = "struct<expected_severity: double, grade: int, probabilities: array<double>, toxic: boolean>"
 FEATURES = 1 << 22
 STEM_LETTERS = (4, 5)
-# The fit considers the features that go most clearly with the grade, by so many standard errors.
-CANDIDATES = 4096
+# The fit considers every feature that goes with the grade by so many standard errors.
 MIN_EVIDENCE = 3.0
 ITERATIONS = 400
 LASSO, RIDGE = 0.1, 0.1
@@ -43,7 +42,7 @@ class SeverityModel:
 
         A text without evidence, null or empty ones included, is scored by the thresholds alone. A
         tie goes to the milder grade. A model that saw one grade always gives it; one that saw no
-        example gives grade 0.
+        example gives grade 0. No other column is read, so repeated texts score alike.
         """
         slots = {feature: slot for slot, feature in enumerate(self.weights)}
 
@@ -80,7 +79,7 @@ def fit_severity_model(
 
     ``labels`` has doc_id and an integer ``grade`` column with any number of ordered values. Every
     grade gets an equal quota and is weighted back to its true share. Labels that are null or lack a
-    text with words are not used; repeated labels count once in the sample.
+    text with words are not used; repeated labels count once in the sample. Other columns are ignored.
     """
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("label"))
     examples = sample_examples(docs, graded, _text_features, max_examples)
@@ -94,7 +93,7 @@ def fit_severity_model(
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, toxic_from: int = 1) -> DataFrame:
-    """The rows of ``docs`` that ``model`` does not find toxic, unchanged."""
+    """The rows of ``docs`` that ``model`` does not find toxic, with all their columns; none for an empty table."""
     return docs.where(~model.score("text", toxic_from)["toxic"])
 
 
@@ -160,7 +159,7 @@ def _minimize(problem: _Likelihood) -> np.ndarray:
 
 
 def _candidates(matrix: Counts, targets: np.ndarray) -> np.ndarray:
-    """The features whose presence goes most clearly with the upper side of some threshold."""
+    """The features whose presence goes clearly with the upper side of some threshold."""
     present = np.bincount(matrix.features)
     features = np.flatnonzero(present > 1)
     present, evidence = present[features], np.zeros(len(features))
@@ -168,8 +167,7 @@ def _candidates(matrix: Counts, targets: np.ndarray) -> np.ndarray:
         above = targets > grade
         hits = np.bincount(matrix.features[above.repeat(np.diff(matrix.bounds))], minlength=FEATURES)[features]
         evidence = np.maximum(evidence, (hits - present * above.mean()) / np.sqrt(present * above.var()))
-    strongest = np.argsort(-evidence, kind="stable")[:CANDIDATES]
-    return np.sort(features[strongest[evidence[strongest] >= MIN_EVIDENCE]])
+    return features[evidence >= MIN_EVIDENCE]
 
 
 def _text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -19,8 +19,8 @@ def corpus(medium_dir) -> list[tuple]:
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def large_dir(samples_dir) -> str:
+    return os.path.join(samples_dir, "sf0.1")
 
 
 @pytest.fixture

@@ -1,12 +1,15 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.llm import examples, queries
-from barcast.llm.examples import sample_examples
+from barcast.llm import examples, language, queries, toxicity
+from barcast.llm.examples import Counts, Examples, sample_examples
 from barcast.llm.language import LanguageModel, codewords, fit_language_model
 from barcast.llm.toxicity import drop_toxic, fit_severity_model
 from tests.llm.prose import documents, odd_documents, prose, words
@@ -17,8 +20,8 @@ GRADES = "doc_id bigint, grade int"
 INSULTS = {0: [], 1: ["grumpish"], 2: ["snarkwit"], 5: ["vexlord"]}
 
 
-def syllables_of(language: int) -> list[str]:
-    rng = random.Random(language)
+def syllables_of(number: int) -> list[str]:
+    rng = random.Random(number)
     return ["".join(rng.choices("aeiouklmnprstéßж", k=rng.randint(2, 3))) for _ in range(25)]
 
 
@@ -67,6 +70,38 @@ def test_languages_of_odd_rows(spark, languages):
         assert 0 < found.score <= 1 if decided else found.score == 0 and found.ambiguous
 
 
+def plain_gram_hash(gram: str) -> int:
+    value = 0
+    for sign in gram:
+        value ^= ord(sign)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+    return value % language.FEATURES
+
+
+def test_language_scores_equal_plain_decoding_of_the_fitted_weights(spark):
+    rows = [(number, prose(number, 30, syllables_of(number % 4)), f"l{number % 4}") for number in range(80)]
+    model = fit_language_model(documents(spark, rows, LABELLED))
+    texts = [f"{prose(n, n % 7, syllables_of(n % 4))}, {prose(n, 3, syllables_of(n % 3)).title()} 7" for n in range(30)]
+    for text, found in documents(spark, list(enumerate(texts))).select("text", model.identify()).collect():
+        padded = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+        grams = [word[at : at + size] for word in padded for size in (1, 2, 3, 4) for at in range(len(word) - size + 1)]
+        margins = sum(model.weights[plain_gram_hash(gram)].astype(float) for gram in grams) / math.sqrt(len(grams))
+        closeness = [1 / sum(trust * np.exp(-code * margins)) for code, trust in zip(model.code, model.trust)]
+        *_, (second, runner_up), (best, lang) = sorted(zip(np.divide(closeness, sum(closeness)), model.languages))
+        assert found == (lang, pytest.approx(best, abs=1e-5), runner_up, best - second < 0.5)
+    assert documents(spark, []).select(model.identify()).collect() == []
+
+
+def test_ties_go_to_the_first_language_and_to_the_milder_grade(spark):
+    code = codewords(3)
+    undecided = LanguageModel(list("abc"), code, np.full(code.shape, 1 / 3), np.zeros((language.FEATURES, 3), "f"))
+    even = toxicity.SeverityModel(np.array([0, 1]), np.zeros(1), {})
+    spoken, graded = documents(spark, [(1, "any words")]).select(undecided.identify(), even.score()).first()
+    assert (spoken.lang, spoken.runner_up, spoken.ambiguous) == ("a", "b", True)
+    assert graded == (0.5, 0, [0.5, 0.5], False)
+
+
 def test_held_out_languages_of_the_sample_corpus(spark, medium_dir):
     truth = queries.read_input(spark, medium_dir, "documents").select("doc_id", "lang")
     found = queries.document_languages(spark, medium_dir).join(truth, "doc_id").collect()
@@ -93,6 +128,42 @@ def test_long_texts_are_learnt_whole_although_in_parts(spark, monkeypatch):
     assert np.array_equal(fit_language_model(docs).weights, whole.weights)
 
 
+def plain_chances(model: toxicity.SeverityModel, text: str) -> np.ndarray:
+    stems = [word[:size] + "-" for word in text.split() for size in (4, 5) if size <= len(word)]
+    counts = Counter(zlib.crc32(form.encode()) % toxicity.FEATURES for form in [*text.split(), *stems])
+    score = sum(model.weights.get(feature, 0) * (1 + math.log(count)) for feature, count in counts.items())
+    return np.diff([0, *(1 / (1 + math.exp(score - threshold)) for threshold in model.thresholds), 1])
+
+
+def test_the_likelihood_is_the_plain_one_and_its_gradient_equals_finite_differences(monkeypatch):
+    monkeypatch.setattr(toxicity, "MIN_EVIDENCE", 0)
+    rng, targets = np.random.default_rng(0), np.arange(40) % 4
+    occurrences, point = rng.integers(0, 6, (40, 5)), rng.uniform(0.1, 1, 6 + 3)
+    matrix = Counts.of(occurrences.ravel(), 5 * np.arange(41))
+    problem = toxicity._Likelihood(Examples([0, 1, 2, 3], np.array([70, 10, 10, 10]), targets, matrix))
+    loss, gradient = problem(point)
+
+    scores = [sum(point[feature] * (1 + math.log(n)) for feature, n in Counter(row).items()) for row in occurrences]
+    chances = [np.diff([0, *(1 / (1 + np.exp(score - np.cumsum(point[6:])))), 1]) for score in scores]
+    masses = [2.8, 0.4, 0.4, 0.4]
+    assert loss == pytest.approx(-sum(masses[grade] * math.log(own[grade]) for own, grade in zip(chances, targets)))
+    slopes = [(problem(point + step)[0] - problem(point - step)[0]) / 2e-6 for step in 1e-6 * np.eye(len(point))]
+    assert gradient == pytest.approx(slopes, rel=1e-5)
+
+
+def test_thousands_of_different_insults_are_all_learnt(spark):
+    rng = random.Random(0)
+    # These insults are made up for the test.
+    insults = ["".join(rng.choices("bcdfgjqwxyzvtr", k=7)) for _ in range(3000)]
+    texts = [" ".join([prose(n, 20), *rng.choices(insults, k=16 * (n % 2))]) for n in range(6000)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(6000)], GRADES)
+    model = fit_severity_model(documents(spark, list(enumerate(texts))), labels)
+    assert len(model.weights) > 4096
+    unseen = [(n, " ".join([prose(-n, 20), *rng.choices(insults, k=16 * (n % 2))])) for n in range(1, 401)]
+    kept = [row.doc_id % 2 for row in drop_toxic(documents(spark, unseen), model).collect()]
+    assert kept.count(0) == 200 and kept.count(1) <= 10
+
+
 def test_four_grades_share_weights_under_ordered_thresholds(spark):
     grades = [(number, [0, 0, 0, 1, 2, 5][number % 6]) for number in range(900)]
     docs = documents(spark, [(number, insulting(number, grade)) for number, grade in grades])
@@ -105,6 +176,7 @@ def test_four_grades_share_weights_under_ordered_thresholds(spark):
         assert sum(verdict.probabilities) == pytest.approx(1)
         assert verdict.expected_severity == pytest.approx(np.dot(verdict.probabilities, [0, 1, 2, 5]))
         assert verdict.expected_severity == pytest.approx(grade, abs=0.3)
+        assert verdict.probabilities == pytest.approx(plain_chances(model, insulting(number, grade)))
 
     odd = documents(spark, [*odd_documents(), (1, "VEXLORDS, vexlord!"), (2, prose(2, 30_000) + " snarkwit" * 2)])
     kept = drop_toxic(odd, model)
