@@ -7,6 +7,8 @@ never revised, which makes an append exact and keeps all that comes before an ed
 """
 
 import base64
+import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from os.path import commonprefix
@@ -14,7 +16,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from barcast.llm.arrays import (
     flat_bytes,
     list_array,
     row_sums,
+    run_bounds,
     slices_by_size,
     small_batches,
 )
@@ -33,11 +36,30 @@ from barcast.llm.storage import read_bytes
 from barcast.llm.words import WordMemo, per_worker, word_starts
 
 # The pieces within which tokens form: contractions, letters, digits, other signs and white space.
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+PIECE_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{s}{L}{N}]+|[{s}]+(?![^{s}])|[{s}]+"
+CHARACTER_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "s": r"\s"}
+SURROGATES = range(0xD800, 0xE000)
 REMEMBERED_PAIRS = 1 << 18
 NO_RANK = 2**31
 
 
+def _spelled_out(character_class: str) -> str:
+    """A class as ranges, by the Unicode version of tiktoken, with which such vocabularies are used.
+
+    Each regular-expression engine knows other letters, and would cut rare ones into other pieces.
+    """
+    points = np.r_[: SURROGATES.start, SURROGATES.stop : sys.maxunicode + 1].astype("<u4")
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("class", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
+    matched = bytes(matcher.encode_ordinary(points.tobytes().decode("utf-32-le"))).decode()
+    members = np.frombuffer(matched.encode("utf-32-le"), "<u4")
+    runs = run_bounds(members - np.arange(len(members)))
+    return "".join(rf"\U{first:08x}-\U{last:08x}" for first, last in zip(members[runs[:-1]], members[runs[1:] - 1]))
+
+
+PIECES = re.compile(PIECE_PATTERN.format_map({name: _spelled_out(form) for name, form in CHARACTER_CLASSES.items()}))
+
+
 @dataclass(frozen=True)
 class BytePairEncoding:
     """A vocabulary in which a token's id is also its rank: the lowest-ranked merge comes first."""

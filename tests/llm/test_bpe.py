@@ -1,5 +1,6 @@
 import hashlib
 import random
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -12,13 +13,14 @@ from barcast.llm.arrays import list_array
 from barcast.llm.bpe import PIECES, BytePairEncoding, PrefixTable
 from tests.llm.prose import documents, odd_documents, ordered, prose
 
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 FRAGMENTS = [" ", "  ", "\n", "\r", "\u00a0", "\u3000", "\u2028", "\x85", "\x1c"]
 FRAGMENTS += ["'s", ",", "'", "é", "à", "the", "7", ".", "東"]
 
 
 def library_encoding(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("yardstick", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("yardstick", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +52,21 @@ def test_any_ranks_encode_as_in_the_library(tokens, texts):
     assert PrefixTable(ranks).encode(texts) == [library_encoding(ranks).encode_ordinary(text) for text in texts]
 
 
+def test_every_code_point_is_cut_as_in_the_library():
+    # Merging any byte with a neighbour from the frame shows whether the two share a piece.
+    frame = b"a1!' "
+    pairs = [bytes(pair) for byte in range(256) for other in frame for pair in ((byte, other), (other, byte))]
+    library = library_encoding(SINGLE_BYTES | {pair: rank for rank, pair in enumerate(dict.fromkeys(pairs), 256)})
+    whole = tiktoken.Encoding("uncut", pat_str="[^\0]+", mergeable_ranks=library._mergeable_ranks, special_tokens={})
+    for signs in batched((chr(point) for point in range(1, 0x110000) if not 0xD800 <= point < 0xE000), 4096):
+        text = "".join(f"a{sign}'s 1{sign}!  {sign} " for sign in signs)
+        assert whole.encode_ordinary("\0".join(PIECES.findall(text))) == library.encode_ordinary(text), ascii(signs[0])
+
+
+def test_a_letter_that_only_newer_unicode_versions_know(encoding, yardstick):
+    assert PrefixTable(encoding.ranks).encode(["a\u0558's"]) == [yardstick("a\u0558's")]
+
+
 def test_appending_never_changes_the_table(encoding, yardstick):
     table, text = PrefixTable(encoding.ranks), "donaudampfschifffahrtsgesellschaftskapitaen"
     for length, letter in enumerate(text, 1):
