@@ -14,6 +14,7 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from barcast.llm.arrays import (
     binary_array,
     bounds_of,
+    columns,
     flat_bytes,
     ranges,
     row_numbers,
@@ -30,22 +32,26 @@ from barcast.llm.arrays import (
     small_batches,
 )
 from barcast.llm.frames import look_up, store, text_bytes, unused_name
-from barcast.llm.words import WordMemo, per_worker, plain_words
+from barcast.llm.words import WordMemo, per_worker
 
 MATCHES = "array<struct<item_id: bigint, containment: double>>"
-SIGNED_SCHEMA = "item_id bigint, text binary, hashes binary, window int, signature binary"
+SIGNED_SCHEMA = "item_id bigint, text binary, hashes binary, length int, window int, signature binary"
 # The bytes that an item takes in an index besides its text.
 ITEM_OVERHEAD = 256
 MATCH_BYTES = 32
 SHINGLE_BASE = 0x9E3779B97F4A7C15
 SHINGLES_AT_ONCE = 1 << 16
+# Scripts that are written without spaces, in which each character counts as a word.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}\p{Yi}"
+WORD = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]--[{UNSPACED}]]+|[\p{{L}}\p{{N}}]\p{{M}}*")
 
 
 @dataclass(frozen=True)
 class Decontamination:
     """A document holds an item if it has at least ``min_containment`` of the item's distinct shingles.
 
-    Shingles are runs of ``shingle_words`` words, without case or punctuation. A pair at the
+    Shingles are runs of ``shingle_words`` words, without case or punctuation. A shorter item is one
+    shingle of its own length, and in a script without spaces each character is a word. A pair at the
     threshold is missed with probability ``miss_rate``; none below it is ever reported. Executors
     hold at most about ``index_bytes`` of benchmark text at once.
     """
@@ -62,18 +68,18 @@ class Decontamination:
     def find(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per row of ``docs``: doc_id and ``matches``, the item_id and containment of each item it holds.
 
-        Texts that are null or shorter than a shingle match nothing, on either side. Repeated
-        documents each get a row; repeated items count once. Null identifiers are carried along.
-        Other columns are ignored.
+        Texts that are null or have no word match nothing, on either side, and texts of any length are
+        taken whole. Repeated documents each get a row; repeated items count once. Null identifiers are
+        carried along. Other columns are ignored. No documents give no rows, and no items no matches.
         """
-        return self._with_matches(docs.select("doc_id", "text"), benchmark, "matches").drop("text")
+        return self.with_matches(docs.select("doc_id", "text"), benchmark, "matches").drop("text")
 
     def drop(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows of ``docs`` that hold no item, unchanged."""
         name = unused_name(docs, "matches")
-        return self._with_matches(docs, benchmark, name).where(F.size(name) == 0).drop(name)
+        return self.with_matches(docs, benchmark, name).where(F.size(name) == 0).drop(name)
 
-    def _with_matches(self, docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
+    def with_matches(self, docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
         """Add the matches as ``name``. With a benchmark that fits one index, no document is shuffled."""
         items = benchmark.select(F.col("item_id").cast("bigint"), text_bytes("text").alias("text")).distinct()
         size = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD)).first()[0] or 0
@@ -102,78 +108,79 @@ class Decontamination:
 
         An item of q shingles agrees with some window in one hash if its lowest shingle is in the
         document and lowest in its window. That has a chance of at least t q / (q + window).
+        A single shingle always agrees with itself.
         """
+        if window == 1:
+            return 1
         smallest = window // 2 + 1
         agreement = self.min_containment * smallest / (smallest + window)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-agreement))
 
     def _sign(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each item that has shingles their hashes, its partition as a window size, and its MinHash."""
+        """Give each item that has words its shingles' hashes, its partition and its MinHash.
+
+        The partition is the shingles' length in words, and a window size.
+        """
         words = WordMemo(_word_hashes, pa.uint64())
         for batch in batches:
-            hashes, bounds = self._shingle_hashes(*words(batch["text"]))
-            sets = [np.unique(found) for found in np.split(hashes, bounds[1:-1]) if len(found)]
-            windows = [1 << (len(found) - 1).bit_length() for found in sets]
-            signatures = [
-                np.multiply.outer(_multipliers(self.hashes_for(window)), found).min(axis=1).tobytes()
-                for window, found in zip(windows, sets)
-            ]
-            yield (
-                batch.append_column("hashes", binary_array(hashes, bounds))
-                .filter(np.diff(bounds) > 0)
-                .append_column("window", pa.array(windows, pa.int32()))
-                .append_column("signature", pa.array(signatures, pa.binary()))
-            )
+            lengths = np.minimum(np.diff(words(batch["text"])[1]), self.shingle_words).astype(np.int32)
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                items = batch.filter(lengths == length)
+                hashes, bounds = _shingle_hashes(*words(items["text"]), length)
+                sets = [np.unique(found) for found in np.split(hashes, bounds[1:-1])]
+                windows = [1 << (len(found) - 1).bit_length() for found in sets]
+                signatures = [
+                    np.multiply.outer(_multipliers(self.hashes_for(window)), found).min(axis=1).tobytes()
+                    for window, found in zip(windows, sets)
+                ]
+                yield (
+                    items.append_column("hashes", binary_array(hashes, bounds))
+                    .append_column("length", pa.array(lengths[lengths == length]))
+                    .append_column("window", pa.array(windows, pa.int32()))
+                    .append_column("signature", pa.array(signatures, pa.binary()))
+                )
 
     def _search(self, signed: Broadcast) -> Column:
-        def open_index() -> tuple[WordMemo, list[_Partition]]:
-            windows = signed.value["window"].unique().to_pylist()
-            return WordMemo(_word_hashes, pa.uint64()), [_Partition(signed.value, window) for window in windows]
+        def open_index() -> tuple[WordMemo, dict[int, list[_Partition]]]:
+            partitions = {}
+            for length, window in np.unique(columns(signed.value, "length", "window"), axis=1).T.tolist():
+                partitions.setdefault(length, []).append(_Partition(signed.value, length, window))
+            return WordMemo(_word_hashes, pa.uint64()), partitions
 
         index = per_worker(open_index)
 
         @F.arrow_udf(MATCHES)
         def contained_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            words, partitions = index()
+            memo, by_length = index()
             for texts in small_batches(batches):
-                hashes, bounds = self._shingle_hashes(*words(texts))
-                matches = [[] for _ in range(len(texts))]
-                for row, items in (found for part in partitions for found in part.candidates(hashes, bounds)):
-                    own = hashes[bounds[row] : bounds[row + 1]]
-                    matches[row] += self._verify(texts[row], own, signed.value.take(items))
+                words, matches = memo(texts), [[] for _ in range(len(texts))]
+                for length, partitions in by_length.items():
+                    hashes, bounds = _shingle_hashes(*words, length)
+                    for row, items in (found for part in partitions for found in part.candidates(hashes, bounds)):
+                        own = hashes[bounds[row] : bounds[row + 1]]
+                        matches[row] += self._verify(texts[row], own, signed.value.take(items), length)
                 yield pa.array(matches, pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()})))
 
         return contained_items(text_bytes("text"))
 
-    def _verify(self, text: pa.Scalar, hashes: np.ndarray, items: pa.Table) -> list[tuple[int, float]]:
+    def _verify(self, text: pa.Scalar, hashes: np.ndarray, items: pa.Table, length: int) -> list[tuple[int, float]]:
         """Exact containment. A shingle whose hash is missing is missing, which rules most candidates out."""
         data, bounds = flat_bytes(items["hashes"])
         wanted, bounds = data.view(np.uint32), bounds // 4
         absent = np.unique((row_numbers(bounds) << 32 | wanted)[~np.isin(wanted, hashes)])
         at_most = (np.diff(bounds) - np.bincount(absent >> 32, minlength=len(items))) / np.diff(bounds)
         items = items.filter(at_most >= self.min_containment)
-        sets = [set(self._shingles(item)) for item in items["text"]]
-        held = set().union(*sets).intersection(self._shingles(text)) if sets else set()
+        sets = [set(_shingles(item, length)) for item in items["text"]]
+        held = set().union(*sets).intersection(_shingles(text, length)) if sets else set()
         shares = (len(found & held) / len(found) for found in sets)
         return [pair for pair in zip(items["item_id"].to_pylist(), shares) if pair[1] >= self.min_containment]
 
-    def _shingles(self, text: pa.Scalar) -> Iterator[tuple[str, ...]]:
-        words = plain_words(text.as_py().decode(errors="replace"))
-        return zip(*(islice(words, skip, None) for skip in range(self.shingle_words)))
-
-    def _shingle_hashes(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.maximum(np.diff(bounds) - self.shingle_words + 1, 0)
-        hashes = words
-        for skip in range(1, self.shingle_words):
-            hashes = hashes[:-1] * np.uint64(SHINGLE_BASE) + words[skip:]
-        return scramble(hashes[ranges(bounds[:-1], counts)]).astype(np.uint32), bounds_of(counts)
-
 
 class _Partition:
     """The signatures of the items of one size class, sorted by value, behind a bit filter."""
 
-    def __init__(self, items: pa.Table, window: int) -> None:
-        members = np.flatnonzero(items["window"].to_numpy() == window)
+    def __init__(self, items: pa.Table, length: int, window: int) -> None:
+        members = np.flatnonzero((items["length"].to_numpy() == length) & (items["window"].to_numpy() == window))
         signatures = flat_bytes(items["signature"].take(members))[0].view(np.uint32)
         order = np.argsort(signatures)
         self.window, self.multipliers = window, _multipliers(len(signatures) // len(members))
@@ -209,5 +216,22 @@ def _multipliers(count: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1)).astype(np.uint32) | 1
 
 
+def _words(text: str) -> list[str]:
+    return WORD.findall(text.casefold())
+
+
+def _shingles(text: pa.Scalar, length: int) -> Iterator[tuple[str, ...]]:
+    words = _words(text.as_py().decode(errors="replace"))
+    return zip(*(islice(words, skip, None) for skip in range(length)))
+
+
+def _shingle_hashes(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.maximum(np.diff(bounds) - length + 1, 0)
+    hashes = words
+    for skip in range(1, length):
+        hashes = hashes[:-1] * np.uint64(SHINGLE_BASE) + words[skip:]
+    return scramble(hashes[ranges(bounds[:-1], counts)]).astype(np.uint32), bounds_of(counts)
+
+
 def _word_hashes(words: list[str]) -> list[list[int]]:
-    return [[xxhash.xxh3_64_intdigest(part) for part in plain_words(word)] for word in words]
+    return [[xxhash.xxh3_64_intdigest(part) for part in _words(word)] for word in words]

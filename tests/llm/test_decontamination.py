@@ -1,4 +1,5 @@
 import re
+from functools import lru_cache
 from pathlib import Path
 
 import pytest
@@ -11,22 +12,43 @@ from tests.llm.prose import documents, edited, odd_documents, ordered, prose, wo
 ITEMS = "item_id bigint, text string"
 
 
-def shingles(text: str | None) -> set[tuple]:
-    found = re.findall(r"[^\W_]+", (text or "").casefold())
-    return {tuple(found[at : at + 5]) for at in range(len(found) - 4)}
+def plain_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", re.sub("([\u3041-\u3096\u4e00-\u9fff])", r" \1 ", (text or "").casefold()))
+
+
+@lru_cache(1024)
+def shingles(text: str | None, length: int) -> set[tuple]:
+    found = plain_words(text)
+    return {tuple(found[at : at + length]) for at in range(len(found) - length + 1)}
 
 
 def plain_matches(rows, items) -> list[tuple]:
-    wanted = [(item_id, found) for item_id, text in set(items) if (found := shingles(text))]
-    held = [(doc_id, shingles(text)) for doc_id, text in rows]
-    shares = [(doc_id, [(item_id, len(found & own) / len(found)) for item_id, found in wanted]) for doc_id, own in held]
+    sized = [(item_id, text, min(5, len(plain_words(text)))) for item_id, text in set(items)]
+    wanted = [(item_id, length, shingles(text, length)) for item_id, text, length in sized if length]
+    shares = [
+        (doc_id, [(item_id, len(found & shingles(text, length)) / len(found)) for item_id, length, found in wanted])
+        for doc_id, text in rows
+    ]
     return ordered((doc_id, ordered(pair for pair in pairs if pair[1] >= 0.8)) for doc_id, pairs in shares)
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    # These questions are made up for the test.
+    unspaced = "请问山谷里那座没有名字的小桥是在哪一年由哪些村民合力修建起来的"
+    items = [(1, "Who tamed the zorble?"), (2, unspaced), (3, "Quuxification"), (4, "ねこの名前"), (5, "?!")]
+    texts = [f"{prose(0, 300)} who tamed the Zorble {prose(1, 300)}", "who tamed the old zorble", "quuxification"]
+    texts += [f"从前有人问{unspaced}大家都不知道", unspaced[:15], "このねこの名前は", "?!", "quuxifications"]
+    rows = list(enumerate(texts))
+    found = Decontamination().find(documents(spark, rows), documents(spark, items, ITEMS)).collect()
+    assert {row.doc_id: row.matches[0].item_id for row in found if row.matches} == {0: 1, 2: 3, 3: 2, 5: 4}
+    assert ordered((row.doc_id, ordered(row.matches)) for row in found) == plain_matches(rows, items)
+
+
 @pytest.mark.parametrize("search", [Decontamination(), Decontamination(index_bytes=6000)], ids=["one index", "three"])
 def test_matches_equal_comparing_every_pair(spark, search):
     items = [(size, prose(f"item {size}", size)) for size in (4, 5, 6, 9, 14, 21, 37, 60, 150, 700)]
     items += [items[-2], (1, None), (2, ""), (None, prose("no id", 20)), (3, "la la la la la la la")]
+    items += [(-size, prose(f"short {size}", size)) for size in (1, 2, 3)]
     texts = [prose("huge", 40_000) + " " + items[4][1], "la la la la la"]
     for size, text in items[:10]:
         parts = words(f"item {size}", size)
