@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm.decontamination import Decontamination
-from barcast.llm.frames import store, text_bytes
+from barcast.llm.frames import store, text_bytes, unused_name
 from barcast.llm.passage_dedup import remove_repeated_passages
 from barcast.llm.queries import byte_encoding, read_input, toxicity_model
 from barcast.llm.simhash import drop_near_duplicates
 from barcast.llm.toxicity import drop_toxic
 from barcast.runtime import build_session
 
+DECONTAMINATION = Decontamination(shingle_words=5, min_containment=0.8)
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model learnt from the labelled corpus rejects.
@@ -41,9 +43,13 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Cut out passages of 50 bytes or more that an earlier document holds, and recount n_chars.
 
     A document with nothing left goes. Null and empty texts stay, and rows of one doc_id do not cut
-    each other.
+    each other. A document that holds a benchmark item is not cut: losing a part that it shares, such as
+    an instruction line, would hide the rest of the item from the next stage.
     """
-    left = remove_repeated_passages(docs, min_bytes=50)
+    whole = unused_name(docs, "whole")
+    matched = DECONTAMINATION.with_matches(docs, read_input(spark, sf_dir, "benchmark"), whole)
+    cut = remove_repeated_passages(matched.withColumn(whole, F.when(F.size(whole) > 0, F.col("text"))), min_bytes=50)
+    left = cut.withColumn("text", F.coalesce(whole, "text")).drop(whole)
     if "n_chars" not in docs.columns:
         return left
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -52,9 +58,9 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold 80% or more of the five-word shingles of a benchmark item.
 
-    Each row is judged by its text alone. Null texts and those under five words stay.
+    Each row is judged by its text alone. Texts without a word, null included, stay.
     """
-    return Decontamination(shingle_words=5, min_containment=0.8).drop(docs, read_input(spark, sf_dir, "benchmark"))
+    return DECONTAMINATION.drop(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
