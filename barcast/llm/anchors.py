@@ -4,8 +4,12 @@ Every window of a text picks one of its substrings, half as long, as its anchor:
 lowest (a minimizer; Roberts et al., 2004). Equal windows pick equal anchors. So a window whose
 anchor no other document has is certainly not repeated, and all copies of any other window meet if
 windows are routed by their anchor. A hash collision only routes some text needlessly.
+
+The windows of a crowded anchor, such as a stock phrase, pick again at the next level, where anchors are
+longer and so reach into the text that tells them apart.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +20,7 @@ from barcast.llm.arrays import binary_array, columns, flat_bytes, run_bounds, sc
 from barcast.llm.induced_sorting import words_at
 
 # The two lowest bits of a route say how its anchor's windows travel. RARE ones go with their
-# neighbours as long passages, COMMON ones to a place per anchor, CROWDED ones by their own content.
+# neighbours as long passages, COMMON ones to a place per anchor, CROWDED ones to the next level.
 RARE, COMMON, CROWDED = range(3)
 KIND_BITS = 3
 # Rare anchors that one document holds within a tile of this many bytes share a route.
@@ -27,7 +31,7 @@ WINDOWS_AT_ONCE = 1 << 15
 SIGHTING = np.dtype([("anchor", "<u4"), ("tile", "<u2"), ("tally", "<u2")])
 ROUTING = np.dtype([("anchor", "<u4"), ("route", "<i8")])
 MAX_TALLY = 2**15 - 1
-MESSAGE_SCHEMA = "block int, bucket int, records binary"
+MESSAGE_SCHEMA = "block int, bucket int, level int, records binary"
 
 
 class Runs(NamedTuple):
@@ -39,9 +43,9 @@ class Runs(NamedTuple):
     anchor: np.ndarray
 
 
-def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, buckets: int) -> Runs:
+def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, buckets: int, level: int) -> Runs:
     """Cover all windows inside the texts. An anchor holds its bucket above 32 bits of hash."""
-    length = (window + 1) // 2
+    length = window - (window >> level + 1)
     words = words_at(data)
     starts, picks = _minimizers(words, len(data) - window + 1, window - length + 1, length)
     stops = np.append(starts, len(data) - window + 1)[1:]
@@ -55,7 +59,7 @@ def anchor_runs(data: np.ndarray, bounds: np.ndarray, window: int, buckets: int)
     return Runs(rows[inside], starts[inside], stops[inside], anchors[inside])
 
 
-def sightings(block: int, runs: Runs) -> pa.Table:
+def sightings(block: int, level: int, runs: Runs) -> pa.Table:
     """A block's distinct anchors, as one message per bucket."""
     order = np.argsort(runs.anchor)
     bounds = run_bounds(runs.anchor[order])
@@ -64,7 +68,7 @@ def sightings(block: int, runs: Runs) -> pa.Table:
     records["anchor"] = runs.anchor[first]
     records["tile"] = runs.start[first] // TILE_BYTES
     records["tally"] = 2 * np.minimum(np.diff(bounds), MAX_TALLY) + (runs.row[first] != runs.row[last])
-    return _messages(np.full(len(first), block), runs.anchor[first] >> 32, records)
+    return _messages(np.full(len(first), block), runs.anchor[first] >> 32, level, records)
 
 
 def routings(common: int, crowded: int, messages: pa.Table) -> pa.Table:
@@ -80,13 +84,24 @@ def routings(common: int, crowded: int, messages: pa.Table) -> pa.Table:
     occurrences = per_anchor(np.add, records["tally"] >> 1)
     kinds = np.select([occurrences > crowded, occurrences > common], [CROWDED, COMMON], RARE)
     first_tiles = per_anchor(np.minimum, blocks << 16 | records["tile"])
-    places = np.where(kinds == RARE, first_tiles, buckets << 32 | records["anchor"])
+    level = messages["level"][0].as_py()
+    # What is crowded again gets one route, so that its piece is not cut any finer.
+    is_crowded_again = (kinds == CROWDED) & (level > 0)
+    places = np.select([kinds == RARE, is_crowded_again], [first_tiles, 0], buckets << 32 | records["anchor"])
     shared = np.flatnonzero(per_anchor(np.add, 1 + (records["tally"] & 1)) > 1)
     shared = shared[np.argsort(blocks[shared], kind="stable")]
     answers = np.empty(len(shared), ROUTING)
     answers["anchor"] = records["anchor"][shared]
     answers["route"] = places[shared] << 2 | kinds[shared]
-    return _messages(blocks[shared], buckets[shared], answers)
+    return _messages(blocks[shared], buckets[shared], level, answers)
+
+
+def crowded_routings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of one level's answers, the few that the next level needs."""
+    for messages in filter(len, batches):
+        records, blocks, buckets = _unpack(messages, ROUTING)
+        kept = records["route"] & KIND_BITS == CROWDED
+        yield from _messages(blocks[kept], buckets[kept], messages["level"][0].as_py(), records[kept]).to_batches()
 
 
 def routed_runs(runs: Runs, messages: pa.Table) -> tuple[Runs, np.ndarray]:
@@ -122,10 +137,11 @@ def _low_bytes(count: int) -> np.uint64:
     return np.uint64(256 ** min(count, 8) - 1)
 
 
-def _messages(blocks: np.ndarray, buckets: np.ndarray, records: np.ndarray) -> pa.Table:
+def _messages(blocks: np.ndarray, buckets: np.ndarray, level: int, records: np.ndarray) -> pa.Table:
     bounds = run_bounds(blocks, buckets)
     block, bucket = (values[bounds[:-1]].astype(np.int32) for values in (blocks, buckets))
-    return pa.table({"block": block, "bucket": bucket, "records": binary_array(records, bounds)})
+    levels = np.full_like(block, level)
+    return pa.table({"block": block, "bucket": bucket, "level": levels, "records": binary_array(records, bounds)})
 
 
 def _unpack(messages: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

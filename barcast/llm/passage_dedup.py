@@ -10,13 +10,15 @@ between shards. So shards are made by content, in such a way that equal windows
 5. The spans return to their blocks and are cut out.
 
 A piece of text that is everywhere never gathers in one task. Its equal copies settle inside each
-block first. Where an anchor is still too crowded for a shard, its pieces spread by content, and the
-first of each kind is compared window by window. The result is exact on every path.
+block first. Where an anchor is still too crowded for a shard, step 2 is repeated on its pieces with
+longer anchors, which send them to many shards. Only where even an anchor of nearly a whole window is
+crowded do pieces spread by content, the first of each kind as single windows. The result is always exact.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +57,8 @@ class PassageDedup:
     """Removes each byte covered by a string of ``min_bytes`` that also starts in an earlier document.
 
     With ``whole_characters``, a span grows to the ends of the characters that it touches. The other
-    settings shape the work and never the result: the text in a block and in a shard, and the
-    occurrences above which an anchor is common or crowded.
+    settings shape the work and never the result: the text in a block and in a shard, the
+    occurrences above which an anchor is common or crowded, and the ``levels`` of ever longer anchors.
     """
 
     min_bytes: int = 50
@@ -65,10 +67,11 @@ class PassageDedup:
     shard_bytes: int = 1 << 19
     common: int = 256
     crowded: int = 8192
+    levels: int = 3
 
     def __post_init__(self) -> None:
-        if self.min_bytes < 1 or self.crowded >= anchors.MAX_TALLY:
-            raise ValueError(f"min_bytes must be positive, and crowded below {anchors.MAX_TALLY}")
+        if min(self.min_bytes, self.levels) < 1 or self.crowded >= anchors.MAX_TALLY:
+            raise ValueError(f"min_bytes and levels must be positive, and crowded below {anchors.MAX_TALLY}")
 
     def cut(self, docs: DataFrame) -> DataFrame:
         """Per row of ``docs``: doc_id, ``removed`` (maximal byte spans), ``kept`` (the other bytes)
@@ -76,7 +79,8 @@ class PassageDedup:
 
         Earlier means a smaller doc_id. Strings are judged on the input and never cross documents.
         Repeats within a document, or between rows of one doc_id, stay. A null doc_id comes after
-        all others. A null text has no spans and null ``kept``. A text of any length is taken whole.
+        all others. A null text has no spans and null ``kept``. A text of any length is taken whole,
+        and an empty table gives no rows.
         """
         others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name not in ("doc_id", "text")]
         rows = docs.select(
@@ -94,11 +98,24 @@ class PassageDedup:
 
         rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
         blocks = grouped(rows, "block")
-        sightings = blocks.applyInArrow(lambda block: self._sight(count, block), anchors.MESSAGE_SCHEMA)
-        routings = grouped(sightings, "bucket").applyInArrow(
-            lambda bucket: anchors.routings(self.common, self.crowded, bucket), anchors.MESSAGE_SCHEMA
-        )
-        pieces = blocks.cogroup(grouped(routings, "block")).applyInArrow(
+
+        def answered(sightings: DataFrame) -> DataFrame:
+            return grouped(sightings, "bucket").applyInArrow(
+                lambda bucket: anchors.routings(self.common, self.crowded, bucket), anchors.MESSAGE_SCHEMA
+            )
+
+        def sighted_again(*earlier: DataFrame) -> DataFrame:
+            level = len(earlier)
+            crowded = (answers.mapInArrow(anchors.crowded_routings, anchors.MESSAGE_SCHEMA) for answers in earlier)
+            return blocks.cogroup(grouped(reduce(DataFrame.union, crowded), "block")).applyInArrow(
+                lambda block, routes: self._sight_crowded(count, level, block, routes), anchors.MESSAGE_SCHEMA
+            )
+
+        first = blocks.applyInArrow(lambda block: self._sight(count, 0, _whole_texts(block)), anchors.MESSAGE_SCHEMA)
+        routings = [answered(first)]
+        while len(routings) < self.levels:
+            routings.append(answered(sighted_again(*routings)))
+        pieces = blocks.cogroup(grouped(reduce(DataFrame.union, routings), "block")).applyInArrow(
             lambda block, routes: self._shared_pieces(count, block, routes), PIECE_SCHEMA
         )
         compared = _gather(pieces, tasks).mapInArrow(self._compare, PIECE_SCHEMA)
@@ -108,28 +125,37 @@ class PassageDedup:
             lambda block, found: self._cut_block(block, found), schema
         )
 
-    def _sight(self, buckets: int, block: pa.Table) -> pa.Table:
-        runs = anchors.anchor_runs(*flat_bytes(_in_order(block)["text"]), self.min_bytes, buckets)
-        return anchors.sightings(block["block"][0].as_py(), runs)
+    def _sight(self, buckets: int, level: int, pieces: pa.Table) -> pa.Table:
+        runs = anchors.anchor_runs(*flat_bytes(pieces["text"]), self.min_bytes, buckets, level)
+        return anchors.sightings(pieces["block"][0].as_py(), level, runs)
+
+    def _sight_crowded(self, buckets: int, level: int, block: pa.Table, routings: pa.Table) -> pa.Table:
+        if not _of_level(routings, level - 1):
+            return routings[:0]
+        crowded = _whole_texts(block)
+        for earlier in range(level):
+            _, crowded = self._route(buckets, earlier, crowded, routings)
+        return self._sight(buckets, level, crowded)
 
     def _shared_pieces(self, buckets: int, block: pa.Table, routings: pa.Table) -> pa.Table:
-        block = _in_order(block)
-        data, bounds = flat_bytes(block["text"])
-        runs = anchors.anchor_runs(data, bounds, self.min_bytes, buckets)
-        runs, routes = anchors.routed_runs(runs, routings)
-        starts, lengths = runs.start - bounds[runs.row], runs.stop - runs.start + self.min_bytes - 1
-        pieces = {
-            "route": routes,
-            "doc_id": block["doc_id"].fill_null(LAST_ID).take(runs.row),
-            "block": block["block"].take(runs.row),
-            "row": runs.row.astype(np.int32),
-            "start": starts.astype(np.int32),
-            "stop": (starts + lengths).astype(np.int32),
-            "text": _substrings(data, runs.start, lengths),
-        }
+        placed, crowded = [], _whole_texts(block)
+        for level in range(self.levels):
+            pieces, crowded = self._route(buckets, level, crowded, routings)
+            placed.append(pieces)
+        return pa.concat_tables([*placed, crowded])
+
+    def _route(self, buckets: int, level: int, texts: pa.Table, routings: pa.Table) -> tuple[pa.Table, pa.Table]:
+        """Cut out what lies around one level's shared anchors: the pieces with a place, and the crowded ones."""
+        data, bounds = flat_bytes(texts["text"])
+        runs = anchors.anchor_runs(data, bounds, self.min_bytes, buckets, level)
+        runs, routes = anchors.routed_runs(runs, _of_level(routings, level))
+        lengths = runs.stop - runs.start + self.min_bytes - 1
+        parts = _parts(texts.drop_columns(["route", "text"]), runs.row, runs.start - bounds[runs.row], lengths)
+        pieces = parts.add_column(0, "route", [routes]).append_column("text", _substrings(data, runs.start, lengths))
         rare = routes & KIND_BITS == RARE
-        pieces = pa.table(pieces)
-        return pa.concat_tables([pieces.filter(rare), _settle_copies(pieces.filter(~rare))])
+        settled = _settle_copies(pieces.filter(~rare))
+        crowded = (settled["route"].to_numpy() & KIND_BITS == CROWDED) & settled["text"].is_valid().to_numpy()
+        return pa.concat_tables([pieces.filter(rare), settled.filter(~crowded)]), settled.filter(crowded)
 
     def _compare(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn pieces into spans, and crowded pieces into single windows. Spans pass through."""
@@ -199,6 +225,25 @@ def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
+def _whole_texts(block: pa.Table) -> pa.Table:
+    """A block's rows as pieces that have no route yet."""
+    block, zeros = _in_order(block), np.zeros(len(block), np.int32)
+    pieces = {
+        "route": zeros.astype(np.int64),
+        "doc_id": block["doc_id"].fill_null(LAST_ID),
+        "block": block["block"],
+        "row": np.arange(len(block), dtype=np.int32),
+        "start": zeros,
+        "stop": pc.binary_length(block["text"]),
+        "text": block["text"],
+    }
+    return pa.table(pieces)
+
+
+def _of_level(messages: pa.Table, level: int) -> pa.Table:
+    return messages.filter(messages["level"].to_numpy() == level)
+
+
 def _repeated_spans(shard: pa.Table, window: int) -> pa.Table:
     """The windows of a shard that also start in an earlier document.
 

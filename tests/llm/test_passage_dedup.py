@@ -1,6 +1,7 @@
 import hashlib
 import itertools
 import os
+import random
 
 import numpy as np
 import pytest
@@ -70,8 +71,9 @@ def test_longer_texts_are_sorted_in_steps_of_many_slots(text):
         PassageDedup(block_bytes=4000, shard_bytes=3000, common=3, crowded=20),
         PassageDedup(common=0, crowded=0),
         PassageDedup(min_bytes=17, common=5, crowded=40),
+        PassageDedup(common=3, crowded=20, levels=1),
     ],
-    ids=["defaults", "all kinds of anchor", "all crowded", "short window"],
+    ids=["defaults", "all kinds of anchor", "all crowded", "short window", "one level"],
 )
 def test_cuts_equal_a_table_of_all_windows(spark, dedup):
     rows = repetitive_documents()
@@ -96,6 +98,24 @@ def test_texts_are_shuffled_once(spark, small_dir):
     assert plan.count("FileScan") == 1
 
 
+def shuffled_bytes(spark) -> int:
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_stock_phrases_between_unique_ids_are_not_shuffled_window_by_window(spark, tmp_path):
+    rng = random.Random(0)
+    phrases = ["".join(rng.choices("abcdefghij klmnop", k=34)) for _ in range(8)]
+    rows = [(n, "".join(f"{rng.choice(phrases)}{rng.getrandbits(64):016x}" for _ in range(22))) for n in range(5000)]
+    docs, before = documents(spark, rows).select("doc_id", "text"), shuffled_bytes(spark)
+    found = PassageDedup().cut(docs).collect()
+    assert shuffled_bytes(spark) - before < 4 * sum(len(text) for _, text in rows)
+    spans = [(row.doc_id, [tuple(span) for span in row.removed], row.kept) for row in found]
+    assert ordered(spans) == ordered(plain_cut(rows, 50))
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 
