@@ -22,13 +22,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import BATCH_BYTES, bounds_of, columns, flat_bytes, scramble, slices_by_size
+from barcast.llm.arrays import (
+    BATCH_BYTES,
+    bounds_of,
+    flat_bytes,
+    flat_lists,
+    list_array,
+    run_bounds,
+    scramble,
+    slices_by_size,
+)
 from barcast.llm.frames import text_bytes
 from barcast.llm.word_suffixes import PARCEL_SCHEMA, Words, grow_subtree, pack
 from barcast.runtime import shuffle_partitions
 
 NO_LANGUAGE = "und"
 COUNT_SCHEMA = "lang string, phrase binary, words int, count bigint"
+STRIPE_SCHEMA = "stripe bigint, cells array<bigint>, sizes array<bigint>"
+STRIPE_CELLS = 1 << 10
 # The memory of a suffix while its subtree grows: so many copies of its text, and arrays of numbers.
 TEXT_COPIES, LEAF_BYTES = 4, 128
 # A level has a cell for about every CELLS_PER_GROUP-th of a group, given the memory per byte of prose.
@@ -129,11 +140,11 @@ class PhraseCounter:
         plan = PrefixPlan(min(max(CELLS_PER_GROUP * expected // capacity, MIN_CELLS), MAX_CELLS))
         for _ in range(self.max_words):
             so_far = spark.sparkContext.broadcast(plan)
-            parts = rows.select("root", "text").mapInArrow(partial(self._measure, so_far), "cell bigint, size bigint")
-            measured = parts.groupBy("cell").agg(F.sum("size").alias("size")).toArrow()
+            parts = rows.select("root", "text").mapInArrow(partial(self._measure, so_far), STRIPE_SCHEMA)
+            stripes = parts.groupBy("stripe").applyInArrow(_add_stripes, STRIPE_SCHEMA).toArrow()
             so_far.destroy()
             sizes = np.zeros(plan.cells, np.int64)
-            sizes.put(*columns(measured, "cell", "size"))
+            sizes[flat_lists(stripes["cells"])[0]] = flat_lists(stripes["sizes"])[0]
             plan = plan.with_level(sizes, self.memory_bytes, capacity)
             if not plan.spare:
                 break
@@ -149,7 +160,7 @@ class PhraseCounter:
             cells = words.extended(prefixes, starts, len(plan.levels)) % plan.cells
             lengths = words.bounds[starts + np.minimum(words.left[starts], self.max_words)] - words.bounds[starts]
             np.add.at(sizes, cells.astype(np.int64), TEXT_COPIES * lengths + LEAF_BYTES)
-        yield pa.record_batch({"cell": np.flatnonzero(sizes), "size": sizes[sizes > 0]})
+        yield _striped(np.flatnonzero(sizes), sizes[sizes > 0])
 
     def _parcels(self, planned: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plan = planned.value
@@ -185,5 +196,22 @@ def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
                 yield batch[cut], words, starts, np.searchsorted(words.rows, starts, "right") - 1
 
 
+def _striped(cells: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """Ascending cells with their sizes, as one row per stripe of cells instead of one per cell."""
+    stripes = cells // STRIPE_CELLS
+    bounds = run_bounds(stripes)
+    lists = {"cells": list_array(cells, bounds), "sizes": list_array(sizes, bounds)}
+    return pa.record_batch({"stripe": stripes[bounds[:-1]]} | lists)
+
+
+def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All tasks' measurements of one stripe, added up as they stream by."""
+    totals, first = np.zeros(STRIPE_CELLS, np.int64), 0
+    for batch in batches:
+        first = batch["stripe"][0].as_py() * STRIPE_CELLS
+        np.add.at(totals, flat_lists(batch["cells"])[0] - first, flat_lists(batch["sizes"])[0])
+    yield _striped(first + np.flatnonzero(totals), totals[totals > 0])
+
+
 def _unsigned(hashes: pa.Array) -> np.ndarray:
     return hashes.to_numpy().view(np.uint64)
