@@ -5,7 +5,11 @@
 3. Every node searches the united graph from the medoids of each cluster that it probes. A search
    stays within that cluster, since an edge that leaves it would cost a shuffle per step.
 4. What the searches find is verified in double precision.
-5. A sample's link counts are audited by brute force. If recall is short, the search is widened.
+5. Link counts are audited by brute force, for a sample of the nodes and for tracers. If recall is short
+   for either, the search is widened.
+
+A tracer is a made-up vector just within the threshold of a real one. It is housed and searched like any
+node, but stands for no row. So recall is measured even where real copies are too rare for a sample.
 
 Tasks return link counts and spanning forests, never the pairs, so a clump of near copies yields
 rows in proportion to its size. A cluster that outgrows a shard is cut into slices for many tasks.
@@ -22,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.arrays import bounds_of, columns, flat_lists, list_array, row_numbers, single
+from barcast.llm.arrays import bounds_of, columns, flat_lists, list_array, row_numbers, scramble, single
 from barcast.llm.clusters import Clusters
 from barcast.llm.components import component_roots, join_sets
 from barcast.llm.frames import look_up, salted_join, store, with_smallest
@@ -32,6 +36,8 @@ from barcast.runtime import spread_by
 # The search widens through points that miss the threshold by no more than this.
 SLACK = 0.05
 QUERIES_AT_ONCE = 256
+# How far a tracer's cosine lies on the way from the threshold to 1.
+TRACER_MARGIN = 0.05
 
 
 @dataclass(frozen=True)
@@ -41,7 +47,7 @@ class EmbeddingDedup:
     A node is at home in ``overlap`` clusters. It first searches ``probes`` of them, or more where
     clusters are so many and so fine that they need several levels. A shard holds at most about
     ``shard_size`` nodes. ``degree``, ``alpha`` and ``beam`` shape graph and search. Clusters are fitted
-    on at most ``sample_size`` nodes, and ``audit_size`` nodes are compared with all others.
+    on at most ``sample_size`` nodes, and ``audit_size`` nodes and as many tracers are compared with all.
     """
 
     min_cosine: float = 0.9
@@ -66,13 +72,14 @@ class EmbeddingDedup:
         reachable. Vectors that are null, empty or zero, or hold a null or non-finite component, link
         with nothing, as do vectors of different lengths with each other. Repeated rows are copies
         and link. A null vec_id names no component and is never kept. Other columns are ignored.
-        The recall is null if no audited vector has a link to measure it by.
+        The recall is the lower of the tracers' and the sample's, and null only without a usable vector. An
+        empty table gives no rows.
         """
         rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
         usable = _is_usable(F.col("vector"))
         distinct = rows.where(usable).groupBy("vector").agg(F.count("*").alias("copies"))
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
-        findings, recall = self._audited_findings(nodes)
+        findings, recall = self._audited_findings(nodes.selectExpr("node", "vector", "copies", "xxhash64(vector) draw"))
 
         counts = findings.groupBy("node").agg(F.sum("links").alias("links"))
         roots = component_roots(findings.selectExpr("node AS a", "root AS b"))
@@ -95,18 +102,32 @@ class EmbeddingDedup:
         sample = _draw(nodes, size, max(self.sample_size, self.audit_size))
         _, commonest = max(_by_length(sample["vector"][: self.sample_size]), key=lambda group: len(group[0]))
         clusters = Clusters.fit(_units(commonest), math.ceil(1.5 * size * self.overlap / self.shard_size))
-        graph = store(self._united_graph(nodes, clusters), "graph")
-        truth = self._true_links(nodes, sample[: self.audit_size])
+        tracers = self._tracers(sample[: self.audit_size])
+        truth = store(self._true_links(nodes, pa.concat_tables([sample[: self.audit_size], tracers])), "audit")
+        graph = store(self._united_graph(nodes.union(nodes.sparkSession.createDataFrame(tracers)), clusters), "graph")
         search = replace(self, probes=self.probes * len(clusters.levels) ** 2)
         while True:
             findings = store(search._search(graph, clusters), "findings")
-            recall = _recall(findings, truth) if truth else None
-            exhaustive = search.probes >= len(clusters) and search.beam >= self.shard_size
-            if recall is None or recall >= self.min_recall or exhaustive:
+            recall = _recall(findings, truth)
+            if recall >= self.min_recall or search.probes >= len(clusters) and search.beam >= self.shard_size:
                 return findings, recall
             probes = max(self.overlap, min(2 * search.probes, len(clusters)))
             search = replace(search, probes=probes, beam=min(2 * search.beam, self.shard_size))
 
+    def _tracers(self, originals: pa.Table) -> pa.Table:
+        """Nodes of no copies and with negative numbers, each turned away from an original at random."""
+        rng, parts = np.random.default_rng(0), []
+        cosine = self.min_cosine + TRACER_MARGIN * (1 - self.min_cosine)
+        for _, vectors in _by_length(originals["vector"]):
+            points, noise = _units(vectors), rng.normal(size=vectors.shape)
+            across = noise - (noise * points).sum(axis=1, keepdims=True) * points
+            across /= np.maximum(np.linalg.norm(across, axis=1, keepdims=True), 1e-9)
+            turned = cosine * points + math.sqrt(1 - cosine**2) * across
+            parts.append(list_array(turned.ravel(), turned.shape[1] * np.arange(len(turned) + 1)))
+        numbers = -1 - np.arange(len(originals))
+        made = [numbers, pa.concat_arrays(parts), np.zeros_like(numbers), scramble(numbers).view(np.int64)]
+        return pa.table(made, originals.column_names).cast(originals.schema)
+
     def _united_graph(self, nodes: DataFrame, clusters: Clusters) -> DataFrame:
         """The nodes with their ``homes`` and the union of their ``neighbours`` in all of those."""
         housed = store(nodes.withColumn("homes", _nearest(clusters, self.overlap)), "homes")
@@ -159,7 +180,8 @@ class EmbeddingDedup:
             query, member = query[here], member[here]
             np.add.at(links, query, copies[member])
             np.add.at(links, member, copies[query])
-            roots = join_sets(roots, query, member)
+            real = (copies[query] > 0) & (copies[member] > 0)
+            roots = join_sets(roots, query[real], member[real])
         return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
 
     def _verified_pairs(self, tile: pa.Table, members: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -189,12 +211,12 @@ class EmbeddingDedup:
                 best[better], best_rank[better] = home[better], rank[better]
         return best
 
-    def _true_links(self, nodes: DataFrame, audited: pa.Table) -> dict[int, int]:
+    def _true_links(self, nodes: DataFrame, audited: pa.Table) -> DataFrame:
         """The link counts of those audited nodes that have any, from comparing them with all nodes."""
         ids = audited["node"].to_numpy()
         wanted = {vectors.shape[1]: (ids[rows], vectors) for rows, vectors in _by_length(audited["vector"])}
         counts = nodes.mapInArrow(partial(_count_links, wanted, self.min_cosine), "node bigint, links bigint")
-        return dict(counts.groupBy("node").sum("links").collect())
+        return counts.groupBy("node").agg(F.sum("links").alias("true_links"))
 
 
 def _is_usable(vector: Column) -> Column:
@@ -204,8 +226,8 @@ def _is_usable(vector: Column) -> Column:
 
 def _draw(nodes: DataFrame, size: int, wanted: int) -> pa.Table:
     """At most ``wanted`` nodes, chosen and ordered by a hash of the vector."""
-    drawn = nodes.select("node", "vector", (F.xxhash64("vector") / 2.0**64 + 0.5).alias("draw"))
-    return drawn.where(F.col("draw") <= (1.1 * wanted + 64) / size).orderBy("draw").limit(wanted).toArrow()
+    drawn = nodes.where(F.col("draw") / 2.0**64 + 0.5 <= (1.1 * wanted + 64) / size)
+    return drawn.orderBy("draw").limit(wanted).toArrow()
 
 
 def _nearest(clusters: Clusters, count: int) -> Column:
@@ -229,12 +251,14 @@ def _sliced(rows: DataFrame, size: int) -> DataFrame:
     return drawn.withColumn("slice", F.pmod("draw", F.coalesce("slices", F.lit(1)))).drop("slices")
 
 
-def _recall(findings: DataFrame, truth: dict[int, int]) -> float:
-    """The share of true links found: over all audited links or per node, whichever is lower."""
-    audited = findings.where(f"node IN ({', '.join(map(str, truth))})")
-    found = dict(audited.groupBy("node").sum("links").collect())
-    per_node = sum(found.get(node, 0) / links for node, links in truth.items()) / len(truth)
-    return min(per_node, sum(found.values()) / sum(truth.values()))
+def _recall(findings: DataFrame, truth: DataFrame) -> float:
+    """The lowest share of true links found: by tracers or by real nodes, over all their links or per node."""
+    # The audit has at most twice audit_size rows.
+    found = findings.join(F.broadcast(truth), "node", "left_semi").groupBy("node").agg(F.sum("links").alias("links"))
+    links = F.zeroifnull("links")
+    share = F.least(F.avg(links / F.col("true_links")), F.sum(links) / F.sum("true_links"))
+    shares = truth.join(found, "node", "left").groupBy(F.col("node") < 0).agg(share).collect()
+    return min((found_share for _, found_share in shares), default=1.0)
 
 
 def _count_links(wanted: dict, min_cosine: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from barcast.llm import clusters as routing
 from barcast.llm import queries
 from barcast.llm.clusters import Clusters
 from barcast.llm.embedding_dedup import EmbeddingDedup
@@ -49,10 +51,26 @@ def test_links_are_true_and_nearly_complete(spark, dedup):
     assert (found.n_links <= true_counts).all() and (heads[found.component_id] == heads).all()
     for part in (true_counts > 100, (true_counts > 0) & (true_counts <= 100)):
         assert found.n_links[part].sum() >= 0.9 * true_counts[part].sum()
-    assert found.recall[0] >= dedup.min_recall
+    assert found.recall[0] >= dedup.min_recall and (found.component_id == heads).mean() > 0.99
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_recall_is_measured_and_reached_where_the_sample_holds_no_link(spark, monkeypatch):
+    monkeypatch.setattr(routing, "MAX_CENTRES", 6)
+    rng, dedup = np.random.default_rng(2), EmbeddingDedup(shard_size=200, overlap=1, probes=1, audit_size=300)
+    base = units(rng.normal(size=(3000, 64)))
+    vectors = np.vstack([base, turned(rng, base[:400], 0.905)])
+    rows = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    # Of the pairs, only those stay that the sample of lowest hashes cannot draw.
+    drawn = {row.vec_id % 3000 for row in rows.orderBy(F.xxhash64("embedding")).limit(500).collect()}
+    ids = np.array([number for number in range(3400) if number % 3000 >= 400 or number % 3000 not in drawn])
+    found = dedup.groups(rows.where(F.col("vec_id").isin(ids.tolist()))).orderBy("vec_id").toPandas()
+    paired = ids % 3000 < 400
+    assert paired.sum() > 500 and found.recall[0] >= dedup.min_recall
+    assert (found.n_links <= paired).all() and found.n_links.sum() >= 0.93 * paired.sum()
+    assert (found.component_id == np.where(found.n_links, ids % 3000, ids)).all()
+
+
 @pytest.mark.usefixtures("either_join")
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [math.inf, 1.0]]
@@ -69,7 +87,7 @@ def test_odd_vectors(spark):
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]], ids=["none", "one"])
 def test_too_few_vectors_to_link(spark, rows):
     found = EmbeddingDedup().groups(documents(spark, rows, SCHEMA)).collect()
-    assert ordered(found) == [(1, 0, 1, True, None)] * len(rows)
+    assert ordered(found) == [(1, 0, 1, True, 1.0)] * len(rows)
 
 
 def test_pruning_drops_a_point_behind_a_nearer_one_unless_alpha_is_large():
