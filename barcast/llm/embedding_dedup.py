@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barcast.llm.arrays import bounds_of, columns, flat_lists, list_array, row_numbers, scramble, single
 from barcast.llm.clusters import Clusters
@@ -75,22 +76,27 @@ class EmbeddingDedup:
         The recall is the lower of the tracers' and the sample's, and null only without a usable vector. An
         empty table gives no rows.
         """
-        rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").alias("vector"))
-        usable = _is_usable(F.col("vector"))
-        distinct = rows.where(usable).groupBy("vector").agg(F.count("*").alias("copies"))
-        nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
-        findings, recall = self._audited_findings(nodes.selectExpr("node", "vector", "copies", "xxhash64(vector) draw"))
+        vector = F.col("embedding")
+        if dict(embeddings.dtypes)["embedding"] != "array<float>":
+            vector = vector.cast("array<double>")
+        rows = embeddings.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
+        # Vectors are told apart by 128 bits of hash, so that no later step has to move them as keys.
+        digest = F.struct(F.xxhash64("vector").alias("draw"), F.xxhash64(F.size("vector"), "vector").alias("check"))
+        rows = rows.withColumn("digest", F.when(_is_usable(F.col("vector")), digest))
+        distinct = rows.dropna(subset="digest").groupBy("digest").agg(F.first("vector"), F.count("*"))
+        numbered = distinct.toDF("digest", "vector", "copies").withColumn("node", F.monotonically_increasing_id())
+        nodes, ids = store(numbered, "vectors"), store(rows.drop("vector"), "vector-ids")
+        findings, recall = self._audited_findings(nodes.select("node", "vector", "copies", "digest.draw"))
 
         counts = findings.groupBy("node").agg(F.sum("links").alias("links"))
         roots = component_roots(findings.selectExpr("node AS a", "root AS b"))
         described = nodes.join(counts, "node", "left").join(roots, "node", "left")
         described = described.selectExpr(
-            "vector", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS root"
+            "digest", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, node) AS root"
         )
-        described = store(described, "linked-vectors")
-        linked = salted_join(rows.where(usable), described, "vector", salt_by="vec_id", how="inner")
+        linked = store(salted_join(ids, described, "digest", salt_by="vec_id", how="inner"), "linked-ids")
         named = with_smallest(linked, "root", "vec_id", "component_id").select("vec_id", "n_links", "component_id")
-        everything = named.union(rows.where(~usable).select("vec_id", F.lit(0), "vec_id"))
+        everything = named.union(ids.where("digest IS NULL").select("vec_id", F.lit(0), "vec_id"))
         kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
         return everything.withColumns({"kept": kept, "recall": F.lit(recall).cast("double")})
 
@@ -130,44 +136,54 @@ class EmbeddingDedup:
 
     def _united_graph(self, nodes: DataFrame, clusters: Clusters) -> DataFrame:
         """The nodes with their ``homes`` and the union of their ``neighbours`` in all of those."""
-        housed = store(nodes.withColumn("homes", _nearest(clusters, self.overlap)), "homes")
-        members = _sliced(housed.select("node", "vector", F.explode("homes").alias("cluster")), self.shard_size)
-        shards = spread_by(members, "cluster", "slice").groupBy("cluster", "slice")
-        lists = shards.applyInArrow(lambda shard: self._build_shard(shard), "node bigint, neighbours array<bigint>")
+        housed = nodes.withColumn("homes", _nearest(clusters, self.overlap))
+        members = housed.withColumn("cluster", F.explode("homes"))
+        sliced = _with_slices(members, {"slices": F.count("*") / self.shard_size})
+        shards = spread_by(sliced.withColumn("slice", F.pmod("draw", "slices")), "cluster", "slice")
+        schema = StructType([*housed.schema, *StructType.fromDDL("neighbours array<bigint>")]).toNullable()
+        lists = shards.groupBy("cluster", "slice").applyInArrow(lambda shard: self._build_shard(shard), schema)
+        carried = [F.first(name, ignorenulls=True).alias(name) for name in housed.drop("node").columns]
         united = F.array_distinct(F.flatten(F.collect_list("neighbours")))
-        return housed.join(lists.groupBy("node").agg(united.alias("neighbours")), "node")
+        return lists.groupBy("node").agg(*carried, united.alias("neighbours"))
 
     def _build_shard(self, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
         graph = build_graph(_units(_rescaled(_matrix(shard["vector"]))), self.degree, self.beam, self.alpha)
         neighbours = list_array(shard["node"].to_numpy()[graph[graph != NONE]], bounds_of((graph != NONE).sum(axis=1)))
-        return pa.table({"node": shard["node"], "neighbours": neighbours})
+        # A vector goes on only from the first of its homes.
+        onward = pa.array(np.arange(len(shard)), mask=_matrix(shard["homes"])[:, 0] != shard["cluster"][0].as_py())
+        carried = shard.select(["node", "copies", "draw", "homes"]).append_column("neighbours", neighbours)
+        return carried.add_column(1, "vector", shard["vector"].take(onward))
 
     def _search(self, graph: DataFrame, clusters: Clusters) -> DataFrame:
         """Rows (node, links, root) that add up to each node's link count and connect its component.
 
-        In a tile, one slice of a cluster's queries meets one slice of its members.
+        In a tile, one slice of a cluster's queries meets one slice of its members. A node that is both
+        there is sent once.
         """
         probed = F.slice(F.array_union("homes", _nearest(clusters, self.probes)), 1, self.probes)
-        routed = store(graph.withColumn("probed", probed), "probes")
-        members = _sliced(routed.withColumn("cluster", F.explode("homes")), self.shard_size)
-        queries = _sliced(routed.drop("neighbours").withColumn("cluster", F.explode("probed")), 4 * self.shard_size)
-
-        def tiled(own: DataFrame, other: DataFrame, own_name: str, other_name: str) -> DataFrame:
-            theirs = store(other.select("cluster", F.col("slice").alias(other_name)).distinct(), "slices")
-            return look_up(own.withColumnRenamed("slice", own_name), theirs, "cluster", salt_by="node", how="inner")
-
-        asked = tiled(members, queries, "member_slice", "query_slice")
-        tiles = asked.unionByName(tiled(queries, members, "query_slice", "member_slice"), allowMissingColumns=True)
-        key = ["cluster", "member_slice", "query_slice"]
-        return spread_by(tiles, *key).groupBy(*key).applyInArrow(
+        visits = graph.withColumn("probed", probed).withColumn("cluster", F.explode("probed"))
+        at_home = F.array_contains("homes", F.col("cluster"))
+        sizes = {"members": F.count_if(at_home) / self.shard_size, "queries": F.count("*") / (4 * self.shard_size)}
+        own_members, own_queries = (F.pmod("draw", name) for name in sizes)
+        as_query = F.transform(F.sequence(F.lit(0), F.col("members") - 1), lambda m: m * F.col("queries") + own_queries)
+        as_member = F.sequence(own_members * F.col("queries"), (own_members + 1) * F.col("queries") - 1)
+        met = F.when(at_home, F.array_union(as_query, as_member)).otherwise(as_query)
+        tiles = _with_slices(visits, sizes).withColumn("tile", F.explode(met)).select(
+            *("cluster", "tile", "node", "vector", "copies", "draw", "probed"),
+            F.when(at_home & (F.expr("tile div queries") == own_members), F.col("neighbours")).alias("neighbours"),
+            (F.pmod("tile", "queries") == own_queries).alias("asks"),
+        )
+        return spread_by(tiles, "cluster", "tile").groupBy("cluster", "tile").applyInArrow(
             lambda tile: self._search_tile(tile), "node bigint, links bigint, root bigint"
         )
 
     def _search_tile(self, tile: pa.Table) -> pa.Table:
         """Count each pair in one cluster only and, if both are at home there, in one direction."""
         members = tile.filter(tile["neighbours"].is_valid()).sort_by("draw")
-        both = pa.concat_tables([members, tile.filter(tile["neighbours"].is_null())])
+        if not members:
+            return pa.table(dict.fromkeys(["node", "links", "root"], members["node"]))
+        both = pa.concat_tables([members, tile.filter(tile["asks"])])
         nodes, copies, draws = columns(both, "node", "copies", "draw")
         cluster, probed = members["cluster"][0].as_py(), _matrix(both["probed"])
         visiting = (probed[:, : self.overlap] != cluster).all(axis=1)
@@ -240,15 +256,16 @@ def _nearest(clusters: Clusters, count: int) -> Column:
             found[rows] = clusters.nearest(_units(matrix), count) + len(clusters) * matrix.shape[1]
         return list_array(found.ravel(), found.shape[1] * np.arange(len(found) + 1))
 
-    return nearest_clusters("vector")
+    # Unless marked so, the call would be repeated in the filter that Spark infers from an explode.
+    return nearest_clusters.asNondeterministic()("vector")
 
 
-def _sliced(rows: DataFrame, size: int) -> DataFrame:
-    """Cut each cluster's rows into slices of at most about ``size``, by a ``draw`` that the vector fixes."""
-    counts = rows.groupBy("cluster").agg(F.ceil(F.count("*") / size).alias("slices"))
-    drawn = look_up(rows, store(counts.where("slices > 1"), "large-clusters"), "cluster", salt_by="node")
-    drawn = drawn.withColumn("draw", F.xxhash64("vector"))
-    return drawn.withColumn("slice", F.pmod("draw", F.coalesce("slices", F.lit(1)))).drop("slices")
+def _with_slices(rows: DataFrame, loads: dict[str, Column]) -> DataFrame:
+    """Add, for each aggregate of ``loads``, into how many slices of at most one load the cluster is cut."""
+    counts = rows.groupBy("cluster").agg(*(F.ceil(load).alias(name) for name, load in loads.items()))
+    large = store(counts.where(F.array_max(F.array(*loads)) > 1), "large-clusters")
+    sliced = look_up(rows, large, "cluster", salt_by="node")
+    return sliced.withColumns({name: F.greatest(name, F.lit(1)) for name in loads})
 
 
 def _recall(findings: DataFrame, truth: DataFrame) -> float:
