@@ -9,7 +9,6 @@ The windows of a crowded anchor, such as a stock phrase, pick again at the next
 longer and so reach into the text that tells them apart.
 """
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -71,8 +70,11 @@ def sightings(block: int, level: int, runs: Runs) -> pa.Table:
     return _messages(np.full(len(first), block), runs.anchor[first] >> 32, level, records)
 
 
-def routings(common: int, crowded: int, messages: pa.Table) -> pa.Table:
-    """Answer one bucket's sightings: to each block, the routes of its anchors that documents share."""
+def routings(common: int, crowded: int, least_kind: int, messages: pa.Table) -> pa.Table:
+    """Answer one bucket's sightings: to each block, the routes of its anchors that documents share.
+
+    Those of a kind below ``least_kind`` are left out.
+    """
     records, blocks, buckets = _unpack(messages, SIGHTING)
     order = np.argsort(records["anchor"])
     records, blocks, buckets = records[order], blocks[order], buckets[order]
@@ -88,7 +90,7 @@ def routings(common: int, crowded: int, messages: pa.Table) -> pa.Table:
     # What is crowded again gets one route, so that its piece is not cut any finer.
     is_crowded_again = (kinds == CROWDED) & (level > 0)
     places = np.select([kinds == RARE, is_crowded_again], [first_tiles, 0], buckets << 32 | records["anchor"])
-    shared = np.flatnonzero(per_anchor(np.add, 1 + (records["tally"] & 1)) > 1)
+    shared = np.flatnonzero((per_anchor(np.add, 1 + (records["tally"] & 1)) > 1) & (kinds >= least_kind))
     shared = shared[np.argsort(blocks[shared], kind="stable")]
     answers = np.empty(len(shared), ROUTING)
     answers["anchor"] = records["anchor"][shared]
@@ -96,14 +98,6 @@ def routings(common: int, crowded: int, messages: pa.Table) -> pa.Table:
     return _messages(blocks[shared], buckets[shared], level, answers)
 
 
-def crowded_routings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one level's answers, the few that the next level needs."""
-    for messages in filter(len, batches):
-        records, blocks, buckets = _unpack(messages, ROUTING)
-        kept = records["route"] & KIND_BITS == CROWDED
-        yield from _messages(blocks[kept], buckets[kept], messages["level"][0].as_py(), records[kept]).to_batches()
-
-
 def routed_runs(runs: Runs, messages: pa.Table) -> tuple[Runs, np.ndarray]:
     """The runs with shared anchors and their routes. Neighbours that travel together become one run."""
     records, _, buckets = _unpack(messages, ROUTING)

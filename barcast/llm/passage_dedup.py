@@ -99,23 +99,22 @@ class PassageDedup:
         rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
         blocks = grouped(rows, "block")
 
-        def answered(sightings: DataFrame) -> DataFrame:
-            return grouped(sightings, "bucket").applyInArrow(
-                lambda bucket: anchors.routings(self.common, self.crowded, bucket), anchors.MESSAGE_SCHEMA
-            )
+        def with_answers(sightings: list[DataFrame], least_kind: int):
+            def answer(bucket: pa.Table) -> pa.Table:
+                return anchors.routings(self.common, self.crowded, least_kind, bucket)
+
+            answers = (grouped(level, "bucket").applyInArrow(answer, anchors.MESSAGE_SCHEMA) for level in sightings)
+            return blocks.cogroup(grouped(reduce(DataFrame.union, answers), "block"))
 
-        def sighted_again(*earlier: DataFrame) -> DataFrame:
-            level = len(earlier)
-            crowded = (answers.mapInArrow(anchors.crowded_routings, anchors.MESSAGE_SCHEMA) for answers in earlier)
-            return blocks.cogroup(grouped(reduce(DataFrame.union, crowded), "block")).applyInArrow(
+        def sighted_again(level: int, earlier: list[DataFrame]) -> DataFrame:
+            return with_answers(earlier, CROWDED).applyInArrow(
                 lambda block, routes: self._sight_crowded(count, level, block, routes), anchors.MESSAGE_SCHEMA
             )
 
-        first = blocks.applyInArrow(lambda block: self._sight(count, 0, _whole_texts(block)), anchors.MESSAGE_SCHEMA)
-        routings = [answered(first)]
-        while len(routings) < self.levels:
-            routings.append(answered(sighted_again(*routings)))
-        pieces = blocks.cogroup(grouped(reduce(DataFrame.union, routings), "block")).applyInArrow(
+        seen = [blocks.applyInArrow(lambda block: self._sight(count, 0, _whole_texts(block)), anchors.MESSAGE_SCHEMA)]
+        for level in range(1, self.levels):
+            seen.append(sighted_again(level, seen))
+        pieces = with_answers(seen, RARE).applyInArrow(
             lambda block, routes: self._shared_pieces(count, block, routes), PIECE_SCHEMA
         )
         compared = _gather(pieces, tasks).mapInArrow(self._compare, PIECE_SCHEMA)
