@@ -6,6 +6,7 @@ and a job then opens only the months of its lookback, which Spark picks from the
 
 import datetime as dt
 import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -21,14 +22,14 @@ from barcast.operators.screens import reduce_for_tickers
 from barcast.runtime import materialize, run_together
 from barcast.sinks.catalog import CatalogTable
 from barcast.sinks.layout import FIRST_DAY, LAST_DAY
-from barcast.sinks.parquet import read_table, replace_table
+from barcast.sinks.parquet import read_table, write_table
 from barcast.sources import indices, korean, prices
 from barcast.sources.outages import is_present, use_readable
 from barcast.sources.source_files import FILES_AT_ONCE, Damage, SourceFiles, group_of
 from barcast.sources.tables import FETCH_ORDER, SCHEMAS, Inputs
 
 MONTH = "bar_month"
-DELIVERY_SCHEMA = "path string, bytes bigint, modified bigint, load_no bigint"
+DELIVERY_SCHEMA = "path string, bytes bigint, modified bigint, load_id string"
 
 
 class Feed(NamedTuple):
@@ -79,13 +80,14 @@ class FeedStore:
         return CatalogTable(self.spark, path, f"{schema}, {MONTH} date", f"PARTITIONED BY ({MONTH})")
 
     def deliveries(self, source: str) -> DataFrame:
-        """The files that are loaded, each with the number of its load."""
+        """The files that are loaded, each with the name of its load."""
         return read_table(self.spark, f"{self.folder}/deliveries/{source}", DELIVERY_SCHEMA)
 
     def quarantine(self, source: str) -> DataFrame:
-        """The invalid rows as they came, with their reason and the number of their load."""
-        schema = f"{SCHEMAS[source]}, reason string, load_no bigint"
-        return read_table(self.spark, f"{self.folder}/quarantine/{source}", schema)
+        """The invalid rows as they came, with their reason and load. Those of a stopped load do not count."""
+        schema = f"{SCHEMAS[source]}, reason string, load_id string"
+        filed = read_table(self.spark, f"{self.folder}/quarantine/{source}", schema)
+        return filed.join(self.deliveries(source).select("load_id").distinct(), "load_id", "left_semi")
 
     def bars(self, source: str) -> DataFrame:
         """One row per series and date, over the whole history."""
@@ -124,25 +126,25 @@ class FeedStore:
         compacted = FeedStore(self.spark, files.new_folder(self.spark, folder))
         for source in FEEDS:
             compacted._append(source, self.table(source).read())
-            self.quarantine(source).write.partitionBy("load_no").parquet(f"{folder}/quarantine/{source}")
+            self.quarantine(source).write.partitionBy("load_id").parquet(f"{folder}/quarantine/{source}")
             compacted._record(source, self.deliveries(source))
         return compacted
 
     def _load_files(self, inputs: Inputs, source: str, listing: DataFrame) -> tuple[bool, Damage]:
         if not (paths := [row.path for row in listing.collect()]):
             return True, Damage()
-        feed, number = FEEDS[source], 1 + (self.deliveries(source).agg(F.max("load_no")).first()[0] or 0)
+        feed, load_id = FEEDS[source], str(uuid.uuid4())
 
         def keep(rows: DataFrame) -> list:
             return run_together(
                 self.spark,
                 partial(self._append, source, feed.valid(rows)),
-                partial(replace_table, feed.invalid(rows), self.folder, f"quarantine/{source}/load_no={number}"),
+                partial(write_table, feed.invalid(rows), f"{self.folder}/quarantine/{source}/load_id={load_id}"),
             )
 
         kept, damage = use_readable(SourceFiles(inputs, source, paths), keep)
         if kept is not None:
-            self._record(source, listing.where(~damage.covers(group_of("path"))).withColumn("load_no", F.lit(number)))
+            self._record(source, listing.where(~damage.covers(group_of("path"))).withColumn("load_id", F.lit(load_id)))
         return kept is not None, damage
 
     def _append(self, source: str, versions: DataFrame) -> None:
@@ -152,8 +154,7 @@ class FeedStore:
         table.append(bars.withColumn(MONTH, _month_of(F.col("bar_date"))).hint("rebalance", MONTH))
 
     def _record(self, source: str, loaded: DataFrame) -> None:
-        typed = loaded.withColumn("load_no", F.col("load_no").cast("bigint")).hint("rebalance")
-        typed.write.mode("append").parquet(f"{self.folder}/deliveries/{source}")
+        loaded.hint("rebalance").write.mode("append").parquet(f"{self.folder}/deliveries/{source}")
 
 
 def _month_of(date: Column) -> Column:

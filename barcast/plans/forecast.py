@@ -2,7 +2,7 @@
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from barcast.plans.dataset import Dataset
 from barcast.plans.jobs import JOBS, ForecastJob, load_run_data
 from barcast.plans.run_data import RunData
 from barcast.runtime import materialize, run_together
-from barcast.sinks.outputs import DAMAGED_FILE_SCHEMA, RUN_KEY, Outputs, Results, Runs, RunStatus
+from barcast.sinks.outputs import RUN_KEY, Attempt, Outputs, Results, Runs, RunStatus
 from barcast.sources.run_logs import latest_models
 from barcast.sources.tables import Inputs
 
@@ -147,12 +147,12 @@ def account_for_tickers(
     )
 
 
-def _quarantine_files(data: RunData, outputs: Outputs, jobs: Sequence[ForecastJob]) -> None:
-    """File each damaged file under the first job that reads its source. A repaired one is cleared."""
-    unfiled, none = dict(data.damage), outputs.spark.read.schema(DAMAGED_FILE_SCHEMA).parquet().drop(*RUN_KEY)
-    for job in jobs:
-        reports = [report for source in job.bar_sources if source in unfiled for report in unfiled.pop(source).reports]
-        outputs.replace("quarantine/files", job.version, data.as_of, reduce(DataFrame.unionByName, reports, none))
+def _quarantine_files(data: RunData, outputs: Outputs, begun: Mapping[ForecastJob, Attempt]) -> None:
+    """File each damaged file under the attempt of the first job that reads its source."""
+    unfiled = dict(data.damage)
+    for job, attempt in begun.items():
+        if reports := [one for source in job.bar_sources if source in unfiled for one in unfiled.pop(source).reports]:
+            outputs.quarantine_files(attempt, reduce(DataFrame.union, reports))
 
 
 def _run_jobs(
@@ -171,7 +171,7 @@ def _run_jobs(
     pending = [job for job in jobs if statuses[job.version] is not RunStatus.PUBLISHED]
     if not pending:
         return statuses
-    begun = {job.version: outputs.begin(job.version, [as_of]) for job in pending}
+    begun = {job: outputs.begin(job.version, [as_of])[0] for job in pending}
     data, failures = load_run_data(inputs, as_of, pending), {}
 
     def quarantine(source: str, rows: DataFrame) -> None:
@@ -181,15 +181,14 @@ def _run_jobs(
     def attempt(job: ForecastJob) -> None:
         inputs.spark.sparkContext.setLocalProperty("spark.scheduler.pool", job.version)
         try:
-            (statuses[job.version],) = outputs.publish(begun[job.version], run_job(job, data))
+            (statuses[job.version],) = outputs.publish([begun[job]], run_job(job, data))
             log.info("%s for %s: %s", job.version, as_of, statuses[job.version])
         except Exception as error:
             log.error("%s for %s failed: %s", job.version, as_of, error)
             failures[job.version] = error
 
     run_together(inputs.spark, *(partial(quarantine, *invalid) for invalid in data.invalid_rows().items()))
-    if inputs.quarantine_files:
-        _quarantine_files(data, outputs, pending)
+    _quarantine_files(data, outputs, begun)
     run_together(inputs.spark, *(partial(attempt, job) for job in pending))
     if failures:
         raise ExceptionGroup(f"{', '.join(sorted(failures))} failed", list(failures.values()))

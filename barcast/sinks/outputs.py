@@ -39,6 +39,7 @@ LINEAGE_SCHEMA = (
     "ticker string, input_digest bigint, sample_digest bigint, last_close double, predicted_return double, "
     f"{RUN_SCHEMA}"
 )
+DAMAGED_FILES = "quarantine/files"
 DAMAGED_FILE_SCHEMA = f"source string, path string, initial int, reason string, {RUN_SCHEMA}"
 
 
@@ -94,6 +95,10 @@ class Runs:
         """Every ticker that passed the checks, published or not: digests of its inputs, and its result."""
         return self._read("lineage", LINEAGE_SCHEMA, self._folders("lineage"))
 
+    def damaged_files(self) -> DataFrame:
+        """The unreadable files that were left out, with their source, group and reason."""
+        return self._read(DAMAGED_FILES, DAMAGED_FILE_SCHEMA, self._folders(DAMAGED_FILES))
+
     def payloads(self) -> DataFrame:
         """Each run's JSON document as one value; see ``read_payloads``."""
         path, schema = f"{self.folder}/payloads", f"{RUN_SCHEMA}, attempt string"
@@ -139,7 +144,7 @@ class Outputs:
         """
         finished = [attempt for attempt in self.attempts(version, as_of) if attempt.status is not RunStatus.WRITING]
         best_last = sorted(finished, key=lambda attempt: attempt.status is RunStatus.PUBLISHED)
-        return self.runs(sorted({(attempt.job_version, attempt.as_of): attempt for attempt in best_last}.values()))
+        return self.runs(_last_of_each_run(best_last))
 
     def runs(self, attempts: Sequence[Attempt]) -> Runs:
         return Runs(self.spark, self.folder, attempts)
@@ -151,8 +156,8 @@ class Outputs:
         return self.current().rejects()
 
     def damaged_files(self) -> DataFrame:
-        """The unreadable files that each date's last run left out, with their source, group and reason."""
-        return read_table(self.spark, f"{self.folder}/quarantine/files", DAMAGED_FILE_SCHEMA)
+        """Those that the last attempt at each version and date met, whether or not it was published."""
+        return self.runs(_last_of_each_run(self.attempts())).damaged_files()
 
     def attempts(self, version: str | None = None, as_of: dt.date | None = None) -> list[Attempt]:
         """All attempts at all or some versions and dates, oldest first."""
@@ -186,6 +191,9 @@ class Outputs:
         elsewhere = filed.where((F.col("job_version") != version) | (F.col("as_of") != as_of))
         self.replace(table, version, as_of, invalid_rows.join(elsewhere, "row_id", "left_anti"))
 
+    def quarantine_files(self, attempt: Attempt, damaged: DataFrame) -> None:
+        damaged.write.parquet(f"{self.folder}/{attempt.partition(DAMAGED_FILES)}")
+
     def begin(self, version: str, dates: Sequence[dt.date]) -> list[Attempt]:
         """Note that new results are on their way, so that a restart knows to finish them."""
         number = 1 + max((int(one.name[:6]) for as_of in dates for one in self.attempts(version, as_of)), default=0)
@@ -218,5 +226,9 @@ class Outputs:
         return attempt
 
 
+def _last_of_each_run(attempts: Sequence[Attempt]) -> list[Attempt]:
+    return sorted({(attempt.job_version, attempt.as_of): attempt for attempt in attempts}.values())
+
+
 def _partition_name(table: str, version: str | None, as_of: dt.date | None) -> str:
     return f"{table}/job_version={version or '*'}/as_of={as_of or '*'}"
