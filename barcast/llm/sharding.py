@@ -25,7 +25,8 @@ def assign_shards(docs: DataFrame, shards: int, cells_per_split: int = CELLS_PER
     null first, and are cut greedily at the smallest capacity that needs no more than ``shards``
     parts. A group above that capacity has a shard to itself, so a huge one does not set the size of
     all others. No contiguous cut has a smaller largest shard. When groups are few, the last shards
-    may stay empty. Repeated rows each get a slot. Other columns are ignored.
+    may stay empty. Repeated rows each get a slot. Other columns are ignored, and an empty table gives
+    no rows.
     """
     if shards < 1 or cells_per_split < 2:
         raise ValueError("at least one shard and two cells per split are needed")

@@ -35,7 +35,8 @@ def simhash_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and component_id is the
     smallest doc_id reachable over links. Texts without words, null included, have fingerprint zero
     and link like any other. Repeated rows each get a row. A null doc_id never names a group, so a
-    group of only such rows has a null component_id. Other columns are ignored.
+    group of only such rows has a null component_id. Other columns are ignored. Texts of any length are
+    taken whole, and an empty table gives no rows.
 
     Equal fingerprints are searched once, however many documents share them. ``slice_size`` bounds
     the work on one bucket in one task and does not change the result.

@@ -46,6 +46,7 @@ def write_archives(
     null page_id comes last. A null url is 'about:blank', and characters that a URI may not hold are
     percent-encoded. Identifiers derive from the row, so a repeated row is the same capture again and
     a task that is run again writes the same records. ``captured_at`` is UTC. Other columns are ignored.
+    A page of any length is one record, and an empty table gives no records.
     """
     folder = files.new_folder(pages.sparkSession, folder)
     rows = pages.select(
