@@ -133,19 +133,20 @@ class FeedStore:
     def _load_files(self, inputs: Inputs, source: str, listing: DataFrame) -> tuple[bool, Damage]:
         if not (paths := [row.path for row in listing.collect()]):
             return True, Damage()
-        feed, load_id = FEEDS[source], str(uuid.uuid4())
 
-        def keep(rows: DataFrame) -> list:
-            return run_together(
+        def keep(rows: DataFrame) -> str:
+            feed, name = FEEDS[source], str(uuid.uuid4())
+            run_together(
                 self.spark,
                 partial(self._append, source, feed.valid(rows)),
-                partial(write_table, feed.invalid(rows), f"{self.folder}/quarantine/{source}/load_id={load_id}"),
+                partial(write_table, feed.invalid(rows), f"{self.folder}/quarantine/{source}/load_id={name}"),
             )
+            return name
 
-        kept, damage = use_readable(SourceFiles(inputs, source, paths), keep)
-        if kept is not None:
+        load_id, damage = use_readable(SourceFiles(inputs, source, paths), keep)
+        if load_id:
             self._record(source, listing.where(~damage.covers(group_of("path"))).withColumn("load_id", F.lit(load_id)))
-        return kept is not None, damage
+        return load_id is not None, damage
 
     def _append(self, source: str, versions: DataFrame) -> None:
         """A much-polled bar shrinks to one row in each map task, and a large month is split over many."""

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast import files
-from barcast.sinks.layout import ALL_PARTITIONS, Partition, newest_writes, partition_columns, partition_of, write_folders
+from barcast.sinks import layout
+from barcast.sinks.layout import ALL_PARTITIONS, Partition, newest_writes, partition_of
 
 Wanted = Callable[[Partition], bool]
 
@@ -81,7 +82,7 @@ class KeyedTable:
         return next((batch + 1 for batch, _ in self._writes(0)), 0)
 
     def _write(self, rows: DataFrame, batch: int, kind: str, deleted: Column | bool) -> None:
-        folders = write_folders(batch, f"{kind}-{uuid.uuid4().hex[:12]}")
+        folders = layout.write_folders(batch, f"{kind}-{uuid.uuid4().hex[:12]}")
         marks = [F.lit(batch).cast("bigint").alias("batch"), F.lit(deleted).eqNullSafe(True).alias("deleted")]
         stored = self._placed(rows.select(*StructType.fromDDL(self.schema).names, *marks))
         writer = stored.hint("rebalance", *Partition._fields).withColumns({n: F.lit(folders[n]) for n in folders}).write
@@ -89,7 +90,7 @@ class KeyedTable:
         files.write_text(self.spark, "/".join([self.path, "_writes", *map("=".join, folders.items())]), "")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(partition_columns(self.spark, self.path, self.key[0], self.date))
+        return rows.withColumns(layout.partition_columns(self.spark, self.path, self.key[0], self.date))
 
     def _writes(self, first: int) -> Iterator[tuple[int, str]]:
         return takewhile(lambda write: write[0] >= first, newest_writes(self.spark, f"{self.path}/_writes"))
