@@ -4,12 +4,14 @@ MinHash finds sets that are similar, and a short item is not similar to the long
 it. So items are partitioned by size, and for each partition documents are cut into windows of its
 largest size. Containment then implies a known least similarity, from which the partition takes its
 number of hashes. A pair that agrees in any hash is verified on the exact shingles of the whole texts.
+
+A benchmark that measures small is broadcast as one index. A larger one is cut into parts of that size,
+and a join on the shingles that give the MinHash values sends each text to the parts that it may match.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import islice, pairwise
 
 import numpy as np
@@ -25,22 +27,29 @@ from barcast.llm.arrays import (
     bounds_of,
     columns,
     flat_bytes,
+    list_array,
     ranges,
     row_numbers,
     run_bounds,
     scramble,
     small_batches,
 )
-from barcast.llm.frames import look_up, store, text_bytes, unused_name
+from barcast.llm.frames import look_up, salted_join, store, text_bytes, unused_name
 from barcast.llm.words import WordMemo, per_worker
 
 MATCHES = "array<struct<item_id: bigint, containment: double>>"
-SIGNED_SCHEMA = "item_id bigint, text binary, hashes binary, length int, window int, signature binary"
+MATCHES_TYPE = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()}))
+SIGNED_SCHEMA = (
+    "item_id bigint, text binary, hashes binary, length int, window int, signature binary, lowest array<bigint>"
+)
 # The bytes that an item takes in an index besides its text.
 ITEM_OVERHEAD = 256
 MATCH_BYTES = 32
 SHINGLE_BASE = 0x9E3779B97F4A7C15
 SHINGLES_AT_ONCE = 1 << 16
+# The Bloom filter before the join has this many 64-bit words. A hash sets one bit of a word per shift.
+FILTER_WORDS = 1 << 22
+FILTER_SHIFTS = (32, 38, 44)
 # Scripts that are written without spaces, in which each character counts as a word.
 UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}\p{Yi}"
 WORD = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]--[{UNSPACED}]]+|[\p{{L}}\p{{N}}]\p{{M}}*")
@@ -80,28 +89,78 @@ class Decontamination:
         return self.with_matches(docs, benchmark, name).where(F.size(name) == 0).drop(name)
 
     def with_matches(self, docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
-        """Add the matches as ``name``. With a benchmark that fits one index, no document is shuffled."""
+        """Add the matches as ``name``. With a benchmark that fits one index, no document is shuffled.
+
+        A larger one is never collected, and the scans of ``docs`` do not grow with its size.
+        """
         items = benchmark.select(F.col("item_id").cast("bigint"), text_bytes("text").alias("text")).distinct()
         size = items.agg(F.sum(F.octet_length("text") + ITEM_OVERHEAD)).first()[0] or 0
-        parts = math.ceil(size / self.index_bytes)
+        signed, parts = items.mapInArrow(self._sign, SIGNED_SCHEMA), math.ceil(size / self.index_bytes)
         if parts <= 1:
-            return docs.withColumn(name, F.sort_array(self._search(self._index(items))))
-
-        # A larger one takes a scan per part, which stores only its hits, under the digests of their texts.
-        key, digest, hits = unused_name(docs, "digest"), F.unhex(F.sha2(text_bytes("text"), 256)), []
-        for part in range(parts):
-            index = self._index(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part))
-            found = docs.select(digest.alias(key), F.posexplode(self._search(index)).alias("place", "match"))
-            hits.append(store(found.distinct(), "hits"))
-            index.destroy()
-        matches = reduce(DataFrame.union, hits).groupBy(key).agg(F.sort_array(F.collect_list("match")).alias(name))
-        keyed, matches = docs.withColumn(key, digest), store(matches, "matches")
+            index = docs.sparkSession.sparkContext.broadcast(signed.drop("lowest").toArrow().combine_chunks())
+            return docs.withColumn(name, F.sort_array(self._search(index)))
+
+        key, digest = unused_name(docs, "digest"), F.unhex(F.sha2(text_bytes("text"), 256))
+        texts = docs.select("doc_id", digest.alias("digest"), text_bytes("text").alias("text"))
+        signed = signed.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+        hits = self._search_parts(texts, self._routes(texts, signed), signed)
+        matches = hits.groupBy("digest").agg(F.sort_array(F.flatten(F.collect_list("matches"))))
+        keyed, matches = docs.withColumn(key, digest), store(matches.toDF(key, name), "matches")
         matched = look_up(keyed, matches, key, salt_by="doc_id", extra_bytes=MATCH_BYTES * F.size(name))
         return matched.drop(key).withColumn(name, F.coalesce(name, F.array().cast(MATCHES)))
 
-    def _index(self, items: DataFrame) -> Broadcast:
-        signed = items.mapInArrow(self._sign, SIGNED_SCHEMA).toArrow().combine_chunks()
-        return items.sparkSession.sparkContext.broadcast(signed)
+    def _routes(self, texts: DataFrame, signed: DataFrame) -> DataFrame:
+        """Per distinct text that may hold an item: its digest, its bytes, and the parts with such items.
+
+        Equal MinHash values come from the same shingle, so the join is on that shingle's 64-bit hash.
+        It pairs a text with a part, never with each of the items that share a phrase.
+        """
+        wanted = signed.select(F.explode("lowest").alias("shingle"), "part").distinct()
+        sizes = [tuple(size) for size in signed.select("length", "window").distinct().collect()]
+        lowest = self._lowest_shingles(sizes, _bloom_filter(wanted))
+        probes = texts.select("digest", F.octet_length("text").alias("bytes"), lowest.alias("lowest"))
+        probes = store(probes.where(F.size("lowest") > 0).distinct(), "probes")
+        asked = probes.select("digest", "bytes", F.explode("lowest").alias("shingle"))
+        met = salted_join(asked, wanted, "shingle", salt_by="digest", how="inner")
+        return store(met.groupBy("digest", "bytes").agg(F.collect_set("part").alias("parts")), "routes")
+
+    def _lowest_shingles(self, sizes: list[tuple[int, int]], bloom: Broadcast) -> Column:
+        """The hashes of a text's shingles that give a window a MinHash value and pass the filter."""
+        memo = per_worker(lambda: WordMemo(_word_hashes, pa.uint64()))
+
+        @F.arrow_udf("array<bigint>")
+        def lowest_shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in small_batches(batches):
+                words, found = memo()(texts), [np.zeros((2, 0), np.int64)]
+                for length, window in sizes:
+                    wide, bounds = _shingle_hashes(*words, length, np.int64)
+                    places = _lowest_places(wide.astype(np.uint32), bounds, window, self.hashes_for(window))
+                    places = places[_may_hold(bloom.value, wide[places])]
+                    found.append(np.stack([np.searchsorted(bounds, places, "right") - 1, wide[places]]))
+                rows, hashes = np.unique(np.concatenate(found, axis=1), axis=1)
+                yield list_array(np.ascontiguousarray(hashes), np.searchsorted(rows, np.arange(len(texts) + 1)))
+
+        # Marked so that Spark does not compute it a second time for the filter that follows.
+        return lowest_shingles.asNondeterministic()("text")
+
+    def _search_parts(self, texts: DataFrame, routes: DataFrame, signed: DataFrame) -> DataFrame:
+        """Each text's matches in each of its parts. A part is copied for every ``index_bytes`` of its texts."""
+        load = routes.select(F.explode("parts").alias("part"), "bytes").groupBy("part")
+        slices = store(load.agg(F.ceil(F.sum("bytes") / self.index_bytes).alias("slices")), "slices")
+        routed = look_up(texts, routes, "digest", salt_by="doc_id", how="inner", extra_bytes=8 * F.size("parts"))
+        visits = routed.dropDuplicates(["digest"]).select("digest", "text", F.explode("parts").alias("part"))
+        visits = look_up(visits, slices, "part", salt_by="digest", how="inner")
+        visits = visits.selectExpr("digest", "text", "part", "pmod(xxhash64(digest), slices) AS slice")
+        copies = signed.join(slices, "part").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+
+        def search(visitors: pa.Table, items: pa.Table) -> pa.Table:
+            items, memo = items.combine_chunks(), WordMemo(_word_hashes, pa.uint64())
+            by_length, batches = _partitions(items), small_batches(visitors["text"].chunks)
+            matches = pa.chunked_array([self._matches(some, memo, by_length, items) for some in batches], MATCHES_TYPE)
+            return pa.table({"digest": visitors["digest"], "matches": matches})
+
+        groups = visits.groupBy("part", "slice").cogroup(copies.drop("lowest", "slices").groupBy("part", "slice"))
+        return groups.applyInArrow(search, f"digest binary, matches {MATCHES}").where(F.size("matches") > 0)
 
     def hashes_for(self, window: int) -> int:
         """How many hashes the partition of items with up to ``window`` shingles needs.
@@ -119,50 +178,51 @@ class Decontamination:
     def _sign(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give each item that has words its shingles' hashes, its partition and its MinHash.
 
-        The partition is the shingles' length in words, and a window size.
+        The partition is the shingles' length in words, and a window size. ``lowest`` has the 64-bit hashes
+        of the shingles that give the MinHash values.
         """
         words = WordMemo(_word_hashes, pa.uint64())
         for batch in batches:
             lengths = np.minimum(np.diff(words(batch["text"])[1]), self.shingle_words).astype(np.int32)
             for length in np.unique(lengths[lengths > 0]).tolist():
                 items = batch.filter(lengths == length)
-                hashes, bounds = _shingle_hashes(*words(items["text"]), length)
-                sets = [np.unique(found) for found in np.split(hashes, bounds[1:-1])]
-                windows = [1 << (len(found) - 1).bit_length() for found in sets]
-                signatures = [
-                    np.multiply.outer(_multipliers(self.hashes_for(window)), found).min(axis=1).tobytes()
-                    for window, found in zip(windows, sets)
-                ]
+                wide, bounds = _shingle_hashes(*words(items["text"]), length, np.int64)
+                windows, signatures, lowest = zip(*map(self._min_hash, np.split(wide, bounds[1:-1])))
                 yield (
-                    items.append_column("hashes", binary_array(hashes, bounds))
+                    items.append_column("hashes", binary_array(wide.astype(np.uint32), bounds))
                     .append_column("length", pa.array(lengths[lengths == length]))
                     .append_column("window", pa.array(windows, pa.int32()))
                     .append_column("signature", pa.array(signatures, pa.binary()))
+                    .append_column("lowest", pa.array(lowest, pa.list_(pa.int64())))
                 )
 
-    def _search(self, signed: Broadcast) -> Column:
-        def open_index() -> tuple[WordMemo, dict[int, list[_Partition]]]:
-            partitions = {}
-            for length, window in np.unique(columns(signed.value, "length", "window"), axis=1).T.tolist():
-                partitions.setdefault(length, []).append(_Partition(signed.value, length, window))
-            return WordMemo(_word_hashes, pa.uint64()), partitions
+    def _min_hash(self, wide: np.ndarray) -> tuple[int, bytes, np.ndarray]:
+        """One item's window, signature and lowest shingles."""
+        hashes, places = np.unique(wide.astype(np.uint32), return_inverse=True)
+        window = 1 << (len(hashes) - 1).bit_length()
+        permuted = np.multiply.outer(_multipliers(self.hashes_for(window)), hashes)
+        is_lowest = np.bincount(permuted.argmin(axis=1), minlength=len(hashes)) > 0
+        return window, permuted.min(axis=1).tobytes(), wide[is_lowest[places]]
 
-        index = per_worker(open_index)
+    def _search(self, signed: Broadcast) -> Column:
+        index = per_worker(lambda: (WordMemo(_word_hashes, pa.uint64()), _partitions(signed.value)))
 
         @F.arrow_udf(MATCHES)
         def contained_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            memo, by_length = index()
             for texts in small_batches(batches):
-                words, matches = memo(texts), [[] for _ in range(len(texts))]
-                for length, partitions in by_length.items():
-                    hashes, bounds = _shingle_hashes(*words, length)
-                    for row, items in (found for part in partitions for found in part.candidates(hashes, bounds)):
-                        own = hashes[bounds[row] : bounds[row + 1]]
-                        matches[row] += self._verify(texts[row], own, signed.value.take(items), length)
-                yield pa.array(matches, pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()})))
+                yield self._matches(texts, *index(), signed.value)
 
         return contained_items(text_bytes("text"))
 
+    def _matches(self, texts: pa.Array, memo: WordMemo, by_length: dict[int, list], signed: pa.Table) -> pa.Array:
+        words, matches = memo(texts), [[] for _ in range(len(texts))]
+        for length, partitions in by_length.items():
+            hashes, bounds = _shingle_hashes(*words, length, np.uint32)
+            for row, items in (found for part in partitions for found in part.candidates(hashes, bounds)):
+                own = hashes[bounds[row] : bounds[row + 1]]
+                matches[row] += self._verify(texts[row], own, signed.take(items), length)
+        return pa.array(matches, MATCHES_TYPE)
+
     def _verify(self, text: pa.Scalar, hashes: np.ndarray, items: pa.Table, length: int) -> list[tuple[int, float]]:
         """Exact containment. A shingle whose hash is missing is missing, which rules most candidates out."""
         data, bounds = flat_bytes(items["hashes"])
@@ -199,16 +259,56 @@ class _Partition:
 
     def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """The windows' MinHash values that pass the filter, each below the number of its text."""
-        window_bounds = bounds_of(-(-np.diff(bounds) // self.window))
-        texts = row_numbers(window_bounds)
-        starts = bounds[texts] + (np.arange(len(texts)) - window_bounds[texts]) * self.window
-        step = max(1, SHINGLES_AT_ONCE // self.window)
-        for some in (slice(first, first + step) for first in range(0, len(texts), step)):
-            # One column per window. A text's last window is filled up with its last shingle.
-            windows = hashes[np.minimum(starts[some] + np.arange(self.window)[:, None], bounds[texts[some] + 1] - 1)]
+        for texts, places in _windows(bounds, self.window):
+            windows = hashes[places]
             lowest = np.array([(windows * multiplier).min(axis=0) for multiplier in self.multipliers])
             hash_nos, window_nos = np.nonzero(self.filter.take(lowest & self.mask))
-            yield np.unique(texts[some][window_nos] << 32 | lowest[hash_nos, window_nos])
+            yield np.unique(texts[window_nos] << 32 | lowest[hash_nos, window_nos])
+
+
+def _partitions(signed: pa.Table) -> dict[int, list[_Partition]]:
+    """The size classes of the items, by the length of their shingles."""
+    partitions = {}
+    for length, window in np.unique(columns(signed, "length", "window"), axis=1).T.tolist():
+        partitions.setdefault(length, []).append(_Partition(signed, length, window))
+    return partitions
+
+
+def _windows(bounds: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some windows at a time: the text of each, and a column with the places of its shingles.
+
+    A text's last window is filled up with its last shingle.
+    """
+    window_bounds = bounds_of(-(-np.diff(bounds) // window))
+    texts = row_numbers(window_bounds)
+    starts = bounds[texts] + (np.arange(len(texts)) - window_bounds[texts]) * window
+    step = max(1, SHINGLES_AT_ONCE // window)
+    for some in (slice(first, first + step) for first in range(0, len(texts), step)):
+        yield texts[some], np.minimum(starts[some] + np.arange(window)[:, None], bounds[texts[some] + 1] - 1)
+
+
+def _lowest_places(hashes: np.ndarray, bounds: np.ndarray, window: int, count: int) -> np.ndarray:
+    """Where the shingles are that come first in their window under any of ``count`` permutations."""
+    is_lowest = np.zeros(len(hashes), bool)
+    for texts, places in _windows(bounds, window):
+        windows = np.ascontiguousarray(hashes[places].T)
+        for multiplier in _multipliers(count):
+            is_lowest[places[(windows * multiplier).argmin(axis=1), np.arange(len(texts))]] = True
+    return np.flatnonzero(is_lowest)
+
+
+def _bloom_filter(shingles: DataFrame) -> Broadcast:
+    """A filter of fixed size, set by Spark. When it fills up it passes more, and never loses a shingle."""
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in FILTER_SHIFTS))
+    words = shingles.groupBy(F.pmod("shingle", F.lit(FILTER_WORDS)).alias("word")).agg(F.bit_or(bits).alias("bits"))
+    (places, values), bloom = columns(words.toArrow(), "word", "bits"), np.zeros(FILTER_WORDS, np.int64)
+    bloom[places] = values
+    return shingles.sparkSession.sparkContext.broadcast(bloom)
+
+
+def _may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bits = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in FILTER_SHIFTS])
+    return bloom[hashes % len(bloom)] & bits == bits
 
 
 def _multipliers(count: int) -> np.ndarray:
@@ -225,12 +325,12 @@ def _shingles(text: pa.Scalar, length: int) -> Iterator[tuple[str, ...]]:
     return zip(*(islice(words, skip, None) for skip in range(length)))
 
 
-def _shingle_hashes(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _shingle_hashes(words: np.ndarray, bounds: np.ndarray, length: int, kind: type) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(np.diff(bounds) - length + 1, 0)
     hashes = words
     for skip in range(1, length):
         hashes = hashes[:-1] * np.uint64(SHINGLE_BASE) + words[skip:]
-    return scramble(hashes[ranges(bounds[:-1], counts)]).astype(np.uint32), bounds_of(counts)
+    return scramble(hashes[ranges(bounds[:-1], counts)]).astype(kind), bounds_of(counts)
 
 
 def _word_hashes(words: list[str]) -> list[list[int]]:

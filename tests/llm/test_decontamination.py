@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from barcast.llm import queries
+from barcast.llm import decontamination, queries
 from barcast.llm.decontamination import Decontamination
 from barcast.runtime import shared_folder
 from tests.llm.prose import documents, edited, odd_documents, ordered, prose, words
@@ -88,6 +88,40 @@ def test_a_benchmark_in_several_parts_stores_no_copy_of_the_corpus(spark):
     assert len(stored) > 2 and all("text" not in table.columns and table.count() <= len(items) for table in stored)
 
 
+def test_more_parts_take_no_more_scans_of_the_corpus(spark):
+    items = [(number, prose(f"item {number}", 20)) for number in range(40)]
+    rows = [(number, f"{prose(number, 30)} {items[number][1] if number % 3 else ''}") for number in range(40)]
+    docs, scans = documents(spark, rows).select("doc_id", "text"), []
+    for index_bytes in (10_000, 400):
+        rows_read = spark.sparkContext.accumulator(0)
+
+        def counted(batches, rows_read=rows_read):
+            for batch in batches:
+                rows_read.add(len(batch))
+                yield batch
+
+        search = Decontamination(index_bytes=index_bytes)
+        found = search.find(docs.mapInArrow(counted, docs.schema), documents(spark, items, ITEMS)).collect()
+        assert ordered((row.doc_id, ordered(row.matches)) for row in found) == plain_matches(rows, items)
+        scans.append(rows_read.value / len(rows))
+    assert scans == [3, 3]
+
+
+def test_a_full_filter_and_a_shared_phrase_change_no_match(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "FILTER_WORDS", 1)
+    opening = prose("opening", 12)
+    items = [(number, f"{opening} {prose(f'item {number}', 20)}") for number in range(60)]
+    rows = [(number, f"{prose(number, 40)} {opening if number % 7 else items[number][1]}") for number in range(60)]
+    found = Decontamination(index_bytes=4000).find(documents(spark, rows), documents(spark, items, ITEMS)).collect()
+    assert ordered((row.doc_id, ordered(row.matches)) for row in found) == plain_matches(rows, items)
+
+
+def test_several_parts_without_documents_or_words(spark):
+    search, texts = Decontamination(index_bytes=300), [(number, prose(number, 20)) for number in range(3)]
+    assert search.find(documents(spark, []), documents(spark, texts, ITEMS)).count() == 0
+    assert search.drop(documents(spark, texts), documents(spark, [(1, None), (2, "?!")], ITEMS)).count() == 3
+
+
 def test_empty_tables(spark):
     texts = [(1, prose(1, 20))]
     assert ordered(Decontamination().find(documents(spark, texts), documents(spark, [], ITEMS)).collect()) == [(1, [])]
