@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.arrays import columns, run_bounds, whole_groups
 from barcast.llm.components import component_roots, join_sets
-from barcast.llm.frames import look_up, store, text_bytes, with_smallest
+from barcast.llm.frames import look_up, store, text_bytes, unused_name, with_smallest
 from barcast.runtime import spread_by
 
 SHINGLE_WORDS = 4
@@ -41,13 +41,7 @@ def simhash_groups(
     Equal fingerprints are searched once, however many documents share them. ``slice_size`` bounds
     the work on one bucket in one task and does not change the result.
     """
-    hashed = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-    hashed = store(hashed, "fingerprints")
-    roots = component_roots(_links(hashed.select("fingerprint").distinct(), max_distance, slice_size))
-    rooted = look_up(hashed, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", salt_by="doc_id")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    named = with_smallest(rooted, "root", "doc_id", "component_id")
-    return named.select("doc_id", "fingerprint", "component_id")
+    return _groups(docs, shingle_words, max_distance, slice_size).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -55,12 +49,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest doc_id of each of ``simhash_groups``, with all its columns.
 
-    Rows that share a doc_id stay, once per text, if one of them heads a group. Rows with a null
-    doc_id head no group and go.
+    Rows that share a doc_id stay, once per text, if one of them heads a group. A row with a null
+    doc_id yields to any with one, and a group of only such rows keeps one of them.
     """
-    heads = simhash_groups(docs, shingle_words, max_distance).where("doc_id = component_id")
-    kept = docs.join(heads.select("doc_id"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]).to(docs.schema.toNullable())
+    groups = _groups(docs, shingle_words, max_distance, SLICE_SIZE)
+    heads = groups.where("doc_id = component_id").select("doc_id")
+    kept = docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).to(docs.schema.toNullable())
+    nameless, key = docs.where(F.isnull("doc_id")), unused_name(docs, "fingerprint")
+    if nameless.isEmpty():
+        return kept
+    orphans = groups.where(F.isnull("component_id")).groupBy("root").agg(F.min("fingerprint").alias(key))
+    hashed = nameless.select(F.struct("*").alias("row"), "text", fingerprint("text", shingle_words).alias(key))
+    firsts = hashed.groupBy(key).agg(F.min_by("row", text_bytes("text")).alias("row"))
+    return kept.union(firsts.join(orphans, key, "left_semi").select("row.*"))
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -93,6 +94,16 @@ def covering_masks(radius: int) -> list[int]:
     return np.packbits(held, axis=1, bitorder="little").view("<i8").ravel().tolist()
 
 
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int, slice_size: int) -> DataFrame:
+    """The rows of ``simhash_groups`` with ``root``, a fingerprint that also names a group without a doc_id."""
+    hashed = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
+    hashed = store(hashed, "fingerprints")
+    roots = component_roots(_links(hashed.select("fingerprint").distinct(), max_distance, slice_size))
+    rooted = look_up(hashed, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", salt_by="doc_id")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    return with_smallest(rooted, "root", "doc_id", "component_id")
+
+
 def _majority_bits(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))

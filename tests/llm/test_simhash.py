@@ -54,7 +54,14 @@ def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted(row.doc_id for row in kept.collect()) == [3, 5, 8]
+    assert ordered(kept.select("doc_id").collect()) == ordered([(3,), (5,), (8,), (None,)])
+
+
+def test_a_group_without_any_id_keeps_one_row(spark):
+    named, nameless = prose(1, 900), prose(2, 900)
+    rows = [(4, named), (None, named), (None, nameless), (None, nameless), (None, nameless + " "), (None, None)]
+    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text").collect()
+    assert ordered(kept) == ordered([(4, named), (None, nameless), (None, None)])
 
 
 @pytest.mark.usefixtures("either_join")
