@@ -33,8 +33,8 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each group of near copies.
 
-    Texts without words, null included, form one group. A repeated row stays once, and a row without
-    a doc_id goes.
+    Texts without words, null included, form one group. A repeated row stays once, and a group in which
+    no row has a doc_id keeps one row.
     """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
