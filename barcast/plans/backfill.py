@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.models.training import fit_models
+from barcast.models.store import ModelStore
 from barcast.plans.dataset import Dataset
 from barcast.plans.forecast import DEFAULT_SEED, settle_tickers
 from barcast.plans.jobs import JOBS, ForecastJob
@@ -36,7 +36,8 @@ def run_backfill(
     bar to the next.
 
     All the models of ``chunk_dates`` dates train in one stage. Dates already finished in ``outputs``
-    are skipped, so a stopped backfill loses one chunk at most and a period can be extended.
+    are skipped, so a period can be extended. Models and lineage are kept where a live run keeps them: a
+    restart trains only the fits that are missing, and a later run of a date only the changed tickers.
     """
     schedule = logged_schedule(inputs.read("job_runs"), jobs, first_date, last_date)
     inputs = narrowed_to_listed(inputs, jobs)
@@ -55,7 +56,11 @@ def run_backfill(
 
 
 def _repeat_chunk(job: ForecastJob, chunk: RunHistory, outputs: Outputs, seed: int) -> None:
-    roster = materialize(Dataset(job, chunk).roster())
-    models = fit_models(roster.where(F.isnull("stage")), job.network, job.members, seed, chunk.timeline.key)
-    results = settle_tickers(job, chunk, roster, materialize(models))
+    store = ModelStore(outputs.spark, outputs.version_folder("models", job.version), job.network, seed, chunk.dates)
+    roster = materialize(store.with_digest(Dataset(job, chunk, traced=True).roster()))
+    eligible = roster.where(F.isnull("stage"))
+    fits = store.fit_missing(eligible, job.members, dt.datetime.now(dt.UTC))
+    # Weights are lists, whose size Spark underestimates, so they must not be broadcast.
+    models = fits.hint("merge").join(eligible.select(*chunk.timeline.key), ["ticker", "as_of"])
+    results = settle_tickers(job, chunk, roster, models)
     outputs.publish(outputs.begin(job.version, chunk.dates), results)

@@ -2,13 +2,14 @@
 
 Each attempt at a version and date writes all its tables to partitions of its own, and then creates one
 empty marker file. Readers take only the last attempt so marked. Creating a file is atomic on every file
-system and nothing is ever replaced, so after a stop at any write they see one whole run.
+system and nothing is ever replaced, so after a stop at any write they see one whole run. For the same
+reason a run can be checked before anyone sees it, and one more marker releases or withdraws it.
 """
 
 import datetime as dt
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
@@ -22,7 +23,7 @@ from barcast import files
 from barcast.models.store import STORED_SCHEMA
 from barcast.runtime import run_together
 from barcast.sinks.parquet import partition_writer, read_table, replace_table
-from barcast.sinks.payloads import fragment_files, read_payloads, write_payloads
+from barcast.sinks.payloads import fragment_files, parse_records, read_payloads, write_payloads
 
 RUN_KEY = ("job_version", "as_of")
 ATTEMPT_KEY = (*RUN_KEY, "attempt")
@@ -41,13 +42,18 @@ LINEAGE_SCHEMA = (
 )
 DAMAGED_FILES = "quarantine/files"
 DAMAGED_FILE_SCHEMA = f"source string, path string, initial int, reason string, {RUN_SCHEMA}"
+FINDING_SCHEMA = f"{RUN_SCHEMA}, rule string, detail string"
 
 
 class RunStatus(StrEnum):
+    """An attempt only ever moves down this list, so its last marker in this order counts."""
+
     WEEKEND = "weekend"
     WRITING = "writing"
+    HELD = "held"
     PUBLISHED = "published"
     EMPTY = "empty"
+    WITHDRAWN = "withdrawn"
 
 
 class Attempt(NamedTuple):
@@ -104,6 +110,15 @@ class Runs:
         path, schema = f"{self.folder}/payloads", f"{RUN_SCHEMA}, attempt string"
         return read_payloads(self.spark, path, schema, self._folders("payloads")).drop("attempt")
 
+    def payload_records(self) -> DataFrame:
+        """The same documents with a row per symbol, read by many tasks."""
+        lines = self._read("payloads", f"line string, {RUN_SCHEMA}, attempt string", self._folders("payloads"), "text")
+        return parse_records(lines.drop("attempt"))
+
+    def findings(self) -> DataFrame:
+        """What the gate had against these attempts."""
+        return self._read("findings", FINDING_SCHEMA, self._folders("findings"))
+
     def payload_files(self) -> list[str]:
         """The files whose bytes, in this order, make up the documents."""
         return [path for folder in self._folders("payloads") for path in fragment_files(self.spark, folder)]
@@ -121,9 +136,9 @@ class Runs:
     def _existing(self, names: Sequence[str]) -> list[str]:
         return [path for name in names if files.exists(self.spark, path := f"{self.folder}/{name}")]
 
-    def _read(self, table: str, schema: str, folders: Sequence[str]) -> DataFrame:
+    def _read(self, table: str, schema: str, folders: Sequence[str], file_format: str = "parquet") -> DataFrame:
         options = {"basePath": f"{self.folder}/{table}"} if folders else {}
-        rows = self.spark.read.schema(schema).options(**options).parquet(*map(files.literal, folders))
+        rows = self.spark.read.schema(schema).options(**options).load(list(map(files.literal, folders)), file_format)
         return rows.select(*StructType.fromDDL(schema).names)
 
 
@@ -131,18 +146,22 @@ class Runs:
 class Outputs:
     """The tables forecasts, payloads, rejects, lineage, models and quarantine/<source>, and their status.
 
-    All are partitioned by version and date, so different runs never write to the same place.
+    All are partitioned by version and date, so different runs never write to the same place. A ``gate``
+    gets each run once it is written, and holds it back by returning findings on it.
     """
 
     spark: SparkSession
     folder: str
+    gate: Callable[[Runs, "Outputs"], DataFrame] | None = None
 
     def current(self, version: str | None = None, as_of: dt.date | None = None) -> Runs:
         """What readers see now, of all or some versions and dates.
 
         That is the last published attempt of each or, where none had forecasts, the last finished one.
+        Held and withdrawn attempts do not count.
         """
-        finished = [attempt for attempt in self.attempts(version, as_of) if attempt.status is not RunStatus.WRITING]
+        visible = (RunStatus.PUBLISHED, RunStatus.EMPTY)
+        finished = [attempt for attempt in self.attempts(version, as_of) if attempt.status in visible]
         best_last = sorted(finished, key=lambda attempt: attempt.status is RunStatus.PUBLISHED)
         return self.runs(_last_of_each_run(best_last))
 
@@ -159,18 +178,28 @@ class Outputs:
         """Those that the last attempt at each version and date met, whether or not it was published."""
         return self.runs(_last_of_each_run(self.attempts())).damaged_files()
 
+    def findings(self) -> DataFrame:
+        """What the gate had against the last attempt at each version and date."""
+        return self.runs(_last_of_each_run(self.attempts())).findings()
+
+    def baseline(self, attempt: Attempt) -> Attempt | None:
+        """The published run of the same version and date or, without one, of the nearest earlier date."""
+        names = files.list_names(self.spark, self.version_folder("status", attempt.job_version))
+        dates = [dt.date.fromisoformat(name.removeprefix("as_of=")) for name in names if name.startswith("as_of=")]
+        found = (self._published(attempt.job_version, date) for date in reversed(dates) if date <= attempt.as_of)
+        return next(filter(None, found), None)
+
     def attempts(self, version: str | None = None, as_of: dt.date | None = None) -> list[Attempt]:
         """All attempts at all or some versions and dates, oldest first."""
         found = {}
         for marker in files.glob(self.spark, self.folder, f"{_partition_name('status', version, as_of)}/attempt=*"):
             job_version, date, name, status = re.findall(r"=([^/]+)/as_of=([^/]+)/attempt=(.+)\.(\w+)$", marker)[0]
             attempt = Attempt(job_version, dt.date.fromisoformat(date), name)
-            if found.get(attempt, RunStatus.WRITING) is RunStatus.WRITING:
-                found[attempt] = RunStatus(status)
+            found[attempt] = max(RunStatus(status), found.get(attempt, attempt.status), key=list(RunStatus).index)
         return sorted(attempt._replace(status=status) for attempt, status in found.items())
 
     def status(self, version: str, as_of: dt.date) -> RunStatus | None:
-        """'writing' while the last attempt is unfinished, else that of the run in view; None without any."""
+        """That of the last attempt, but 'published' if an empty one left such a run in view; None without any."""
         if not (attempts := self.attempts(version, as_of)):
             return None
         if attempts[-1].status is RunStatus.EMPTY and any(one.status is RunStatus.PUBLISHED for one in attempts):
@@ -180,6 +209,10 @@ class Outputs:
     def partition(self, table: str, version: str, as_of: dt.date) -> str:
         return f"{self.folder}/{_partition_name(table, version, as_of)}"
 
+    def version_folder(self, table: str, version: str) -> str:
+        """Where the partitions of all dates of a version lie."""
+        return f"{self.folder}/{table}/job_version={version}"
+
     def replace(self, table: str, version: str, as_of: dt.date, rows: DataFrame) -> DataFrame:
         """Replace one run's part of a side table, also by no rows, and return that part as stored."""
         return replace_table(rows, self.folder, _partition_name(table, version, as_of))
@@ -204,7 +237,7 @@ class Outputs:
         """Write the results of the attempts of one ``begin``, and only then mark each as finished.
 
         The results of several dates carry their as_of. A date without forecasts is marked 'empty', which
-        leaves an earlier published run of it in view.
+        leaves an earlier published run of it in view. So does one that the gate holds.
         """
         own = {"job_version": F.lit(begun[0].job_version), "attempt": F.lit(begun[0].name)}
         own |= {"as_of": F.lit(begun[0].as_of)} if len(begun) == 1 else {}
@@ -217,9 +250,30 @@ class Outputs:
             partial(write_payloads, tables["forecasts"], f"{self.folder}/payloads", ATTEMPT_KEY),
             *(partial(write_forecasts, rows, f"{self.folder}/{table}", ATTEMPT_KEY) for table, rows in tables.items()),
         )
-        written = (files.exists(self.spark, f"{self.folder}/{attempt.partition('forecasts')}") for attempt in begun)
-        statuses = [RunStatus.PUBLISHED if has_forecasts else RunStatus.EMPTY for has_forecasts in written]
-        return [self._mark(attempt._replace(status=status)).status for attempt, status in zip(begun, statuses)]
+        filled = [attempt for attempt in begun if self._has_rows(attempt, "forecasts")]
+        if self.gate and filled:
+            findings = self.gate(self.runs(filled), self).withColumn("attempt", own["attempt"])
+            write_forecasts(findings, f"{self.folder}/findings", ATTEMPT_KEY)
+        verdicts = {one: RunStatus.HELD if self._has_rows(one, "findings") else RunStatus.PUBLISHED for one in filled}
+        return [self._mark(one._replace(status=verdicts.get(one, RunStatus.EMPTY))).status for one in begun]
+
+    def release(self, version: str, as_of: dt.date) -> Attempt:
+        """Publish the last attempt at a date although the gate held it."""
+        if self.status(version, as_of) is not RunStatus.HELD:
+            raise LookupError(f"the last attempt of {version} at {as_of} is not held")
+        return self._mark(self.attempts(version, as_of)[-1]._replace(status=RunStatus.PUBLISHED))
+
+    def withdraw(self, version: str, as_of: dt.date) -> Attempt:
+        """Take the published run of a date out of view, so that the one before it returns. Its files stay."""
+        if not (attempt := self._published(version, as_of)):
+            raise LookupError(f"{version} has no published run at {as_of}")
+        return self._mark(attempt._replace(status=RunStatus.WITHDRAWN))
+
+    def _published(self, version: str, as_of: dt.date) -> Attempt | None:
+        return max((one for one in self.attempts(version, as_of) if one.status is RunStatus.PUBLISHED), default=None)
+
+    def _has_rows(self, attempt: Attempt, table: str) -> bool:
+        return files.exists(self.spark, f"{self.folder}/{attempt.partition(table)}")
 
     def _mark(self, attempt: Attempt) -> Attempt:
         files.write_text(self.spark, f"{self.folder}/{attempt.partition('status')}.{attempt.status}", "")

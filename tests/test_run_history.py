@@ -15,7 +15,7 @@ from barcast.plans.forecast import run_forecasts
 from barcast.plans.jobs import DIRECTION, PULLBACKS, RETURNS
 from barcast.plans.run_data import RunData
 from barcast.queries import AS_OF, history, reports
-from barcast.sinks.outputs import Outputs, RunStatus
+from barcast.sinks.outputs import Outputs, Runs, RunStatus
 from barcast.sources.tables import Inputs
 from tests.builders import at, price_history, price_row, random_walk, write_inputs
 from tests.comparison import assert_same_rows, run_sql
@@ -96,6 +96,10 @@ def test_a_backfill_covers_all_logged_dates_with_the_numbers_of_live_runs(spark,
     assert live.forecasts().select("job_version").distinct().count() == 3
     for table in (Outputs.forecasts, Outputs.rejects):
         assert_same_rows(table(outputs).where(F.col("as_of") == as_of), table(live), rtol=0, atol=0)
+    for table in (Runs.lineage, Runs.models):
+        past, expected = (table(one.current(as_of=as_of)).drop("trained_at") for one in (outputs, live))
+        assert_same_rows(past, expected, rtol=0, atol=0)
+        assert not past.isEmpty()
 
 
 def test_a_backfill_resumes_and_grades_each_forecast_from_its_own_last_bar(spark, tmp_path, monkeypatch):
