@@ -20,10 +20,11 @@ from barcast.plans.indicator_table import IndicatorTable
 from barcast.plans.jobs import JOBS, ForecastJob
 from barcast.plans.loads import CLEANINGS, UpsertedBars, load_table, merge_bar_files, merge_vendor_bars
 from barcast.queries.catalog import all_queries
+from barcast.reports.publication import PublicationGate, inconsistencies
 from barcast.reports.reruns import rerun_changes
 from barcast.runtime import build_session
-from barcast.sinks.outputs import Outputs
-from barcast.sinks.parquet import replace_table
+from barcast.sinks.outputs import Outputs, RunStatus
+from barcast.sinks.parquet import replace_table, write_table
 from barcast.sources.bar_folders import FORMAT_OPTIONS, BarFolder
 from barcast.sources.bucketed_bars import BucketedBars
 from barcast.sources.tables import SCHEMAS, Inputs
@@ -52,7 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def forecast(inputs: Inputs, options: argparse.Namespace) -> None:
     """Run forecast jobs and publish their results."""
-    outputs, jobs = Outputs(inputs.spark, options.output), _chosen_jobs(options)
+    gate = None if options.gate is None else PublicationGate(max_lost_share=options.gate)
+    outputs, jobs = Outputs(inputs.spark, options.output, gate), _chosen_jobs(options)
     inputs = replace(inputs, quarantine_files=options.quarantine_files)
     if options.bars:
         inputs = replace(inputs, stored_bars=STORED_BARS[options.bars_format](options.bars))
@@ -60,11 +62,31 @@ def forecast(inputs: Inputs, options: argparse.Namespace) -> None:
         inputs = replace(inputs, store=options.store or f"{options.output}/store")
     if options.stored_models or options.models_of:
         saved = Outputs(inputs.spark, options.models_of).current().models() if options.models_of else None
-        run_stored_models(inputs, outputs, options.run_time, jobs, options.resume, saved)
+        statuses = run_stored_models(inputs, outputs, options.run_time, jobs, options.resume, saved)
     else:
-        run_forecasts(inputs, outputs, options.run_time, jobs, options.seed, options.resume)
+        statuses = run_forecasts(inputs, outputs, options.run_time, jobs, options.seed, options.resume)
     if as_of := business_date(options.run_time):
         account_for_tickers(outputs, as_of, jobs).orderBy("job_version").show()
+    if held := [version for version, status in statuses.items() if status is RunStatus.HELD]:
+        outputs.runs([outputs.attempts(version, as_of)[-1] for version in held]).findings().show(truncate=False)
+        raise SystemExit(f"held back: {', '.join(held)}")
+
+
+def release(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Publish a run that the gate held back."""
+    Outputs(inputs.spark, options.output).release(options.job, options.as_of)
+
+
+def withdraw(inputs: Inputs, options: argparse.Namespace) -> None:
+    """Take a published run out of view, so that readers get the one before it."""
+    Outputs(inputs.spark, options.output).withdraw(options.job, options.as_of)
+
+
+def audit(inputs: Inputs, options: argparse.Namespace) -> None:
+    """List where the tables of the runs in the forecast folder that --input names disagree."""
+    found = write_table(inconsistencies(Outputs(inputs.spark, inputs.folder).current()), options.output)
+    if count := found.count():
+        raise SystemExit(f"{count} inconsistencies; see {options.output}")
 
 
 def changes(inputs: Inputs, options: argparse.Namespace) -> None:
@@ -187,6 +209,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--resume", action="store_true", help="skip versions already published")
     command.add_argument("--stored-models", action="store_true", help="score saved models instead")
     command.add_argument("--models-of", metavar="OUTPUT", help="score the models of earlier runs instead")
+    command.add_argument(
+        "--gate",
+        nargs="?",
+        type=float,
+        const=PublicationGate.max_lost_share,
+        metavar="SHARE",
+        help="hold back a run that is inconsistent, wild, or loses over this share of symbols (default: %(const)s)",
+    )
     add_quarantine_option(command)
     bars = command.add_mutually_exclusive_group()
     bars.add_argument("--store", help="folder into which new files of the feeds are loaded (default: OUTPUT/store)")
@@ -199,6 +229,13 @@ def _parser() -> argparse.ArgumentParser:
         help="'upserted' for a table kept by merge-files, merge-vendor or the bars stream",
     )
     add_command(changes).add_argument("--as-of", type=date, required=True)
+    add_command(audit)
+    for run in (release, withdraw):
+        command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, input="", table=[])
+        command.add_argument("--output", required=True, help="the forecast folder")
+        command.add_argument("--job", choices=versions, required=True)
+        command.add_argument("--as-of", type=date, required=True)
     add_quarantine_option(add_command(sync))
     add_command(compact)
     add_command(bucket_bars).add_argument("--buckets", type=int, help="default: the shuffle partitions")

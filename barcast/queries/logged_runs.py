@@ -8,7 +8,8 @@ from barcast.plans.jobs import DIRECTION, PULLBACKS, RETURNS
 from barcast.queries.indicators import DISTANCE_FROM_HIGH_SQL, indicators_sql
 from barcast.queries.loads import BARS_SQL, MARKET_OF_TICKER, UPLOADS_LOAD_SQL, routed_bars_sql
 from barcast.queries.market import regimes_sql
-from barcast.runtime import new_work_folder
+from barcast.reports.publication import PublicationGate
+from barcast.runtime import materialize, new_work_folder
 from barcast.sinks.outputs import RUN_KEY
 from barcast.sources.prices import BAR_VALUES
 from barcast.sources.tables import Inputs
@@ -110,12 +111,9 @@ def display_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("run_id", "symbol", *RUN_KEY, *DISPLAY_FIELDS)
 
 
-DISPLAY_FORECASTS_SQL = f"""
-SELECT run_id, replace(ticker, '.KS', '') AS symbol, job_version, as_of, CASE
-        WHEN regexp_full_match(symbol, '[0-9]+') THEN printf('%,d', trunc(predicted_price)::BIGINT)
-        ELSE printf('$%.2f', predicted_price)
-    END AS pred,
-    printf('%.2f%%', predicted_return) AS expected_return, printf('%.1f점', score) AS confidence
+RUN_RECORDS_SQL = f"""
+SELECT run_id, replace(ticker, '.KS', '') AS symbol, job_version, as_of, started_at,
+    predicted_return, predicted_price, score
 FROM (
     ({ENSEMBLE_RETURN_SCORES_SQL})
     UNION ALL BY NAME ({ENSEMBLE_DIRECTION_SCORES_SQL})
@@ -127,6 +125,14 @@ JOIN (
 ) USING (run_id, ticker)
 QUALIFY row_number() OVER (PARTITION BY run_id, symbol ORDER BY last_output_id DESC) = 1
 """
+DISPLAY_FORECASTS_SQL = f"""
+SELECT run_id, symbol, job_version, as_of, CASE
+        WHEN regexp_full_match(symbol, '[0-9]+') THEN printf('%,d', trunc(predicted_price)::BIGINT)
+        ELSE printf('$%.2f', predicted_price)
+    END AS pred,
+    printf('%.2f%%', predicted_return) AS expected_return, printf('%.1f점', score) AS confidence
+FROM ({RUN_RECORDS_SQL})
+"""
 
 
 def publish_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +159,32 @@ def publish_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_folder(spark, "payloads")
     documents = logged_runs.publish_run_payloads(Inputs(spark, data_dir), path)
     return documents.select("run_id", *RUN_KEY, "symbols", "payload")
+
+
+def publication_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which logged runs the publication gate would have held: for lost symbols, wild returns or price jumps."""
+    return PublicationGate().replay(materialize(logged_runs.run_records(Inputs(spark, data_dir))))
+
+
+PUBLICATION_CHECKS_SQL = f"""
+WITH records AS MATERIALIZED ({RUN_RECORDS_SQL}), sizes AS (
+    SELECT run_id, job_version, as_of, started_at, count(*) AS symbols FROM records GROUP BY ALL
+), sequence AS (
+    SELECT *, lag(run_id) OVER w AS baseline_run_id, lag(symbols, 1, 0) OVER w AS baseline_symbols
+    FROM sizes WINDOW w AS (PARTITION BY job_version ORDER BY started_at, run_id)
+), counts AS (
+    SELECT own.run_id, count(earlier.symbol) AS shared,
+        count(*) FILTER (abs(own.predicted_return) > 30) AS wild_forecasts,
+        count(*) FILTER (
+            own.predicted_price > 2 * earlier.predicted_price OR earlier.predicted_price > 2 * own.predicted_price
+        ) AS price_jumps
+    FROM records AS own JOIN sequence USING (run_id)
+    LEFT JOIN records AS earlier ON earlier.run_id = baseline_run_id AND earlier.symbol = own.symbol
+    GROUP BY own.run_id
+)
+SELECT run_id, job_version, as_of, baseline_run_id, symbols, baseline_symbols,
+    baseline_symbols - shared AS lost_symbols, symbols - shared AS new_symbols, wild_forecasts, price_jumps,
+    4 * lost_symbols > baseline_symbols AS too_many_lost, 20 * wild_forecasts > symbols AS too_many_wild,
+    20 * price_jumps > shared AS too_many_jumps, too_many_lost OR too_many_wild OR too_many_jumps AS held
+FROM sequence JOIN counts USING (run_id)
+"""
