@@ -1,5 +1,6 @@
 """Ragged data inside a task: one flat NumPy array, and the ``bounds`` between its rows."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -88,6 +89,18 @@ def small_batches(batches: Iterable[pa.Array], limit: int = BATCH_BYTES) -> Iter
     for batch in batches:
         for rows in slices_by_size(flat_bytes(batch)[1], limit):
             yield batch[rows]
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy have an allocator each, and both keep what they once needed. A worker serves one
+    stage after another, so it would otherwise grow to the sum of their peaks and stay there.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(ctypes.c_size_t(0))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[pa.Table]:

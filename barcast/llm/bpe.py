@@ -21,7 +21,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from barcast.llm.arrays import (
-    BATCH_BYTES,
     binary_array,
     bounds_of,
     flat_bytes,
@@ -41,6 +40,8 @@ CHARACTER_CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "s": r"\s"}
 SURROGATES = range(0xD800, 0xE000)
 REMEMBERED_PAIRS = 1 << 18
 NO_RANK = 2**31
+# Decoding takes several scratch numbers per token.
+TOKENS_AT_ONCE = 1 << 18
 
 
 def _spelled_out(character_class: str) -> str:
@@ -98,7 +99,7 @@ class BytePairEncoding:
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             spell = _Speller(self.ranks)
             for batch in batches:
-                for rows in slices_by_size(_list_bounds(batch), BATCH_BYTES // 4):
+                for rows in slices_by_size(_list_bounds(batch), TOKENS_AT_ONCE):
                     yield spell.texts(batch[rows])
 
         return bpe_decode(ids)
@@ -112,7 +113,8 @@ class BytePairEncoding:
             encode, spell = tools()
             for texts in small_batches(batches):
                 ids = list_array(*encode(texts))
-                yield pa.StructArray.from_arrays([ids, spell.texts(ids)], ["ids", "decoded"])
+                for rows in slices_by_size(_list_bounds(ids), TOKENS_AT_ONCE):
+                    yield pa.StructArray.from_arrays([ids[rows], spell.texts(ids[rows])], ["ids", "decoded"])
 
         return bpe_round_trip(text_bytes(text))
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import SparkSession
 
-from barcast.llm.arrays import binary_array, flat_bytes, flat_lists
+from barcast.llm.arrays import binary_array, flat_bytes, flat_lists, release_memory
 
 # A memo forgets its last quarter, which holds the rarer words, when it outgrows either bound.
 MEMO_WORDS = 800_000
@@ -26,6 +26,7 @@ def per_worker[T](make: Callable[[], T]) -> Callable[[], T]:
 
     def value() -> T:
         if not shelf.value:
+            release_memory()
             shelf.value.append(make())
         return shelf.value[0]
 
