@@ -20,10 +20,11 @@ from barcast.plans.indicator_table import IndicatorTable
 from barcast.plans.jobs import JOBS, ForecastJob
 from barcast.plans.loads import CLEANINGS, UpsertedBars, load_table, merge_bar_files, merge_vendor_bars
 from barcast.queries.catalog import all_queries
+from barcast.reports.manifests import document_totals, fragment_manifest
 from barcast.reports.publication import PublicationGate, inconsistencies
 from barcast.reports.reruns import rerun_changes
 from barcast.runtime import build_session
-from barcast.sinks.outputs import Outputs, RunStatus
+from barcast.sinks.outputs import RUN_KEY, Outputs, RunStatus
 from barcast.sinks.parquet import replace_table, write_table
 from barcast.sources.bar_folders import FORMAT_OPTIONS, BarFolder
 from barcast.sources.bucketed_bars import BucketedBars
@@ -89,6 +90,15 @@ def audit(inputs: Inputs, options: argparse.Namespace) -> None:
         raise SystemExit(f"{count} inconsistencies; see {options.output}")
 
 
+def manifest(inputs: Inputs, options: argparse.Namespace) -> None:
+    """List the parts, sizes and checksums of the payloads in the forecast folder that --input names."""
+    fragments = Outputs(inputs.spark, inputs.folder).current(as_of=options.as_of).payload_fragments()
+    parts = write_table(fragment_manifest(fragments, RUN_KEY), f"{options.output}/parts")
+    documents = write_table(document_totals(parts, RUN_KEY), f"{options.output}/documents")
+    if count := documents.where("NOT parts_fit").count():
+        raise SystemExit(f"the parts of {count} documents do not fit; see {options.output}")
+
+
 def changes(inputs: Inputs, options: argparse.Namespace) -> None:
     """Compare the last two runs of a date, ticker by ticker, in the forecast folder that --input names."""
     rerun_changes(Outputs(inputs.spark, inputs.folder), options.as_of).write.parquet(options.output)
@@ -230,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add_command(changes).add_argument("--as-of", type=date, required=True)
     add_command(audit)
+    add_command(manifest).add_argument("--as-of", type=date, help="default: all dates")
     for run in (release, withdraw):
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, input="", table=[])

@@ -32,8 +32,8 @@ def run_backfill(
     """Retrain and publish every logged run, or those of a period; return the forecasts with outcomes.
 
     Each version and date is done as of its last start, with the watch lists of that moment, and gives
-    the very numbers that the live job would have. A forecast is graded on the move from its own last
-    bar to the next.
+    the very numbers that the live job would have. A forecast comes with its number of training samples and
+    its member_predictions, and is graded on the move from its own last bar to the next.
 
     All the models of ``chunk_dates`` dates train in one stage. Dates already finished in ``outputs``
     are skipped, so a period can be extended. Models and lineage are kept where a live run keeps them: a
@@ -49,9 +49,14 @@ def run_backfill(
             _repeat_chunk(job.adapted_to(chunk), chunk, outputs, seed)
 
     run_together(inputs.spark, *(partial(repeat, job) for job in jobs))
-    forecasts = outputs.forecasts().join(F.broadcast(schedule), list(RUN_KEY))
-    basis = ["symbol", "ticker", "run_id", "last_date", "last_close"]
-    record = forecasts.select(*RUN_KEY, *basis, "predicted_return", "predicted_price", "score")
+    runs, key = outputs.current(), [*RUN_KEY, "ticker"]
+    forecasts = (
+        runs.forecasts()
+        .join(F.broadcast(schedule), list(RUN_KEY))
+        .join(runs.lineage().select(*key, "samples"), key, "left")
+    )
+    basis = ["symbol", "ticker", "run_id", "samples", "last_close", F.col("members").alias("member_predictions")]
+    record = forecasts.select(*RUN_KEY, *basis, "predicted_return", "predicted_price", "score", "last_date")
     return with_outcomes(record, inputs.read("price_bars"), start="last_date")
 
 

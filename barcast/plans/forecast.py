@@ -74,7 +74,7 @@ def run_stored_models(
             .join(models, "ticker", "left_anti")
             .withColumns({"stage": F.lit("no_model"), "reason": F.lit("no model is saved for the ticker")})
         )
-        roster = materialize(with_model.unionByName(without_model, allowMissingColumns=True))
+        roster = materialize(with_model.drop("samples").unionByName(without_model, allowMissingColumns=True))
         return settle_tickers(job, data, roster, models)
 
     return _run_jobs(load, inputs, outputs, run_time, jobs, resume)

@@ -17,10 +17,11 @@ from barcast.operators.market import attach_regime, market_regimes
 from barcast.operators.screens import reduce_for_tickers, restrict_to_universe
 from barcast.plans.class_means import with_class_means
 from barcast.plans.jobs import DIRECTION, JOBS, PULLBACKS, RETURNS, ForecastJob
+from barcast.reports.manifests import document_totals, fragment_manifest
 from barcast.runtime import materialize, run_together
 from barcast.sinks.outputs import RUN_KEY, write_forecasts
 from barcast.sinks.parquet import read_table
-from barcast.sinks.payloads import read_payloads, write_payloads
+from barcast.sinks.payloads import FRAGMENT_SYMBOLS, read_fragments, read_payloads, write_payloads
 from barcast.sources.indices import read_market
 from barcast.sources.korean import clean_korean_bars, route_sources
 from barcast.sources.prices import BAR_VALUES, clean_bars
@@ -33,6 +34,8 @@ PUBLISHED_SCHEMA = (
     "symbol string, run_id bigint, pred string, expected_return string, confidence string, "
     "job_version string, as_of date"
 )
+DOCUMENT_KEY = (*RUN_KEY, "run_id")
+DOCUMENT_SCHEMA = "job_version string, as_of date, run_id bigint"
 
 
 def logged_attempts(inputs: Inputs, jobs: Sequence[ForecastJob]) -> DataFrame:
@@ -125,8 +128,15 @@ def rebuild_forecast_table(inputs: Inputs, path: str) -> DataFrame:
 
 def publish_run_payloads(inputs: Inputs, path: str) -> DataFrame:
     """Write one JSON document per logged run that has forecasts, and read them back."""
-    write_payloads(materialize(run_records(inputs)), path, [*RUN_KEY, "run_id"])
-    return read_payloads(inputs.spark, path, "job_version string, as_of date, run_id bigint")
+    write_payloads(materialize(run_records(inputs)), path, DOCUMENT_KEY)
+    return read_payloads(inputs.spark, path, DOCUMENT_SCHEMA)
+
+
+def measure_run_payloads(inputs: Inputs, path: str, fragment_symbols: int = FRAGMENT_SYMBOLS) -> DataFrame:
+    """Write the same documents, and return their ``document_totals``, which unlike their texts have no size limit."""
+    write_payloads(materialize(run_records(inputs)), path, DOCUMENT_KEY, fragment_symbols)
+    fragments = read_fragments(inputs.spark, path, DOCUMENT_SCHEMA)
+    return document_totals(fragment_manifest(fragments, DOCUMENT_KEY), DOCUMENT_KEY)
 
 
 def _runs(inputs: Inputs, jobs: Sequence[ForecastJob]) -> DataFrame:

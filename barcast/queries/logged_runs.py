@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.functions.checksums import POLYNOMIAL
 from barcast.functions.display import DISPLAY_FIELDS
 from barcast.plans import logged_runs
 from barcast.plans.jobs import DIRECTION, PULLBACKS, RETURNS
@@ -161,6 +162,34 @@ def publish_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("run_id", *RUN_KEY, "symbols", "payload")
 
 
+def payload_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and CRC-32 of each logged run's written document, to check an upload of any size against."""
+    return logged_runs.measure_run_payloads(Inputs(spark, data_dir), new_work_folder(spark, "payloads"))
+
+
+PAYLOAD_CHECKSUMS_SQL = f"""
+WITH lines AS (
+    SELECT *, to_json(symbol)::VARCHAR || ':'
+        || to_json(struct_pack(pred, expected_return, confidence))::VARCHAR AS line
+    FROM ({DISPLAY_FORECASTS_SQL})
+), written AS (
+    SELECT job_version, as_of, run_id, count(*) AS symbols, min(symbol) AS first_symbol, max(symbol) AS last_symbol,
+        regexp_extract_all(
+            hex(encode('{{' || string_agg(line, ',' || chr(10) ORDER BY symbol) || '}}' || chr(10))), '..'
+        ) AS octets
+    FROM lines GROUP BY job_version, as_of, run_id
+), spelled AS (
+    SELECT *, flatten(list_transform(
+        octets, lambda octet: list_transform(range(8), lambda place: (('0x' || octet)::BIGINT >> place) & 1)
+    )) AS bits FROM written
+)
+SELECT * EXCLUDE (octets, bits), len(octets) AS bytes, xor({2**32 - 1}, list_reduce(
+    list_prepend({2**32 - 1}, bits), lambda crc, digit: xor(crc >> 1, (xor(crc, digit) & 1) * {POLYNOMIAL})
+)) AS crc32, true AS parts_fit
+FROM spelled
+"""
+
+
 def publication_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which logged runs the publication gate would have held: for lost symbols, wild returns or price jumps."""
     return PublicationGate().replay(materialize(logged_runs.run_records(Inputs(spark, data_dir))))

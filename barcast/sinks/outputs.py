@@ -23,7 +23,7 @@ from barcast import files
 from barcast.models.store import STORED_SCHEMA
 from barcast.runtime import run_together
 from barcast.sinks.parquet import partition_writer, read_table, replace_table
-from barcast.sinks.payloads import fragment_files, parse_records, read_payloads, write_payloads
+from barcast.sinks.payloads import fragment_files, parse_records, read_fragments, read_payloads, write_payloads
 
 RUN_KEY = ("job_version", "as_of")
 ATTEMPT_KEY = (*RUN_KEY, "attempt")
@@ -38,7 +38,7 @@ FORECAST_SCHEMA = (
 REJECT_SCHEMA = f"ticker string, bars bigint, stage string, reason string, {RUN_SCHEMA}"
 LINEAGE_SCHEMA = (
     "ticker string, input_digest bigint, sample_digest bigint, last_close double, predicted_return double, "
-    f"{RUN_SCHEMA}"
+    f"samples bigint, {RUN_SCHEMA}"
 )
 DAMAGED_FILES = "quarantine/files"
 DAMAGED_FILE_SCHEMA = f"source string, path string, initial int, reason string, {RUN_SCHEMA}"
@@ -98,7 +98,10 @@ class Runs:
         return self._read("rejects", REJECT_SCHEMA, self._folders("rejects"))
 
     def lineage(self) -> DataFrame:
-        """Every ticker that passed the checks, published or not: digests of its inputs, and its result."""
+        """Every ticker that passed the checks, published or not: digests of its inputs, and its result.
+
+        ``samples`` counts what its models were trained on, and is null where saved models were used.
+        """
         return self._read("lineage", LINEAGE_SCHEMA, self._folders("lineage"))
 
     def damaged_files(self) -> DataFrame:
@@ -110,6 +113,11 @@ class Runs:
         path, schema = f"{self.folder}/payloads", f"{RUN_SCHEMA}, attempt string"
         return read_payloads(self.spark, path, schema, self._folders("payloads")).drop("attempt")
 
+    def payload_fragments(self) -> DataFrame:
+        """The same documents with a row per file; see ``read_fragments``."""
+        path, schema = f"{self.folder}/payloads", f"{RUN_SCHEMA}, attempt string"
+        return read_fragments(self.spark, path, schema, self._folders("payloads")).drop("attempt")
+
     def payload_records(self) -> DataFrame:
         """The same documents with a row per symbol, read by many tasks."""
         lines = self._read("payloads", f"line string, {RUN_SCHEMA}, attempt string", self._folders("payloads"), "text")

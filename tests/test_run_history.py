@@ -136,3 +136,6 @@ def test_a_backfill_resumes_and_grades_each_forecast_from_its_own_last_bar(spark
         assert (row.last_date, row.last_close, row.next_date) == (friday, feed[-6]["close_px"], monday)
         assert row.actual_return == pytest.approx((feed[-5]["close_px"] / 500 - 1) * 100)
         assert row.hit == (row.predicted_return <= 0)
+        # Of 85 known bars, five lack a momentum and one a label; 15 rows precede the first sample.
+        assert row.samples == (85 - 5 - 1 - 15) * 4 // 5 and len(row.member_predictions) == 5
+        assert row.predicted_return == pytest.approx(sum(row.member_predictions) / 5)
