@@ -121,7 +121,9 @@ def _links(fingerprints: DataFrame, radius: int, slice_size: int) -> DataFrame:
     A bucket above ``slice_size`` is cut into slices, and every two slices meet in a tile of their own.
     """
     masks = F.array(*[F.lit(mask).cast("bigint") for mask in covering_masks(radius)])
-    masked = fingerprints.withColumn("mask", F.explode(masks))
+    # Spark would merge these short rows into a few tasks, unaware that each becomes one per mask.
+    spread = spread_by(fingerprints.withColumn("draw", F.xxhash64("fingerprint")), "draw")
+    masked = spread.withColumn("mask", F.explode(masks))
     entries = masked.select("fingerprint", F.xxhash64("mask", F.expr("fingerprint & mask")).alias("bucket"))
     large = entries.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
     sliced = look_up(entries, store(large.where("slices > 1"), "large-buckets"), "bucket", salt_by="fingerprint")
