@@ -80,6 +80,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     of several, to the nearest, then the smallest identifier. One that reaches no response is a
     capture of its own with a null response. Repeated records count once. Other types are left out.
 
+    Any share of the records may name the same identifier, but those of one capture must fit in a row.
     ``records`` is read several times, so it should be a stored table.
     """
     kind = F.col("record_type")
@@ -140,7 +141,7 @@ def _attach(mains: DataFrame, companions: DataFrame) -> DataFrame:
         # A record's own identifier outranks a mention of it by another record.
         claim = F.struct((F.col("name") != F.col("record_id")).alias("mentioned"), "capture_id")
         claims = reached.withColumn("name", names).groupBy("name").agg(F.min(claim).alias("claim"))
-        offers = loose.withColumn("name", names).join(claims, "name", "left")
+        offers = salted_join(loose.withColumn("name", names), claims, "name", salt_by="record_id")
         step = store(offers.groupBy(*links).agg(F.min("claim")["capture_id"].alias("capture_id")), "companions")
         reached, loose = step.where("capture_id IS NOT NULL"), step.where("capture_id IS NULL").select(*links)
         found.append(reached.select("record_id", "capture_id"))

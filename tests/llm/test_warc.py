@@ -2,6 +2,7 @@ import base64
 import datetime as dt
 import gzip
 import hashlib
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -74,6 +75,17 @@ def test_records_are_joined_in_any_direction_and_across_files(spark, tmp_path):
     }
 
 
+@pytest.mark.usefixtures("nothing_broadcast")
+def test_an_identifier_that_most_records_name_is_joined_in_parts(spark, tmp_path, monkeypatch, plan_of):
+    notes = [record("metadata", f"m{number}", "crawl") for number in range(600)]
+    (tmp_path / "a.warc").write_bytes(b"".join([*notes, record("response", "r"), record("request", "q", "r")]))
+    records, plans = store(warc.read_records(spark, str(tmp_path)), "records"), []
+    monkeypatch.setattr(warc, "store", lambda rows, name: plans.append(plan_of(rows)) or store(rows, name))
+    found = {row.capture_id[4:]: len(row.requests + row.metadata) for row in warc.assemble_captures(records).collect()}
+    assert found == dict.fromkeys(["r", *(f"m{number}" for number in range(600))], 1)
+    assert plans and all(re.search(r"Join \[name#\d+, salt_+#\d+\].*LeftOuter", plan) for plan in plans)
+
+
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     # Archives that are damaged on purpose for the test.
     wrong = record("resource", "b", block=b"x", more=f"WARC-Payload-Digest: sha1:{'A' * 32}\r\n")
