@@ -43,13 +43,16 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Cut out passages of 50 bytes or more that an earlier document holds, and recount n_chars.
 
     A document with nothing left goes. Null and empty texts stay, and rows of one doc_id do not cut
-    each other. A document that holds a benchmark item is not cut: losing a part that it shares, such as
-    an instruction line, would hide the rest of the item from the next stage.
+    each other. A document also goes if it held a benchmark item and no longer shows one once cut: losing
+    a part that it shares, such as an instruction line, would hide the rest of the item from the next stage.
     """
-    whole = unused_name(docs, "whole")
-    matched = DECONTAMINATION.with_matches(docs, read_input(spark, sf_dir, "benchmark"), whole)
-    cut = remove_repeated_passages(matched.withColumn(whole, F.when(F.size(whole) > 0, F.col("text"))), min_bytes=50)
-    left = cut.withColumn("text", F.coalesce(whole, "text")).drop(whole)
+    benchmark = read_input(spark, sf_dir, "benchmark")
+    held, shown, kept = (unused_name(docs, name) for name in ("held", "shown", "kept"))
+    cut = store(remove_repeated_passages(DECONTAMINATION.with_matches(docs, benchmark, held), min_bytes=50), "cut")
+    # Only the texts that held an item are searched again.
+    suspects = cut.withColumns({kept: F.col("text"), "text": F.when(F.size(held) > 0, F.col("text"))})
+    searched = DECONTAMINATION.with_matches(suspects, benchmark, shown).withColumn("text", F.col(kept))
+    left = searched.where((F.size(held) == 0) | (F.size(shown) > 0)).drop(held, shown, kept)
     if "n_chars" not in docs.columns:
         return left
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
