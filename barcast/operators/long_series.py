@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from barcast.functions.timeline import Timeline
 from barcast.operators.smoothing import ExponentialMean, with_exponential_means
-from barcast.runtime import materialize, shuffle_partitions
+from barcast.runtime import materialize, tasks_for
 
 # A row's series and range, and its place: 0 for the range's last row, and one less for each before it.
-PART, PLACE = "_part", "_place"
+SERIES, RANGE, PLACE = "_series", "_range", "_place"
+PART = (SERIES, RANGE)
 # The low bits of monotonically_increasing_id, which count the rows of a partition.
 ROW_BITS = 2**33 - 1
-WITHIN = Timeline((PART,), PLACE)
+WITHIN = Timeline(PART, PLACE)
 # The summaries of a series, by how many of its rows lie up to the end of each.
-ACROSS = Timeline(("_series",), "_end")
+ACROSS = Timeline((SERIES,), "_end")
 
 
 @dataclass(frozen=True)
@@ -125,45 +126,57 @@ class _Inheritance(Scan):
 
 @dataclass(frozen=True)
 class LongSeries:
-    """Rows in stored ranges. Each method adds columns, at the cost of one balanced shuffle."""
+    """Rows in stored ranges. Each method adds columns; all share one shuffle, which gives each range a task."""
 
     frame: DataFrame
+    # The number of ranges, until that shuffle has been added.
+    stored_ranges: int | None = None
 
     @classmethod
-    def of(cls, frame: DataFrame, key: Sequence[str], order: Sequence[str], ranges: int | None = None) -> "LongSeries":
-        """Cut the series named by ``key``, whose rows ``order`` must tell apart.
-
-        The ranges come from a sample, so they are stored: both passes, and any retry, must see the same.
+    def of(
+        cls,
+        frame: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        ranges: int | None = None,
+        distinct: bool = False,
+    ) -> "LongSeries":
+        """Cut the series named by ``key``, whose rows ``order`` must tell apart; ``distinct`` drops copies.
+
+        By default the ranges grow in number with the rows, and not in size. They come from a sample, so
+        they are stored: both passes, and any retry, must see the same.
         """
-        columns = [*key, *order]
-        cut = frame.repartitionByRange(ranges or shuffle_partitions(frame.sparkSession), *columns)
+        columns, ranges = [*key, *order], ranges or tasks_for(frame.sparkSession, frame.count())
+        cut = frame.repartitionByRange(ranges, *columns)
+        cut = cut.distinct() if distinct else cut
         marks = {
-            PART: F.struct(F.struct(*key).alias("series"), F.spark_partition_id().alias("range")),
+            SERIES: F.struct(*key),
+            RANGE: F.spark_partition_id(),
             PLACE: -F.monotonically_increasing_id().bitwiseAND(ROW_BITS),
         }
-        return cls(materialize(cut.sortWithinPartitions(*map(F.desc, columns)).withColumns(marks)))
+        return cls(materialize(cut.sortWithinPartitions(*map(F.desc, columns)).withColumns(marks)), ranges)
 
     def rows(self) -> DataFrame:
-        return self.frame.drop(PART, PLACE)
+        return self.frame.drop(*PART, PLACE)
 
     def with_columns(self, columns: Mapping[str, Column]) -> "LongSeries":
         """Add columns that need only their own row, and no shuffle."""
-        return LongSeries(self.frame.withColumns(dict(columns)))
+        return replace(self, frame=self.frame.withColumns(dict(columns)))
 
     def with_scans(self, scans: Mapping[str, Scan]) -> "LongSeries":
         carries = {f"_carry_{number}": scan for number, scan in enumerate(scans.values())}
         summaries = [scan.summarize().alias(carry) for carry, scan in carries.items()]
         carried = (
-            self.frame.groupBy(PART)
+            self.frame.groupBy(*PART)
             .agg(F.count("*").alias("_end"), *summaries)
-            .withColumns({"_series": F.col(PART)["series"], "_range": F.col(PART)["range"]})
-            .withColumn("_end", F.sum("_end").over(replace(ACROSS, order="_range").so_far))
+            .withColumn("_end", F.sum("_end").over(replace(ACROSS, order=RANGE).so_far))
             .withColumns({carry: scan.combine(F.col(carry)) for carry, scan in carries.items()})
             .withColumns({"_position": ACROSS.position()} | {carry: ACROSS.shift(carry) for carry in carries})
             .where("_position > 1")
         )
+        rows = self.frame.repartitionById(self.stored_ranges, RANGE) if self.stored_ranges else self.frame
         # Only a range's first series can have begun earlier, so there is at most one carry per range.
-        resumed = self.frame.join(F.broadcast(carried.select(PART, *carries)), PART, "left")
+        resumed = rows.join(F.broadcast(carried.select(*PART, *carries)), list(PART), "left")
         results = {name: scan.resume(F.col(carry)) for name, (carry, scan) in zip(scans, carries.items())}
         return LongSeries(resumed.withColumns(results).drop(*carries))
 

@@ -21,7 +21,7 @@ def quote_trends(feed: DataFrame, ranges: int | None = None) -> DataFrame:
     - obv, the running volume, signed by each change; null while that passes 64 bits. A quote of an
       unfinished bar adds only what was traded since the quote before.
     """
-    quotes = valid_rows(feed).select(*BAR_KEY, *FETCH_ORDER, "close_px", "volume").distinct()
+    quotes = valid_rows(feed).select(*BAR_KEY, *FETCH_ORDER, "close_px", "volume")
     close, volume, change = F.col("close_px"), F.col("volume"), F.col("close_px") - F.col("last_close_px")
     added = F.when(F.col("bar_date") == F.col("last_bar_date"), F.greatest(volume - F.col("last_volume"), F.lit(0)))
     means = {
@@ -30,7 +30,7 @@ def quote_trends(feed: DataFrame, ranges: int | None = None) -> DataFrame:
         "mean_move": ExponentialMean(F.abs(change), 1 / RSI_BARS, adjust=False),
     }
     return (
-        LongSeries.of(quotes, ["ticker"], ["bar_date", *FETCH_ORDER], ranges)
+        LongSeries.of(quotes, ["ticker"], ["bar_date", *FETCH_ORDER], ranges, distinct=True)
         .with_scans({f"last_{name}": Previous(name) for name in ("bar_date", "close_px", "volume")})
         .with_columns({"volume": added.otherwise(volume), "move": F.when(change != 0, change)})
         .with_columns({"flow": signed_volume(change).cast("decimal(20, 0)")})

@@ -1,5 +1,6 @@
 """Sessions, shared working storage and concurrent actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -28,6 +29,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+# A chain of windows holds all of a task's rows once per sort, which comes to about a kilobyte a row.
+ROWS_PER_TASK = 500_000
 
 
 def build_session(app_name: str = "barcast") -> SparkSession:
@@ -67,6 +70,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if _is_local(spark) else configured
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The least multiple of a shuffle's width at which a task's share of ``rows`` is within ``ROWS_PER_TASK``."""
+    width = shuffle_partitions(spark)
+    return width * max(1, math.ceil(rows / (width * ROWS_PER_TASK)))
+
+
 def spread_by(frame: DataFrame, *key: str) -> DataFrame:
     """Shuffle by ``key`` for work that is heavy per byte, such as a long chain of windows.
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barcast import runtime
 from barcast.functions.timeline import Timeline
 from barcast.operators.long_series import First, ForwardFill, LongSeries, Previous, RunningTotal
 from barcast.operators.smoothing import ExponentialMean, with_exponential_means
@@ -52,6 +53,15 @@ def test_one_long_series_runs_in_many_tasks_and_equals_the_plain_fold(spark):
         np.testing.assert_allclose(found[name], expected, rtol=1e-11)
 
 
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 1000)
+    rows = spark.range(24_000).selectExpr("if(id % 3 = 0, 'hot', string(id % 100)) AS key", "id AS place", "1 AS x")
+    totals = LongSeries.of(rows, ["key"], ["place"]).with_scans({"total": RunningTotal("x")}).rows()
+    found = totals.withColumn("task", F.spark_partition_id()).toArrow().sort_by("place").to_pandas()
+    assert found.task.value_counts().max() < 1.5 * runtime.ROWS_PER_TASK
+    assert found.total.tolist() == found.groupby("key").x.cumsum().tolist() and len(found) == 24_000
+
+
 def test_quotes_in_many_ranges_and_in_none(awkward):
     found = quote_trends(awkward.read("price_bars"), ranges=60)
     assert_matches_sql(found, indicators.QUOTE_INDICATORS_SQL, awkward.folder, atol=1e-8)
