@@ -11,9 +11,9 @@ from barcast.operators.smoothing import ExponentialMean, span_alpha, with_expone
 from barcast.plans.indicator_table import IndicatorTable
 from barcast.plans.quotes import quote_trends
 from barcast.queries.loads import BARS_SQL, VALID_ROWS_SQL
-from barcast.runtime import new_work_folder, spread_by
+from barcast.runtime import new_work_folder
 from barcast.sources.bucketed_bars import BucketedBars
-from barcast.sources.prices import BAR_KEY, clean_bars
+from barcast.sources.prices import BAR_KEY, bars_by_ticker, clean_bars
 from barcast.sources.tables import Inputs
 
 # Rows fetched from this moment on reach the indicator table as an update, not in its first load.
@@ -92,7 +92,7 @@ def _per_bar_sql(columns: str) -> str:
 
 
 def _bars(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    return spread_by(clean_bars(Inputs(spark, data_dir).read("price_bars"), values), "ticker")
+    return bars_by_ticker(Inputs(spark, data_dir).read("price_bars"), values)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from barcast.queries.loads import BARS_SQL, MARKET_OF_TICKER, recent_bars_sql
 from barcast.queries.market import MARKET_REGIME_HISTORY_SQL, MARKET_REGIME_SQL
 from barcast.reports import screening
 from barcast.sources.indices import read_market
-from barcast.sources.prices import clean_bars
+from barcast.sources.prices import bars_by_ticker
 from barcast.sources.tables import Inputs
 
 
@@ -74,7 +74,7 @@ WHERE bar_date = last_date AND in_pullback
 def pullback_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A test of the pullback job's rules on all history: what the next bar did in each case."""
     inputs = Inputs(spark, data_dir)
-    bars = clean_bars(inputs.read("price_bars"), ["close_px", "volume"])
+    bars = bars_by_ticker(inputs.read("price_bars"), ["close_px", "volume"])
     return screening.signal_outcomes(bars, read_market(inputs))
 
 
@@ -94,5 +94,5 @@ WHERE target_return IS NOT NULL GROUP BY 1, 2, 3, 4
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly 5%, 50% and 95% quantiles of momentum, RSI and distance from the high, per market."""
-    bars = clean_bars(Inputs(spark, data_dir).read("price_bars"), ["close_px"])
+    bars = bars_by_ticker(Inputs(spark, data_dir).read("price_bars"), ["close_px"], spread_small=False)
     return screening.feature_quantiles(bars)

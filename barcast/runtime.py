@@ -76,12 +76,13 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return width * max(1, math.ceil(rows / (width * ROWS_PER_TASK)))
 
 
-def spread_by(frame: DataFrame, *key: str) -> DataFrame:
+def spread_by(frame: DataFrame, *key: str, rows: int = 0) -> DataFrame:
     """Shuffle by ``key`` for work that is heavy per byte, such as a long chain of windows.
 
-    A stated number of partitions keeps Spark from merging them by size and leaving cores idle.
+    A stated number of partitions keeps Spark from merging them by size and leaving cores idle. Given
+    about how many ``rows`` there are, that number grows with them.
     """
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
+    return frame.repartition(tasks_for(frame.sparkSession, rows), *key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -6,11 +6,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast import runtime
 from barcast.functions.dates import Lookback, exchange_date, exchange_time
 from barcast.functions.numeric import finite_or_null, is_price
 from barcast.operators.latest import latest
 from barcast.operators.screens import reduce_for_tickers
-from barcast.runtime import materialize
+from barcast.runtime import materialize, spread_by
 from barcast.sources.tables import FETCH_ORDER
 from barcast.sources.validation import Checks, failing_rows, passes, with_reason
 
@@ -68,6 +69,15 @@ def clean_bars(
     return reduce_for_tickers(rows, tickers, last_versions)
 
 
+def bars_by_ticker(feed: DataFrame, values: Sequence[str] = BAR_VALUES, spread_small: bool = True) -> DataFrame:
+    """All clean bars, partitioned for windows by ticker in tasks whose size does not grow with the feed.
+
+    Without ``spread_small``, a feed that fits one task is left to Spark's own partitioning.
+    """
+    bars, rows = clean_bars(feed, values), feed.count()
+    return spread_by(bars, "ticker", rows=rows) if spread_small or rows > runtime.ROWS_PER_TASK else bars
+
+
 def full_bars(feed: DataFrame) -> DataFrame:
     """Clean bars with all four prices and the time of fetching. High and low are null if unusable."""
     bars = clean_bars(feed, ["open_px", "high_px", "low_px", "close_px", "volume", "fetched_at"])

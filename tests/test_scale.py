@@ -19,6 +19,7 @@ from barcast.plans.dataset import Dataset
 from barcast.plans.jobs import PULLBACKS, RETURNS, load_run_data
 from barcast.plans.run_data import RunData
 from barcast.queries import AS_OF, features, indicators, market, reports
+from barcast.queries.screens import approx_feature_quantiles, pullback_signal_outcomes
 from barcast.reports.feed_audits import revisions
 from barcast.sources.bucketed_bars import BucketedBars
 from barcast.sources.prices import clean_bars
@@ -48,6 +49,13 @@ def test_versions_shrink_before_the_first_shuffle_and_windows_share_one(spark, s
     assert "high_px" not in plan
 
 
+@pytest.mark.parametrize("query", [approx_feature_quantiles, pullback_signal_outcomes, indicators.rsi_recursive])
+def test_windows_over_the_whole_market_take_more_tasks_for_more_bars(spark, small_dir, plan_of, monkeypatch, query):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", Inputs(spark, small_dir).read("price_bars").count() // 50)
+    (width,) = re.findall(r"Exchange hashpartitioning\(ticker#\d+, (\d+)\)", plan_of(query(spark, small_dir)))
+    assert int(width) >= 50
+
+
 def test_a_whole_dataset_shuffles_its_bars_by_ticker_once(spark, small_dir, plan_of):
     plan = plan_of(features.pullback_sequences(spark, small_dir))
     assert shuffle_keys(plan) == [["ticker"], ["ticker", "bar_date"]]
