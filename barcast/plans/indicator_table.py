@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.functions.numeric import gain, loss
-from barcast.functions.timeline import BY_TICKER
+from barcast.functions.timeline import Timeline
 from barcast.operators import indicators
 from barcast.operators.latest import latest
 from barcast.operators.screens import qualify
@@ -18,14 +18,16 @@ from barcast.operators.smoothing import (
     span_alpha,
     with_exponential_means,
 )
-from barcast.runtime import materialize, spread_by
-from barcast.sinks.keyed_table import KeyedTable
+from barcast.runtime import materialize
+from barcast.sinks.keyed_table import WRITER, KeyedTable
 from barcast.sinks.layout import FIRST_DAY
 from barcast.sources.prices import BAR_KEY, valid_rows
 from barcast.sources.tables import FETCH_ORDER
 
 # How many of a ticker's latest dates are remembered: about a year.
 TAIL_DATES = 256
+# A ticker has one writer, so these are its usual windows, run in the task that stores their results.
+IN_WRITER = Timeline(("ticker", WRITER))
 
 
 class IndicatorGroup(NamedTuple):
@@ -33,10 +35,10 @@ class IndicatorGroup(NamedTuple):
 
     schema: str
     frame_bars: int
-    compute: Callable[[DataFrame], DataFrame]
+    compute: Callable[..., DataFrame]
 
 
-def _resume_trends(bars: DataFrame) -> DataFrame:
+def _resume_trends(bars: DataFrame, timeline: Timeline) -> DataFrame:
     """Continue the running indicators from the last settled row, through the rows after it."""
     fresh, is_anchor = ~F.col("settled"), F.col("is_anchor")
     close, change = F.col("close_px"), F.col("change")
@@ -60,20 +62,20 @@ def _resume_trends(bars: DataFrame) -> DataFrame:
     }
     strength = indicators.relative_strength(F.col("mean_gain"), F.col("mean_loss"))
     macd = F.when(F.isnull("rsi"), 0.0).otherwise(F.col("fast_mean") - F.col("slow_mean"))
-    so_far = BY_TICKER.so_far
+    so_far = timeline.so_far
     return (
         bars.withColumns(
             {
-                "change": BY_TICKER.diff("close_px"),
-                "is_anchor": F.col("settled") & ~BY_TICKER.shift("settled", -1),
+                "change": timeline.diff("close_px"),
+                "is_anchor": F.col("settled") & ~timeline.shift("settled", -1),
             }
         )
-        .transform(with_exponential_means, means)
+        .transform(with_exponential_means, means, timeline)
         .withColumns(
             {
                 "bar_no": F.sum(continued("bar_no", F.lit(1))).over(so_far),
                 "obv": F.try_sum(continued("obv", indicators.signed_volume(change))).over(so_far),
-                "rsi": BY_TICKER.forward_fill(continued("rsi", F.when(change != 0, strength))),
+                "rsi": timeline.forward_fill(continued("rsi", F.when(change != 0, strength))),
             }
         )
         .withColumn("macd", macd)
@@ -122,7 +124,7 @@ class IndicatorTable:
         update_no = self.table.next_batch() if update_no is None else update_no
         rows = self._affected_bars(valid_rows(feed).select(*BAR_KEY, "close_px", "volume", *FETCH_ORDER))
         for group in self.groups:
-            rows = group.compute(rows)
+            rows = group.compute(rows, timeline=IN_WRITER)
         rows = rows.withColumn("update_no", F.lit(update_no).cast("bigint"))
         self.table.upsert(rows.where(~F.col("settled")), update_no)
         self._catch_up_tails()
@@ -136,18 +138,20 @@ class IndicatorTable:
 
     def _affected_bars(self, arrived: DataFrame) -> DataFrame:
         """Each ticker's bars from its earliest changed date on, after one ``settled`` frame."""
-        new = materialize(latest(arrived, BAR_KEY, FETCH_ORDER).withColumn("settled", F.lit(False)))
-        needed = self._stored_frames(new.groupBy("ticker").agg(F.min("bar_date").alias("changed_from")))
-        versions = spread_by(needed.unionByName(new, allowMissingColumns=True), "ticker")
-        in_order = Window.partitionBy("ticker").orderBy("bar_date", *FETCH_ORDER, "update_no")
+        new = latest(arrived, BAR_KEY, FETCH_ORDER).withColumn("settled", F.lit(False))
+        needed = self._stored_frames(arrived)
+        versions = needed.unionByName(new, allowMissingColumns=True)
+        versions = self.table.spread(versions, needed.select().union(arrived.select()).count())
+        in_order = Window.partitionBy(*IN_WRITER.key).orderBy("bar_date", *FETCH_ORDER, "update_no")
         is_superseded = F.lead("bar_date").over(in_order).eqNullSafe(F.col("bar_date"))
         return qualify(versions, ~is_superseded)
 
-    def _stored_frames(self, changed: DataFrame) -> DataFrame:
-        """The stored rows from one frame before each ticker's ``changed_from``, superseded or not."""
+    def _stored_frames(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows from one frame before each ticker's earliest ``arrived`` date, superseded or not."""
         if not self.table.next_batch():
             return self.table.history(lambda _: False)
         self._catch_up_tails()
+        changed = materialize(arrived.groupBy("ticker").agg(F.min("bar_date").alias("changed_from")))
         earlier = F.filter("dates", lambda date: date < F.col("changed_from"))
         first_date = F.when(F.size("dates") < TAIL_DATES, F.array_min("dates"))
         read_from = F.coalesce(F.get(earlier, self.frame_bars - 1), first_date)

@@ -1,5 +1,6 @@
 """Upserts on partitioned Parquet, by appending each batch and resolving keys when reading."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -11,10 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast import files
+from barcast.operators.bloom import with_bloom_test
+from barcast.runtime import tasks_for
 from barcast.sinks import layout
 from barcast.sinks.layout import ALL_PARTITIONS, Partition, newest_writes, partition_of
 
 Wanted = Callable[[Partition], bool]
+# The column in which ``spread`` notes a row's task, and the fewest rows worth a further task's files.
+WRITER = "_writer"
+MIN_WRITER_ROWS = 50_000
+# More replaced keys than this are broadcast as a Bloom filter.
+MAX_BROADCAST_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,6 +53,16 @@ class KeyedTable:
             if long := {part for part, folders in touched.items() if len(folders) > self.compact_after}:
                 self._write(self.read(long.__contains__), batch, "snapshot", deleted=False)
 
+    def spread(self, rows: DataFrame, count: int) -> DataFrame:
+        """Shuffle about ``count`` rows by the first key column, so that each task lies within one bucket.
+
+        Windows by that column and ``WRITER`` keep the rows in place, and ``upsert`` writes them from there.
+        """
+        buckets = layout.bucket_count(self.spark, self.path)
+        wanted = min(tasks_for(self.spark, count), max(count // MIN_WRITER_ROWS, 1))
+        tasks = buckets * math.ceil(wanted / buckets)
+        return rows.withColumn(WRITER, layout.bucket_of(self.key[0], tasks).cast("int")).repartitionById(tasks, WRITER)
+
     def read(self, wanted: Wanted = lambda _: True) -> DataFrame:
         """The current rows of the ``wanted`` partitions. Only those with several folders are shuffled."""
         parts = self._live(wanted).values()
@@ -53,9 +71,8 @@ class KeyedTable:
         newer = self._scan(folder for folders in parts for folder in folders[1:])
         if self.version:
             newer = newer.union(oldest)
-        else:
-            # The oldest folders hold most rows, and need not be shuffled to drop a few replaced ones.
-            settled = settled.unionByName(oldest.join(newer, list(self.key), "left_anti"))
+        elif any(len(folders) > 1 for folders in parts):
+            settled = settled.unionByName(self._not_replaced(oldest, newer))
         newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, (*self.version, "batch")))
         resolved = newer.withColumn("rank", F.row_number().over(newest_first)).where("rank = 1")
         return settled.union(resolved.drop("rank")).where(~F.col("deleted")).drop("batch", "deleted")
@@ -81,11 +98,22 @@ class KeyedTable:
     def next_batch(self) -> int:
         return next((batch + 1 for batch, _ in self._writes(0)), 0)
 
+    def _not_replaced(self, oldest: DataFrame, newer: DataFrame) -> DataFrame:
+        """The oldest folders hold most rows, and need not be shuffled to drop a few replaced ones."""
+        keys = newer.select(*self.key)
+        if keys.count() <= MAX_BROADCAST_KEYS:
+            return oldest.join(F.broadcast(keys), keys.columns, "left_anti")
+        hashed = (rows.withColumn("_key", F.xxhash64(*self.key)) for rows in (oldest, keys))
+        tested = with_bloom_test(*hashed, "_key", "_doubtful")
+        cleared = tested.where("_doubtful").join(keys, keys.columns, "left_anti")
+        return tested.where("NOT _doubtful").unionByName(cleared).select(*oldest.columns)
+
     def _write(self, rows: DataFrame, batch: int, kind: str, deleted: Column | bool) -> None:
         folders = layout.write_folders(batch, f"{kind}-{uuid.uuid4().hex[:12]}")
         marks = [F.lit(batch).cast("bigint").alias("batch"), F.lit(deleted).eqNullSafe(True).alias("deleted")]
         stored = self._placed(rows.select(*StructType.fromDDL(self.schema).names, *marks))
-        writer = stored.hint("rebalance", *Partition._fields).withColumns({n: F.lit(folders[n]) for n in folders}).write
+        stored = stored if WRITER in rows.columns else stored.hint("rebalance", *Partition._fields)
+        writer = stored.withColumns({name: F.lit(folder) for name, folder in folders.items()}).write
         writer.mode("append").partitionBy(*Partition._fields, *folders).parquet(self.path)
         files.write_text(self.spark, "/".join([self.path, "_writes", *map("=".join, folders.items())]), "")
 

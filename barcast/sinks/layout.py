@@ -51,14 +51,23 @@ def newest_writes(spark: SparkSession, folder: str) -> Iterator[tuple[int, str]]
             yield from ((batch, f"{name}/{path}") for batch, path in newest_writes(spark, f"{folder}/{name}"))
 
 
-def partition_columns(spark: SparkSession, path: str, bucket_by: str, date: str | None) -> dict[str, Column]:
-    """A row's partition in the table at ``path``, whose number of buckets is fixed on first use."""
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """The number of buckets of the table at ``path``, which is fixed on first use."""
     buckets = files.read_text(spark, f"{path}/_buckets")
     if not buckets:
         buckets = min(max(shuffle_partitions(spark) // PARTITIONS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
         files.write_text(spark, f"{path}/_buckets", str(buckets))
+    return int(buckets)
+
+
+def bucket_of(name: str, buckets: int) -> Column:
+    return F.expr(f"pmod(xxhash64({name}), {buckets})")
+
+
+def partition_columns(spark: SparkSession, path: str, bucket_by: str, date: str | None) -> dict[str, Column]:
+    """A row's partition in the table at ``path``."""
     day = f"least(greatest(date({date}), DATE '{FIRST_DAY}'), DATE '{LAST_DAY}')"
     return {
         "quarter": F.expr(f"year({day}) * 10 + quarter({day})" if date else "0"),
-        "bucket": F.expr(f"pmod(xxhash64({bucket_by}), {int(buckets)})"),
+        "bucket": bucket_of(bucket_by, bucket_count(spark, path)),
     }

@@ -7,12 +7,14 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barcast import files
 from barcast.plans.indicator_table import IndicatorTable
 from barcast.plans.loads import BarTable, load_table, merge_bar_files
 from barcast.queries import AS_OF, indicators, loads
+from barcast.sinks import keyed_table
 from barcast.sinks.keyed_table import KeyedTable
 from barcast.sinks.layout import write_folders
 from barcast.sinks.outputs import write_forecasts
@@ -55,6 +57,14 @@ def scans(monkeypatch) -> list:
     return frames
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """All frames that are written during the test."""
+    frames, begin = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, frame: frames.append(frame) or begin(writer, frame))
+    return frames
+
+
 def test_later_batches_insert_replace_and_delete(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
     assert values(table) == []
@@ -66,6 +76,17 @@ def test_later_batches_insert_replace_and_delete(spark, rows, tmp_path):
     assert values(table) == ["a2", "b3", "c1", "d1"]
 
 
+def test_many_replaced_keys_are_sifted_by_a_bloom_filter(spark, tmp_path, monkeypatch, plan_of):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 10)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    first = spark.range(5000).selectExpr("string(id) AS key", "int(id) AS version", "'old' AS value")
+    table.upsert(first)
+    table.upsert(first.where("version % 10 = 0").withColumn("value", F.lit("new")), delete_if=F.col("key") == "0")
+    assert "bit_or" in plan_of(table.read())
+    found = sorted(row[1:] for row in table.read().collect())
+    assert found == [(number, "old" if number % 10 else "new") for number in range(1, 5000)]
+
+
 def test_versions_decide_before_batches_and_across_snapshots(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"], compact_after=2)
     for version in (2, 3, 1, 0):
@@ -203,6 +224,18 @@ def test_indicator_updates_rewrite_only_from_the_changed_date(spark, tmp_path):
         assert_matches_sql(table.read().select(*columns), sql, so_far)
 
 
+def test_indicators_are_written_by_the_tasks_that_compute_them(spark, tmp_path, monkeypatch, written, plan_of):
+    monkeypatch.setattr(keyed_table, "MIN_WRITER_ROWS", 100)
+    feed = [row for seed in range(40) for row in price_history(f"T{seed}", random_walk(10, seed))]
+    table = IndicatorTable(spark, str(tmp_path / "table"))
+    table.update(to_frame(spark, "price_bars", feed))
+    assert "Exchange" not in plan_of(written[0]).rpartition("Window")[0]
+    assert len(table.read().inputFiles()) <= len(feed) / keyed_table.MIN_WRITER_ROWS
+    columns = ["ticker", "bar_date", "macd", "rsi", "obv"]
+    sql = f"SELECT {', '.join(columns)} FROM ({indicators.ALL_INDICATORS_SQL})"
+    assert_matches_sql(table.read().select(*columns), sql, write_inputs(tmp_path / "inputs", price_bars=feed))
+
+
 def test_a_one_bar_update_opens_only_the_partitions_of_its_frame(spark, tmp_path, scans):
     feed = [row for seed in range(6) for row in price_history(f"T{seed}", random_walk(600, seed))]
     first, update = (to_frame(spark, "price_bars", part) for part in (feed[:-1], feed[-1:]))
