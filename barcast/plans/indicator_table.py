@@ -11,7 +11,7 @@ from barcast.functions.numeric import gain, loss
 from barcast.functions.timeline import Timeline
 from barcast.operators import indicators
 from barcast.operators.latest import latest
-from barcast.operators.screens import qualify
+from barcast.operators.screens import fits_broadcast, qualify
 from barcast.operators.smoothing import (
     ExponentialMean,
     accumulated_weight,
@@ -159,9 +159,10 @@ class IndicatorTable:
         frames = materialize(known.select("ticker", "changed_from", read_from.alias("read_from")))
         starts = frames.withColumn("bar_date", F.coalesce("read_from", F.lit(FIRST_DAY)))
         firsts = {part.bucket: part.quarter for part in sorted(self.table.partitions_of(starts), reverse=True)}
+        # Left to itself, Spark shuffles the opened partitions whole before it learns how small the frames are.
         return (
             self.table.history(lambda part: part.quarter >= firsts.get(part.bucket, math.inf))
-            .join(frames, "ticker")
+            .join(F.broadcast(frames) if fits_broadcast(frames, "ticker") else frames, "ticker")
             .where(F.isnull("read_from") | (F.col("bar_date") >= F.col("read_from")))
             .withColumn("settled", F.col("bar_date") < F.col("changed_from"))
         )

@@ -56,8 +56,9 @@ class IndicatorStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.indicators.update(batch, batch_id)
-        last_rows = latest(self.indicators.changes(batch_id), ["ticker"], ["bar_date"])
         names = {"bar_no": "bars", "bar_date": "last_date", "close_px": "last_close"}
+        changed = self.indicators.changes(batch_id).select("ticker", *names, "macd", "rsi", "obv")
+        last_rows = latest(changed, ["ticker"], ["bar_date"])
         self.states.upsert(last_rows.withColumnsRenamed(names), batch_id)
 
     def read(self) -> DataFrame:

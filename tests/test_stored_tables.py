@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barcast import files
-from barcast.plans.indicator_table import IndicatorTable
+from barcast.plans.indicator_table import TRENDS, IndicatorTable
 from barcast.plans.loads import BarTable, load_table, merge_bar_files
 from barcast.queries import AS_OF, indicators, loads
 from barcast.sinks import keyed_table
@@ -236,6 +236,18 @@ def test_indicators_are_written_by_the_tasks_that_compute_them(spark, tmp_path,
     assert_matches_sql(table.read().select(*columns), sql, write_inputs(tmp_path / "inputs", price_bars=feed))
 
 
+def test_stored_rows_outside_an_update_are_dropped_before_any_shuffle(spark, tmp_path, written, plan_of, request):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    feed, table = price_history("AAA", random_walk(30, 0)), IndicatorTable(spark, str(tmp_path), [TRENDS])
+    table.update(to_frame(spark, "price_bars", feed[:-1]))
+    written.clear()
+    table.update(to_frame(spark, "price_bars", feed[-1:]))
+    (join,) = re.findall(r"\w+Join .*", plan_of(written[0]))
+    assert join.startswith("BroadcastHashJoin") and "read_from" in join
+    assert [row.bar_no for row in table.changes(1).collect()] == [30]
+
+
 def test_a_one_bar_update_opens_only_the_partitions_of_its_frame(spark, tmp_path, scans):
     feed = [row for seed in range(6) for row in price_history(f"T{seed}", random_walk(600, seed))]
     first, update = (to_frame(spark, "price_bars", part) for part in (feed[:-1], feed[-1:]))
