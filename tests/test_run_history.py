@@ -1,12 +1,14 @@
 """Many past runs at once give what each would have found on its own, and see nothing later."""
 
 import datetime as dt
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from barcast import runtime
 from barcast.functions.dates import Lookback
 from barcast.plans import backfill
 from barcast.plans.backfill import run_backfill
@@ -14,6 +16,7 @@ from barcast.plans.dataset import Dataset
 from barcast.plans.forecast import run_forecasts
 from barcast.plans.jobs import DIRECTION, PULLBACKS, RETURNS
 from barcast.plans.run_data import RunData
+from barcast.plans.run_history import RunHistory, logged_schedule
 from barcast.queries import AS_OF, history, reports
 from barcast.sinks.outputs import Outputs, Runs, RunStatus
 from barcast.sources.tables import Inputs
@@ -74,6 +77,15 @@ def test_a_skipped_ticker_shows_the_last_bar_fetched_by_the_start(past_inputs):
     assert found["SHORT"][4:7] == (47, "history", dt.date(2026, 6, 24))
 
 
+def test_tasks_are_counted_from_the_rows_after_their_repetition_per_run(awkward, monkeypatch, plan_of):
+    runs = RunHistory(awkward, PULLBACKS, logged_schedule(awkward.read("job_runs"), [PULLBACKS]))
+    dataset = Dataset(PULLBACKS, runs)
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", runs.in_series(dataset.bars(), dataset.listed).count() // 100)
+    plan = plan_of(runs.in_series(dataset.bars(), dataset.listed))
+    (width,) = set(re.findall(r"Exchange hashpartitioning\(ticker#\d+, run_month#\d+, (\d+)\)", plan))
+    assert int(width) >= 100
+
+
 @pytest.mark.parametrize("lookback", [Lookback(months=12), Lookback(months=3), Lookback(days=400)])
 def test_the_last_run_that_still_loads_a_date(spark, lookback):
     days = spark.range(1500).select(F.date_add(F.lit(dt.date(2023, 1, 1)), F.col("id").cast("int")).alias("day"))
