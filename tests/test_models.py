@@ -205,6 +205,15 @@ def test_fits_ignore_order_and_other_tickers_but_not_the_seed(spark):
     assert len({*alone["loss"].to_pylist(), *reseeded["loss"].to_pylist()}) == 8
 
 
+def test_the_members_of_an_ensemble_train_in_one_task(spark):
+    rng = np.random.default_rng(0)
+    rows = [(f"T{n}", rng.normal(size=(n + 4, 2)).tolist(), rng.normal(size=n).tolist()) for n in range(10, 16)]
+    fitted = fit_models(spark.createDataFrame(rows, SAMPLE_SCHEMA), RETURNS.network, RETURNS.members, 0)
+    placed = fitted.selectExpr("ticker", "spark_partition_id() AS task").collect()
+    assert len(placed) == len(rows) * RETURNS.members
+    assert len(set(placed)) == len({row.task for row in placed}) == len(rows)
+
+
 def test_refitting_continues_from_the_saved_weights(spark, awkward_dir):
     samples = samples_by_ticker(features.PULLBACK_SEQUENCES_SQL, awkward_dir)
     saved = sql_rows("FROM stored_models WHERE job_version = 'v3'", awkward_dir, "model_id")

@@ -91,6 +91,31 @@ def test_a_model_depends_only_on_its_own_seed_and_samples(job):
     assert (first != second).any()
 
 
+def test_a_short_last_batch_is_not_computed_at_full_size(monkeypatch):
+    sizes, gradient = [], nets._Pass.gradient
+
+    def recorded(net, x, *others):
+        sizes.append(x.shape[1])
+        return gradient(net, x, *others)
+
+    monkeypatch.setattr(nets._Pass, "gradient", recorded)
+    train(RETURNS, [0, 1], [samples(RETURNS, 35)] * 2, epochs=2)
+    assert sizes == [32, 8, 32, 8]
+
+
+def test_short_last_batches_of_any_size_train_like_filled_ones(monkeypatch):
+    network = RETURNS.network._replace(epochs=2)
+    datasets = [samples(RETURNS, count, seed=count) for count in (1, 32, 40, 41, 55, 65)]
+    start = np.random.default_rng(1).normal(0, 0.2, (len(datasets), RETURNS.weight_count))
+
+    def fit() -> np.ndarray:
+        return nets.train(network, start, datasets, [np.random.default_rng(seed) for seed in range(len(start))])
+
+    narrowed = fit()
+    monkeypatch.setattr(nets, "BATCH_GRAIN", network.batch_size)
+    np.testing.assert_allclose(narrowed, fit(), rtol=0, atol=1e-10)
+
+
 def test_dropout_changes_the_fit():
     x, y = samples(PULLBACKS, 40)
     one, other = (train(PULLBACKS, [1], [(x, y)], epochs=1, dropout=rate) for rate in (0.0, 0.2))
